@@ -82,8 +82,9 @@ def _error_of(body: Column, has_misfit: Column) -> Column:
     objects = F.from_json(sealed, "array<map<string,string>>", _STRICT_JSON)
 
     def fault(parsed: Column) -> Column:
-        is_object = (F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal)
-        absent = F.array_except(F.lit(list(FEATURES)), F.map_keys(F.get(parsed, 0)))
+        members, closing = F.get(parsed, 0), F.get(parsed, 1)
+        is_object = members.isNotNull() & (closing["seal"] == seal)
+        absent = F.array_except(F.lit(list(FEATURES)), F.map_keys(members))
         return (
             F.when(~is_object.eqNullSafe(True), "not_object")
             .when(F.size(absent) > 0, "missing_feature")
@@ -94,12 +95,16 @@ def _error_of(body: Column, has_misfit: Column) -> Column:
 
 
 def _has_bad_value(body: Column) -> Column:
-    """Whether a feature is neither a number nor null. Of a repeated key, the last value counts."""
-    sent = F.from_json(body, ", ".join(f"{name} variant" for name in FEATURES), _STRICT_JSON)
+    """Whether a feature of a well-formed body is neither a number nor null.
 
-    def any_bad(values: Column) -> Column:
-        kinds = F.transform(F.array(*[values[name] for name in FEATURES]), F.schema_of_variant)
-        fine = F.forall(kinds, lambda kind: kind.rlike("^(VOID|BIGINT|DECIMAL|DOUBLE)"))
-        return ~fine.eqNullSafe(True)
+    Of a repeated key only the last value counts, so the values are read again as text. Every string
+    is first given a leading underscore, which tells `"36"` from `36`.
+    """
+    marked = F.regexp_replace(body, r'"((?:[^"\\]++|\\.)*+)"', '"_$1"')
+    sent = F.from_json(marked, ", ".join(f"_{name} string" for name in FEATURES))
+
+    def any_bad(texts: Column) -> Column:
+        values = F.array_compact(F.array(*[texts[f"_{name}"] for name in FEATURES]))
+        return F.exists(values, lambda text: ~text.rlike("^[-0-9]"))
 
     return F.exists(F.array(sent), any_bad)

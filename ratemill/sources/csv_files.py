@@ -3,13 +3,14 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratemill.errors import TargetError
 from ratemill.sources.files import SharedPath
 
 # Quotes inside a value are doubled; a backslash is an ordinary character.
-CSV_DIALECT = {"quote": '"', "escape": '"'}
+CSV_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Files at any depth whose name ends in `.csv`, which leaves out markers and backups. Spark also
 # passes over names that start with `_` or `.`, such as files that are still being written.
@@ -33,6 +34,9 @@ def write_csv(frame: DataFrame, folder: str, *, overwrite: bool, strip: bool = F
     """Write part files, each with a header. Values lose nothing unless `strip` is set."""
     if not overwrite:
         require_unused(frame.sparkSession, folder)
+    if len(frame.columns) == 1 and not frame.where(frame[0].isNull()).isEmpty():
+        # A lone null would be an empty line, which Spark leaves out. An empty field keeps the row.
+        frame = frame.withColumn("", F.lit(None).cast("string"))
     frame.write.csv(
         folder,
         mode="overwrite" if overwrite else "errorifexists",

@@ -7,6 +7,7 @@ from ratemill.session import get_session
 from ratemill.sources.datasets import DataFolder
 from ratemill.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_data, write_empty_data
+from tests.helpers import SMALL_MODEL
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +50,12 @@ def live_model(spark, sample_dir):
     return DataFolder(spark, sample_dir).model()
 
 
+@pytest.fixture
+def model_file(tmp_path):
+    (tmp_path / "small_model.json").write_text(SMALL_MODEL.to_json())
+    return str(tmp_path / "small_model.json")
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark, "test")

@@ -15,7 +15,14 @@ import pyarrow.parquet as pq
 
 from ratemill.models.ensemble import Ensemble
 from ratemill.plans.sql import statement
-from ratemill.schemas import FEATURES, LOAN_COLUMNS, LOAN_SCHEMA, RAW_COLUMNS, RAW_HEADER
+from ratemill.schemas import (
+    CHANGE_SCHEMA,
+    FEATURES,
+    LOAN_COLUMNS,
+    LOAN_SCHEMA,
+    RAW_COLUMNS,
+    RAW_HEADER,
+)
 
 HEADER = ",".join(RAW_HEADER)
 START = datetime.datetime(2024, 3, 1, tzinfo=datetime.UTC)
@@ -112,6 +119,13 @@ def loans_frame(spark, *overrides):
     return spark.createDataFrame(rows, LOAN_SCHEMA)
 
 
+def changes_frame(spark, *overrides):
+    """Changes to an ordinary loan, numbered from 0, with each mapping of overrides."""
+    common = ORDINARY_LOAN | {"is_deleted": False, "changed_at": START, "logged_at": START}
+    rows = [common | {"change_id": number} | values for number, values in enumerate(overrides)]
+    return spark.createDataFrame(rows, CHANGE_SCHEMA)
+
+
 def csv_record(quoting=csv.QUOTE_MINIMAL, **values):
     """A delivered record of 145 fields: an ordinary loan with the given values."""
     fields, text = {"id": "1"} | ORDINARY_LOAN | values, io.StringIO()
@@ -134,10 +148,14 @@ def at(seconds):
 
 def by_sql(name, data_dir, select="*"):
     """What DuckDB makes of the statement of that name."""
+    return run_duckdb(f"SELECT {select} FROM ({statement(name)})", data_dir)
+
+
+def run_duckdb(sql, data_dir):
     with duckdb.connect() as connection:
         for file in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(file)).create_view(file.stem)
-        return connection.sql(f"SELECT {select} FROM ({statement(name)})").to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def dicts(rows):

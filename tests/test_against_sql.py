@@ -1,24 +1,19 @@
 """Every named query that has a statement beside it must return what DuckDB makes of it."""
 
-import importlib
 from pathlib import Path
 
 import pytest
 
 from ratemill import plans
+from ratemill.plans.catalog import named_queries
 from tests.helpers import assert_same_rows, by_sql
 
-STATED_QUERIES = [
-    query
-    for file in sorted(Path(plans.__file__).parent.glob("*/*.sql"))
-    for module in [importlib.import_module(f"{plans.__name__}.{file.parent.name}.queries")]
-    if (query := getattr(module, file.stem, None)) and query.__module__ == module.__name__
-]
+STATEMENTS = {file.stem for file in Path(plans.__file__).parent.glob("*/*.sql")}
 
 
-@pytest.mark.parametrize("query", STATED_QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, query, data_dir):
-    actual, expected = query(spark, data_dir), by_sql(query.__name__, data_dir)
+@pytest.mark.parametrize("name", sorted(STATEMENTS & named_queries().keys()))
+def test_query_matches_its_statement(spark, name, data_dir):
+    actual, expected = named_queries()[name](spark, data_dir), by_sql(name, data_dir)
     assert actual.columns == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)

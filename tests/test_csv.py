@@ -72,7 +72,7 @@ def test_reading_takes_only_csv_files_and_pads_or_cuts_records(spark, tmp_path):
 def test_restored_files_read_back_as_the_archive(spark, awkward_dir):
     columns = "file_path", "record_no", "record_text"
     records = Deliveries(spark, restore_deliveries(spark, awkward_dir)).records()
-    archive = DataFolder(spark, awkward_dir).csv_records()
+    archive = DataFolder(spark, awkward_dir).csv_records().where("file_path LIKE '%.csv'")
     assert_same_rows(with_archived_paths(records).select(*columns), archive.select(*columns))
 
 

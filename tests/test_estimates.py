@@ -1,5 +1,7 @@
 """Sketches and resampling, against exact answers."""
 
+import functools
+
 import numpy as np
 import pytest
 
@@ -18,8 +20,9 @@ def filled_values(loans, source, column):
     return loans[column][(loans.source == source) | (source == "all")].dropna()
 
 
+@functools.cache
 def pairs_of(data_dir):
-    """The features and the actual rate of every rated pair."""
+    """The features and the actual rate of every rated pair, in one order for all callers."""
     pairs = by_sql("rated_pairs", data_dir, select="x, actual")
     return np.array(pairs["x"].to_pylist(), np.float32), pairs["actual"].to_numpy()
 

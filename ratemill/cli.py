@@ -41,7 +41,7 @@ _OPTIONS = {
     "table": {"help": "table to write"},
     "aside": {"help": "table for the rows that are set aside"},
     "sources": {"nargs": "+", "help": "tables to read"},
-    "deliveries": {"nargs": "+", "metavar": "TABLE=FOLDER", "help": "where each source's files are"},
+    "deliveries": {"nargs": "+", "metavar": "TABLE=FOLDER", "help": "each source's files"},
     "mode": {"type": WriteMode, "choices": list(WriteMode), "help": "what to do to existing rows"},
     "strict": _FLAG | {"help": "also refuse files with records of the wrong width"},
     "sql": {"help": "a Spark SQL query"},

@@ -23,7 +23,8 @@ def split_fields(record: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.like('"%"'), inner).otherwise(field)
 
-    return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(F.split(record, ","))
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(fields, unquote)).otherwise(F.split(record, ","))
 
 
 def is_bad_number(field: Column) -> Column:

@@ -25,7 +25,7 @@ def to_number(text: Column) -> Column:
 
 
 def mean_of_total(total: Column, count: Column) -> Column:
-    """A decimal sum over its count. Unlike `avg`, this does not round to 13 places first."""
+    """A decimal sum over its count. Unlike `avg`, it is not rounded to 13 places first."""
     return F.try_divide(total, count).cast(NUMERIC)
 
 

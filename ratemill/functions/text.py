@@ -16,7 +16,9 @@ def strip(text: Column) -> Column:
 
 def strip_to_null(text: Column) -> Column:
     """`text` without outer padding, or null if nothing else is left."""
-    return F.nullif(strip(text), F.lit(""))
+    # Most values have no padding, which two comparisons show faster than stripping does.
+    needs_work = (text < "!") | (F.substring(text, -1, 1) < "!")
+    return F.when(needs_work, F.nullif(strip(text), F.lit(""))).otherwise(text)
 
 
 def is_blank(text: Column) -> Column:

@@ -12,7 +12,7 @@ from ratemill.functions.numbers import stability_term
 from ratemill.jobs.backfill import days_between
 from ratemill.jobs.tables import DEFAULT_TABLES
 from ratemill.models.ensemble import Ensemble
-from ratemill.models.forest import fit_forest
+from ratemill.models.forest import fit_forest, training_cells
 from ratemill.models.scoring import score, score_with_each
 from ratemill.models.training import RATE_FOREST, fold_of, prepared
 from ratemill.operators.changes import daily_states
@@ -179,7 +179,8 @@ def _challenge(
     examples: DataFrame, champion: Ensemble, policy: Policy, decision: Decision
 ) -> Ensemble:
     """Train a challenger, and enter the outcome of the contest in `decision`."""
-    challenger = fit_forest(examples.where("NOT held_out"), "int_rate", RATE_FOREST).ensemble()
+    cells = training_cells(examples.where("NOT held_out"), "int_rate")
+    challenger = fit_forest(cells, RATE_FOREST).ensemble()
     rivals = {"champion": champion, "challenger": challenger}
     old, new = (
         score_with_each(examples.where("held_out"), rivals)

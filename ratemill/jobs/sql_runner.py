@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from ratemill.sources.csv_files import require_unused, write_csv
+from ratemill.sources.csv_files import check_export_target, write_csv
 from ratemill.sources.warehouse import Warehouse, WriteMode
 
 
@@ -21,8 +21,8 @@ def run_sql(
     `parameters` fill the query's `:name` markers. An export that is in the way is noticed before
     the table is touched, so a refused call can simply be repeated.
     """
-    if export_to and not replace_export:
-        require_unused(warehouse.spark, export_to)
+    if export_to:
+        check_export_target(warehouse.spark, export_to, replace_export)
     warehouse.write(warehouse.spark.sql(sql, dict(parameters or {})), target, mode)
     if export_to:
         write_csv(warehouse.read(target), export_to, overwrite=replace_export)

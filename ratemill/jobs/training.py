@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratemill.models.calibration import fit_intervals
 from ratemill.models.ensemble import Ensemble
-from ratemill.models.forest import ForestSettings, fit_forest
+from ratemill.models.forest import ForestSettings, fit_forest, training_cells
 from ratemill.models.scoring import model_inputs, score, switching_predictor
 from ratemill.models.training import (
     PROBABILITY_FOREST,
@@ -39,7 +39,7 @@ def train_and_test(
 ) -> DataFrame:
     """Store a new rate model and return its predictions for the test loans."""
     examples = prepared(row_features(training_loans, "int_rate"), "int_rate")
-    model = _fit_and_store(examples, "int_rate", settings, model_path)
+    model = _fit_and_store(training_cells(examples, "int_rate"), settings, model_path)
     tested = score(row_features(test_loans, "member_id", "int_rate"), model)
     tested = materialize(tested.select("member_id", "int_rate", "pred_int_rate"))
     mae = F.avg(F.abs(F.col("int_rate") - F.col("pred_int_rate")))
@@ -49,14 +49,16 @@ def train_and_test(
 
 
 def tune_and_train(
-    loans: DataFrame, depths: Sequence[int], sizes: Sequence[int], model_path: str
+    loans: DataFrame, depths: Sequence[int], sizes: Sequence[int], model_path: str, folds: int = 3
 ) -> DataFrame:
     """Cross-validate all settings, store the best one trained on all loans; return the scores."""
-    examples = row_features(loans, "member_id", "int_rate")
-    scores = materialize(cross_validate(examples, depths, sizes))
+    rated = row_features(loans.dropna(subset="int_rate"), "member_id", "int_rate")
+    examples = prepared(rated, F.col("int_rate").cast("double"), fold_of(folds).alias("fold"))
+    cells = training_cells(examples, "int_rate", "fold")
+    scores = materialize(cross_validate(examples, cells, folds, depths, sizes))
     best = scores.where("chosen").first()
     settings = replace(RATE_FOREST, max_depth=best.max_depth, trees=best.trees)
-    _fit_and_store(examples, "int_rate", settings, model_path)
+    _fit_and_store(cells, settings, model_path)
     log.info("stored %s with %s", model_path, settings)
     return scores
 
@@ -77,7 +79,8 @@ def quote_intervals(
     quotes = materialize(quotes.select("member_id", "int_rate", "rate_low", "rate_high"))
     low, high = F.col("rate_low"), F.col("rate_high")
     held = F.col("int_rate").between(low, high).cast("int")
-    log.info("coverage %s at a mean width of %s", *quotes.agg(F.avg(held), F.avg(high - low)).first())
+    achieved, width = quotes.agg(F.avg(held), F.avg(high - low)).first()
+    log.info("coverage %s at a mean width of %s", achieved, width)
     return quotes
 
 
@@ -89,7 +92,8 @@ def learn_charge_offs(training_loans: DataFrame, loans: DataFrame, model_path: s
     def examples(rows: DataFrame) -> DataFrame:
         return row_features(rows.withColumn("charged_off", outcome), "member_id", "charged_off")
 
-    model = _fit_and_store(examples(training_loans), "charged_off", PROBABILITY_FOREST, model_path)
+    cells = training_cells(examples(training_loans), "charged_off")
+    model = _fit_and_store(cells, PROBABILITY_FOREST, model_path)
     return score(examples(loans), model, "risk").select(
         "member_id", "charged_off", _probability(F.col("risk")).alias("p_charge_off")
     )
@@ -109,7 +113,8 @@ def tell_sources_apart(loans: DataFrame, source: str, folds: int = 3) -> DataFra
         is_source.alias("is_source"),
         fold_of(folds).alias("fold"),
     )
-    forests = fit_without_each_fold(examples, "is_source", PROBABILITY_FOREST, folds)
+    cells = training_cells(examples, "is_source", "fold")
+    forests = fit_without_each_fold(cells, PROBABILITY_FOREST, folds)
     predict = switching_predictor([forest.ensemble() for forest in forests])
     probability = _probability(predict(F.col("fold"), model_inputs(examples)))
     scored = materialize(examples.select("source", "member_id", probability.alias("probability")))
@@ -121,12 +126,10 @@ def tell_sources_apart(loans: DataFrame, source: str, folds: int = 3) -> DataFra
     return scored
 
 
-def _fit_and_store(
-    examples: DataFrame, label: str, settings: ForestSettings, model_path: str
-) -> Ensemble:
+def _fit_and_store(cells: DataFrame, settings: ForestSettings, model_path: str) -> Ensemble:
     """The model as read back from its file, so that what is measured is what will be served."""
-    spark = examples.sparkSession
-    write_model(spark, fit_forest(examples, label, settings).ensemble(), model_path)
+    spark = cells.sparkSession
+    write_model(spark, fit_forest(cells, settings).ensemble(), model_path)
     return read_model(spark, model_path)
 
 

@@ -26,3 +26,13 @@ def sum_batches(
     schema = ", ".join([f"{index} bigint", *[f"{name} double" for name in names]])
     sums = [F.sum(name).alias(name) for name in names]
     return frame.mapInArrow(sum_partition, schema).groupBy(index).agg(*sums)
+
+
+def collect_sums(
+    frame: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of `measure` over all batches, whose `shape` must not depend on the rows."""
+    cells = sum_batches(frame, lambda batch: measure(batch).reshape(-1, 1), "cell", "total")
+    sums, found = np.zeros(shape), cells.toArrow()
+    sums.flat[found["cell"].to_numpy()] = found["total"].to_numpy()
+    return sums

@@ -2,13 +2,15 @@
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.credit import UNGRADED_POINTS
 from ratemill.models.ensemble import Ensemble
-from ratemill.models.forest import fit_forest
+from ratemill.models.forest import fit_forest, training_cells
 from ratemill.models.scoring import score
 from ratemill.models.training import RATE_FOREST, fold_of, prepared
 from ratemill.operators.accuracy import error_by_prediction, pooled
@@ -18,10 +20,6 @@ _CALIBRATION_FOLDS = 4
 _MIN_CALIBRATION_ROWS = 20
 
 
-def basis_points(rate: Column) -> Column:
-    return F.floor(rate.cast("double") * 100)
-
-
 def fit_correction(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
     """Per predicted basis point: `pairs`, `mean_actual`, and the isotonic `calibrated_rate`.
 
@@ -30,7 +28,7 @@ def fit_correction(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
     """
     points = materialize(
         error_by_prediction(predictions, actuals)
-        .groupBy(basis_points(F.col("pred_int_rate")).alias("basis_points"))
+        .groupBy(_basis_points().alias("basis_points"))
         .agg(*pooled("mean_actual"))
     )
     if points.isEmpty():
@@ -42,6 +40,21 @@ def fit_correction(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
     return isotonic.fit(points).transform(points).drop("at")
 
 
+def apply_correction(predictions: DataFrame, correction: DataFrame) -> DataFrame:
+    """Add `calibrated_rate` from a stored correction, interpolating between its basis points."""
+    steps = correction.select("basis_points", "calibrated_rate").orderBy("basis_points").toArrow()
+    if not steps.num_rows:
+        return predictions.withColumn("calibrated_rate", F.col("pred_int_rate").cast("double"))
+    points, rates = (column.to_numpy() for column in steps.columns)
+
+    @F.arrow_udf("double")
+    def calibrated(predicted: pa.Array) -> pa.Array:
+        values = np.interp(predicted.to_numpy(zero_copy_only=False), points, rates)
+        return pa.array(values, mask=np.isnan(values))
+
+    return predictions.withColumn("calibrated_rate", calibrated(_basis_points()))
+
+
 @dataclass(frozen=True)
 class IntervalModel:
     """A rate model with the margin that holds the wanted share of its held-out errors.
@@ -65,7 +78,8 @@ def fit_intervals(examples: DataFrame, coverage: float = 0.9) -> IntervalModel:
     """Split conformal prediction: learn on three quarters of the ids, and measure on the rest."""
     held_out = (fold_of(_CALIBRATION_FOLDS) == 0).alias("held_out")
     labelled = prepared(examples.dropna(subset="int_rate"), "int_rate", held_out)
-    model = fit_forest(labelled.where("NOT held_out"), "int_rate", RATE_FOREST).ensemble()
+    cells = training_cells(labelled.where("NOT held_out"), "int_rate")
+    model = fit_forest(cells, RATE_FOREST).ensemble()
 
     miss = F.abs(F.col("int_rate").cast("double") - F.col("pred_int_rate"))
 
@@ -78,5 +92,9 @@ def fit_intervals(examples: DataFrame, coverage: float = 0.9) -> IntervalModel:
     return IntervalModel(model, *scored.agg(margin(_is_graded()), margin(~_is_graded())).first())
 
 
+def _basis_points() -> Column:
+    return F.floor(F.col("pred_int_rate").cast("double") * 100)
+
+
 def _is_graded() -> Column:
     return F.coalesce("cc_rating", F.lit(UNGRADED_POINTS)) != UNGRADED_POINTS

@@ -26,6 +26,7 @@ _NULL = float(np.finfo(np.float32).min)
 # Labels are cut to binary fractions. Their sums are then exact in whatever order tasks finish,
 # and the same examples always give the same trees.
 _LABEL_STEPS = 4096
+_AMOUNTS = ("loan_amnt", "annual_inc")
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class Forest:
     trees: tuple[dict[int, dict], ...]
 
     def ensemble(self, trees: int | None = None, max_depth: int | None = None) -> Ensemble:
-        """The forest as a model, or the smaller forest that fewer or lower trees would have been."""
+        """The forest as a model, perhaps cut down to fewer or lower trees."""
         used = self.trees[:trees]
 
         def convert(nodes: dict[int, dict], nodeid: int, depth: int) -> Node:
@@ -52,7 +53,8 @@ class Forest:
             cover = node["impurityStats"][0]
             if node["leftChild"] < 0 or depth == max_depth:
                 return Leaf(nodeid, cover, node["prediction"] / len(used))
-            yes, no = (convert(nodes, node[side], depth + 1) for side in ("leftChild", "rightChild"))
+            yes = convert(nodes, node["leftChild"], depth + 1)
+            no = convert(nodes, node["rightChild"], depth + 1)
             feature = FEATURES[node["split"]["featureIndex"]]
             condition = _float_above(node["split"]["leftCategoriesOrThreshold"][0])
             return Split(nodeid, cover, feature, condition, yes, no, missing_goes_yes=True)
@@ -69,27 +71,41 @@ class Forest:
         return gains
 
 
-def fit_forest(examples: DataFrame, label: str, settings: ForestSettings) -> Forest:
-    """Learn `label` from the 16 features of the examples that have one.
+def training_cells(examples: DataFrame, label: str, *by: str) -> DataFrame:
+    """The examples that have `label`, merged into one weighted row per cell of feature space.
 
-    A true-or-false label gives a forest that predicts its probability. Examples with equal
-    features are first merged into one weighted row, which leaves the best splits unchanged. Every
-    tree sees all rows; trees differ in the features that each split may choose from.
+    A tree needs only the count and the label sum on each side of a split, and MLlib tries only a
+    few dozen thresholds per feature. So amounts are rounded to steps of 10% and equal rows merged.
+    The number of cells levels off as loans grow, and with it the cost of every fit. Cells are kept
+    apart by the columns `by`, so that several fits can each filter out their own.
     """
-    spark = examples.sparkSession
-    inputs = [F.coalesce(value, F.lit(_NULL)) for value in model_inputs(examples).values()]
-    mean_label = F.rint(F.avg(F.col(label).cast("double")) * _LABEL_STEPS) / _LABEL_STEPS
-    rows = materialize(
-        examples.where(F.col(label).isNotNull())
-        .groupBy(*[value.alias(name) for name, value in zip(FEATURES, inputs)])
-        .agg(mean_label.alias("label"), F.count("*").alias("weight"))
-        .sortWithinPartitions(*FEATURES)
+    inputs = model_inputs(examples)
+    for name in _AMOUNTS:
+        steps = F.rint(F.log1p(F.abs(inputs[name])) * 10)
+        inputs[name] = (F.signum(inputs[name]) * F.expm1(steps / 10)).cast("float")
+    cell = [F.coalesce(value, F.lit(_NULL).cast("float")).alias(n) for n, value in inputs.items()]
+    units = F.rint(F.col(label).cast("double") * _LABEL_STEPS)
+    return materialize(
+        examples.dropna(subset=label)
+        .groupBy(*by, *cell)
+        .agg(F.sum(units).alias("units"), F.count("*").alias("weight"))
+        .sortWithinPartitions(*by, *FEATURES)
     )
-    example_count = rows.agg(F.sum("weight")).first()[0]
+
+
+def fit_forest(cells: DataFrame, settings: ForestSettings) -> Forest:
+    """Learn the label of `training_cells`; for a true-or-false label, that is its probability.
+
+    Every tree sees all cells. Trees differ in the features that each split may choose from.
+    """
+    spark = cells.sparkSession
+    example_count = cells.agg(F.sum("weight")).first()[0]
     if not example_count:
-        log.warning("no example has %s; the model has no trees and predicts 0", label)
+        log.warning("there is no labelled example; the model has no trees and predicts 0")
         return Forest(())
 
+    label = F.rint(F.col("units") / F.col("weight")) / _LABEL_STEPS
+    rows = cells.select(array_to_vector(F.array(*FEATURES)), label, "weight")
     fitted = RandomForestRegressor(
         weightCol="weight",
         numTrees=settings.trees,
@@ -99,7 +115,7 @@ def fit_forest(examples: DataFrame, label: str, settings: ForestSettings) -> For
         bootstrap=False,
         maxBins=48,
         seed=settings.seed,
-    ).fit(rows.select(array_to_vector(F.array(*FEATURES)).alias("features"), "label", "weight"))
+    ).fit(rows.toDF("features", "label", "weight"))
 
     # The saved form is MLlib's only public view of the nodes. The settings bound their number.
     folder = scratch_folder(spark, "forest")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.credit import debt_income_ratio
+from ratemill.functions.numbers import weighted_mean
 from ratemill.models.batches import sum_batches
 from ratemill.models.ensemble import Ensemble
 from ratemill.models.routing import LeafBoxes, Router, feature_matrix
@@ -44,13 +45,14 @@ def count_leaf_traffic(features: DataFrame, model: Ensemble) -> DataFrame:
     def traffic(batch: pa.RecordBatch) -> np.ndarray:
         rows = feature_matrix(batch.columns)
         reached, null_bits = router.leaves(rows), np.isnan(rows) @ feature_bits
-        with_nulls = reached[null_bits > 0]
-        via_null = with_nulls[tested_bits[with_nulls] & null_bits[null_bits > 0, None] > 0]
-        counts = [np.bincount(ends.ravel(), minlength=len(tested_bits)) for ends in (reached, via_null)]
-        return np.column_stack(counts)
+        has_null = null_bits > 0
+        met_null = (tested_bits[reached[has_null]] & null_bits[has_null, None]) > 0
+        arrivals = reached.ravel(), reached[has_null][met_null]
+        return np.column_stack([np.bincount(ends, minlength=len(tested_bits)) for ends in arrivals])
 
     counts = ("feature_rows", "via_missing")
-    sums = sum_batches(features.select(*model_inputs(features).values()), traffic, "leaf_no", *counts)
+    inputs = features.select(*model_inputs(features).values())
+    sums = sum_batches(inputs, traffic, "leaf_no", *counts)
     all_rows = F.sum("feature_rows").over(Window.partitionBy("tree_no"))
     return (
         features.sparkSession.createDataFrame(leaf_table(model))
@@ -69,23 +71,32 @@ def count_leaf_traffic(features: DataFrame, model: Ensemble) -> DataFrame:
 def response_to_grid(
     features: DataFrame, model: Ensemble, grids: Mapping[str, Sequence[float]]
 ) -> DataFrame:
-    """The mean prediction, and the rows that rise or fall, with one feature set to each value."""
+    """The mean prediction, and the rows that rise or fall, with one feature set to each value.
+
+    Every row is scored once per value, so rows with equal features are merged first.
+    """
     predict, inputs = rate_predictor(model), model_inputs(features)
     settings = [(name, F.lit(value).cast(NUMERIC)) for name in grids for value in grids[name]]
     varied = [predict(inputs | {name: value.cast("float")}) for name, value in settings]
-    rate, unchanged = F.col("rate"), F.col("unchanged")
+    rate, unchanged, rows = F.col("rate"), F.col("unchanged"), F.col("count")
     responses = (
-        features.select(predict(inputs).alias("unchanged"), F.array(*varied).alias("rates"))
-        .select(unchanged, F.posexplode("rates").alias("setting", "rate"))
+        features.select(*inputs.values())
+        .groupBy(*inputs)
+        .count()
+        .select(rows, predict(inputs).alias("unchanged"), F.array(*varied).alias("rates"))
+        .select(rows, unchanged, F.posexplode("rates").alias("setting", "rate"))
         .groupBy("setting")
         .agg(
-            F.count("*").alias("feature_rows"),
-            F.avg(rate).alias("mean_predicted"),
-            F.count_if(rate > unchanged).alias("raised_rows"),
-            F.count_if(rate < unchanged).alias("lowered_rows"),
+            F.sum(rows).alias("feature_rows"),
+            weighted_mean(rate, rows).alias("mean_predicted"),
+            F.sum(F.when(rate > unchanged, rows)).alias("raised_rows"),
+            F.sum(F.when(rate < unchanged, rows)).alias("lowered_rows"),
         )
     )
-    labels = [F.struct(F.lit(name).alias("feature"), at.alias("grid_value")) for name, at in settings]
+    labels = [
+        F.struct(F.lit(name).alias("feature"), value.alias("grid_value"))
+        for name, value in settings
+    ]
     return (
         features.sparkSession.range(1, numPartitions=1)
         .select(F.posexplode(F.array(*labels)).alias("setting", "label"))
@@ -96,7 +107,7 @@ def response_to_grid(
 
 
 def quote_terms(features: DataFrame, model: Ensemble, terms: Sequence[int]) -> DataFrame:
-    """Add `ratio_<term>` and `rate_<term>`: the loan's debt ratio and rate over that many months."""
+    """Add `ratio_<term>` and `rate_<term>`: the debt ratio and rate over that many months."""
     predict, inputs = rate_predictor(model), model_inputs(features)
     amount, income = F.col("loan_amnt"), F.col("annual_inc")
     ratios, rates = {}, {}

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.models.batches import sum_batches
+from ratemill.models.batches import collect_sums
 from ratemill.models.ensemble import Ensemble
 from ratemill.models.routing import LeafBoxes, Router, feature_matrix
 from ratemill.models.scoring import model_inputs
@@ -91,9 +91,6 @@ def _leaf_sums(
             sums[start:stop, 0] = np.bincount(own, None, width)
             sums[start:stop, 1] = np.bincount(own, residuals, width)
             sums[start:stop, 2 : 2 + start] = shared.reshape(width, start)
-        return sums.reshape(-1, 1)
+        return sums
 
-    cells = sum_batches(labelled, measure, "cell", "total").toArrow()
-    sums = np.zeros(shape)
-    sums.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
-    return sums
+    return collect_sums(labelled, measure, shape)

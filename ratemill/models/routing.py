@@ -62,9 +62,13 @@ class LeafBoxes:
         """Whether the path to a leaf splits on a feature. An open side has NaN as its bound."""
         return ~(np.isnan(self.low) & np.isnan(self.high))
 
-    def thresholds(self, column: int) -> np.ndarray:
+    def interval_starts(self, column: int) -> np.ndarray:
+        """The lowest value of each interval between a feature's thresholds, then NaN for null.
+
+        NaN sorts last, so `starts[1:].searchsorted(values, "right")` finds any value's interval.
+        """
         bounds = np.union1d(self.low[:, column], self.high[:, column])
-        return bounds[~np.isnan(bounds)]
+        return np.r_[-np.inf, bounds[~np.isnan(bounds)], np.nan].astype(np.float32)
 
     def admits(self, column: int, values: np.ndarray) -> np.ndarray:
         """Values by leaves: whether that value of the feature passes all its splits on the path."""
@@ -135,8 +139,7 @@ class _BitTable:
         self._all_leaves = packed(np.ones((1, len(leaf_no)), bool))
         self._features = []
         for column in np.flatnonzero(boxes.tested.any(axis=0)):
-            # NaN sorts last, so nulls find an interval of their own.
-            starts = np.r_[-np.inf, boxes.thresholds(column), np.nan].astype(np.float32)
+            starts = boxes.interval_starts(column)
             self._features.append((column, starts[1:], packed(boxes.admits(column, starts))))
 
     def leaves(self, rows: np.ndarray) -> np.ndarray:

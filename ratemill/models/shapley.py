@@ -22,7 +22,7 @@ CONTRIBUTIONS = tuple(f"from_{name}" for name in FEATURES)
 
 
 def explain(features: DataFrame, model: Ensemble) -> DataFrame:
-    """Add `pred_int_rate`, `base_value` and one `from_<feature>`; the last two add up to the first."""
+    """Add `pred_int_rate` and its parts: `base_value`, and `from_<feature>` for each feature."""
     trees = [_TreeShares(replace(model, trees=(root,))) for root in model.trees]
     base_value = model.base_score + sum(tree.expected_value for tree in trees)
 
@@ -80,9 +80,9 @@ class _TreeShares:
         for column in self._columns:
             if span > 2**32:
                 cells, span = np.unique(cells, return_inverse=True)[1], len(rows)
-            starts = np.append(self._boxes.thresholds(column), np.float32(np.nan))
-            cells = cells * (len(starts) + 1) + starts.searchsorted(rows[:, column], "right")
-            span *= len(starts) + 1
+            starts = self._boxes.interval_starts(column)
+            cells = cells * len(starts) + starts[1:].searchsorted(rows[:, column], "right")
+            span *= len(starts)
         return cells.astype(np.min_scalar_type(span))
 
 

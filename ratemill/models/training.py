@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.dates import month_start
 from ratemill.models.ensemble import Ensemble
-from ratemill.models.forest import Forest, ForestSettings, fit_forest
+from ratemill.models.forest import Forest, ForestSettings, fit_forest, training_cells
 from ratemill.models.scoring import model_inputs, switching_predictor
 from ratemill.operators.frames import skew_safe_join
 from ratemill.operators.running import running_totals
@@ -33,28 +33,26 @@ def fold_of(folds: int, seed: int = 0) -> Column:
     return F.pmod(F.when(member.isNull(), by_values).otherwise(by_id), F.lit(folds)).cast("int")
 
 
-def fit_without_each_fold(
-    examples: DataFrame, label: str, settings: ForestSettings, folds: int
-) -> list[Forest]:
+def fit_without_each_fold(cells: DataFrame, settings: ForestSettings, folds: int) -> list[Forest]:
     """For each value of the column `fold`, a forest that has seen only the other folds."""
 
     def fit(fold: int) -> Forest:
-        return fit_forest(examples.where(F.col("fold") != fold), label, settings)
+        return fit_forest(cells.where(F.col("fold") != fold), settings)
 
-    return concurrently(examples.sparkSession, fit, range(folds))
+    return concurrently(cells.sparkSession, fit, range(folds))
 
 
 def cross_validate(
-    examples: DataFrame, depths: Sequence[int], sizes: Sequence[int], folds: int = 3
+    labelled: DataFrame, cells: DataFrame, folds: int, depths: Sequence[int], sizes: Sequence[int]
 ) -> DataFrame:
     """The held-out error of the rate forest for each `max_depth` and number of `trees`.
 
-    A smaller forest is part of a larger one, so one fit per fold serves all settings.
+    The examples and their cells both have a `fold`. A smaller forest is part of a larger one, so
+    one fit per fold serves all settings.
     """
     rate = F.col("int_rate").cast("double")
-    labelled = prepared(examples.dropna(subset="int_rate"), rate, fold_of(folds).alias("fold"))
     largest = replace(RATE_FOREST, max_depth=max(depths), trees=max(sizes))
-    forests = fit_without_each_fold(labelled, "int_rate", largest, folds)
+    forests = fit_without_each_fold(cells, largest, folds)
 
     inputs, totals = model_inputs(labelled), []
     for depth, size in itertools.product(depths, sizes):
@@ -84,10 +82,10 @@ def with_issue_year(examples: DataFrame) -> DataFrame:
 
 def predict_from_earlier_years(dated: DataFrame, years: Sequence[int]) -> DataFrame:
     """The examples issued in `years`, each predicted by a forest of all years before its own."""
-    year = F.col("issue_year")
+    year, cells = F.col("issue_year"), training_cells(dated, "int_rate", "issue_year")
 
     def fit(test_year: int) -> Ensemble:
-        return fit_forest(dated.where(year < test_year), "int_rate", RATE_FOREST).ensemble()
+        return fit_forest(cells.where(year < test_year), RATE_FOREST).ensemble()
 
     predict = switching_predictor(concurrently(dated.sparkSession, fit, years))
     rate = predict(F.array_position(F.lit(list(years)), year) - 1, model_inputs(dated))

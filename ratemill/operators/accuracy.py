@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ratemill.functions.dates import month_number, month_start
 from ratemill.functions.numbers import ceil_div, weighted_mean
 from ratemill.functions.text import names_where
-from ratemill.operators.frames import skew_safe_join
 from ratemill.operators.pairs import (
     errors_per_id,
     mse_at,
@@ -112,7 +111,8 @@ def largest_errors(predictions: DataFrame, actuals: DataFrame, by: str, top: int
     """The `top` distinct pairs with the largest absolute error for each value of `by`.
 
     An actual's worst pair is with the lowest or the highest prediction of its id. Only the `top`
-    actuals by that measure can be in a top pair, so only they are paired up.
+    actuals by that measure can be in a top pair, and only with the `top` lowest or highest
+    predictions of their id, so no other pairs are formed.
     """
     predictions = materialize(predictions.select("uuid", "pred_int_rate"))
     rate = F.col("int_rate").cast("double")
@@ -130,8 +130,19 @@ def largest_errors(predictions: DataFrame, actuals: DataFrame, by: str, top: int
     low, high = F.col("low"), F.col("high")
     farthest = F.when(F.abs(rate - low) >= F.abs(rate - high), low).otherwise(high)
     candidates = with_partners(rated(actuals, by).distinct(), predictions, "pred_int_rate")
-    shortlist = worst(candidates.withColumn("pred_int_rate", farthest))
-    pairs = skew_safe_join(predictions, shortlist.select(by, "uuid", "int_rate"), "uuid").distinct()
+    shortlist = materialize(
+        worst(candidates.withColumn("pred_int_rate", farthest)).select(by, "uuid", "int_rate")
+    )
+
+    outermost = Window.partitionBy("uuid", "side").orderBy(F.col("pred_int_rate") * F.col("side"))
+    extremes = (
+        predictions.join(shortlist, "uuid", "left_semi")
+        .distinct()
+        .withColumn("side", F.explode(F.lit([-1, 1])))
+        .withColumn("nth", F.row_number().over(outermost))
+        .where(F.col("nth") <= top)
+    )
+    pairs = extremes.select(*predictions.columns).distinct().join(shortlist, "uuid")
     return worst(pairs).select(by, "position", "uuid", "pred_int_rate", "int_rate", "abs_error")
 
 

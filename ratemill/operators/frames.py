@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from ratemill.errors import LayoutError
 
-_COPIES_PER_PIECE = 4096
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by position and named after the first frame.
@@ -35,9 +33,9 @@ def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def skew_safe_join(
-    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
+    rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is free to split over many tasks.
+    """Join `rows` to a summary per key, leaving adaptive execution free to split a hot key.
 
     Spark splits a skewed partition only if both inputs come straight from a shuffle and nothing
     downstream relies on the join's partitioning. An aggregation on the same key, before or after,
@@ -48,7 +46,7 @@ def skew_safe_join(
     def unpartitioned(frame: DataFrame) -> DataFrame:
         return computed_once(frame, key, F.col(key))
 
-    return unpartitioned(unpartitioned(left).join(unpartitioned(right), on, how))
+    return unpartitioned(rows.join(unpartitioned(per_key), on, how))
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = 200_000) -> DataFrame:
@@ -69,17 +67,3 @@ def unpivot(frame: DataFrame, keep: Sequence[str], columns: Sequence[str], label
 def listing(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
     """A short list as a frame, for reports that name even what has no rows."""
     return spark.createDataFrame(pa.table({column: pa.array(values, pa.string())}))
-
-
-def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column `times` says, with the copies numbered in `copy_no`.
-
-    Large counts are cut into pieces and spread out first, so that no task expands one alone.
-    """
-    last = F.col(times) - 1
-    firsts = F.sequence(F.lit(0), last, F.lit(_COPIES_PER_PIECE))
-    pieces = frame.withColumn("first_copy", F.explode(firsts))
-    first = F.col("first_copy")
-    copies = F.sequence(first, F.least(first + _COPIES_PER_PIECE - 1, last))
-    spread = pieces.repartition(*pieces.columns)
-    return spread.withColumn("copy_no", F.explode(copies)).drop("first_copy", times)

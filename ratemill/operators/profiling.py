@@ -1,24 +1,35 @@
 """What the columns of a wide text table hold, per source."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.numbers import to_number, weighted_mean
 from ratemill.functions.text import is_blank
-from ratemill.operators.frames import listing, unpivot
+from ratemill.operators.frames import listing, union_all, unpivot
 
 ALL_SOURCES = "all"
 
+# Spark generates code only for rows of up to 100 fields, so wide tables are read in column groups.
+_SKETCHES_PER_SCAN = 36
+_TALLY_SCHEMA = """
+    source string, column_name string, tally array<struct<values:string,counts:bigint>>
+"""
+
 
 def profile_columns(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per `source` and column: nulls, blanks, and the count, range and mean of its numbers.
 
-    Equal values are counted first, so that each distinct text is parsed only once.
+    Most columns have few distinct values. Those are counted within each Arrow batch, so that a
+    text is parsed once per batch and not once per row. No value is shuffled.
     """
-    counts = _cells(loans, ["source"], columns).groupBy("source", "column_name", "value").count()
-    value, count, number = F.col("value"), F.col("count"), F.col("number")
+    tallies = _as_text(loans, ["source"], columns).mapInArrow(_count_values, _TALLY_SCHEMA)
+    counts = tallies.select("source", "column_name", F.inline("tally"))
+    value, count, number = F.col("values"), F.col("counts"), F.col("number")
 
     def rows_where(holds: Column) -> Column:
         return F.sum(F.when(holds, count).otherwise(0))
@@ -41,23 +52,17 @@ def profile_columns(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def estimate_cardinality(
-    loans: DataFrame, columns: Sequence[str], sources: Sequence[str], precision: int = 14
+    loans: DataFrame, columns: Sequence[str], sources: Sequence[str]
 ) -> DataFrame:
     """Per source, and over all: each column's filled rows and estimated distinct values.
 
-    One pass builds a HyperLogLog sketch per source and column; the overall estimate is their
+    Each column is read once into a HyperLogLog sketch per source; the overall estimate is their
     union. With 2**14 registers the standard error is below 1%.
     """
-    # Values are hashed first, because the sketch would skip empty strings.
-    summaries = [
-        F.expr(
-            f"struct(count({name}) AS filled, "
-            f"hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {precision}) AS sketch)"
-            f" AS {name}"
-        )
-        for name in columns
-    ]
-    sketches = unpivot(loans.groupBy("source").agg(*summaries), ["source"], columns, "column_name")
+    sketches = union_all(
+        _sketches(loans, columns[start : start + _SKETCHES_PER_SCAN])
+        for start in range(0, len(columns), _SKETCHES_PER_SCAN)
+    )
     estimates = (
         _also_under_all(sketches)
         .groupBy("source", "column_name")
@@ -110,9 +115,39 @@ def frequent_values(loans: DataFrame, columns: Sequence[str], one_in: int = 200)
     )
 
 
+def _sketches(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # Values are hashed first, because the sketch would skip empty strings.
+    hashes = [f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in columns]
+    summaries = [
+        F.expr(f"struct(count({name}) AS filled, hll_sketch_agg({name}, 14) AS sketch) AS {name}")
+        for name in columns
+    ]
+    by_source = loans.selectExpr("source", *hashes).groupBy("source").agg(*summaries)
+    return unpivot(by_source, ["source"], columns, "column_name")
+
+
+def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct values of each source and column within each batch, and their counts."""
+    for batch in batches:
+        for source in batch["source"].unique():
+            rows = batch.filter(pc.equal(batch["source"], source)).drop_columns(["source"])
+            tallies = [column.value_counts() for column in rows.columns]
+            ends = np.cumsum([0, *map(len, tallies)])
+            yield pa.record_batch(
+                {
+                    "source": pa.repeat(source, len(tallies)),
+                    "column_name": rows.column_names,
+                    "tally": pa.ListArray.from_arrays(ends, pa.concat_arrays(tallies)),
+                }
+            )
+
+
+def _as_text(frame: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return frame.selectExpr(*keep, *[f"CAST({name} AS STRING)" for name in columns])
+
+
 def _cells(frame: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    as_text = frame.selectExpr(*keep, *[f"CAST({name} AS STRING)" for name in columns])
-    return unpivot(as_text, keep, columns, "column_name")
+    return unpivot(_as_text(frame, keep, columns), keep, columns, "column_name")
 
 
 def _also_under_all(frame: DataFrame) -> DataFrame:

@@ -57,12 +57,11 @@ def clean_loans(raw: DataFrame, member_id: Column, *keep: str) -> DataFrame:
     becomes null, and the rate becomes a number. The features depend on the stripping: a term is
     read from its first two characters.
     """
-    special = {"member_id": member_id, "int_rate": to_number(F.col("int_rate"))}
-    cleaned = [
-        (special[name] if name in special else strip_to_null(F.col(name))).alias(name)
-        for name in LOAN_COLUMNS
-    ]
-    return raw.select(*cleaned, *keep)
+    values = F.transform(F.expr(f"array({', '.join(LOAN_COLUMNS)})"), strip_to_null)
+    stripped = raw.select(values.alias("values"), *keep).selectExpr(
+        *[f"values[{at}] AS {name}" for at, name in enumerate(LOAN_COLUMNS)], *keep
+    )
+    return stripped.withColumns({"member_id": member_id, "int_rate": to_number(F.col("int_rate"))})
 
 
 def header_differences(records: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     schema = ", ".join(f"{name} double" for name in FEATURES) + ", misfit string"
     values = F.array(*[f"sent.{name}" for name in FEATURES])
     # Spark's parser stops at the end of the first value, so it cannot see what may follow.
-    ends_at_first_brace = F.instr(body, "}") == F.length(body)
+    ends_at_first_brace = body.rlike(r"\A[^}]*+}\z")
     plain = sent["misfit"].isNull() & ends_at_first_brace & ~F.exists(values, F.isnull)
     error = F.when(~plain, _error_of(body, sent["misfit"].isNotNull()))
 

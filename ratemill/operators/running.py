@@ -19,7 +19,7 @@ def running_totals(
     row per band goes through the window that spans the whole key.
     """
     banded = counts.withColumn("band", _band(F.col(value)))
-    whole_key = Window.partitionBy(*keys or [F.lit(0)])
+    whole_key = Window.partitionBy(*keys)
     lower_bands = whole_key.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         banded.groupBy(*keys, "band")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratemill.jobs.chain import run_chain
 from ratemill.jobs.runs import DatedRun
 from ratemill.jobs.tables import DEFAULT_TABLES
-from ratemill.models import evaluation
+from ratemill.models import evaluation, resampling
 from ratemill.operators import accuracy, pairs
 from ratemill.operators.features import build_features
 from ratemill.operators.summary import MEASURES
@@ -103,7 +103,7 @@ def sampled_model_error(
     """The candidate's error, estimated cheaply from a random share of the pairs."""
     data, name = DataFolder(spark, data_dir), "candidate"
     loans, model = data.loans(), data.model(name)
-    estimate = evaluation.sampled_error(build_features(loans), loans, model, fraction, seed)
+    estimate = resampling.sampled_error(build_features(loans), loans, model, fraction, seed)
     return estimate.select(F.lit(name).alias("model_name"), "*")
 
 
@@ -111,7 +111,7 @@ def bootstrap_error_intervals(spark: SparkSession, data_dir: str, seed: int = 0)
     """Confidence intervals for the live and the candidate error, and for their difference."""
     data = DataFolder(spark, data_dir)
     loans, live, candidate = data.loans(), data.model(), data.model("candidate")
-    return evaluation.error_intervals(build_features(loans), loans, live, candidate, seed=seed)
+    return resampling.error_intervals(build_features(loans), loans, live, candidate, seed=seed)
 
 
 def predictions_and_actuals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

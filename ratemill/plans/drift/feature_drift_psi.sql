@@ -1,8 +1,7 @@
 -- uses: loans_by_source AS loans, feature_values
 WITH edges AS (
     SELECT feature,
-           list_distinct(list_transform(range(1, 10), lambda k: sorted[(k * len(sorted) + 9) // 10]))
-               AS edges
+           list_distinct([sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)]) AS edges
     FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM feature_values
           WHERE part = 'loan_1' AND value IS NOT NULL GROUP BY feature)
 ), bins AS (

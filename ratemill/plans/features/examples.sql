@@ -13,7 +13,8 @@ WITH quotients AS (
 )
 SELECT part, member_id AS uuid, int_rate, purpose,
        number[1] AS loan_amnt, number[2] AS term, number[3] AS annual_inc,
-       (sign(ratio) * ((abs(ratio) + 5000000) // 10000000) * 0.01)::DECIMAL(38, 9) AS debt_inc_ratio,
+       (sign(ratio) * ((abs(ratio) + 5000000) // 10000000) * 0.01)::DECIMAL(38, 9)
+           AS debt_inc_ratio,
        (CASE WHEN regexp_matches(sub_grade, '^[A-F]')
              THEN 800 - 100 * instr('ABCDEF', sub_grade[1])
                   + 10 * TRY_CAST(regexp_extract(sub_grade, '^.([0-9])', 1) AS INTEGER)

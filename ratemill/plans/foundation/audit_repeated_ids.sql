@@ -9,7 +9,8 @@ WITH repeated AS (
     FROM (SELECT DISTINCT * EXCLUDE (source) FROM foundation_rows) GROUP BY member_id
 ), differing AS (
     SELECT loan_id AS member_id, string_agg(column_name, ',' ORDER BY position) AS names
-    FROM (SELECT loan_id, column_name FROM loan_cells GROUP BY ALL HAVING count(DISTINCT [value]) > 1)
+    FROM (SELECT loan_id, column_name FROM loan_cells
+          GROUP BY ALL HAVING count(DISTINCT [value]) > 1)
     JOIN loan_column_names USING (column_name)
     GROUP BY loan_id
 )

@@ -2,7 +2,8 @@
 WITH RECURSIVE marks AS (
     SELECT DISTINCT member_id, mark
     FROM (SELECT member_id,
-                 unnest([[url], [issue_d, zip_code, earliest_cr_line, installment, revol_bal]]) AS mark
+                 unnest([[url],
+                         [issue_d, zip_code, earliest_cr_line, installment, revol_bal]]) AS mark
           FROM foundation_rows)
     WHERE member_id IS NOT NULL AND len(list_filter(mark, lambda part: part <> '')) = len(mark)
 ), links AS (

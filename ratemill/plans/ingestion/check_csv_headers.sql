@@ -8,7 +8,8 @@ WITH layout AS (
            unnest(names) AS expected_name,
            translate(regexp_replace(unnest(fields), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS found_name
-    FROM (SELECT *, count(*) OVER (PARTITION BY file_path) - 1 AS data_records FROM csv_records), layout
+    FROM (SELECT *, count(*) OVER (PARTITION BY file_path) - 1 AS data_records FROM csv_records),
+         layout
     WHERE is_header
 )
 SELECT file_path, position, expected_name, found_name,

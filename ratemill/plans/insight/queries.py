@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemill.models.evaluation import shuffled_errors
 from ratemill.models.insight import count_leaf_traffic, response_to_grid
+from ratemill.models.resampling import shuffled_errors
 from ratemill.models.shapley import explain
 from ratemill.operators.features import build_features
 from ratemill.schemas import COUNT_FEATURES

@@ -32,7 +32,7 @@ def data_summary_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_loan_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks and numbers in each of the 144 columns of each source."""
-    return profiling.profile_columns(DataFolder(spark, data_dir, spread=True).loans(), LOAN_COLUMNS)
+    return profiling.profile_columns(DataFolder(spark, data_dir).loans(), LOAN_COLUMNS)
 
 
 def missing_rates_by_issue_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- uses: feature_names
--- Each distinct request with its `error`, and its features as the doubles `sent` and the floats `x`.
+-- Each distinct request with its `error`, and its features as doubles (`sent`) and floats (`x`).
 WITH distinct_requests AS (
-    SELECT *, CASE WHEN json_valid(body) THEN if(json_type(body) = 'OBJECT', body, NULL) END AS object
+    SELECT *,
+           CASE WHEN json_valid(body) THEN if(json_type(body) = 'OBJECT', body, NULL) END AS object
     FROM (SELECT DISTINCT * FROM rate_requests)
 ), members AS (
     SELECT request_id, position, entry.type AS kind, entry.value AS value

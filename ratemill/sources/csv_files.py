@@ -16,6 +16,9 @@ CSV_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # passes over names that start with `_` or `.`, such as files that are still being written.
 CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 
+# All that Spark's CSV writer leaves in a folder, whether it finished or not.
+_EXPORT_ENTRIES = "{part-*.csv,_SUCCESS,_temporary,.*.crc}"
+
 
 def read_csv(
     spark: SparkSession, paths: str | list[str], schema: StructType | None = None, **options
@@ -32,8 +35,7 @@ def read_csv(
 
 def write_csv(frame: DataFrame, folder: str, *, overwrite: bool, strip: bool = False) -> None:
     """Write part files, each with a header. Values lose nothing unless `strip` is set."""
-    if not overwrite:
-        require_unused(frame.sparkSession, folder)
+    check_export_target(frame.sparkSession, folder, overwrite)
     if len(frame.columns) == 1 and not frame.where(frame[0].isNull()).isEmpty():
         # A lone null would be an empty line, which Spark leaves out. An empty field keeps the row.
         frame = frame.withColumn("", F.lit(None).cast("string"))
@@ -54,7 +56,12 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return read_csv(spark, folder, schema, nullValue=uuid.uuid4().hex, lineSep="\n")
 
 
-def require_unused(spark: SparkSession, folder: str) -> None:
-    """Refuse a folder that exists."""
-    if SharedPath(spark, folder).exists():
+def check_export_target(spark: SparkSession, folder: str, overwrite: bool) -> None:
+    """Refuse a path that is taken, unless it is an earlier export and `overwrite` is set."""
+    target = SharedPath(spark, folder)
+    if not target.exists():
+        return
+    if not overwrite:
         raise TargetError(f"{folder} exists and replacing it was not asked for")
+    if target.is_file() or target.count_matches("*") > target.count_matches(_EXPORT_ENTRIES):
+        raise TargetError(f"{folder} holds more than an earlier export and was left as it is")

@@ -41,7 +41,7 @@ class Deliveries:
         return self._parsed(with_headers=False).drop("record_no")
 
     def audit(self) -> DataFrame:
-        """Read all files once. Per file with a header, the counts that decide whether it can be loaded."""
+        """Read all files, and count per file with a header what might keep it from loading."""
         bad_width, bad_rate = ~F.col("fits"), is_bad_number(F.col("int_rate"))
 
         def count_after_header(flag: Column) -> Column:

@@ -1,6 +1,16 @@
 """Small operations on the cluster's file system, whatever its scheme."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def read_parquet_folders(
+    spark: SparkSession, folders: list[str], schema: StructType | str
+) -> DataFrame:
+    """The rows of all `folders`, of which there may be none."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 class SharedPath:
@@ -18,6 +28,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -30,10 +43,14 @@ class SharedPath:
         """The location from the root of its file system, without scheme and authority."""
         return self._system.makeQualified(self._path).toUri().getPath()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The locations below this folder that match `pattern`."""
-        found = self._system.globStatus((self / pattern)._path) or []
-        return [status.getPath().toString() for status in found]
+    def committed_folders(self) -> list[str]:
+        """The folders directly below this one that a Spark job has finished writing, by name."""
+        markers = self._system.globStatus((self / "*/_SUCCESS")._path) or []
+        return sorted(marker.getPath().getParent().toString() for marker in markers)
+
+    def count_matches(self, pattern: str) -> int:
+        """How many entries of this folder match a glob pattern."""
+        return len(self._system.globStatus((self / pattern)._path) or [])
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

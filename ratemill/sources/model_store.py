@@ -9,7 +9,8 @@ from ratemill.errors import ModelError
 from ratemill.models.ensemble import Ensemble
 from ratemill.sources.files import SharedPath
 
-# Every scoring task receives the model, so its size is checked before it is fetched.
+# Every scoring task receives the models that it applies, so their size and number are checked.
+MAX_MODELS = 64
 MAX_MODEL_BYTES = 32 << 20
 _TOO_LARGE = f"the model is larger than {MAX_MODEL_BYTES} bytes"
 
@@ -31,7 +32,10 @@ def check_registry(registry: DataFrame) -> list[RegisteredModel]:
         F.unix_micros("serving_from"),
         F.when(F.octet_length("model_json") <= MAX_MODEL_BYTES, F.col("model_json")),
     )
-    return sorted((_check(*row) for row in rows.collect()), key=lambda entry: entry.name)
+    fetched = rows.take(MAX_MODELS + 1)
+    if len(fetched) > MAX_MODELS:
+        raise ModelError(f"one job can hold at most {MAX_MODELS} models; filter the registry first")
+    return sorted((_check(*row) for row in fetched), key=lambda entry: entry.name)
 
 
 def load_model(registry: DataFrame, name: str) -> Ensemble:

@@ -44,13 +44,17 @@ class Warehouse:
         return self.prefix + table
 
     def exists(self, table: str) -> bool:
+        self._finish_overwrite(table)
         return self.spark.catalog.tableExists(self.qualified(table))
 
     def read(self, table: str) -> DataFrame:
+        self._finish_overwrite(table)
         return self.spark.table(self.qualified(table))
 
     def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty table and its namespace. An existing table is left untouched."""
+        if self.exists(table):
+            return
         self._create_namespace_of(table)
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
         self.spark.sql(
@@ -79,8 +83,7 @@ class Warehouse:
 
     def append(self, frame: DataFrame, table: str) -> None:
         """Add rows. Their names and types must be those of the table, in any order."""
-        if not self.exists(table):
-            self.create(table, frame.schema)
+        self.create(table, frame.schema)
         stored = self._layout_for(frame, table)
         self._ordered(frame, stored).write.insertInto(self.qualified(table))
 
@@ -94,10 +97,9 @@ class Warehouse:
             self._create_namespace_of(table)
             frame.write.saveAsTable(self.qualified(table), format="parquet")
             return
-        successor = self.qualified(unique_name(f"{table}_next"))
-        frame.write.saveAsTable(successor, format="parquet")
+        frame.write.saveAsTable(self._successor(table), format="parquet", mode="overwrite")
         self.drop(table)
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self.qualified(table)}")
+        self._finish_overwrite(table)
 
     def fill_if_empty(self, frame: DataFrame, table: str) -> None:
         """Write to a table that is missing or has no rows, and refuse any other."""
@@ -124,6 +126,15 @@ class Warehouse:
         """The rows of one date. The files of other dates are not opened."""
         return self.read(table).where(F.col("run_date") == run_date).drop("run_date")
 
+    def _successor(self, table: str) -> str:
+        return self.qualified(f"{table}__next")
+
+    def _finish_overwrite(self, table: str) -> None:
+        """Put the successor in the place of a dropped table, even if its writer died in between."""
+        name, successor, catalog = self.qualified(table), self._successor(table), self.spark.catalog
+        if catalog.tableExists(successor) and not catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+
     def _create_namespace_of(self, table: str) -> None:
         namespace = table.rpartition(".")[0]
         if not namespace:

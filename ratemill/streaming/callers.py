@@ -9,7 +9,7 @@ from ratemill.models.ensemble import Ensemble
 from ratemill.operators.bursts import with_burst_start
 from ratemill.streaming.job import TableJob
 from ratemill.streaming.neighbours import near_to
-from ratemill.streaming.requests import answered_once
+from ratemill.streaming.requests import outcomes
 from ratemill.workspace import cached
 
 SESSION_GAP = 30 * MINUTE
@@ -30,7 +30,8 @@ class CallerSessions(TableJob):
     key = ("caller_id", "first_at", "last_at")
 
     def start(self, requests: DataFrame, model: Ensemble, **trigger) -> StreamingQuery:
-        singles = answered_once(requests.dropna(subset="caller_id"), model, "caller_id").select(
+        answered = outcomes(requests.dropna(subset="caller_id"), model)
+        singles = self._once_each(answered, "request_id").select(
             "caller_id",
             F.col("received_at").alias("first_at"),
             F.col("received_at").alias("last_at"),

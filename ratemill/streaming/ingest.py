@@ -8,7 +8,7 @@ from ratemill.jobs.ingest import accepted_loans
 from ratemill.schemas import LOAN_SCHEMA
 from ratemill.sources.csv_files import CSV_FILES
 from ratemill.sources.deliveries import Deliveries
-from ratemill.sources.files import SharedPath
+from ratemill.sources.files import SharedPath, read_parquet_folders
 from ratemill.streaming.job import StreamJob
 
 _LOANS = StructType([*LOAN_SCHEMA, StructField("file_path", StringType())])
@@ -57,5 +57,5 @@ class FileIngest(StreamJob):
         return self._committed("files", _REPORT)
 
     def _committed(self, name: str, schema: StructType | str) -> DataFrame:
-        markers = SharedPath(self.spark, f"{self.folder}/{name}").glob("*/_SUCCESS")
-        return self.spark.read.schema(schema).parquet(*[m.rpartition("/")[0] for m in markers])
+        folders = SharedPath(self.spark, f"{self.folder}/{name}").committed_folders()
+        return read_parquet_folders(self.spark, folders, schema)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratemill.streaming.upsert_table import UpsertTable
 
-# Rows count however late they are, so state is never expired and must not live on the heap.
+# State has an entry per loan or per remembered id, so it must not live on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,13 +36,19 @@ class StreamJob:
 
 
 class TableJob(StreamJob):
-    """A job whose result is a table with one row per `key`, updated after each batch."""
+    """A job whose result is a table with one row per `key`, updated after each batch.
+
+    A row counts however long ago its event happened. To recognize repeats, jobs remember every id
+    by default, which is right for any order of arrival. If the log is known to be read no more than
+    `log_disorder` (such as "2 days") out of `logged_at` order, older ids are forgotten instead.
+    """
 
     schema: ClassVar[str]
     key: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, log_disorder: str | None = None):
         super().__init__(spark, folder)
+        self._log_disorder = log_disorder
         self.table = UpsertTable(spark, f"{folder}/table", self.schema, self.key)
 
     def results(self) -> DataFrame:
@@ -52,6 +58,13 @@ class TableJob(StreamJob):
         """Bring the table up to date with one batch. Doing so twice must change nothing."""
         self.table.upsert(batch, batch_id)
 
+    def _once_each(self, log: DataFrame, id_column: str) -> DataFrame:
+        """The log without repeats. A repeat is an exact copy, so it has the same `logged_at`."""
+        if self._log_disorder is None:
+            return log.dropDuplicates([id_column])
+        recent = log.withWatermark("logged_at", self._log_disorder)
+        return recent.dropDuplicates([id_column, "logged_at"])
+
     def _absorb_all(self, rows: DataFrame, output_mode: str, trigger: dict) -> StreamingQuery:
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(self.absorb)
         return self._start(writer, trigger)

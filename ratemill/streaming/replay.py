@@ -26,7 +26,8 @@ def replay_logs(start: Callable[..., StreamingQuery], *logs: DataFrame, batches:
     for number, log in enumerate(logs):
         writer = log.withColumn("period", period).write.partitionBy("period")
         writer.parquet((cut / str(number)).location)
-        streams.append(spark.readStream.schema(log.schema).parquet(f"{watched.location}/*/{number}"))
+        reader = spark.readStream.schema(log.schema)
+        streams.append(reader.parquet(f"{watched.location}/*/{number}"))
 
     def release(batch: int) -> None:
         """One rename shows the period's files of all logs to the stream at the same moment."""

@@ -8,25 +8,24 @@ from ratemill.functions.dates import HOUR, MINUTE, time_slot
 from ratemill.functions.numbers import stability_term
 from ratemill.models.ensemble import Ensemble
 from ratemill.operators.requests import REQUEST_ERRORS, answer_requests
+from ratemill.schemas import FEATURES
 from ratemill.streaming.job import StreamJob, TableJob
 
 _LATE_AFTER = 10 * MINUTE
 
 
-def answered_once(requests: DataFrame, model: Ensemble, *keep: str) -> DataFrame:
-    """Each request's `error` and `pred_int_rate`. Bodies are dropped before repeats are sought."""
-    answered = answer_requests(requests, model)
-    narrow = answered.select("request_id", "received_at", "error", "pred_int_rate", *keep)
-    return narrow.dropDuplicates(["request_id"])
+def outcomes(requests: DataFrame, model: Ensemble) -> DataFrame:
+    """The log with `error` and `pred_int_rate` in place of each body, ready to be shuffled."""
+    return answer_requests(requests, model).drop(*FEATURES, "reply")
 
 
 class Replies(StreamJob):
-    """One reply per arriving row. It keeps no state, and Spark's file sink makes it exactly once."""
+    """One reply per arriving row. There is no state; Spark's file sink makes it exactly once."""
 
     schema = "request_id bigint, received_at timestamp, pred_int_rate float, error string"
 
     def start(self, requests: DataFrame, model: Ensemble, **trigger) -> StreamingQuery:
-        answered = answer_requests(requests, model)
+        answered = outcomes(requests, model)
         replies = answered.select("request_id", "received_at", "pred_int_rate", "error")
         writer = replies.writeStream.format("parquet").option("path", f"{self.folder}/replies")
         return self._start(writer, trigger)
@@ -48,7 +47,7 @@ class HourlyHealth(TableJob):
         hour = F.timestamp_micros(time_slot(F.col("received_at"), HOUR) * HOUR)
         delay = F.unix_micros("logged_at") - F.unix_micros("received_at")
         hours = (
-            answered_once(requests, model, "logged_at")
+            self._once_each(outcomes(requests, model), "request_id")
             .groupBy(hour.alias("hour_start"))
             .agg(
                 F.count("*").alias("requests"),
@@ -70,14 +69,16 @@ class QuoteDrift(TableJob):
     schema = "window_start timestamp, requests bigint, psi double"
     key = ("window_start",)
 
-    def __init__(self, spark: SparkSession, folder: str, baseline: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, baseline: DataFrame, log_disorder: str | None = None
+    ):
+        super().__init__(spark, folder, log_disorder)
         counts = dict(baseline.groupBy(F.floor("pred_int_rate")).count().collect())
         self._baseline = {band: count / sum(counts.values()) for band, count in counts.items()}
 
     def start(self, requests: DataFrame, model: Ensemble, **trigger) -> StreamingQuery:
         window = F.window("received_at", "24 hours", "6 hours")
-        quotes = answered_once(requests, model).where(F.col("error").isNull())
+        quotes = self._once_each(outcomes(requests, model).where("error IS NULL"), "request_id")
         counts = quotes.groupBy(window, F.floor("pred_int_rate").alias("band")).count()
         return self._absorb_all(counts, "complete", trigger)
 

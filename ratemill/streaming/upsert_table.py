@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratemill.sources.files import SharedPath
+from ratemill.sources.files import SharedPath, read_parquet_folders
 
 
 class UpsertTable:
@@ -18,7 +18,12 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], full_every: int = 50
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        full_every: int = 50,
     ):
         self._spark, self._folder, self._full_every = spark, folder, full_every
         self._columns = StructType.fromDDL(schema).names
@@ -28,9 +33,8 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one row per key. A row whose optional `is_deleted` is true removes its key."""
         deleted = F.col("is_deleted") if "is_deleted" in rows.columns else F.lit(False)
-        rows = rows.select(
-            *self._columns, deleted.alias("is_deleted"), F.lit(batch_id).cast("bigint").alias("batch_id")
-        )
+        version = F.lit(batch_id).cast("bigint")
+        rows = rows.select(*self._columns, deleted.alias("is_deleted"), version.alias("batch_id"))
         if batch_id % self._full_every:
             rows.write.parquet(f"{self._folder}/{batch_id:012}-changes", mode="overwrite")
             return
@@ -41,7 +45,9 @@ class UpsertTable:
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Store the rows `new`, and remove those of `old` whose key is not among them."""
         gone = old.select(*self._key, F.lit(True).alias("is_deleted"))
-        both = new.withColumn("is_deleted", F.lit(False)).unionByName(gone, allowMissingColumns=True)
+        kept = new.withColumn("is_deleted", F.lit(False))
+        both = kept.unionByName(gone, allowMissingColumns=True)
+        # Where a key is in both, `min` passes over the nulls of the deletion and prefers false.
         values = [F.min(name).alias(name) for name in both.columns if name not in self._key]
         self.upsert(both.groupBy(*self._key).agg(*values), batch_id)
 
@@ -60,16 +66,14 @@ class UpsertTable:
     def _parts(self, before: int | None) -> list[str]:
         """The committed folders from the last full one on."""
         parts = []
-        for marker in sorted(SharedPath(self._spark, self._folder).glob("*/_SUCCESS")):
-            part = marker.removesuffix("/_SUCCESS")
+        for part in SharedPath(self._spark, self._folder).committed_folders():
             batch_id, kind = part.rpartition("/")[2].split("-")
             if before is None or int(batch_id) < before:
                 parts = [part] if kind == "full" else [*parts, part]
         return parts
 
     def _scan(self, parts: list[str]) -> DataFrame:
-        rows = self._spark.read.schema(self._stored_schema).parquet(*parts)
-        return rows if parts else rows.where(F.lit(False))
+        return read_parquet_folders(self._spark, parts, self._stored_schema)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in self._key]

@@ -15,7 +15,8 @@ import pyarrow.parquet as pq
 from ratemill.schemas import RAW_HEADER
 from tests.helpers import HEADER, ORDINARY_FEATURES, SMALL_MODEL_JSON, at, csv_record
 
-TEXTS = [None, "", " ", "a, b", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\", "#x", "\xa0é😀", "\uffff"]
+TEXTS = [None, "", " ", "a, b", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\", "#x"]
+TEXTS += ["\xa0é😀", "\uffff"]
 RATES = [None, *map(Decimal, ["0", "0.114", "7.5", "11.123456789", "12.5", "17", "24.25", "31"])]
 VALUES = {
     "term": [None, "", "\t", "\u2003", " 36 months", "0 months", ".5", "120 months"]
@@ -164,7 +165,7 @@ def _records(rng):
         "source_1/a/loans.csv": [HEADER, *some(60), "", record(int_rate=" 1e1\t")],
         "source_1/a b/c+d %41 [1]*.csv": ["", HEADER, *some()],
         "source_1/_hidden/.é:x.csv": [HEADER, *some()],
-        "source_1/ragged.csv": [HEADER, *some(), "7,,900", f"{record()},x", " ", "# 11 loans", '""'],
+        "source_1/ragged.csv": [HEADER, *some(), "7,,900", f"{record()},x", " ", "# done", '""'],
         "source_1/bad_rate.csv": [HEADER, *some(), record(int_rate="11.4%")],
         "source_2/narrow.csv": [",".join(RAW_HEADER[:137]), *some(2)],
         "source_2/wide.csv": [f"{HEADER},branch", *[f"{text},1" for text in some(2)]],

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratemill.errors import LoadError
+from ratemill.errors import LoadError, TargetError
 from ratemill.functions.csv_text import split_fields
 from ratemill.jobs.ingest import load_csv, stage_and_load
 from ratemill.jobs.scoring import read_feature_export, score_export
@@ -60,6 +60,14 @@ def test_an_export_loses_nothing(spark, width, rows):
     assert_same_rows(read_export(spark, folder, frame.schema), [row[:width] for row in rows])
 
 
+@pytest.mark.parametrize("target", ["", "loans.csv"])
+def test_an_export_never_replaces_other_files(spark, tmp_path, target):
+    write_files(tmp_path, {"loans.csv": ["precious"]})
+    with pytest.raises(TargetError, match="more than an earlier export"):
+        write_csv(spark.range(1), str(tmp_path / target), overwrite=True)
+    assert (tmp_path / "loans.csv").read_text() == "precious\n"
+
+
 def test_reading_takes_only_csv_files_and_pads_or_cuts_records(spark, tmp_path):
     files = {"a.csv": ["x;y", " 1", "2;3;4"], "deep/er/b.csv": ["x;y", '"5;";""']}
     decoys = dict.fromkeys(["a.csv.bak", "B.CSV", "notes.txt", "_SUCCESS"], ["x;y", "no;no"])

@@ -5,7 +5,7 @@ import functools
 import numpy as np
 import pytest
 
-from ratemill.models.evaluation import error_intervals, sampled_error, shuffled_errors
+from ratemill.models.resampling import error_intervals, sampled_error, shuffled_errors
 from ratemill.models.routing import Router
 from ratemill.operators.features import build_features
 from ratemill.plans.accuracy.queries import bootstrap_error_intervals, sampled_model_error
@@ -88,17 +88,18 @@ def test_permutation_importance(spark, data_dir, live_model):
         mixed[:, column] = rng.permutation(mixed[:, column])
         errors = (np.tile(actual, 10) - router.predict(mixed)) ** 2
         assert rows[name]["pairs"] == len(actual)
-        assert abs(rows[name]["shuffled_mse"] - errors.mean()) <= 6 * errors.std() / len(actual) ** 0.5
+        standard_error = errors.std() / len(actual) ** 0.5
+        assert abs(rows[name]["shuffled_mse"] - errors.mean()) <= 6 * standard_error
     unused = rows["purpose_purchase"]
     assert unused["shuffled_mse"] == unused["baseline_mse"]
-    assert unused["baseline_mse"] == pytest.approx(np.mean((actual - router.predict(features)) ** 2))
+    assert unused["baseline_mse"] == pytest.approx(squared_errors(spark, data_dir, "live").mean())
 
 
 @pytest.mark.parametrize(
     "estimate",
     [
-        lambda features, loans, model, seed: sampled_error(features, loans, model, 0.1, seed),
-        lambda features, loans, model, seed: error_intervals(features, loans, model, model, 50, seed),
+        lambda rows, loans, model, seed: sampled_error(rows, loans, model, 0.1, seed),
+        lambda rows, loans, model, seed: error_intervals(rows, loans, model, model, 50, seed),
         shuffled_errors,
     ],
     ids=["sample", "bootstrap", "permutation"],

@@ -35,8 +35,8 @@ def test_summary_judges_blanks_by_the_term_unless_asked(spark, own_blanks, rate)
 
 
 def test_averages_are_rounded_only_once(spark):
-    ordinary = loans_frame(spark, {"annual_inc": "0"}).selectExpr("*", "explode(sequence(1, 30000))")
-    loans = ordinary.drop("col").union(loans_frame(spark, {"annual_inc": "0.000015"}))
+    zeros = loans_frame(spark, {"annual_inc": "0"}).selectExpr("*", "explode(sequence(1, 30000))")
+    loans = zeros.drop("col").union(loans_frame(spark, {"annual_inc": "0.000015"}))
     assert summarize(loans).first().annual_inc_average == 0
     halves = loans_frame(spark, {"annual_inc": "0"}, {"annual_inc": "-1e-9"}, {"annual_inc": "n/a"})
     assert summarize(halves).first().annual_inc_average == Decimal("-1e-9")

@@ -40,7 +40,8 @@ def test_numbers_are_read_exactly(spark):
 
 def test_anything_else_is_null(spark):
     texts = [None, "", " ", ".", "-", "e5", "1e", "NaN", "Infinity", "52,000", "$5", "11.4%", "1d"]
-    texts += ["1 2", "1.2.3", "١٢", "\xa05", "0x10", "1e29", "1e999999999", "9" * 29 + ".9999999995"]
+    texts += ["1 2", "1.2.3", "١٢", "\xa05", "0x10", "1e29", "1e999999999"]
+    texts += ["9" * 29 + ".9999999995"]
     assert applied(spark, to_number, texts) == dict.fromkeys(texts)
 
 

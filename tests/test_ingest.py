@@ -40,7 +40,9 @@ def test_loaded_rows_match_sql_under_distinct_ids(spark, data_dir, query, stated
     assert {member.version for member in ids} == {uuid_version}
 
 
-@pytest.mark.parametrize(("strict", "ragged", "rows"), [(False, None, 3), (True, "record_width", 1)])
+@pytest.mark.parametrize(
+    ("strict", "ragged", "rows"), [(False, None, 3), (True, "record_width", 1)]
+)
 def test_files_are_refused_whole(spark, warehouse, tmp_path, strict, ragged, rows):
     files = {
         "good.csv": [HEADER, csv_record(int_rate=" ")],

@@ -78,7 +78,8 @@ def test_contributions_with_stumps_and_unvisited_branches(spark, awkward_dir):
     model = {"base_score": 1, "trees": [tree(2.5), lopsided]}
     features = loan_features(spark, awkward_dir)
     for row in dicts(explain(features, Ensemble.from_json(json.dumps(model)))):
-        assert [row[f"from_{name}"] for name in FEATURES] == pytest.approx(shapley_values(model, row))
+        parts = [row[f"from_{name}"] for name in FEATURES]
+        assert parts == pytest.approx(shapley_values(model, row))
 
 
 def test_partial_dependence(spark, awkward_dir):

@@ -8,7 +8,6 @@ import pandas as pd
 import pytest
 
 from ratemill.operators.components import connected_components
-from ratemill.operators.frames import repeat_rows
 from ratemill.operators.moments import correlations
 from ratemill.operators.running import running_totals
 from ratemill.operators.validation import rank_within
@@ -40,12 +39,6 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert_same_rows(found, [(node, min(group)) for group in (chain, star, ring) for node in group])
 
 
-def test_repeated_rows_are_numbered_without_gaps(spark):
-    counts = {"a": 1, "b": 4096, "c": 4097, "d": 9000}
-    repeated = repeat_rows(spark.createDataFrame(counts.items(), "key string, n bigint"), "n")
-    assert_same_rows(repeated, [(key, number) for key, n in counts.items() for number in range(n)])
-
-
 def test_correlations_of_large_close_values_and_constant_subsets(spark):
     rng = np.random.default_rng(0)
     frame = pd.DataFrame({"a": 1e9 + rng.normal(size=500), "c": 0.1, "d": np.nan})

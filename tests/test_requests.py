@@ -39,7 +39,8 @@ def assert_read_strictly(spark, bodies):
 
 
 def test_odd_layouts(spark):
-    bodies = [None, "", " ", "null", "5", '"text"', "{}", "[]", BODY[:-1], f"[{BODY}]", f"\n{BODY}\t"]
+    bodies = [None, "", " ", "null", "5", '"text"', "{}", "[]"]
+    bodies += [BODY[:-1], f"[{BODY}]", f"\n{BODY}\t"]
     bodies += [BODY + tail for tail in ["x", "}", ",", " {}", ",{}", "]", ',{"seal":1}]', "\x00"]]
     bodies += [BODY.upper(), BODY.replace('"', "'"), f'{{"wrapped": {BODY}}}', f"\ufeff{BODY}"]
     bodies += [json.dumps(ORDINARY_FEATURES, indent=2, sort_keys=True), f"{BODY[:-1]},}}"]
@@ -49,8 +50,9 @@ def test_odd_layouts(spark):
 
 def test_odd_values_first_last_and_under_other_keys(spark):
     values = ["null", "-0", "1e2", "1.5E-3", "0.1234567890123456789", "1" + "0" * 30, '"36"', '""']
-    values += ["true", "[1]", "{}", '{"term": 1, "term": 2}', '"NaN"', "NaN", "-Infinity", "01", "+1"]
-    values += [".5", "5.", '"}"', '"a\nb"', '"\\x"', '"\\ud800"', '"' + "x" * 100_000 + '"']
+    values += ["true", "[1]", "{}", '{"term": 1, "term": 2}', '"NaN"', "NaN", "-Infinity"]
+    values += ["01", "+1", ".5", "5."]
+    values += ['"}"', '"a\nb"', '"\\x"', '"\\ud800"', '"' + "x" * 100_000 + '"']
     members = [f'"{key}": {value}' for key in ("term", "other", "misfit") for value in values]
     bodies = [f"{{{member}, {BODY[1:]}" for member in members]
     assert_read_strictly(spark, bodies + [f"{BODY[:-1]}, {member}}}" for member in members])

@@ -15,7 +15,9 @@ from tests.helpers import ORDINARY_FEATURES, SMALL_MODEL, SMALL_MODEL_JSON, dict
 
 
 def features_frame(spark, rows):
-    values = [[None if row[name] is None else float(row[name]) for name in FEATURES] for row in rows]
+    values = [
+        [None if row[name] is None else float(row[name]) for name in FEATURES] for row in rows
+    ]
     return spark.createDataFrame(values, ", ".join(f"{name} double" for name in FEATURES))
 
 
@@ -54,7 +56,8 @@ def test_random_ensembles_match_a_walk_through_their_trees(spark, trees, depth):
 
 
 def test_each_row_can_name_its_model(spark):
-    frame = features_frame(spark, [ORDINARY_FEATURES]).selectExpr("*", "explode(array(1, 0, 2, NULL))")
+    loan = features_frame(spark, [ORDINARY_FEATURES])
+    frame = loan.selectExpr("*", "explode(array(1, 0, 2, NULL))")
     predict_rate = switching_predictor([SMALL_MODEL, Ensemble(4.0, ())])
     rates = frame.select(predict_rate(F.col("col"), model_inputs(frame)))
     assert [row[0] for row in rates.collect()] == [4.0, 26.75, None, None]
@@ -85,7 +88,9 @@ def test_a_damaged_model_is_refused_with_the_reason(damage, reason):
         Ensemble.from_json(json.dumps(model))
 
 
-@pytest.mark.parametrize("text", ["", "[]", "null", '{"trees": []}', '{"base_score": 1, "trees": [1]}'])
+@pytest.mark.parametrize(
+    "text", ["", "[]", "null", '{"trees": []}', '{"base_score": 1, "trees": [1]}']
+)
 def test_other_json_is_no_model(text):
     with pytest.raises(ModelError):
         Ensemble.from_json(text)

@@ -1,5 +1,6 @@
 """Streams must not depend on arrival order, on batch boundaries or on where they were stopped."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from ratemill.streaming.callers import CallerSessions, Retries
 from ratemill.streaming.ingest import FileIngest
 from ratemill.streaming.job import STATE_SETTINGS
 from ratemill.streaming.loans import CurrentPredictions, DailySummary
+from ratemill.streaming.replay import replay_logs
 from ratemill.streaming.requests import HourlyHealth, QuoteDrift, Replies
 from ratemill.streaming.upsert_table import UpsertTable
 from tests.helpers import HEADER, assert_same_rows, by_sql, csv_record, tuples, write_files
@@ -58,6 +60,17 @@ def test_random_arrival_and_a_repeated_batch(spark, awkward_dir, live_model, tmp
     assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
 
 
+@pytest.mark.parametrize(
+    "name", ["request_health_stream", "caller_sessions_stream", "prediction_drift_stream"]
+)
+def test_forgetting_old_ids_loses_no_late_row(spark, awkward_dir, live_model, tmp_path, name):
+    kind, _ = JOBS[name]
+    baseline = [score_loans(spark, awkward_dir)] if kind is QuoteDrift else []
+    job = kind(spark, str(tmp_path), *baseline, log_disorder="1 minute")
+    replay_logs(partial(job.start, model=live_model), DataFolder(spark, awkward_dir).requests())
+    assert_same_rows(job.results(), by_sql(name, awkward_dir))
+
+
 def test_ingested_ids_survive_a_repeated_batch(spark, tmp_path):
     job, watched = FileIngest(spark, str(tmp_path / "job")), tmp_path / "watched"
     # Made-up deliveries, one of them with a deliberately bad rate.

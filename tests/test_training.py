@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratemill.jobs.training import train_and_test, tune_and_train
-from ratemill.models.forest import ForestSettings, fit_forest
+from ratemill.models.calibration import apply_correction
+from ratemill.models.forest import ForestSettings, fit_forest, training_cells
 from ratemill.models.refit import refit_leaves
 from ratemill.models.scoring import score
 from ratemill.models.training import area_under_curve, fold_of
@@ -37,8 +38,8 @@ def rated_examples(data_dir):
 
 
 def rates_of(data_dir, source):
-    loans = by_sql("foundation_rows", data_dir, select="source, int_rate::DOUBLE AS rate").to_pandas()
-    return loans.rate[loans.source == source]
+    loans = by_sql("foundation_rows", data_dir, select="source, int_rate::DOUBLE AS rate")
+    return loans.to_pandas().groupby("source").get_group(source).rate
 
 
 def pairwise_area(scores, outcomes):
@@ -50,7 +51,8 @@ def test_a_forest_learns_steps_and_missing_values_exactly(spark):
     rates = {"A1": 6, "B1": 10, "C1": 14, "A": 20}
     loans = [{"sub_grade": grade, "int_rate": Decimal(rate)} for grade, rate in rates.items()]
     examples = row_features(loans_frame(spark, *loans * 10, {"int_rate": None}), "int_rate")
-    forest = fit_forest(examples, "int_rate", ForestSettings(trees=4, features_per_split=16))
+    settings = ForestSettings(trees=4, features_per_split=16)
+    forest = fit_forest(training_cells(examples, "int_rate"), settings)
     scored = score(examples.dropna(subset="int_rate"), forest.ensemble())
     assert scored.where("pred_int_rate != int_rate").isEmpty()
     assert list(forest.gains()) == ["cc_rating"]
@@ -66,7 +68,7 @@ def test_the_rate_model_beats_the_mean_on_the_other_source(spark, sample_dir):
     assert (actual - tested.pred_int_rate).abs().mean() <= 0.4 * baseline
 
 
-def test_the_stored_model_gives_the_predictions_and_ignores_test_loans(spark, awkward_dir, tmp_path):
+def test_the_stored_model_predicts_and_ignores_test_loans(spark, awkward_dir, tmp_path):
     first, second = DataFolder(spark, awkward_dir).sources().values()
     tested = train_and_test(first, second, str(tmp_path / "a.json"))
     train_and_test(first, first, str(tmp_path / "b.json"))
@@ -77,7 +79,8 @@ def test_the_stored_model_gives_the_predictions_and_ignores_test_loans(spark, aw
 
 
 def test_tuning_chooses_the_smallest_error(spark, sample_dir):
-    scores, (_, rates) = queries.tune_rate_model(spark, sample_dir).collect(), rated_examples(sample_dir)
+    scores = queries.tune_rate_model(spark, sample_dir).collect()
+    _, rates = rated_examples(sample_dir)
     assert sorted(row[:2] for row in scores) == [(d, t) for d in (2, 4, 6) for t in (10, 30)]
     (chosen,) = (row for row in scores if row.chosen)
     assert (chosen.examples, chosen.rate_variance) == (len(rates), pytest.approx(rates.var()))
@@ -117,7 +120,8 @@ def test_intervals_hold_nine_rates_in_ten(spark, sample_dir):
     quotes = queries.predict_rate_intervals(spark, sample_dir).toPandas()
     assert (quotes.rate_low <= quotes.rate_high).all()
     quotes = quotes.dropna(subset="int_rate")
-    assert 0.82 <= quotes.int_rate.astype(float).between(quotes.rate_low, quotes.rate_high).mean() <= 0.96
+    held = quotes.int_rate.astype(float).between(quotes.rate_low, quotes.rate_high)
+    assert 0.82 <= held.mean() <= 0.96
     low, high = rates_of(sample_dir, "loan_1").quantile([0.05, 0.95])
     assert (quotes.rate_high - quotes.rate_low).mean() <= (high - low) / 2
 
@@ -194,3 +198,11 @@ def test_recalibration_is_the_isotonic_fit(spark, data_dir):
         fit[start:] = np.maximum(fit[start:], np.minimum.accumulate(means[::-1])[::-1])
     expected = list(points.drop(columns="sum").assign(fit=fit).itertuples(index=False))
     assert_same_rows(tuples(queries.recalibrate_predictions(spark, data_dir)), expected)
+
+
+def test_a_stored_correction_covers_new_predictions(spark):
+    steps = [(500, 6.0), (700, 9.0)]
+    correction = spark.createDataFrame(steps, ["basis_points", "calibrated_rate"])
+    rates = {1.0: 6.0, 5.0: 6.0, 6.0: 7.5, 30.0: 9.0, None: None}
+    predictions = spark.createDataFrame([(rate,) for rate in rates], "pred_int_rate float")
+    assert dict(apply_correction(predictions, correction).collect()) == rates

@@ -7,6 +7,7 @@ from ratemill.errors import LayoutError, TargetError
 from ratemill.jobs.foundation import consolidate
 from ratemill.jobs.sql_runner import run_sql
 from ratemill.sources.csv_files import read_export
+from ratemill.sources.warehouse import Warehouse
 from tests.helpers import tuples
 
 MONDAY, TUESDAY = datetime.date(2024, 3, 4), datetime.date(2024, 3, 5)
@@ -36,8 +37,9 @@ def test_overwrite_replaces_the_layout_and_may_read_its_target(spark, warehouse)
 @pytest.mark.parametrize("mode", ["append", "overwrite"])
 def test_a_failed_query_keeps_the_old_rows(warehouse, mode):
     run_sql(warehouse, "SELECT 7L AS x", "n.t", mode)
+    fails_late = "SELECT if(id = 9, raise_error('boom'), id) AS x FROM range(10)"
     with pytest.raises(Exception, match="boom"):
-        run_sql(warehouse, "SELECT if(id = 9, raise_error('boom'), id) x FROM range(10)", "n.t", mode)
+        run_sql(warehouse, fails_late, "n.t", mode)
     assert tuples(warehouse.read("n.t")) == [(7,)]
 
 
@@ -48,6 +50,19 @@ def test_a_failed_first_write_can_be_retried(warehouse):
     assert tuples(warehouse.read("n.t")) == [(1,)]
 
 
+def test_an_overwrite_that_dies_after_the_drop_loses_no_table(spark, warehouse, monkeypatch):
+    def drop_then_fail(self, table, drop=Warehouse.drop):
+        drop(self, table)
+        raise OSError("lost the cluster")
+
+    warehouse.overwrite(spark.range(1), "n.t")
+    monkeypatch.setattr(Warehouse, "drop", drop_then_fail)
+    with pytest.raises(OSError, match="lost the cluster"):
+        warehouse.overwrite(spark.range(3), "n.t")
+    warehouse.append(spark.range(1), "n.t")
+    assert warehouse.read("n.t").count() == 4
+
+
 def test_if_empty_fills_only_a_table_without_rows(spark, warehouse):
     warehouse.create("n.empty", spark.range(1).schema)
     for table in ("n.empty", "n.missing"):

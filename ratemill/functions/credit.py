@@ -39,11 +39,12 @@ def debt_income_ratio(amount: Column, months: Column, income: Column) -> Column:
 
 def credit_rating(sub_grade: Column) -> Column:
     """Whole points for a sub-grade such as `B3`; null if a rated letter lacks its digit."""
-    letter = F.substring(sub_grade, 1, 1)
-    step = F.ascii(F.substring(sub_grade, 2, 1)) - ord("0")
-    points = F.create_map(*[F.lit(part) for entry in GRADE_POINTS.items() for part in entry])
-    graded = F.try_element_at(points, letter) + F.when(step.between(0, 9), step * POINTS_PER_STEP)
-    return F.when(letter.isin(*GRADE_POINTS), graded).otherwise(UNGRADED_POINTS)
+    letter = F.coalesce(
+        *[F.when(sub_grade.startswith(grade), points) for grade, points in GRADE_POINTS.items()]
+    )
+    digit = F.ascii(F.substring(sub_grade, 2, 1)) - ord("0")
+    graded = F.when(digit.between(0, 9), letter + digit * POINTS_PER_STEP)
+    return F.when(letter.isNull(), UNGRADED_POINTS).otherwise(graded)
 
 
 def _divide(dividend: Column, divisor: Column) -> Column:

@@ -13,11 +13,11 @@ from ratemill.functions.numbers import to_number
 from ratemill.functions.text import strip_to_null
 from ratemill.operators.frames import broadcast_if_small
 from ratemill.operators.records import LOADED, classify_records, clean_loans, raw_columns
-from ratemill.schemas import NUMERIC, RAW_SCHEMA
+from ratemill.schemas import NUMERIC
 from ratemill.sources.csv_files import read_csv, write_csv
-from ratemill.sources.deliveries import Deliveries
+from ratemill.sources.deliveries import EVEN_FILE_PACKING, Deliveries
 from ratemill.sources.warehouse import Warehouse
-from ratemill.workspace import materialize, scratch_folder
+from ratemill.workspace import default_settings, materialize, scratch_folder
 
 # Of two records of one loan, the greater in these columns wins.
 _PRECEDENCE = ("landed_at", "file_path", "record_no")
@@ -48,8 +48,9 @@ def ingest_files(
 
     The ids are drawn while the table is written, so later steps must read them from the table.
     """
-    loans, report = accepted_loans(deliveries, strict)
-    warehouse.overwrite(loans.drop("file_path"), table)
+    with default_settings(warehouse.spark, EVEN_FILE_PACKING):
+        loans, report = accepted_loans(deliveries, strict)
+        warehouse.overwrite(loans.drop("file_path"), table)
     return report
 
 
@@ -59,15 +60,15 @@ def append_raw(deliveries: Deliveries, warehouse: Warehouse, table: str) -> Data
     Returns one row per file, with the `rows_added` and the `table_rows` afterwards.
     """
     loaded = F.col("bad_records") == 0
-    report = materialize(
-        deliveries.files()
-        .join(deliveries.audit(), "file_path", "left")
-        .fillna(0)
-        .select("file_path", "data_records", "bad_records", loaded.alias("loaded"))
-    )
-    rows = _without_files(deliveries.rows(), report.where(~loaded))
-    warehouse.create(table, RAW_SCHEMA)
-    warehouse.append(rows.drop("file_path", "fits"), table)
+    with default_settings(warehouse.spark, EVEN_FILE_PACKING):
+        report = materialize(
+            deliveries.files()
+            .join(deliveries.audit(), "file_path", "left")
+            .fillna(0)
+            .select("file_path", "data_records", "bad_records", loaded.alias("loaded"))
+        )
+        rows = _without_files(deliveries.rows(), report.where(~loaded))
+        warehouse.append(rows.drop("file_path", "fits"), table)
     return report.withColumns(
         {
             "rows_added": F.when(loaded, F.col("data_records")).otherwise(0),

@@ -22,7 +22,8 @@ def model_inputs(frame: DataFrame) -> dict[str, Column]:
     absent = [name for name in FEATURES if name not in frame.columns]
     if absent:
         raise LayoutError(f"the input lacks the feature columns {', '.join(absent)}")
-    return {name: F.expr(f"CAST({name} AS FLOAT)") for name in FEATURES}
+    # The JVM turns a decimal into a float by way of its text, but into a double directly.
+    return {name: F.expr(f"CAST(CAST({name} AS DOUBLE) AS FLOAT)") for name in FEATURES}
 
 
 def rate_predictor(model: Ensemble) -> Callable[[Mapping[str, Column]], Column]:

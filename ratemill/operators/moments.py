@@ -26,7 +26,7 @@ def pairwise_moments(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     its own means before multiplying, so large values with a small spread lose no precision.
     """
     numbers = frame.select(*[F.col(name).cast("double") for name in columns])
-    parts = materialize(numbers.mapInArrow(_batch_moments, _PART_SCHEMA))
+    parts = materialize(numbers.mapInArrow(_partition_moments, _PART_SCHEMA))
     rows = F.col("rows")
     centres = parts.groupBy("a", "b").agg(
         *[weighted_mean(F.col(f"mean_{side}"), rows).alias(f"centre_{side}") for side in "ab"]
@@ -69,23 +69,48 @@ def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Moments of each batch, taken separately for each pattern of nulls in it."""
+def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The moments of a task's rows. Rows with the same pattern of nulls are added together."""
+    moments = None
     for batch in batches:
+        moments = moments or _Moments(batch.num_columns)
         values = feature_matrix(batch.columns)
         flags = np.ascontiguousarray(np.packbits(np.isnan(values), axis=1))
         patterns = flags.view(f"V{flags.shape[1]}").ravel()
         for pattern in np.unique(patterns):
-            alike = values[patterns == pattern]
-            filled = np.flatnonzero(~np.isnan(alike[0]))
-            alike = alike[:, filled]
-            mean = alike.mean(axis=0)
-            products = np.einsum("ra,rb->ab", alike - mean, alike - mean)
-            single = mean, products.diagonal(), alike.min(axis=0), alike.max(axis=0)
-            a, b = np.triu_indices(len(filled))
-            part = {"a": filled[a], "b": filled[b], "rows": np.full(len(a), len(alike))}
-            part["products"] = products[a, b]
-            for side, index in (("a", a), ("b", b)):
-                for name, statistic in zip(("mean", "squares", "min", "max"), single):
-                    part[f"{name}_{side}"] = statistic[index]
-            yield pa.record_batch(part)
+            moments.add(values[patterns == pattern])
+    if moments:
+        yield moments.as_batch()
+
+
+class _Moments:
+    """Square matrices whose entry (a, b) describes column a on the rows where b is filled too."""
+
+    def __init__(self, width: int):
+        self.rows, self.mean, self.squares, self.products = np.zeros((4, width, width))
+        self.min, self.max = np.full((2, width, width), np.nan)
+
+    def add(self, alike: np.ndarray) -> None:
+        """Merge in rows that lack the same columns (Chan, Golub and LeVeque, 1979)."""
+        filled = np.flatnonzero(~np.isnan(alike[0]))
+        values, pairs = alike[:, filled].T, np.ix_(filled, filled)
+        mean = values.mean(axis=1, keepdims=True)
+        products = (values - mean) @ (values - mean).T
+        shift, share = mean - self.mean[pairs], len(alike) / (self.rows[pairs] + len(alike))
+        weight = self.rows[pairs] * share
+
+        self.products[pairs] += products + weight * shift * shift.T
+        self.squares[pairs] += products.diagonal()[:, None] + weight * shift * shift
+        self.mean[pairs] += shift * share
+        self.rows[pairs] += len(alike)
+        self.min[pairs] = np.fmin(self.min[pairs], values.min(axis=1, keepdims=True))
+        self.max[pairs] = np.fmax(self.max[pairs], values.max(axis=1, keepdims=True))
+
+    def as_batch(self) -> pa.RecordBatch:
+        a, b = np.triu(self.rows).nonzero()
+        part = {"a": a, "b": b, "rows": self.rows[a, b].astype(np.int64)}
+        part["products"] = self.products[a, b]
+        for side, pairs in (("a", (a, b)), ("b", (b, a))):
+            for name in ("mean", "squares", "min", "max"):
+                part[f"{name}_{side}"] = getattr(self, name)[pairs]
+        return pa.record_batch(part)

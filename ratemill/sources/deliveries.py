@@ -15,6 +15,10 @@ from ratemill.sources.csv_files import CSV_FILES, read_csv
 from ratemill.sources.files import SharedPath
 from ratemill.workspace import materialize
 
+# Spark packs files into tasks as if opening one cost as much as reading 4 MB. These records take
+# far longer to parse than that assumes, and the largest files would all end up in the same task.
+EVEN_FILE_PACKING = {"spark.sql.files.openCostInBytes": "256k"}
+
 _WITH_MISFITS = StructType([*RAW_SCHEMA, StructField("misfit", StringType())])
 
 

@@ -1,13 +1,12 @@
 """What the streaming jobs have in common."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratemill.streaming.upsert_table import UpsertTable
+from ratemill.workspace import default_settings
 
 # State has an entry per loan or per remembered id, so it must not live on the heap.
 STATE_SETTINGS = {
@@ -31,7 +30,9 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter, trigger: dict) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_defaults(self.spark):
+        # A query copies the settings as it starts, and keeps its number of partitions for good.
+        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with default_settings(self.spark, STATE_SETTINGS | cores):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
 
@@ -68,18 +69,3 @@ class TableJob(StreamJob):
     def _absorb_all(self, rows: DataFrame, output_mode: str, trigger: dict) -> StreamingQuery:
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(self.absorb)
         return self._start(writer, trigger)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open while a query starts and copies them."""
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = STATE_SETTINGS | partitions
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

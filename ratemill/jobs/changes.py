@@ -13,7 +13,7 @@ from ratemill.models.ensemble import Ensemble
 from ratemill.models.scoring import score
 from ratemill.operators.changes import apply_changes, change_actions, winning_changes
 from ratemill.operators.features import build_features, row_features
-from ratemill.operators.frames import skew_safe_join
+from ratemill.operators.joins import lookup_join
 from ratemill.schemas import FEATURE_KEY
 from ratemill.sources.warehouse import Warehouse
 from ratemill.workspace import cached
@@ -44,5 +44,5 @@ def rescore_changes(changes: DataFrame, model: Ensemble, warehouse: Warehouse, t
     features = row_features(current.withColumnRenamed("member_id", "uuid"), "uuid")
     fresh = score(features, model).withColumn("rescored", F.lit(True)).select(*stored.columns)
     changed_ids = changes.select(F.col("member_id").alias("uuid")).distinct()
-    kept = skew_safe_join(stored, changed_ids, "uuid", "left_anti")
+    kept = lookup_join(stored, changed_ids, "uuid", "left_anti")
     warehouse.overwrite(kept.union(fresh), table)

@@ -11,7 +11,7 @@ from ratemill.functions.dates import utc_date
 from ratemill.functions.ids import stable_uuid
 from ratemill.functions.numbers import to_number
 from ratemill.functions.text import strip_to_null
-from ratemill.operators.frames import broadcast_if_small
+from ratemill.operators.joins import lookup_join
 from ratemill.operators.records import LOADED, classify_records, clean_loans, raw_columns
 from ratemill.schemas import NUMERIC
 from ratemill.sources.csv_files import read_csv, write_csv
@@ -153,19 +153,19 @@ def merge_deliveries(records: DataFrame, warehouse: Warehouse, table: str, unkey
 
 
 def _latest_of(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """One row per `source_id` from two frames that each have one. Only keys are compared."""
-    rank, rival = F.struct(*_PRECEDENCE), F.col("rival")
+    """One row per `source_id` from two frames that each have one.
 
-    def unbeaten(rows: DataFrame, others: DataFrame, beaten: Column) -> DataFrame:
-        rivals = others.select(F.col("source_id").alias("rival_id"), rank.alias("rival"))
-        return rows.join(rivals, (F.col("source_id") == F.col("rival_id")) & beaten, "left_anti")
-
-    kept = unbeaten(stored, arrivals, rival > rank)
-    return kept.union(unbeaten(arrivals, stored, rival >= rank))
+    Clashes are found from the keys alone. While they are few, the wide rows are not shuffled.
+    """
+    both = stored.withColumn("is_stored", F.lit(True)).union(arrivals.select("*", F.lit(False)))
+    loser = F.min(F.struct(*_PRECEDENCE, "is_stored"))["is_stored"]
+    clashes = both.groupBy("source_id").agg(loser.alias("is_stored"), F.count("*").alias("rows"))
+    beaten = materialize(clashes.where(F.col("rows") > 1).drop("rows"))
+    return lookup_join(both, beaten, beaten.columns, "left_anti").select(*stored.columns)
 
 
 def _without_files(rows: DataFrame, refused: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_small(refused.select("file_path")), "file_path", "left_anti")
+    return lookup_join(rows, refused.select("file_path"), "file_path", "left_anti")
 
 
 def _typed(field: StructField) -> Column | str:

@@ -19,7 +19,7 @@ from ratemill.models.batches import collect_sums, sum_batches
 from ratemill.models.ensemble import Ensemble
 from ratemill.models.routing import LeafBoxes, Router, feature_matrix
 from ratemill.models.scoring import model_inputs, score, score_with_each
-from ratemill.operators.frames import broadcast_if_small, skew_safe_join
+from ratemill.operators.joins import lookup_join, shuffle_join, skew_safe_join
 from ratemill.operators.pairs import mse_at, rated, squared_error, with_partners
 from ratemill.schemas import FEATURE_KEY, FEATURES
 from ratemill.workspace import materialize
@@ -48,7 +48,7 @@ def sampled_error(
 
     # All pairs that are not chosen fold into one null row: they are counted but never scored.
     folded = (
-        rows.join(_rates_per_lot(actuals, lots, seed), "uuid")
+        shuffle_join(rows, _rates_per_lot(actuals, lots, seed), "uuid")
         .groupBy(F.when(chosen, F.struct("mean", "variance", *FEATURES)).alias("sample"))
         .agg(F.sum("pairs").alias("pairs"))
         .select("pairs", "sample.*")
@@ -81,10 +81,10 @@ def error_intervals(
     crowded = materialize(_shapes_per_id(rates).where(F.col("pairs") > _MAX_LISTED_ACTUALS))
 
     # Both are matrices of pairs and summed errors: row 0 as they are, the rest as resampled.
-    ordinary = rates.join(broadcast_if_small(crowded), "uuid", "left_anti")
+    ordinary = lookup_join(rates, crowded, "uuid", "left_anti")
     sums = _resample_pairs(rows, ordinary, resamples)
     if not crowded.isEmpty():
-        sums += _resample_in_the_limit(skew_safe_join(rows, crowded, "uuid"), resamples, seed)
+        sums += _resample_in_the_limit(lookup_join(rows, crowded, "uuid"), resamples, seed)
 
     pairs, drawn = int(sums[0, 0]), sums[sums[:, 0] > 0]
     means = np.column_stack([drawn[:, 1:], drawn[:, 2] - drawn[:, 1]]) / drawn[:, :1]

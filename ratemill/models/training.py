@@ -11,7 +11,7 @@ from ratemill.functions.dates import month_start
 from ratemill.models.ensemble import Ensemble
 from ratemill.models.forest import Forest, ForestSettings, fit_forest, training_cells
 from ratemill.models.scoring import model_inputs, switching_predictor
-from ratemill.operators.frames import skew_safe_join
+from ratemill.operators.joins import lookup_join
 from ratemill.operators.running import running_totals
 from ratemill.schemas import FEATURES
 from ratemill.workspace import concurrently, materialize
@@ -105,7 +105,7 @@ def backtest_report(dated: DataFrame, predictions: DataFrame, years: Sequence[in
         )
     )
     errors = (
-        skew_safe_join(predictions, training, "test_year")
+        lookup_join(predictions, training, "test_year")
         .groupBy("test_year")
         .agg(
             F.count("*").alias("test_rows"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.dates import month_number, month_start
 from ratemill.functions.numbers import ceil_div, weighted_mean
 from ratemill.functions.text import names_where
+from ratemill.operators.joins import lookup_join, shuffle_join
 from ratemill.operators.pairs import (
     errors_per_id,
     mse_at,
@@ -136,13 +137,13 @@ def largest_errors(predictions: DataFrame, actuals: DataFrame, by: str, top: int
 
     outermost = Window.partitionBy("uuid", "side").orderBy(F.col("pred_int_rate") * F.col("side"))
     extremes = (
-        predictions.join(shortlist, "uuid", "left_semi")
+        lookup_join(predictions, shortlist, "uuid", "left_semi")
         .distinct()
         .withColumn("side", F.explode(F.lit([-1, 1])))
         .withColumn("nth", F.row_number().over(outermost))
         .where(F.col("nth") <= top)
     )
-    pairs = extremes.select(*predictions.columns).distinct().join(shortlist, "uuid")
+    pairs = shuffle_join(extremes.select(*predictions.columns).distinct(), shortlist, "uuid")
     return worst(pairs).select(by, "position", "uuid", "pred_int_rate", "int_rate", "abs_error")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.dates import MINUTE, time_slot, utc_date
 from ratemill.functions.text import names_where
-from ratemill.operators.frames import skew_safe_join, unpivot
+from ratemill.operators.frames import unpivot
+from ratemill.operators.joins import lookup_join, shuffle_join
 from ratemill.schemas import LOAN_VALUES
 
 
@@ -26,13 +27,14 @@ def unchanged_loans(loans: DataFrame) -> DataFrame:
 
 def apply_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """`stored` with all rows of each changed id replaced by its winner, or removed by a delete."""
-    kept = skew_safe_join(stored, winners, "member_id", "left_anti")
+    kept = lookup_join(stored, winners.select("member_id"), "member_id", "left_anti")
     return kept.unionByName(winners.where(~F.col("is_deleted")).select(*stored.columns))
 
 
 def change_actions(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """What applying each winner does: `inserted`, `replaced`, `deleted` or `ignored`."""
-    present = stored.select("member_id", F.lit(True).alias("is_stored")).distinct()
+    touched = lookup_join(stored, winners.select("member_id"), "member_id", "left_semi")
+    present = touched.select("member_id").distinct().withColumn("is_stored", F.lit(True))
     is_stored, is_deleted = F.col("is_stored").isNotNull(), F.col("is_deleted")
     action = (
         F.when(is_deleted & is_stored, "deleted")
@@ -40,7 +42,7 @@ def change_actions(stored: DataFrame, winners: DataFrame) -> DataFrame:
         .when(is_stored, "replaced")
         .otherwise("inserted")
     )
-    return winners.join(present, "member_id", "left").select(
+    return shuffle_join(winners, present, "member_id", "left").select(
         "member_id", "change_id", action.alias("action")
     )
 
@@ -68,7 +70,7 @@ def daily_states(
         .select("member_id", *LOAN_VALUES, "first_day", "last_day", F.lit(True).alias("is_change"))
     )
     first_changes = dated.groupBy("member_id").agg(F.min("first_day").alias("changed_on"))
-    original = skew_safe_join(loans, first_changes, "member_id", "left").select(
+    original = lookup_join(loans, first_changes, "member_id", "left").select(
         "member_id", *LOAN_VALUES, F.lit(first), ending_before(F.col("changed_on")), F.lit(False)
     )
     return changed.union(original).where(F.col("first_day") <= F.col("last_day"))

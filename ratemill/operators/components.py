@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.operators.frames import skew_safe_join
+from ratemill.operators.joins import skew_safe_join
 from ratemill.workspace import materialize
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.operators.components import connected_components
-from ratemill.operators.frames import skew_safe_join
+from ratemill.operators.joins import lookup_join, shuffle_join, skew_safe_join
 from ratemill.schemas import LOAN_COLUMNS
 from ratemill.workspace import materialize
 
@@ -36,7 +36,7 @@ def audit_repeats(loans: DataFrame, sources: Sequence[str]) -> DataFrame:
     )
     repeated = materialize(counted.where(F.col("rows") > 1).drop("rows"))
     versions = materialize(
-        skew_safe_join(loans, repeated, "member_id", "left_semi")
+        lookup_join(loans, repeated, "member_id", "left_semi")
         .select("member_id", _all_values().alias("values"))
         .distinct()
     )
@@ -56,7 +56,7 @@ def audit_repeats(loans: DataFrame, sources: Sequence[str]) -> DataFrame:
             F.array_join(differing, ",").alias("differing_columns"),
         )
     )
-    return repeated.join(findings, "member_id")
+    return shuffle_join(repeated, findings, "member_id")
 
 
 def keep_fullest_rows(loans: DataFrame) -> DataFrame:
@@ -96,15 +96,11 @@ def link_reloads(
 
     members = materialize(connected_components(links).toDF("member_id", "loan_key"))
     sizes = members.groupBy("loan_key").agg(F.count("*").alias("group_size"))
-    return (
-        known.select("member_id")
-        .distinct()
-        .join(skew_safe_join(members, sizes, "loan_key"), "member_id", "left")
-        .select(
-            "member_id",
-            F.coalesce("loan_key", "member_id").alias("loan_key"),
-            F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        )
+    groups = skew_safe_join(members, sizes, "loan_key")
+    return shuffle_join(known.select("member_id").distinct(), groups, "member_id", "left").select(
+        "member_id",
+        F.coalesce("loan_key", "member_id").alias("loan_key"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 

@@ -32,28 +32,6 @@ def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
-def skew_safe_join(
-    rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner"
-) -> DataFrame:
-    """Join `rows` to a summary per key, leaving adaptive execution free to split a hot key.
-
-    Spark splits a skewed partition only if both inputs come straight from a shuffle and nothing
-    downstream relies on the join's partitioning. An aggregation on the same key, before or after,
-    breaks that. Making the key opaque hides the partitioning from the planner.
-    """
-    key = on if isinstance(on, str) else on[0]
-
-    def unpartitioned(frame: DataFrame) -> DataFrame:
-        return computed_once(frame, key, F.col(key))
-
-    return unpartitioned(rows.join(unpartitioned(per_key), on, how))
-
-
-def broadcast_if_small(frame: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Mark a narrow, already computed frame for broadcast if it is short; else leave it as is."""
-    return F.broadcast(frame) if frame.count() <= max_rows else frame
-
-
 def unpivot(frame: DataFrame, keep: Sequence[str], columns: Sequence[str], label: str) -> DataFrame:
     """One row per input row and column, with the column's name in `label` and its `value`.
 

@@ -10,14 +10,14 @@ a mean and a variance per id, which gives the same sums in time linear in the ro
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.operators.frames import skew_safe_join
+from ratemill.operators.joins import shuffle_join, skew_safe_join
 from ratemill.operators.running import running_totals
 
 
 def prediction_pairs(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
     """Every pair with its `squared_error`, for when the pairs themselves are the result."""
     rates = actuals.select(F.col("member_id").alias("uuid"), "int_rate")
-    pairs = predictions.select("uuid", "pred_int_rate").join(rates, "uuid")
+    pairs = shuffle_join(predictions.select("uuid", "pred_int_rate"), rates, "uuid")
     return pairs.withColumn("squared_error", squared_error("int_rate", "pred_int_rate"))
 
 
@@ -51,10 +51,9 @@ def spread_per_id(frame: DataFrame, value: str, *by: str) -> DataFrame:
 
 def errors_per_id(predictions: DataFrame, actuals: DataFrame, *by: str) -> DataFrame:
     """`pairs` and their `mse` for each id and each combination of the actuals' columns `by`."""
-    matched = spread_per_id(predictions, "pred_int_rate").join(
-        spread_per_id(rated(actuals, *by), "int_rate", *by), "uuid"
-    )
-    return matched.select("uuid", *by, *pair_errors())
+    predicted = spread_per_id(predictions, "pred_int_rate")
+    actual = spread_per_id(rated(actuals, *by), "int_rate", *by)
+    return shuffle_join(predicted, actual, "uuid").select("uuid", *by, *pair_errors())
 
 
 def pair_errors() -> tuple[Column, Column]:
@@ -104,7 +103,7 @@ def place_among_partners(points: DataFrame, partners: DataFrame, value: str) ->
     totals = running_totals(marks, ["uuid"], "at", ["n", "sum"])
     upto = F.col("n_upto")
     return outer.union(
-        inner.join(totals, ["uuid", "at"]).select(
+        shuffle_join(inner, totals, ["uuid", "at"]).select(
             *points.columns,
             upto - F.col("n"),
             pairs - upto,

@@ -9,6 +9,7 @@ from ratemill.functions.csv_text import is_bad_number, split_fields
 from ratemill.functions.numbers import to_number
 from ratemill.functions.text import strip, strip_to_null
 from ratemill.operators.frames import computed_once
+from ratemill.operators.joins import lookup_join
 from ratemill.schemas import LOAN_COLUMNS, RAW_COLUMNS, RAW_HEADER
 
 LOADED = "loaded"
@@ -24,7 +25,7 @@ def data_records(records: DataFrame) -> DataFrame:
     filled = filled_records(records)
     headers = filled.groupBy("file_path").agg(F.min("record_no").alias("record_no"))
     # Matching on the record number as well keeps a large file spread over all partitions.
-    return filled.join(headers, ["file_path", "record_no"], "left_anti")
+    return lookup_join(filled, headers, ["file_path", "record_no"], "left_anti")
 
 
 def classify_records(records: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.operators.joins import shuffle_join
 # A band spans about 0.4% of its values' magnitude. All decimals fit in some 35,000 bands.
 _BANDS_PER_E_FOLD = 256
 
@@ -33,7 +34,7 @@ def running_totals(
     )
     own_band = Window.partitionBy(*keys, "band").orderBy(value)
     return (
-        banded.join(offsets, [*keys, "band"])
+        shuffle_join(banded, offsets, [*keys, "band"])
         .withColumns(
             {
                 f"{name}_upto": F.coalesce(f"{name}_upto", F.lit(0)) + F.sum(name).over(own_band)

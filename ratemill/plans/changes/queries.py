@@ -15,7 +15,7 @@ from ratemill.operators.changes import (
     version_history,
     winning_changes,
 )
-from ratemill.operators.frames import skew_safe_join
+from ratemill.operators.joins import lookup_join
 from ratemill.plans.scoring.queries import score_loans
 from ratemill.sources.datasets import DataFolder
 from ratemill.sources.warehouse import Warehouse
@@ -46,7 +46,7 @@ def diff_input_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     winners = winning_changes(data.changes())
     # The two snapshots are identical for every id that the feed does not mention.
-    before = skew_safe_join(data.loans(), winners, "member_id", "left_semi")
+    before = lookup_join(data.loans(), winners.select("member_id"), "member_id", "left_semi")
     return diff_snapshots(before, winners.where("NOT is_deleted"))
 
 

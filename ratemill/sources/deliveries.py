@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ratemill.functions.csv_text import is_bad_number
+from ratemill.operators.joins import shuffle_join
 from ratemill.operators.records import data_records, filled_records, raw_columns
 from ratemill.schemas import RAW_COLUMNS, RAW_SCHEMA
 from ratemill.sources.csv_files import CSV_FILES, read_csv
@@ -149,6 +150,6 @@ def _with_record_no(lines: DataFrame) -> DataFrame:
         .select("file_path", "block", "opens_quoted", "earlier_records")
     )
     so_far = starts(F.sum("odd").over(in_block), F.count("*").over(in_block))
-    return local.join(blocks, ["file_path", "block"]).withColumn(
+    return shuffle_join(local, blocks, ["file_path", "block"]).withColumn(
         "record_no", F.col("earlier_records") + so_far
     )

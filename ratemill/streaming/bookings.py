@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratemill.functions.dates import HOUR, utc_date
 from ratemill.models.ensemble import Ensemble
 from ratemill.operators.accuracy import pooled
-from ratemill.operators.frames import skew_safe_join
+from ratemill.operators.joins import skew_safe_join
 from ratemill.operators.pairs import squared_error
 from ratemill.operators.requests import answer_requests
 from ratemill.streaming.job import TableJob

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratemill.functions.dates import MINUTE, time_slot
 from ratemill.models.ensemble import Ensemble
 from ratemill.operators.bursts import with_burst_start
+from ratemill.operators.joins import shuffle_join
 from ratemill.streaming.job import TableJob
 from ratemill.streaming.neighbours import near_to
 from ratemill.streaming.requests import outcomes
@@ -125,7 +126,7 @@ def _number_chains(requests: DataFrame) -> DataFrame:
     )
     in_slot = F.row_number().over(Window.partitionBy(*sender, "slot").orderBy(*order))
     before_head = F.zeroifnull(F.col("head.known.attempt") - 1)
-    return slotted.join(placed, [*sender, "slot"]).withColumns(
+    return shuffle_join(slotted, placed, [*sender, "slot"]).withColumns(
         {
             "first_request_id": F.coalesce("head.known.first_request_id", "head.request_id"),
             "attempt": before_head + F.col("earlier") + in_slot,

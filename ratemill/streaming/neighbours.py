@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.operators.frames import skew_safe_join
+from ratemill.operators.joins import lookup_join
 
 
 def near_to(
@@ -21,6 +21,6 @@ def near_to(
 
     def restrict(stored: DataFrame) -> DataFrame:
         recent = stored.where(F.col(stored_at or at) >= since)
-        return skew_safe_join(recent, batch.select(*key).distinct(), key, "left_semi")
+        return lookup_join(recent, batch.select(*key).distinct(), key, "left_semi")
 
     return restrict

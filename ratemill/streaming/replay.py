@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratemill.operators.frames import skew_safe_join
+from ratemill.operators.joins import lookup_join
 from ratemill.sources.archive import restore_files
 from ratemill.sources.files import SharedPath
-from ratemill.workspace import scratch_folder
+from ratemill.workspace import materialize, scratch_folder
 
 
 def replay_logs(start: Callable[..., StreamingQuery], *logs: DataFrame, batches: int = 3) -> None:
@@ -54,11 +54,11 @@ def replay_deliveries(
 ) -> None:
     """Restore archived files by `landed_at` into a folder, running `start` on it after each lot."""
     watched = scratch_folder(records.sparkSession, "watched")
-    files = records.groupBy("file_path").agg(F.max("landed_at").alias("complete_at"))
+    files = materialize(records.groupBy("file_path").agg(F.max("landed_at").alias("complete_at")))
     periods = files.select("file_path", _period(files, "complete_at", batches).alias("period"))
     for batch in range(batches):
         landed = periods.where(F.col("period") == batch)
-        restore_files(skew_safe_join(records, landed, "file_path", "left_semi"), watched)
+        restore_files(lookup_join(records, landed, "file_path", "left_semi"), watched)
         start(watched, availableNow=True).awaitTermination()
 
 

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from ratemill.errors import SetupError
 from ratemill.jobs.ingest import accepted_loans
-from ratemill.operators import accuracy
-from ratemill.operators.frames import broadcast_if_small, skew_safe_join
+from ratemill.operators import accuracy, joins
 from ratemill.operators.requests import answer_requests
 from ratemill.plans.scoring.queries import score_loans
 from ratemill.sources.datasets import DataFolder
@@ -83,13 +82,16 @@ def test_a_hot_key_is_split_even_between_aggregations(spark):
         return executed_plan(joined.groupBy("key").agg(F.max(F.col("id") - F.col("total"))))
 
     assert "skew=true" not in plan_of(rows.join(totals, "key"))
-    assert "skew=true" in plan_of(skew_safe_join(rows, totals, "key"))
+    assert "skew=true" in plan_of(joins.skew_safe_join(rows, totals, "key"))
 
 
 @pytest.mark.parametrize(("rows", "broadcast"), [(10, True), (11, False)])
-def test_broadcasts_depend_on_a_count(spark, rows, broadcast):
-    joined = spark.range(99).join(broadcast_if_small(spark.range(rows), max_rows=10), "id")
+def test_broadcasts_depend_on_a_count_and_not_on_estimates(spark, monkeypatch, rows, broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1g")
+    joined = joins.lookup_join(spark.range(99), spark.range(rows), "id", "left_anti")
     assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
+    assert joined.count() == 99 - rows
 
 
 def test_errors_over_ten_billion_pairs_of_one_id_never_list_them(spark):

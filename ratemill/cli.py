@@ -9,6 +9,7 @@ import datetime
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from ratemill import schemas
@@ -75,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("ratemill").setLevel(logging.INFO)
     try:
         report = args.handler(Warehouse(get_session(), args.prefix, args.location), args)
-    except RatemillError as refusal:
+    except (RatemillError, AnalysisException) as refusal:
         log.error("%s", refusal)
         return 1
     if report is not None:
@@ -86,7 +87,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratemill", description=__doc__)
     parser.add_argument("--prefix", default="", help="put before every table name, such as dev_")
-    parser.add_argument("--location", help="folder below which new namespaces are stored")
+    parser.add_argument("--location", help="folder below which tables are stored and found again")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)

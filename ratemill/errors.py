@@ -10,7 +10,7 @@ class LayoutError(RatemillError):
 
 
 class TargetError(RatemillError):
-    """A destination cannot be written in the requested mode."""
+    """A table or folder is absent, or cannot be written in the requested mode."""
 
 
 class LoadError(RatemillError):

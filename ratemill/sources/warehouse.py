@@ -1,12 +1,13 @@
 """Parquet tables in Spark's catalog, and the ways in which jobs write to them."""
 
 import datetime
+import time
 from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from ratemill.errors import LayoutError, TargetError
 from ratemill.sources.files import SharedPath
@@ -25,9 +26,9 @@ class WriteMode(StrEnum):
 class Warehouse:
     """One environment's tables, addressed as `namespace.table`.
 
-    `prefix` goes in front of every name. It can pick a catalog (`lake.`) or keep environments
-    apart in one catalog (`dev_`). New namespaces are placed below `location`, or else in Spark's
-    warehouse folder.
+    `prefix` goes in front of every name and keeps environments apart (`dev_`). New namespaces are
+    placed below `location`, or else in Spark's warehouse folder. Tables below `location` are found
+    again by a later session even if its catalog starts out empty.
     """
 
     spark: SparkSession
@@ -44,11 +45,11 @@ class Warehouse:
         return self.prefix + table
 
     def exists(self, table: str) -> bool:
-        self._finish_overwrite(table)
-        return self.spark.catalog.tableExists(self.qualified(table))
+        return self.spark.catalog.tableExists(self.qualified(table)) or self._recover(table)
 
     def read(self, table: str) -> DataFrame:
-        self._finish_overwrite(table)
+        if not self.exists(table):
+            raise TargetError(f"there is no table {self.qualified(table)}")
         return self.spark.table(self.qualified(table))
 
     def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
@@ -62,18 +63,17 @@ class Warehouse:
             f"USING parquet {partitioning}"
         )
 
-    def attach(self, table: str, path: str, schema: StructType) -> None:
+    def attach(self, table: str, path: str, schema: StructType | None = None) -> None:
         """Give existing Parquet files a table name. The files stay where and as they are."""
         self._create_namespace_of(table)
-        location = SharedPath(self.spark, path).qualified()
-        self.spark.catalog.createTable(self.qualified(table), location, "parquet", schema)
-
-    def drop(self, table: str) -> None:
-        """Drop a table; a missing one is no error."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        catalog, name = self.spark.catalog, self.qualified(table)
+        files = SharedPath(self.spark, path)
+        catalog.createTable(name, files.qualified(), "parquet", schema)
+        if files.count_matches("*=*"):
+            catalog.recoverPartitions(name)
 
     def write(self, frame: DataFrame, table: str, mode: WriteMode | str) -> None:
-        """Store `frame` in the given mode. There is no default, since two modes lose rows."""
+        """Store `frame` in the given mode. There is no default, since one mode loses rows."""
         writers = {
             WriteMode.APPEND: self.append,
             WriteMode.OVERWRITE: self.overwrite,
@@ -84,8 +84,7 @@ class Warehouse:
     def append(self, frame: DataFrame, table: str) -> None:
         """Add rows. Their names and types must be those of the table, in any order."""
         self.create(table, frame.schema)
-        stored = self._layout_for(frame, table)
-        self._ordered(frame, stored).write.insertInto(self.qualified(table))
+        self._in_table_order(frame, table).write.insertInto(self.qualified(table))
 
     def overwrite(self, frame: DataFrame, table: str) -> None:
         """Replace rows and layout.
@@ -93,13 +92,19 @@ class Warehouse:
         The new rows are complete in a table of their own before the old table goes. A query that
         fails therefore keeps the old rows, and a query may read the table that it replaces.
         """
-        if not self.exists(table):
-            self._create_namespace_of(table)
-            frame.write.saveAsTable(self.qualified(table), format="parquet")
-            return
-        frame.write.saveAsTable(self._successor(table), format="parquet", mode="overwrite")
-        self.drop(table)
-        self._finish_overwrite(table)
+        self._create_namespace_of(table)
+        found_again = self._was_found_again(table)
+        successor = f"{table}__next_{time.time_ns()}"
+        frame.write.saveAsTable(self.qualified(successor), format="parquet")
+        if found_again:
+            # The catalog does not own such a table's folder, so it cannot rename another onto it.
+            self.read(successor).write.saveAsTable(
+                self.qualified(table), "parquet", "overwrite", path=self._folder(table).qualified()
+            )
+            self._drop(successor)
+        else:
+            self._drop(table)
+            self._rename(successor, table)
 
     def fill_if_empty(self, frame: DataFrame, table: str) -> None:
         """Write to a table that is missing or has no rows, and refuse any other."""
@@ -113,46 +118,66 @@ class Warehouse:
         The partition is named in the statement. A dynamic overwrite would keep the old rows
         whenever the new snapshot is empty.
         """
-        dated = StructType([*frame.schema, StructField("run_date", DateType())])
-        self.create(table, dated, partition_by="run_date")
-        stored = self._layout_for(frame.withColumn("run_date", F.lit(run_date)), table)
+        dated = frame.withColumn("run_date", F.lit(run_date))
+        self.create(table, dated.schema, partition_by="run_date")
         self.spark.sql(
             f"INSERT OVERWRITE {self.qualified(table)} PARTITION (run_date = DATE '{run_date}') "
             "SELECT * FROM {rows}",
-            rows=self._ordered(frame, stored[:-1]),
+            rows=self._in_table_order(dated, table).drop("run_date"),
         )
 
     def read_snapshot(self, table: str, run_date: datetime.date) -> DataFrame:
         """The rows of one date. The files of other dates are not opened."""
         return self.read(table).where(F.col("run_date") == run_date).drop("run_date")
 
-    def _successor(self, table: str) -> str:
-        return self.qualified(f"{table}__next")
+    def _in_table_order(self, frame: DataFrame, table: str) -> DataFrame:
+        stored = self.read(table).dtypes
+        if sorted(stored) != sorted(frame.dtypes):
+            misfits = sorted(set(stored) ^ set(frame.dtypes))
+            raise LayoutError(f"columns do not fit {self.qualified(table)}: {misfits}")
+        return frame.selectExpr(*[f"`{name}`" for name, _ in stored])
+
+    def _recover(self, table: str) -> bool:
+        """Bring back a table that the catalog lacks, and say whether there was one.
 
-    def _finish_overwrite(self, table: str) -> None:
-        """Put the successor in the place of a dropped table, even if its writer died in between."""
-        name, successor, catalog = self.qualified(table), self._successor(table), self.spark.catalog
-        if catalog.tableExists(successor) and not catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+        Either an overwrite died between its drop and its rename, or the catalog is a new one.
+        """
+        namespace, name = self._parts(table)
+        if self.spark.catalog.databaseExists(namespace):
+            waiting = self.spark.sql(f"SHOW TABLES IN {namespace} LIKE '{name}__next_*'").collect()
+            if waiting:
+                newest = max(row.tableName for row in waiting)
+                self._rename(f"{table.rpartition('.')[0]}.{newest}", table)
+                return True
+        if self.location and (self._folder(table) / "_SUCCESS").exists():
+            self.attach(table, self._folder(table).location)
+            return True
+        return False
+
+    def _was_found_again(self, table: str) -> bool:
+        if not (self.location and self.exists(table) and self._folder(table).exists()):
+            return False
+        return self.spark.catalog.getTable(self.qualified(table)).tableType == "EXTERNAL"
+
+    def _drop(self, table: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+
+    def _rename(self, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
 
     def _create_namespace_of(self, table: str) -> None:
-        namespace = table.rpartition(".")[0]
-        if not namespace:
-            raise TargetError(f"{table!r} must be written as namespace.table")
-        statement = f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{namespace}"
+        namespace, _ = self._parts(table)
+        statement = f"CREATE NAMESPACE IF NOT EXISTS {namespace}"
         if self.location:
             folder = SharedPath(self.spark, f"{self.location}/{namespace}").qualified()
             statement += " LOCATION '{}'".format(folder.replace("'", r"\'"))
         self.spark.sql(statement)
 
-    def _layout_for(self, frame: DataFrame, table: str) -> list[str]:
-        """The table's column names, after checking that `frame` has the same names and types."""
-        stored = self.read(table).dtypes
-        if sorted(stored) != sorted(frame.dtypes):
-            misfits = sorted(set(stored) ^ set(frame.dtypes))
-            raise LayoutError(f"columns do not fit {self.qualified(table)}: {misfits}")
-        return [name for name, _ in stored]
+    def _folder(self, table: str) -> SharedPath:
+        return SharedPath(self.spark, "/".join([self.location, *self._parts(table)]))
 
-    @staticmethod
-    def _ordered(frame: DataFrame, names: list[str]) -> DataFrame:
-        return frame if frame.columns == names else frame.select(*[f"`{n}`" for n in names])
+    def _parts(self, table: str) -> tuple[str, str]:
+        if "." not in table:
+            raise TargetError(f"{table!r} must be written as namespace.table")
+        namespace, _, name = self.qualified(table).lower().rpartition(".")
+        return namespace, name

@@ -1,4 +1,8 @@
+import os
 import shlex
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -73,3 +77,24 @@ def test_commands_on_logs(run, spark, warehouse, awkward_dir, tmp_path):
     stored = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("out/replies", "parsed")]
     counts = {rows.count() for rows in [*stored, warehouse.read("a.replies")]}
     assert counts == {data.requests().count()}
+
+
+def test_a_new_process_carries_on_with_the_tables(run, warehouse, drop, model_file, tmp_path):
+    chain = f"chain --deliveries a.loan={drop} --model {model_file} --output {tmp_path}/chain"
+    run(f"{chain} --run-date 2024-03-01")
+    write_files(drop, {"loans.csv": [HEADER, csv_record(int_rate="23.75")]})
+
+    environment = f"--prefix {warehouse.prefix} --location {warehouse.location}"
+    next_day = shlex.split(f"-m ratemill {environment} {chain} --run-date 2024-03-02")
+    variables = {
+        "PYTHONPATH": str(Path(cli.__file__).parents[1]),
+        "PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell",
+    }
+    command = [sys.executable, *next_day]
+    subprocess.run(command, cwd=tmp_path, env=os.environ | variables, check=True, timeout=300)
+
+    for table in (DEFAULT_TABLES.performance_history, "a.loan"):
+        warehouse.spark.catalog.refreshTable(warehouse.qualified(table))
+    history = warehouse.read(DEFAULT_TABLES.performance_history)
+    assert tuples(history.select("value")) == [(4.0,), (9.0,)]
+    assert warehouse.read("a.loan").count() == 1

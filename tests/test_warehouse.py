@@ -51,13 +51,12 @@ def test_a_failed_first_write_can_be_retried(warehouse):
 
 
 def test_an_overwrite_that_dies_after_the_drop_loses_no_table(spark, warehouse, monkeypatch):
-    def drop_then_fail(self, table, drop=Warehouse.drop):
-        drop(self, table)
+    def fail(*_):
         raise OSError("lost the cluster")
 
     warehouse.overwrite(spark.range(1), "n.t")
-    monkeypatch.setattr(Warehouse, "drop", drop_then_fail)
-    with pytest.raises(OSError, match="lost the cluster"):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the cluster"):
+        patch.setattr(Warehouse, "_rename", fail)
         warehouse.overwrite(spark.range(3), "n.t")
     warehouse.append(spark.range(1), "n.t")
     assert warehouse.read("n.t").count() == 4

@@ -1,7 +1,9 @@
 """Parquet tables in Spark's catalog, and the ways in which jobs write to them."""
 
 import datetime
+import secrets
 import time
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -11,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from ratemill.errors import LayoutError, TargetError
 from ratemill.sources.files import SharedPath
-from ratemill.workspace import scratch_folder, unique_name
+from ratemill.workspace import default_settings, scratch_folder, unique_name
 
 
 class WriteMode(StrEnum):
@@ -58,9 +60,11 @@ class Warehouse:
             return
         self._create_namespace_of(table)
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        # Spark only accepts the folder of a killed first write if it is named.
+        left_over = self.location and self._folder(table).exists()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema.toNullable().toDDL()}) "
-            f"USING parquet {partitioning}"
+            f"USING parquet {partitioning} {_location(self._folder(table)) if left_over else ''}"
         )
 
     def attach(self, table: str, path: str, schema: StructType | None = None) -> None:
@@ -84,7 +88,8 @@ class Warehouse:
     def append(self, frame: DataFrame, table: str) -> None:
         """Add rows. Their names and types must be those of the table, in any order."""
         self.create(table, frame.schema)
-        self._in_table_order(frame, table).write.insertInto(self.qualified(table))
+        with self._own_attempt():
+            self._in_table_order(frame, table).write.insertInto(self.qualified(table))
 
     def overwrite(self, frame: DataFrame, table: str) -> None:
         """Replace rows and layout.
@@ -120,16 +125,24 @@ class Warehouse:
         """
         dated = frame.withColumn("run_date", F.lit(run_date))
         self.create(table, dated.schema, partition_by="run_date")
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.qualified(table)} PARTITION (run_date = DATE '{run_date}') "
-            "SELECT * FROM {rows}",
-            rows=self._in_table_order(dated, table).drop("run_date"),
-        )
+        target = f"{self.qualified(table)} PARTITION (run_date = DATE '{run_date}')"
+        rows = self._in_table_order(dated, table).drop("run_date")
+        with self._own_attempt():
+            self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
 
     def read_snapshot(self, table: str, run_date: datetime.date) -> DataFrame:
         """The rows of one date. The files of other dates are not opened."""
         return self.read(table).where(F.col("run_date") == run_date).drop("run_date")
 
+    def _own_attempt(self) -> AbstractContextManager:
+        """Give an insert a staging folder of its own.
+
+        All inserts into a table otherwise share one, and the next to commit also publishes
+        whatever a killed job left there, which doubles rows on a retry.
+        """
+        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        return default_settings(self.spark, attempt)
+
     def _in_table_order(self, frame: DataFrame, table: str) -> DataFrame:
         stored = self.read(table).dtypes
         if sorted(stored) != sorted(frame.dtypes):
@@ -167,11 +180,8 @@ class Warehouse:
 
     def _create_namespace_of(self, table: str) -> None:
         namespace, _ = self._parts(table)
-        statement = f"CREATE NAMESPACE IF NOT EXISTS {namespace}"
-        if self.location:
-            folder = SharedPath(self.spark, f"{self.location}/{namespace}").qualified()
-            statement += " LOCATION '{}'".format(folder.replace("'", r"\'"))
-        self.spark.sql(statement)
+        at = _location(SharedPath(self.spark, self.location) / namespace) if self.location else ""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} {at}")
 
     def _folder(self, table: str) -> SharedPath:
         return SharedPath(self.spark, "/".join([self.location, *self._parts(table)]))
@@ -181,3 +191,7 @@ class Warehouse:
             raise TargetError(f"{table!r} must be written as namespace.table")
         namespace, _, name = self.qualified(table).lower().rpartition(".")
         return namespace, name
+
+
+def _location(folder: SharedPath) -> str:
+    return "LOCATION '{}'".format(folder.qualified().replace("'", r"\'"))

@@ -8,6 +8,7 @@ from ratemill.jobs.foundation import consolidate
 from ratemill.jobs.sql_runner import run_sql
 from ratemill.sources.csv_files import read_export
 from ratemill.sources.warehouse import Warehouse
+from ratemill.workspace import unique_name
 from tests.helpers import tuples
 
 MONDAY, TUESDAY = datetime.date(2024, 3, 4), datetime.date(2024, 3, 5)
@@ -62,6 +63,26 @@ def test_an_overwrite_that_dies_after_the_drop_loses_no_table(spark, warehouse,
     assert warehouse.read("n.t").count() == 4
 
 
+@pytest.mark.parametrize("dated", [False, True])
+@pytest.mark.parametrize("is_registered", [False, True])
+def test_files_of_a_killed_write_never_join_the_table(spark, tmp_path, dated, is_registered):
+    warehouse = Warehouse(spark, f"{unique_name('killed')}_", str(tmp_path))
+
+    def write(rows):
+        if dated:
+            warehouse.write_snapshot(rows, "n.t", MONDAY)
+        else:
+            warehouse.append(rows, "n.t")
+
+    if is_registered:
+        write(spark.range(0))
+    # What a job leaves behind when it is killed after one of its tasks has finished.
+    leftover = tmp_path / warehouse.qualified("n") / "t/_temporary/0/task_0_0000_m_000000"
+    spark.range(9).write.parquet(str(leftover / f"run_date={MONDAY}" if dated else leftover))
+    write(spark.range(2))
+    assert tuples(warehouse.read("n.t").select("id")) == [(0,), (1,)]
+
+
 def test_if_empty_fills_only_a_table_without_rows(spark, warehouse):
     warehouse.create("n.empty", spark.range(1).schema)
     for table in ("n.empty", "n.missing"):

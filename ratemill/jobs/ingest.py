@@ -17,7 +17,7 @@ from ratemill.schemas import NUMERIC
 from ratemill.sources.csv_files import read_csv, write_csv
 from ratemill.sources.deliveries import EVEN_FILE_PACKING, Deliveries
 from ratemill.sources.warehouse import Warehouse
-from ratemill.workspace import default_settings, materialize, scratch_folder
+from ratemill.workspace import default_settings, materialize, temporary_folder
 
 # Of two records of one loan, the greater in these columns wins.
 _PRECEDENCE = ("landed_at", "file_path", "record_no")
@@ -142,14 +142,13 @@ def merge_deliveries(records: DataFrame, warehouse: Warehouse, table: str, unkey
     origin = ("source_id", *_PRECEDENCE, "day")
     raw = raw_columns(daily_winners, *origin)
     loans = clean_loans(raw, stable_uuid(F.col("source_id")), *origin)
-    staging = scratch_folder(spark, "deliveries_by_day")
-    loans.write.partitionBy("day").parquet(staging)
-    staged = spark.read.schema(loans.schema).parquet(staging)
-
-    warehouse.create(table, staged.drop("day").schema)
-    for (day,) in sorted(staged.select("day").distinct().collect()):
-        arrivals = staged.where(F.col("day") == day).drop("day")
-        warehouse.overwrite(_latest_of(warehouse.read(table), arrivals), table)
+    warehouse.create(table, loans.drop("day").schema)
+    with temporary_folder(spark, "deliveries_by_day") as staging:
+        loans.write.partitionBy("day").parquet(staging.location, mode="append")
+        staged = spark.read.schema(loans.schema).parquet(staging.location)
+        for (day,) in sorted(staged.select("day").distinct().collect()):
+            arrivals = staged.where(F.col("day") == day).drop("day")
+            warehouse.overwrite(_latest_of(warehouse.read(table), arrivals), table)
 
 
 def _latest_of(stored: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -40,6 +40,8 @@ class Policy:
     """When a day's loans call for retraining, and when a challenger takes over."""
 
     min_new_loans: int = 30
+    # On fewer loans, bands that are empty by chance alone would push the index over its limit.
+    min_new_loans_for_drift: int = 500
     max_psi: float = 0.2
     max_error_growth: float = 0.1
     days_between_retrainings: int = 3
@@ -51,7 +53,9 @@ class Policy:
         tolerated = (1 + self.max_error_growth) * (health.earlier_mse or 0)
         if health.new_mse is not None and health.new_mse > tolerated:
             return "error"
-        return "drift" if health.psi is not None and health.psi > self.max_psi else None
+        if health.new_loans >= self.min_new_loans_for_drift and (health.psi or 0) > self.max_psi:
+            return "drift"
+        return None
 
 
 @dataclass

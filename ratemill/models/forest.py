@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ratemill.models.ensemble import Ensemble, Leaf, Node, Split
 from ratemill.models.scoring import model_inputs
 from ratemill.schemas import FEATURES
-from ratemill.workspace import materialize, scratch_folder
+from ratemill.workspace import materialize, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -118,10 +118,11 @@ def fit_forest(cells: DataFrame, settings: ForestSettings) -> Forest:
     ).fit(rows.toDF("features", "label", "weight"))
 
     # The saved form is MLlib's only public view of the nodes. The settings bound their number.
-    folder = scratch_folder(spark, "forest")
-    fitted.save(folder)
+    with temporary_folder(spark, "forest") as folder:
+        fitted.save(f"{folder.location}/saved")
+        nodes = spark.read.parquet(f"{folder.location}/saved/data").toArrow().to_pylist()
     trees = defaultdict(dict)
-    for node in spark.read.parquet(f"{folder}/data").toArrow().to_pylist():
+    for node in nodes:
         trees[node["treeID"]][node["nodeData"]["id"]] = node["nodeData"]
     return Forest(tuple(trees[tree_no] for tree_no in sorted(trees)))
 

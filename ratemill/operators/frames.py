@@ -1,9 +1,10 @@
 """General DataFrame operations that the loan jobs share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,19 @@ def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
+def thin_out_repeats(frame: DataFrame, key: str) -> DataFrame:
+    """Keep one row per `key` within each Arrow batch, without a shuffle.
+
+    On a stream, `dropDuplicates` has no partial step and sends all copies of a key to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return frame.mapInArrow(first_of_each, frame.schema)
+
+
 def unpivot(frame: DataFrame, keep: Sequence[str], columns: Sequence[str], label: str) -> DataFrame:
     """One row per input row and column, with the column's name in `label` and its `value`.
 

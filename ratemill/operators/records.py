@@ -11,6 +11,7 @@ from ratemill.functions.text import strip, strip_to_null
 from ratemill.operators.frames import computed_once
 from ratemill.operators.joins import lookup_join
 from ratemill.schemas import LOAN_COLUMNS, RAW_COLUMNS, RAW_HEADER
+from ratemill.workspace import materialize
 
 LOADED = "loaded"
 
@@ -23,7 +24,7 @@ def filled_records(records: DataFrame) -> DataFrame:
 def data_records(records: DataFrame) -> DataFrame:
     """The filled records without the header of each file."""
     filled = filled_records(records)
-    headers = filled.groupBy("file_path").agg(F.min("record_no").alias("record_no"))
+    headers = materialize(filled.groupBy("file_path").agg(F.min("record_no").alias("record_no")))
     # Matching on the record number as well keeps a large file spread over all partitions.
     return lookup_join(filled, headers, ["file_path", "record_no"], "left_anti")
 

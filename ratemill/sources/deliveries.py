@@ -64,7 +64,7 @@ class Deliveries:
         )
 
     def records(self, larger_than: int = 0) -> DataFrame:
-        """The files as an archive: one numbered row per record, with its text as delivered.
+        """Read the files into an archive: one numbered row per record, with its text as delivered.
 
         A line continues a record when an odd number of quotes precede it in its file. Each block
         counts its own quotes, so no task sees more than one block. Quoting must be well formed.
@@ -83,7 +83,7 @@ class Deliveries:
         )
         in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
         text = F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "")
-        return (
+        return materialize(
             _with_record_no(lines)
             .groupBy("file_path", "record_no", "landed_at")
             .agg(text.alias("record_text"))
@@ -102,15 +102,15 @@ class Deliveries:
                 F.col("misfit").isNull().alias("fits"),
             )
         )
-        if not self._has_large_files:
+        if (records := self._records_of_large_files) is None:
             return parsed
-        records = self.records(larger_than=self.split_above)
         records = filled_records(records) if with_headers else data_records(records)
         return parsed.union(raw_columns(records, "file_path", "record_no"))
 
     @cached_property
-    def _has_large_files(self) -> bool:
-        return self.files().where(F.col("bytes") > self.split_above).count() > 0
+    def _records_of_large_files(self) -> DataFrame | None:
+        large_files = self.files().where(F.col("bytes") > self.split_above).count()
+        return self.records(larger_than=self.split_above) if large_files else None
 
     @property
     def _paths(self) -> list[str]:

@@ -1,5 +1,8 @@
 """Small operations on the cluster's file system, whatever its scheme."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -55,6 +58,15 @@ class SharedPath:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    @contextmanager
+    def created_for_now(self) -> Iterator["SharedPath"]:
+        """Make this folder, which must be new, and remove it again when the block has succeeded."""
+        if self.exists():
+            raise FileExistsError(self.location)
+        self.make_folder()
+        yield self
+        self._system.delete(self._path, True)
+
     def rename(self, target: "SharedPath") -> None:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self.location} to {target.location}")

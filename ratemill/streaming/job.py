@@ -5,6 +5,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ratemill.operators.frames import thin_out_repeats
 from ratemill.streaming.upsert_table import UpsertTable
 from ratemill.workspace import default_settings
 
@@ -61,6 +62,7 @@ class TableJob(StreamJob):
 
     def _once_each(self, log: DataFrame, id_column: str) -> DataFrame:
         """The log without repeats. A repeat is an exact copy, so it has the same `logged_at`."""
+        log = thin_out_repeats(log, id_column)
         if self._log_disorder is None:
             return log.dropDuplicates([id_column])
         recent = log.withWatermark("logged_at", self._log_disorder)

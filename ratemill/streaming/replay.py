@@ -1,7 +1,7 @@
 """Feeding stored logs and deliveries to a streaming job in the order in which they arrived.
 
-This builds up a new job's results from history. The job is stopped and restarted on the way, so
-its checkpoint has been read back once before it is left to run on live input.
+This gives the results that a job would have had if it had been running all along. The job is
+stopped and restarted from its checkpoint on the way, as it would be by any deployment.
 """
 
 from collections.abc import Callable
@@ -13,53 +13,53 @@ from pyspark.sql.streaming import StreamingQuery
 from ratemill.operators.joins import lookup_join
 from ratemill.sources.archive import restore_files
 from ratemill.sources.files import SharedPath
-from ratemill.workspace import materialize, scratch_folder
+from ratemill.workspace import materialize, temporary_folder
 
 
 def replay_logs(start: Callable[..., StreamingQuery], *logs: DataFrame, batches: int = 3) -> None:
     """Cut the logs by `logged_at` and pass them to `start` as streams, one period at a time."""
-    spark = logs[0].sparkSession
-    root = SharedPath(spark, scratch_folder(spark, "replay"))
-    cut, gathered, watched = root / "cut", root / "gathered", root / "watched"
-    period = _period(logs[0], "logged_at", batches)
-    streams = []
-    for number, log in enumerate(logs):
-        writer = log.withColumn("period", period).write.partitionBy("period")
-        writer.parquet((cut / str(number)).location)
-        reader = spark.readStream.schema(log.schema)
-        streams.append(reader.parquet(f"{watched.location}/*/{number}"))
+    spark, period = logs[0].sparkSession, _period(logs[0], "logged_at", batches)
+    with temporary_folder(spark, "replay") as root:
+        (root / "watched").make_folder()
+        streams = []
+        for number, log in enumerate(logs):
+            writer = log.withColumn("period", period).write.partitionBy("period")
+            writer.parquet(f"{root.location}/cut/{number}")
+            reader = spark.readStream.schema(log.schema)
+            streams.append(reader.parquet(f"{root.location}/watched/*/{number}"))
 
-    def release(batch: int) -> None:
-        """One rename shows the period's files of all logs to the stream at the same moment."""
-        gathered.make_folder()
-        for number in range(len(logs)):
-            files = cut / f"{number}/period={batch}"
-            if files.exists():
-                files.rename(gathered / str(number))
-        gathered.rename(watched / str(batch))
-
-    watched.make_folder()
-    for stretch in (range(batches - 1), [batches - 1]):
-        query = start(*streams)
-        try:
-            for batch in stretch:
-                release(batch)
-                query.processAllAvailable()
-        finally:
-            query.stop()
+        for stretch in (range(batches - 1), [batches - 1]):
+            query = start(*streams)
+            try:
+                for batch in stretch:
+                    _release(root, batch, len(logs))
+                    query.processAllAvailable()
+            finally:
+                query.stop()
 
 
 def replay_deliveries(
     start: Callable[..., StreamingQuery], records: DataFrame, batches: int = 3
 ) -> None:
     """Restore archived files by `landed_at` into a folder, running `start` on it after each lot."""
-    watched = scratch_folder(records.sparkSession, "watched")
     files = materialize(records.groupBy("file_path").agg(F.max("landed_at").alias("complete_at")))
     periods = files.select("file_path", _period(files, "complete_at", batches).alias("period"))
-    for batch in range(batches):
-        landed = periods.where(F.col("period") == batch)
-        restore_files(lookup_join(records, landed, "file_path", "left_semi"), watched)
-        start(watched, availableNow=True).awaitTermination()
+    with temporary_folder(records.sparkSession, "watched") as watched:
+        for batch in range(batches):
+            landed = periods.where(F.col("period") == batch)
+            restore_files(lookup_join(records, landed, "file_path", "left_semi"), watched.location)
+            start(watched.location, availableNow=True).awaitTermination()
+
+
+def _release(root: SharedPath, period: int, log_count: int) -> None:
+    """Show the period's files of all logs to the streams at the same moment, by one rename."""
+    gathered = root / "gathered"
+    gathered.make_folder()
+    for number in range(log_count):
+        files = root / f"cut/{number}/period={period}"
+        if files.exists():
+            files.rename(gathered / str(number))
+    gathered.rename(root / f"watched/{period}")
 
 
 def _period(rows: DataFrame, moment: str, periods: int) -> Column:

@@ -4,13 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.errors import SetupError
+from ratemill.sources.files import SharedPath
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -39,6 +40,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/ratemill/{unique_name(label)}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[SharedPath]:
+    """A new folder below the shared one, for files that nothing reads after the block."""
+    return SharedPath(spark, scratch_folder(spark, label)).created_for_now()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and cut its lineage with a reliable checkpoint."""
     shared_folder(frame.sparkSession)

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from ratemill.operators.components import connected_components
+from ratemill.operators.frames import thin_out_repeats
 from ratemill.operators.moments import correlations
 from ratemill.operators.running import running_totals
 from ratemill.operators.validation import rank_within
@@ -39,6 +40,13 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert_same_rows(found, [(node, min(group)) for group in (chain, star, ring) for node in group])
 
 
+def test_thinning_keeps_every_key_and_few_copies(spark):
+    rows = spark.range(30_000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    thinned = thin_out_repeats(rows, "key")
+    assert thinned.distinct().count() == 20_001
+    assert thinned.where("key = 0").count() == 3
+
+
 def test_correlations_of_large_close_values_and_constant_subsets(spark):
     rng = np.random.default_rng(0)
     frame = pd.DataFrame({"a": 1e9 + rng.normal(size=500), "c": 0.1, "d": np.nan})

@@ -169,3 +169,13 @@ def test_a_rate_rise_leads_to_one_promotion(spark, warehouse, tmp_path):
     assert read_model(spark, str(tmp_path / "retrained_20240303.json")).trees
     rates = warehouse.read_snapshot(TABLES.predictions, DAY[3]).select("pred_int_rate").distinct()
     assert [30 < rate < 31 for (rate,) in rates.collect()] == [True]
+
+
+def test_drift_leads_to_retraining_but_no_worse_model_is_promoted(spark, warehouse, tmp_path):
+    loans = loans_frame(spark, {"int_rate": Decimal("26.75")})
+    prime = {"sub_grade": "A1", "int_rate": Decimal("9.25")}
+    changes = changes_frame(spark, *[prime | {"member_id": str(number)} for number in range(500)])
+    inputs = loans, changes, SMALL_MODEL, DAY[0], DAY[0]
+    decisions = run_retraining(*inputs, warehouse, str(tmp_path))
+    outcome = decisions.select("alarm", "retrained", "promoted", "serving_model")
+    assert tuples(outcome) == [("drift", True, False, "initial")]

@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratemill.models.ensemble import Ensemble
@@ -51,7 +51,7 @@ def daily_metrics(
     states = materialize(daily_states(loans, changes, first, last))
     period = ("first_day", "last_day")
 
-    def per_day(sums: DataFrame):
+    def per_day(sums: DataFrame) -> GroupedData:
         return sums.withColumn("run_date", F.explode(F.sequence(*period))).groupBy("run_date")
 
     totals = summary_totals()

@@ -36,9 +36,11 @@ def accepted_loans(deliveries: Deliveries, strict: bool = False) -> tuple[DataFr
         .when(F.lit(strict) & (F.col("bad_records") > 0), "record_width")
         .when(F.col("bad_rates") > 0, "bad_int_rate")
     )
+    # The files to load are listed first, so that one landing meanwhile cannot escape the audit.
+    rows = deliveries.rows()
     report = deliveries.audit().withColumn("refusal", refusal)
-    rows = _without_files(deliveries.rows(), report.dropna(subset="refusal"))
-    return clean_loans(rows, F.uuid(), "file_path"), report
+    accepted = _without_files(rows, report.dropna(subset="refusal"))
+    return clean_loans(accepted, F.uuid(), "file_path"), report
 
 
 def ingest_files(
@@ -61,14 +63,15 @@ def append_raw(deliveries: Deliveries, warehouse: Warehouse, table: str) -> Data
     """
     loaded = F.col("bad_records") == 0
     with default_settings(warehouse.spark, EVEN_FILE_PACKING):
+        rows = deliveries.rows()
         report = materialize(
             deliveries.files()
             .join(deliveries.audit(), "file_path", "left")
             .fillna(0)
             .select("file_path", "data_records", "bad_records", loaded.alias("loaded"))
         )
-        rows = _without_files(deliveries.rows(), report.where(~loaded))
-        warehouse.append(rows.drop("file_path", "fits"), table)
+        accepted = _without_files(rows, report.where(~loaded))
+        warehouse.append(accepted.drop("file_path", "fits"), table)
     return report.withColumns(
         {
             "rows_added": F.when(loaded, F.col("data_records")).otherwise(0),
@@ -168,6 +171,7 @@ def _without_files(rows: DataFrame, refused: DataFrame) -> DataFrame:
 
 
 def _typed(field: StructField) -> Column | str:
+    """A text column in the type of `field`. A value that would be lost fails the load."""
     if field.dataType == StringType():
         return field.name
     text = F.col(field.name)

@@ -89,9 +89,9 @@ def run_retraining(
     """Go through the days not yet decided, and return all decisions.
 
     Each day, the loans that are new or edited are compared with the rest, by the drift of their
-    predictions and by their error. On an alarm, a challenger is trained on that day's loans and
-    both models are measured on a fifth of the ids, which no challenger ever sees. A winner is
-    stored in `model_folder`. The loans are rescored after a promotion and on the last day.
+    predictions and by their error. On an alarm, a challenger is trained on the loans as they stood
+    that day, and both models are measured on a fifth of the ids, which no challenger ever sees. A
+    winner is stored in `model_folder`. Loans are rescored after a promotion and on the last day.
     """
     spark = warehouse.spark
     history = _decisions_so_far(warehouse)
@@ -162,7 +162,8 @@ def _health(tallies: DataFrame, is_new: Column) -> Row:
             for total in ("rows", "rated", "squares")
         ]
     )
-    all_bands = Window.partitionBy(F.col("band").isNull())
+    # The window holds one row per whole percent.
+    all_bands = Window.partitionBy()
     shares = [F.try_divide(f"{s}_rows", F.sum(f"{s}_rows").over(all_bands)) for s in sides]
     comparable = (F.sum("earlier_rows") > 0) & (F.sum("new_rows") > 0)
     return (

@@ -127,10 +127,12 @@ def tell_sources_apart(loans: DataFrame, source: str, folds: int = 3) -> DataFra
 
 
 def _fit_and_store(cells: DataFrame, settings: ForestSettings, model_path: str) -> Ensemble:
-    """The model as read back from its file, so that what is measured is what will be served."""
-    spark = cells.sparkSession
-    write_model(spark, fit_forest(cells, settings).ensemble(), model_path)
-    return read_model(spark, model_path)
+    """The model as read back from its file, so that what is measured is what will be served.
+
+    A model that had no examples to learn from is not stored, and so never replaces a real one.
+    """
+    spark, model = cells.sparkSession, fit_forest(cells, settings).ensemble()
+    return read_model(spark, write_model(spark, model, model_path)) if model.trees else model
 
 
 def _probability(prediction: Column) -> Column:

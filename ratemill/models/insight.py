@@ -73,18 +73,23 @@ def response_to_grid(
 ) -> DataFrame:
     """The mean prediction, and the rows that rise or fall, with one feature set to each value.
 
-    Every row is scored once per value, so rows with equal features are merged first.
+    Every row is scored once per value, so rows with equal features are merged first. What is left
+    is few bytes but much work, and is dealt out over all cores.
     """
     predict, inputs = rate_predictor(model), model_inputs(features)
     settings = [(name, F.lit(value).cast(NUMERIC)) for name in grids for value in grids[name]]
-    varied = [predict(inputs | {name: value.cast("float")}) for name, value in settings]
+    varied = {
+        f"rate_{number}": predict(inputs | {name: value.cast("float")})
+        for number, (name, value) in enumerate(settings)
+    }
     rate, unchanged, rows = F.col("rate"), F.col("unchanged"), F.col("count")
     responses = (
         features.select(*inputs.values())
         .groupBy(*inputs)
         .count()
-        .select(rows, predict(inputs).alias("unchanged"), F.array(*varied).alias("rates"))
-        .select(rows, unchanged, F.posexplode("rates").alias("setting", "rate"))
+        .repartition(features.sparkSession.sparkContext.defaultParallelism)
+        .withColumns({"unchanged": predict(inputs), **varied})
+        .select(rows, unchanged, F.posexplode(F.array(*varied)).alias("setting", "rate"))
         .groupBy("setting")
         .agg(
             F.sum(rows).alias("feature_rows"),

@@ -20,6 +20,7 @@ def running_totals(
     row per band goes through the window that spans the whole key.
     """
     banded = counts.withColumn("band", _band(F.col(value)))
+    # This window holds one row per band, so it stays small even without any keys.
     whole_key = Window.partitionBy(*keys)
     lower_bands = whole_key.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

@@ -8,6 +8,7 @@ from ratemill.jobs.runs import DatedRun
 from ratemill.jobs.tables import DEFAULT_TABLES
 from ratemill.operators import profiling
 from ratemill.operators.features import row_features
+from ratemill.operators.frames import computed_once
 from ratemill.operators.moments import correlations
 from ratemill.operators.summary import missing_rates_by_month, summarize
 from ratemill.operators.validation import rank_within
@@ -48,8 +49,8 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_outliers_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stated income's place within its postal area, and whether it is an outlier there."""
-    income = to_number(F.col("annual_inc")).alias("annual_inc")
-    incomes = DataFolder(spark, data_dir).loans().select("member_id", "zip_code", income)
+    stated = DataFolder(spark, data_dir).loans().select("member_id", "zip_code", "annual_inc")
+    incomes = computed_once(stated, "annual_inc", to_number(F.col("annual_inc")))
     return rank_within(incomes, "zip_code", "annual_inc")
 
 

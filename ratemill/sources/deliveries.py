@@ -4,7 +4,7 @@ import re
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -129,7 +129,7 @@ def _with_record_no(lines: DataFrame) -> DataFrame:
     line, flips = F.col("line"), F.col("flips")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
 
-    def before(amount: Column, window: Window) -> Column:
+    def before(amount: Column, window: WindowSpec) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 

@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from ratemill.session import get_session
@@ -9,6 +10,10 @@ from ratemill.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_data, write_empty_data
 from tests.helpers import SMALL_MODEL
 
+# Each example is a whole batch of rows and costs a Spark job, so a few fixed ones are enough.
+hypothesis.settings.register_profile("spark", max_examples=10, deadline=None, derandomize=True)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -5,7 +5,7 @@ import io
 from decimal import Decimal
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from ratemill.errors import LoadError, TargetError
@@ -38,7 +38,6 @@ def tiny_blocks(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-@settings(max_examples=8, deadline=None)
 @given(st.lists(st.lists(TRICKY_TEXT, min_size=2, max_size=5), min_size=60))
 def test_splitting_undoes_quoting(spark, records):
     def joined(fields):
@@ -51,7 +50,6 @@ def test_splitting_undoes_quoting(spark, records):
 
 
 @pytest.mark.parametrize("width", [1, 3])
-@settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(*[st.none() | TRICKY_TEXT] * 3), min_size=60))
 def test_an_export_loses_nothing(spark, width, rows):
     frame = spark.createDataFrame(rows, "a string, b string, c string").select(*"abc"[:width])

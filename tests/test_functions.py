@@ -2,7 +2,7 @@ import datetime
 import uuid
 from decimal import Decimal
 
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -72,7 +72,6 @@ def test_debt_ratio_near_ties_and_zero_divisors(spark):
 MONEY = st.decimals(-(10**7), 10**7, places=2) | st.decimals(1, 10**6, places=9)
 
 
-@settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(MONEY, st.integers(-9, 99).map(Decimal), MONEY), min_size=50))
 def test_debt_ratio_equals_exact_arithmetic(spark, loans):
     assert_exact_ratios(spark, loans)

@@ -13,6 +13,7 @@ from ratemill.errors import SetupError
 from ratemill.jobs.ingest import accepted_loans
 from ratemill.operators import accuracy, joins
 from ratemill.operators.requests import answer_requests
+from ratemill.plans.insight.queries import partial_dependence
 from ratemill.plans.scoring.queries import score_loans
 from ratemill.sources.datasets import DataFolder
 from ratemill.sources.deliveries import Deliveries
@@ -54,6 +55,10 @@ def test_scoring_reads_seven_columns_and_shuffles_once(spark, sample_dir):
     assert "BatchEvalPython" not in plan
 
 
+def test_what_if_rows_cross_to_python_once(spark, sample_dir):
+    assert executed_plan(partial_dependence(spark, sample_dir)).count("ArrowEvalPython") == 1
+
+
 def test_requests_are_parsed_once_and_never_shuffled(spark, sample_dir, live_model):
     answered = answer_requests(DataFolder(spark, sample_dir).requests(), live_model)
     plan = executed_plan(answered.where("error IS NULL AND term > 40 AND loan_amnt > 0"))

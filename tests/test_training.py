@@ -21,6 +21,7 @@ from ratemill.schemas import FEATURES
 from ratemill.sources.datasets import DataFolder
 from ratemill.sources.model_store import read_model
 from tests.helpers import (
+    SMALL_MODEL,
     assert_same_rows,
     by_sql,
     dicts,
@@ -78,6 +79,11 @@ def test_the_stored_model_predicts_and_ignores_test_loans(spark, awkward_dir, tm
     assert_same_rows(tested, [(e["member_id"], e["int_rate"], predict(model, e)) for e in examples])
 
 
+def test_training_without_examples_leaves_the_stored_model_alone(spark, model_file):
+    train_and_test(loans_frame(spark, {"int_rate": None}), loans_frame(spark, {}), model_file)
+    assert read_model(spark, model_file) == SMALL_MODEL
+
+
 def test_tuning_chooses_the_smallest_error(spark, sample_dir):
     scores = queries.tune_rate_model(spark, sample_dir).collect()
     _, rates = rated_examples(sample_dir)

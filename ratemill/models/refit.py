@@ -52,13 +52,15 @@ def refit_leaves(
         sums = _leaf_sums(labelled, router, model.base_score, values, trees, bounds)
         for start, stop in zip(bounds, bounds[1:]):
             own = sums[start - bounds[0] : stop - bounds[0]]
-            residuals = own[:, 1] - own[:, 2:] @ values[bounds[0] : bounds[-2]]
-            counts[start:stop] = own[:, 0]
-            values[start:stop] = learning_rate * residuals / (own[:, 0] + smoothing)
+            reaching, residuals, shared = own[:, 0], own[:, 1], own[:, 2:]
+            unexplained = residuals - shared @ values[bounds[0] : bounds[-2]]
+            counts[start:stop] = reaching
+            values[start:stop] = learning_rate * unexplained / (reaching + smoothing)
     return Refit(model.with_leaf_values(values), values, counts)
 
 
 def _passes(first_leaf: np.ndarray, leaves_per_pass: int) -> Iterator[slice]:
+    """Runs of consecutive trees, each with at least one tree and otherwise within the limit."""
     start, tree_count = 0, len(first_leaf) - 1
     while start < tree_count:
         fitting = first_leaf.searchsorted(first_leaf[start] + leaves_per_pass, "right") - 1
@@ -75,7 +77,10 @@ def _leaf_sums(
     trees: slice,
     bounds: np.ndarray,
 ) -> np.ndarray:
-    """Per leaf of `trees`: examples, residuals left by earlier passes, and the shared counts."""
+    """Per leaf of `trees`: examples, residuals left by earlier passes, and the shared counts.
+
+    `bounds` has the number of each of those trees' first leaf, and then the number after the last.
+    """
     offsets = bounds - bounds[0]
     shape = offsets[-1], 2 + offsets[-2]
 

@@ -52,8 +52,8 @@ def daily_states(
 ) -> DataFrame:
     """The loans as they stood at the end of each UTC day from `first` to `last`, without copies.
 
-    A row counts on the days from `first_day` to `last_day`, both included; `is_change` says whether
-    it came from the feed. All rows of one id that count on a day have the same period.
+    A row counts on the days from `first_day` to `last_day`, both included. All rows of one id that
+    count on a day have the same period.
     """
     day = F.greatest(utc_date(F.col("changed_at")), F.lit(first))
     dated = changes.withColumn("first_day", day).where(F.col("first_day") <= last)
@@ -67,11 +67,11 @@ def daily_states(
         winning_changes(dated, "first_day")
         .select("*", ending_before(next_change))
         .where(~F.col("is_deleted"))
-        .select("member_id", *LOAN_VALUES, "first_day", "last_day", F.lit(True).alias("is_change"))
+        .select("member_id", *LOAN_VALUES, "first_day", "last_day")
     )
     first_changes = dated.groupBy("member_id").agg(F.min("first_day").alias("changed_on"))
     original = lookup_join(loans, first_changes, "member_id", "left").select(
-        "member_id", *LOAN_VALUES, F.lit(first), ending_before(F.col("changed_on")), F.lit(False)
+        "member_id", *LOAN_VALUES, F.lit(first), ending_before(F.col("changed_on"))
     )
     return changed.union(original).where(F.col("first_day") <= F.col("last_day"))
 
@@ -113,6 +113,7 @@ def version_history(changes: DataFrame) -> DataFrame:
     inner = ~opens_slot & next_at.isNotNull()
     across = Window.partitionBy("member_id", F.when(inner, F.col("slot"))).orderBy(at.desc())
     later = across.rowsBetween(Window.unboundedPreceding, -1)
+    # If a slot's first change only repeats the slot before, its next change ends the version.
     takes_effect = F.when(repeats, next_at).otherwise(at)
     return (
         settled.withColumn("repeats", opens_slot & state.eqNullSafe(F.lead(state).over(across)))

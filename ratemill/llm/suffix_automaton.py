@@ -14,7 +14,7 @@ SEGMENT_BYTES = 256
 
 
 def build_automaton(text: bytes) -> np.ndarray:
-    """The packed automaton of a text without zero bytes. Its start state is 0."""
+    """The packed automaton of a text without zero bytes. It starts at 0; its last row is empty."""
     edges: list[dict[int, int]] = [{}]
     links, depths, last = [-1], [0], 0
     for byte in text:
@@ -68,7 +68,8 @@ def count_phrases(texts: list[bytes], automata: list[np.ndarray]) -> np.ndarray:
     filled, text_of = steps != 0, owners(bounds_of(segments))
     phrases = np.zeros((len(texts), len(automata)))
     for column, cells in enumerate(automata):
-        openings = np.where(cells[:256] & 255 == np.arange(256), cells[:256], 0)
+        dead_end = 256 * (len(cells) - 256)
+        openings = np.where(cells[:256] & 255 == np.arange(256), cells[:256], dead_end)
         breaks = np.ones(steps.shape, bool)
         states = openings.take(steps[0]) >> 8
         for step, broken in zip(steps[1:], breaks[1:]):

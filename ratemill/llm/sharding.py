@@ -79,15 +79,12 @@ def assign_slots(rows: DataFrame, order_by: Sequence[str] = ("doc_id",)) -> Data
     part, before = unique_name("slice"), unique_name("before")
     draw = F.xxhash64(*order_by)
     per_shard = max(1, _SLICES // max(1, rows.select("shard").distinct().count()))
-    sliced = rows.withColumn(part, F.pmod(draw, per_shard))
-    earlier = Window.partitionBy("shard").orderBy(part)
-    offsets = (
-        sliced.groupBy("shard", part)
-        .count()
-        .select("shard", part, (F.sum("count").over(earlier) - F.col("count")).alias(before))
-    )
-    place = F.row_number().over(Window.partitionBy("shard", part).orderBy(draw, *order_by))
-    placed = sliced.join(F.broadcast(offsets), ["shard", part])
+    sliced = rows.withColumn(part, F.struct("shard", F.pmod(draw, per_shard)))
+    earlier = Window.partitionBy(f"{part}.shard").orderBy(part)
+    counts = sliced.groupBy(part).count()
+    offsets = counts.select(part, (F.sum("count").over(earlier) - F.col("count")).alias(before))
+    place = F.row_number().over(Window.partitionBy(part).orderBy(draw, *order_by))
+    placed = sliced.join(F.broadcast(offsets), part)
     return placed.withColumn("slot", F.col(before) + place - 1).drop(part, before)
 
 

@@ -60,7 +60,8 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Encoded]]:
         written = 0
         for batch in batches:
-            for some in portions(pc.binary_length(batch["text"]).to_numpy(), _ENCODE_BYTES):
+            sizes = pc.binary_length(batch["text"]).to_numpy()
+            for some in portions(sizes, min(_ENCODE_BYTES, part_tokens)):
                 ids, bounds = encoder().encode(batch["text"][some].to_pylist(), end_id)
                 yield written // part_tokens, (batch["doc_id"][some], ids, bounds)
                 written += len(ids)

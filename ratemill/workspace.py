@@ -46,9 +46,18 @@ def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once and cut its lineage with a reliable checkpoint."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute `frame` once into the shared folder, and cut its lineage.
+
+    A checkpoint inherits Spark's estimate of its size, which every self-join squares. In a loop the
+    optimizer would soon multiply numbers of millions of digits, so a frame whose estimate has run
+    away is written as a table instead, which has a true size.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, "step")
+    if frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**1024:
+        return frame.checkpoint()
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
@@ -62,16 +71,25 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """For a while, fill in those of the given settings that the session has left open."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager:
+    """For a while, fill in those of the given settings that the session has left open."""
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    return changed_settings(spark, unset)
 
 
 def concurrently(

@@ -2,7 +2,9 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,6 +18,11 @@ def read_parquet_folders(
     return spark.read.schema(schema).parquet(*folders)
 
 
+def task_file_system(location: str) -> tuple[FileSystem, str]:
+    """For code that runs in tasks: the file system and path of a fully qualified location."""
+    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 class SharedPath:
     """A file or folder as Spark's own readers and writers would resolve it."""
 
@@ -51,6 +58,11 @@ class SharedPath:
         markers = self._system.globStatus((self / "*/_SUCCESS")._path) or []
         return sorted(marker.getPath().getParent().toString() for marker in markers)
 
+    def entries(self) -> list[str]:
+        """The names of what lies directly in this folder, which need not exist."""
+        found = self._system.globStatus((self / "*")._path) or []
+        return sorted(entry.getPath().getName() for entry in found)
+
     def count_matches(self, pattern: str) -> int:
         """How many entries of this folder match a glob pattern."""
         return len(self._system.globStatus((self / pattern)._path) or [])

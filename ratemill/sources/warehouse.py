@@ -2,7 +2,6 @@
 
 import datetime
 import secrets
-import time
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from enum import StrEnum
@@ -13,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from ratemill.errors import LayoutError, TargetError
 from ratemill.sources.files import SharedPath
+from ratemill.sources.versions import TableVersions, located
 from ratemill.workspace import default_settings, scratch_folder, unique_name
 
 
@@ -29,8 +29,8 @@ class Warehouse:
     """One environment's tables, addressed as `namespace.table`.
 
     `prefix` goes in front of every name and keeps environments apart (`dev_`). New namespaces are
-    placed below `location`, or else in Spark's warehouse folder. Tables below `location` are found
-    again by a later session even if its catalog starts out empty.
+    placed below `location`, or else in Spark's warehouse folder. Tables are found again there by a
+    later session, even if its catalog starts out empty.
     """
 
     spark: SparkSession
@@ -47,25 +47,21 @@ class Warehouse:
         return self.prefix + table
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(table)) or self._recover(table)
+        versions = self._versions(table)
+        if versions.current():
+            self._create_namespace_of(table)
+            versions.publish()
+        return self.spark.catalog.tableExists(self.qualified(table)) or self._adopt(table)
 
     def read(self, table: str) -> DataFrame:
         if not self.exists(table):
             raise TargetError(f"there is no table {self.qualified(table)}")
         return self.spark.table(self.qualified(table))
 
-    def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
+    def create(self, table: str, schema: StructType) -> None:
         """Create an empty table and its namespace. An existing table is left untouched."""
-        if self.exists(table):
-            return
-        self._create_namespace_of(table)
-        partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        # Spark only accepts the folder of a killed first write if it is named.
-        left_over = self.location and self._folder(table).exists()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema.toNullable().toDDL()}) "
-            f"USING parquet {partitioning} {_location(self._folder(table)) if left_over else ''}"
-        )
+        if not self.exists(table):
+            self.overwrite(self.spark.createDataFrame([], schema).limit(0), table)
 
     def attach(self, table: str, path: str, schema: StructType | None = None) -> None:
         """Give existing Parquet files a table name. The files stay where and as they are."""
@@ -87,29 +83,21 @@ class Warehouse:
 
     def append(self, frame: DataFrame, table: str) -> None:
         """Add rows. Their names and types must be those of the table, in any order."""
-        self.create(table, frame.schema)
+        if self.run_dates(table):
+            raise TargetError(f"{self.qualified(table)} is dated and takes whole snapshots only")
+        if not self.exists(table):
+            self.overwrite(frame, table)
+            return
         with self._own_attempt():
             self._in_table_order(frame, table).write.insertInto(self.qualified(table))
 
     def overwrite(self, frame: DataFrame, table: str) -> None:
-        """Replace rows and layout.
+        """Replace rows and layout all at once.
 
-        The new rows are complete in a table of their own before the old table goes. A query that
-        fails therefore keeps the old rows, and a query may read the table that it replaces.
+        A query that fails keeps the old rows, and a query may read the table that it replaces.
         """
         self._create_namespace_of(table)
-        found_again = self._was_found_again(table)
-        successor = f"{table}__next_{time.time_ns()}"
-        frame.write.saveAsTable(self.qualified(successor), format="parquet")
-        if found_again:
-            # The catalog does not own such a table's folder, so it cannot rename another onto it.
-            self.read(successor).write.saveAsTable(
-                self.qualified(table), "parquet", "overwrite", path=self._folder(table).qualified()
-            )
-            self._drop(successor)
-        else:
-            self._drop(table)
-            self._rename(successor, table)
+        self._versions(table).store(frame)
 
     def fill_if_empty(self, frame: DataFrame, table: str) -> None:
         """Write to a table that is missing or has no rows, and refuse any other."""
@@ -118,22 +106,27 @@ class Warehouse:
         self.append(frame, table)
 
     def write_snapshot(self, frame: DataFrame, table: str, run_date: datetime.date) -> None:
-        """Replace one date of a dated table, and leave the other dates alone.
-
-        The partition is named in the statement. A dynamic overwrite would keep the old rows
-        whenever the new snapshot is empty.
-        """
+        """Replace one date of a dated table all at once, and leave the other dates alone."""
         dated = frame.withColumn("run_date", F.lit(run_date))
-        self.create(table, dated.schema, partition_by="run_date")
-        target = f"{self.qualified(table)} PARTITION (run_date = DATE '{run_date}')"
-        rows = self._in_table_order(dated, table).drop("run_date")
-        with self._own_attempt():
-            self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
+        if self.exists(table):
+            dated = self._in_table_order(dated, table)
+        if any(version.run_date is None for version in self._versions(table).current()):
+            raise TargetError(f"{self.qualified(table)} is no dated table")
+        self._create_namespace_of(table)
+        self._versions(table).store(dated.drop("run_date"), run_date)
 
     def read_snapshot(self, table: str, run_date: datetime.date) -> DataFrame:
         """The rows of one date. The files of other dates are not opened."""
         return self.read(table).where(F.col("run_date") == run_date).drop("run_date")
 
+    def run_dates(self, table: str) -> list[datetime.date]:
+        """The dates for which a snapshot was written, empty ones too."""
+        return sorted(filter(None, (found.run_date for found in self._versions(table).current())))
+
+    def leftovers(self, table: str) -> list[str]:
+        """Folders that the table no longer uses but that this catalog could not free."""
+        return self._versions(table).leftovers()
+
     def _own_attempt(self) -> AbstractContextManager:
         """Give an insert a staging folder of its own.
 
@@ -144,54 +137,41 @@ class Warehouse:
         return default_settings(self.spark, attempt)
 
     def _in_table_order(self, frame: DataFrame, table: str) -> DataFrame:
-        stored = self.read(table).dtypes
+        stored = self.spark.table(self.qualified(table)).dtypes
         if sorted(stored) != sorted(frame.dtypes):
             misfits = sorted(set(stored) ^ set(frame.dtypes))
             raise LayoutError(f"columns do not fit {self.qualified(table)}: {misfits}")
         return frame.selectExpr(*[f"`{name}`" for name, _ in stored])
 
-    def _recover(self, table: str) -> bool:
-        """Bring back a table that the catalog lacks, and say whether there was one.
+    def _adopt(self, table: str) -> bool:
+        """Attach a plain Parquet folder that has the table's name, and say whether there is one."""
+        folder = self._folder(table) / self._parts(table)[1]
+        if is_there := (folder / "_SUCCESS").exists():
+            self.attach(table, folder.location)
+        return is_there
 
-        Either an overwrite died between its drop and its rename, or the catalog is a new one.
-        """
+    def _versions(self, table: str) -> TableVersions:
         namespace, name = self._parts(table)
-        if self.spark.catalog.databaseExists(namespace):
-            waiting = self.spark.sql(f"SHOW TABLES IN {namespace} LIKE '{name}__next_*'").collect()
-            if waiting:
-                newest = max(row.tableName for row in waiting)
-                self._rename(f"{table.rpartition('.')[0]}.{newest}", table)
-                return True
-        if self.location and (self._folder(table) / "_SUCCESS").exists():
-            self.attach(table, self._folder(table).location)
-            return True
-        return False
-
-    def _was_found_again(self, table: str) -> bool:
-        if not (self.location and self.exists(table) and self._folder(table).exists()):
-            return False
-        return self.spark.catalog.getTable(self.qualified(table)).tableType == "EXTERNAL"
-
-    def _drop(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-
-    def _rename(self, old: str, new: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
+        folder = self._folder(table) / f"{name}.versions"
+        return TableVersions(self.spark, f"{namespace}.{name}", folder)
 
     def _create_namespace_of(self, table: str) -> None:
         namespace, _ = self._parts(table)
-        at = _location(SharedPath(self.spark, self.location) / namespace) if self.location else ""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} {at}")
+        if not self.spark.catalog.databaseExists(namespace):
+            at = located(self._folder(table))
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} {at}")
 
     def _folder(self, table: str) -> SharedPath:
-        return SharedPath(self.spark, "/".join([self.location, *self._parts(table)]))
+        """The folder of the table's namespace."""
+        spark, (namespace, _) = self.spark, self._parts(table)
+        if self.location:
+            return SharedPath(spark, f"{self.location}/{namespace}")
+        if spark.catalog.databaseExists(namespace):
+            return SharedPath(spark, spark.catalog.getDatabase(namespace).locationUri)
+        return SharedPath(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/{namespace}.db")
 
     def _parts(self, table: str) -> tuple[str, str]:
         if "." not in table:
             raise TargetError(f"{table!r} must be written as namespace.table")
         namespace, _, name = self.qualified(table).lower().rpartition(".")
         return namespace, name
-
-
-def _location(folder: SharedPath) -> str:
-    return "LOCATION '{}'".format(folder.qualified().replace("'", r"\'"))

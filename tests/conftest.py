@@ -10,8 +10,11 @@ from ratemill.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_data, write_empty_data
 from tests.helpers import SMALL_MODEL
 
-# Each example is a whole batch of rows and costs a Spark job, so a few fixed ones are enough.
-hypothesis.settings.register_profile("spark", max_examples=10, deadline=None, derandomize=True)
+# Each example is a whole batch of rows and costs a Spark job, so a few fixed ones are enough, and
+# shrinking a failure would take minutes.
+hypothesis.settings.register_profile(
+    "spark", max_examples=10, deadline=None, derandomize=True, phases=[hypothesis.Phase.generate]
+)
 hypothesis.settings.load_profile("spark")
 
 

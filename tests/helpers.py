@@ -142,6 +142,17 @@ def write_files(folder, files):
     return str(folder)
 
 
+def folder_with(data_dir, folder, **replaced):
+    """A data folder like `data_dir` in which some datasets are the given Arrow tables."""
+    folder.mkdir(exist_ok=True)
+    for file in Path(data_dir).glob("*.parquet"):
+        if file.stem in replaced:
+            pq.write_table(replaced[file.stem], folder / file.name)
+        else:
+            (folder / file.name).symlink_to(file)
+    return str(folder)
+
+
 def at(seconds):
     return START + datetime.timedelta(seconds=seconds)
 

@@ -1,5 +1,12 @@
+import contextlib
 import datetime
+import itertools
+import shutil
+from dataclasses import replace
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,22 +58,64 @@ def test_a_failed_first_write_can_be_retried(warehouse):
     assert tuples(warehouse.read("n.t")) == [(1,)]
 
 
-def test_an_overwrite_that_dies_after_the_drop_loses_no_table(spark, warehouse, monkeypatch):
-    def fail(*_):
-        raise OSError("lost the cluster")
+def forget_tables(warehouse):
+    """As if a new session began: the catalog is empty, and only the files are left."""
+    root = Path(warehouse.location.removeprefix("file:"))
+    fresh = replace(warehouse, prefix=f"{unique_name('later')}_", location=str(root))
+    shutil.copytree(root / warehouse.qualified("n"), root / fresh.qualified("n"))
+    return fresh
 
-    warehouse.overwrite(spark.range(1), "n.t")
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the cluster"):
-        patch.setattr(Warehouse, "_rename", fail)
-        warehouse.overwrite(spark.range(3), "n.t")
-    warehouse.append(spark.range(1), "n.t")
-    assert warehouse.read("n.t").count() == 4
+
+@pytest.mark.parametrize("change", ["rows", "layout", "date"])
+def test_a_replacement_that_stops_at_any_step_leaves_old_or_new_rows(spark, monkeypatch, change):
+    def write(warehouse, count, name="id"):
+        if change == "date":
+            warehouse.write_snapshot(spark.range(count), "n.t", MONDAY)
+        else:
+            warehouse.overwrite(spark.range(count).toDF(name), "n.t")
+
+    def sql(*arguments, run=spark.sql):
+        if next(statements) == stop_at:
+            raise OSError("lost the cluster")
+        return run(*arguments)
+
+    outcomes = []
+    for stop_at in itertools.count():
+        warehouse, statements = Warehouse.scratch(spark, "stops"), itertools.count()
+        write(warehouse, 2)
+        with monkeypatch.context() as patch, contextlib.suppress(OSError):
+            patch.setattr(spark, "sql", sql)
+            write(warehouse, 5, "other" if change == "layout" else "id")
+            break
+        outcomes.append(forget_tables(warehouse).read("n.t").count())
+        assert warehouse.read("n.t").count() == outcomes[-1]
+    assert set(outcomes) == {2, 5} and outcomes == sorted(outcomes)
+    assert warehouse.read("n.t").count() == 5 and warehouse.leftovers("n.t") == []
+
+
+@pytest.mark.parametrize("dated", [False, True])
+def test_a_failed_rerun_in_a_later_session_keeps_the_old_rows(spark, warehouse, dated):
+    def write(target, rows):
+        if dated:
+            target.write_snapshot(rows, "n.t", MONDAY)
+        else:
+            target.overwrite(rows, "n.t")
+
+    write(warehouse, spark.range(5))
+    later = forget_tables(warehouse)
+    with pytest.raises(Exception, match="boom"):
+        write(later, spark.range(10).selectExpr("if(id = 9, raise_error('boom'), id) AS id"))
+    assert later.read("n.t").count() == 5
+    write(later, spark.range(3))
+    assert later.read("n.t").count() == 3
+    assert spark.read.parquet(later.leftovers("n.t")[0]).count() == 5
 
 
 @pytest.mark.parametrize("dated", [False, True])
 @pytest.mark.parametrize("is_registered", [False, True])
 def test_files_of_a_killed_write_never_join_the_table(spark, tmp_path, dated, is_registered):
     warehouse = Warehouse(spark, f"{unique_name('killed')}_", str(tmp_path))
+    versions = tmp_path / warehouse.qualified("n") / "t.versions"
 
     def write(rows):
         if dated:
@@ -76,13 +125,26 @@ def test_files_of_a_killed_write_never_join_the_table(spark, tmp_path, dated, is
 
     if is_registered:
         write(spark.range(0))
-    # What a job leaves behind when it is killed after one of its tasks has finished.
-    leftover = tmp_path / warehouse.qualified("n") / "t/_temporary/0/task_0_0000_m_000000"
-    spark.range(9).write.parquet(str(leftover / f"run_date={MONDAY}" if dated else leftover))
+    # What jobs leave behind when they are killed after one of their tasks has finished.
+    killed = versions / f"v000009_{'20240304' if dated else 'all'}_killed"
+    appends = [folder / "_temporary/0/task_0_0000_m_000000" for folder in versions.glob("v*")]
+    for folder in (killed, *appends):
+        folder.mkdir(parents=True)
+        pq.write_table(pa.table({"id": [7]}), folder / "part-0.parquet")
     write(spark.range(2))
     assert tuples(warehouse.read("n.t").select("id")) == [(0,), (1,)]
 
 
+def test_tables_made_by_others_can_be_read_and_replaced(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{unique_name('others')}_", str(tmp_path))
+    spark.range(2).write.parquet(f"{tmp_path}/{warehouse.qualified('n')}/plain")
+    assert warehouse.read("n.plain").count() == 2
+    spark.range(2).write.saveAsTable(warehouse.qualified("n.managed"))
+    for table in ("n.plain", "n.managed"):
+        warehouse.overwrite(spark.range(3), table)
+        assert warehouse.read(table).count() == 3
+
+
 def test_if_empty_fills_only_a_table_without_rows(spark, warehouse):
     warehouse.create("n.empty", spark.range(1).schema)
     for table in ("n.empty", "n.missing"):
@@ -105,7 +167,10 @@ def test_a_snapshot_replaces_only_its_date_even_with_no_rows(spark, warehouse):
     assert tuples(warehouse.read("n.t")) == [(0, MONDAY), (1, MONDAY)]
     with pytest.raises(LayoutError):
         warehouse.write_snapshot(spark.sql("SELECT 'a' AS id"), "n.t", MONDAY)
+    with pytest.raises(TargetError, match="whole snapshots"):
+        warehouse.append(warehouse.read("n.t"), "n.t")
     assert tuples(warehouse.read_snapshot("n.t", MONDAY)) == [(0,), (1,)]
+    assert warehouse.run_dates("n.t") == [MONDAY, TUESDAY]
 
 
 def test_an_export_is_replaced_only_when_asked(spark, warehouse, tmp_path):

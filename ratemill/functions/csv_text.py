@@ -1,5 +1,7 @@
 """Expressions over the text of a CSV record."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,21 +12,22 @@ from ratemill.functions.text import strip_to_null
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: Column, separator: str = ",") -> Column:
     """All fields as an array, however many there are. An empty field is the empty string.
 
     `from_csv` would not tell how many fields there were, and it cuts a record at U+FFFF.
     """
+    mark = rf"\x{{{ord(separator):x}}}"
     fields = F.regexp_extract_all(
-        F.concat(F.lit(","), record), F.lit(rf",({_QUOTED}(?=,|\z)|[^,]*+)")
+        F.concat(F.lit(separator), record), F.lit(rf"{mark}({_QUOTED}(?={mark}|\z)|[^{mark}]*+)")
     )
 
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.like('"%"'), inner).otherwise(field)
 
-    has_quotes = record.contains('"')
-    return F.when(has_quotes, F.transform(fields, unquote)).otherwise(F.split(record, ","))
+    plain = F.split(record, re.escape(separator))
+    return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(plain)
 
 
 def is_bad_number(field: Column) -> Column:

@@ -4,20 +4,21 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField
 
 from ratemill.errors import LoadError
 from ratemill.functions.dates import utc_date
 from ratemill.functions.ids import stable_uuid
 from ratemill.functions.numbers import to_number
 from ratemill.functions.text import strip_to_null
-from ratemill.operators.joins import lookup_join
+from ratemill.operators.joins import lookup_join, shuffle_join
 from ratemill.operators.records import LOADED, classify_records, clean_loans, raw_columns
 from ratemill.schemas import NUMERIC
-from ratemill.sources.csv_files import read_csv, write_csv
-from ratemill.sources.deliveries import EVEN_FILE_PACKING, Deliveries
+from ratemill.sources.csv_files import write_csv
+from ratemill.sources.csv_folder import CsvFolder
+from ratemill.sources.deliveries import Deliveries
 from ratemill.sources.warehouse import Warehouse
-from ratemill.workspace import default_settings, materialize, temporary_folder
+from ratemill.workspace import materialize, temporary_folder
 
 # Of two records of one loan, the greater in these columns wins.
 _PRECEDENCE = ("landed_at", "file_path", "record_no")
@@ -27,19 +28,19 @@ _REFUSED = "load refused: "
 def accepted_loans(deliveries: Deliveries, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """The cleaned rows of the files that can be loaded, and a report with each file's `refusal`.
 
-    A file is refused whole if its header does not have 145 fields, or if any of its rates is
-    neither empty nor a number. Records of another width are padded or cut, unless `strict` makes
-    them refuse their file too. Each row gets a random UUID and keeps its `file_path`.
+    A file is refused whole if its header does not have 145 fields, if its quoting is broken, or if
+    any of its rates is neither empty nor a number. Records of another width are padded or cut,
+    unless `strict` makes them refuse their file too. Each row gets a random UUID and keeps its
+    `file_path`.
     """
     refusal = (
         F.when(~F.col("header_fits"), "header_width")
+        .when(F.col("broken_quotes") > 0, "broken_quotes")
         .when(F.lit(strict) & (F.col("bad_records") > 0), "record_width")
         .when(F.col("bad_rates") > 0, "bad_int_rate")
     )
-    # The files to load are listed first, so that one landing meanwhile cannot escape the audit.
-    rows = deliveries.rows()
     report = deliveries.audit().withColumn("refusal", refusal)
-    accepted = _without_files(rows, report.dropna(subset="refusal"))
+    accepted = _without_files(deliveries.rows(), report.dropna(subset="refusal"))
     return clean_loans(accepted, F.uuid(), "file_path"), report
 
 
@@ -50,9 +51,8 @@ def ingest_files(
 
     The ids are drawn while the table is written, so later steps must read them from the table.
     """
-    with default_settings(warehouse.spark, EVEN_FILE_PACKING):
-        loans, report = accepted_loans(deliveries, strict)
-        warehouse.overwrite(loans.drop("file_path"), table)
+    loans, report = accepted_loans(deliveries, strict)
+    warehouse.overwrite(loans.drop("file_path"), table)
     return report
 
 
@@ -62,16 +62,14 @@ def append_raw(deliveries: Deliveries, warehouse: Warehouse, table: str) -> Data
     Returns one row per file, with the `rows_added` and the `table_rows` afterwards.
     """
     loaded = F.col("bad_records") == 0
-    with default_settings(warehouse.spark, EVEN_FILE_PACKING):
-        rows = deliveries.rows()
-        report = materialize(
-            deliveries.files()
-            .join(deliveries.audit(), "file_path", "left")
-            .fillna(0)
-            .select("file_path", "data_records", "bad_records", loaded.alias("loaded"))
-        )
-        accepted = _without_files(rows, report.where(~loaded))
-        warehouse.append(accepted.drop("file_path", "fits"), table)
+    report = materialize(
+        deliveries.files()
+        .join(deliveries.audit(), "file_path", "left")
+        .fillna(0)
+        .select("file_path", "data_records", "bad_records", loaded.alias("loaded"))
+    )
+    accepted = _without_files(deliveries.rows(), report.where(~loaded))
+    warehouse.append(accepted.drop("file_path", "fits"), table)
     return report.withColumns(
         {
             "rows_added": F.when(loaded, F.col("data_records")).otherwise(0),
@@ -90,17 +88,17 @@ def stage_and_load(loans: DataFrame, folder: str, warehouse: Warehouse, table: s
 def load_csv(folder: str, warehouse: Warehouse, table: str) -> None:
     """Replace the rows of an existing table by the CSV files in `folder`, keeping its types.
 
-    Fields bind by position and empty ones are null. A record of the wrong width, or a value that
-    does not fit its type, fails the load and keeps the old rows.
+    Fields bind by position and empty ones are null. A record of the wrong width or with broken
+    quoting, or a value that does not fit its type, fails the load and keeps the old rows.
     """
     layout = warehouse.read(table).schema
-    as_text = StructType([StructField(name, StringType()) for name in [*layout.names, "_misfit"]])
-    records = read_csv(
-        warehouse.spark, folder, as_text, columnNameOfCorruptRecord="_misfit", columnPruning=False
-    )
-    fits = _unless(F.col("_misfit").isNotNull(), f"a record lacks the {len(layout)} fields", True)
+    places = [f"field_{place}" for place in range(len(layout))]
+    files = CsvFolder(warehouse.spark, folder)
+    records = raw_columns(files.data_records(), "broken_quotes", names=places)
+    fits = _unless(~F.col("fits"), f"a record lacks the {len(layout)} fields", True)
+    sound = _unless(F.col("broken_quotes"), "a record has broken quoting", fits)
     try:
-        warehouse.overwrite(records.where(fits).select(*map(_typed, layout)), table)
+        warehouse.overwrite(records.where(sound).select(*map(_typed, places, layout)), table)
     except (PySparkException, Py4JJavaError) as failure:
         _, refused, reason = str(failure).partition(_REFUSED)
         if refused:
@@ -128,6 +126,9 @@ def merge_deliveries(records: DataFrame, warehouse: Warehouse, table: str, unkey
     `member_id` is derived from that number, so it survives corrections and reloads. The table also
     keeps where each row came from, which makes merging a day again, or out of order, harmless.
     Records without a number are added to `unkeyed`.
+
+    A day reads only the keys of the stored rows and appends its winners. The rows that they replace
+    stay in the files until `compact_deliveries`, so read the table with `merged_loans`.
     """
     spark = warehouse.spark
     good = materialize(classify_records(records).where(F.col("outcome") == LOADED))
@@ -151,30 +152,47 @@ def merge_deliveries(records: DataFrame, warehouse: Warehouse, table: str, unkey
         staged = spark.read.schema(loans.schema).parquet(staging.location)
         for (day,) in sorted(staged.select("day").distinct().collect()):
             arrivals = staged.where(F.col("day") == day).drop("day")
-            warehouse.overwrite(_latest_of(warehouse.read(table), arrivals), table)
+            warehouse.append(_news(arrivals, warehouse.read(table)), table)
 
 
-def _latest_of(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """One row per `source_id` from two frames that each have one.
+def merged_loans(warehouse: Warehouse, table: str) -> DataFrame:
+    """The one current row per `source_id` of a table that `merge_deliveries` keeps.
 
-    Clashes are found from the keys alone. While they are few, the wide rows are not shuffled.
+    Replaced rows are found from the keys alone. While they are few, the wide rows are not shuffled.
     """
-    both = stored.withColumn("is_stored", F.lit(True)).union(arrivals.select("*", F.lit(False)))
-    loser = F.min(F.struct(*_PRECEDENCE, "is_stored"))["is_stored"]
-    clashes = both.groupBy("source_id").agg(loser.alias("is_stored"), F.count("*").alias("rows"))
-    beaten = materialize(clashes.where(F.col("rows") > 1).drop("rows"))
-    return lookup_join(both, beaten, beaten.columns, "left_anti").select(*stored.columns)
+    stored = warehouse.read(table)
+    best = F.when(F.count("*") > 1, F.max(_rank())).alias("best")
+    corrected = materialize(stored.groupBy("source_id").agg(best).dropna())
+    rows = lookup_join(stored, corrected, "source_id", "left")
+    return rows.where(F.col("best").isNull() | (_rank() == F.col("best"))).select(*stored.columns)
+
+
+def compact_deliveries(warehouse: Warehouse, table: str) -> None:
+    """Rewrite a merged table without its replaced rows, for readers that use plain SQL."""
+    warehouse.overwrite(merged_loans(warehouse, table), table)
+
+
+def _news(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrivals that outrank all stored rows of their `source_id`."""
+    ranks = stored.select("source_id", _rank().alias("stored"))
+    rivals = shuffle_join(arrivals.select("source_id", *_PRECEDENCE), ranks, "source_id")
+    beaten = materialize(rivals.where(_rank() <= F.col("stored")).select("source_id"))
+    return lookup_join(arrivals, beaten, "source_id", "left_anti")
+
+
+def _rank() -> Column:
+    return F.struct(*_PRECEDENCE)
 
 
 def _without_files(rows: DataFrame, refused: DataFrame) -> DataFrame:
     return lookup_join(rows, refused.select("file_path"), "file_path", "left_anti")
 
 
-def _typed(field: StructField) -> Column | str:
+def _typed(name: str, field: StructField) -> Column:
     """A text column in the type of `field`. A value that would be lost fails the load."""
+    text = F.col(name)
     if field.dataType == StringType():
-        return field.name
-    text = F.col(field.name)
+        return text.alias(field.name)
     value = to_number(text) if field.dataType == NUMERIC else text.try_cast(field.dataType)
     lost = strip_to_null(text).isNotNull() & value.isNull()
     reason = f"a value of {field.name} is no {field.dataType.simpleString()}"

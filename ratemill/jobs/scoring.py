@@ -1,13 +1,14 @@
 """Scoring rows that do not come from the foundation: CSV exports and logged requests."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, IntegralType, LongType, StringType, StructType
+from pyspark.sql import functions as F
 
+from ratemill.errors import LoadError
 from ratemill.models.ensemble import Ensemble
 from ratemill.models.scoring import score
 from ratemill.operators.requests import answer_requests
-from ratemill.schemas import COUNT_FEATURES, NUMERIC_FEATURES
-from ratemill.sources.csv_files import read_csv
+from ratemill.schemas import FEATURES, NUMERIC_FEATURES
+from ratemill.sources.csv_files import infer_types, read_csv
 from ratemill.sources.model_store import read_model
 from ratemill.sources.warehouse import Warehouse
 
@@ -15,21 +16,15 @@ from ratemill.sources.warehouse import Warehouse
 def read_feature_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read exported features, with names from the header and types from the values.
 
-    Inference alone would make the layout depend on the day's data: whole amounts would be integers,
-    a column without values text, and ids made of digits numbers. Such guesses are widened. Text in
-    a feature column fails the read.
+    A feature that is inferred as text fails the read. So that the layout does not depend on the
+    day's data, amounts that happen to be whole are doubles, and ids made of digits stay text.
     """
-    widened = StructType()
-    for field in read_csv(spark, folder, inferSchema=True).schema:
-        kind = field.dataType
-        if field.name == "uuid":
-            kind = StringType()
-        elif field.name in COUNT_FEATURES and isinstance(kind, IntegralType | StringType):
-            kind = LongType()
-        elif field.name in NUMERIC_FEATURES:
-            kind = DoubleType()
-        widened.add(field.name, kind)
-    return read_csv(spark, folder, widened, mode="FAILFAST")
+    texts = read_csv(spark, folder)
+    kinds = infer_types(texts)
+    if unreadable := [name for name in FEATURES if kinds.get(name) == "string"]:
+        raise LoadError(f"{folder}: not all values of {', '.join(unreadable)} are numbers")
+    kinds |= dict.fromkeys(NUMERIC_FEATURES, "double") | {"uuid": "string"}
+    return texts.select(*[F.col(f"`{name}`").cast(kinds[name]) for name in texts.columns])
 
 
 def score_export(folder: str, model: Ensemble, warehouse: Warehouse, table: str) -> None:

@@ -1,6 +1,7 @@
 """Checking and cleaning delivered CSV records, given as rows of path, number and text."""
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def classify_records(records: DataFrame) -> DataFrame:
         .when(is_bad_number(F.get("fields", RAW_COLUMNS.index("int_rate"))), "bad_int_rate")
         .otherwise(LOADED)
     )
-    return _with_fields(data_records(records)).select(
+    return with_fields(data_records(records)).select(
         *records.columns,
         strip_to_null(F.get("fields", 0)).alias("source_id"),
         width.alias("field_count"),
@@ -46,10 +47,18 @@ def classify_records(records: DataFrame) -> DataFrame:
     )
 
 
-def raw_columns(records: DataFrame, *keep: str) -> DataFrame:
-    """The columns `keep`, the 145 raw columns, and whether the record `fits` them exactly."""
-    fields = [f"nullif(get(fields, {at}), '') AS {name}" for at, name in enumerate(RAW_COLUMNS)]
-    return _with_fields(records).selectExpr(*keep, *fields, f"size(fields) = {len(fields)} AS fits")
+def with_fields(records: DataFrame, separator: str = ",") -> DataFrame:
+    """Add `fields`, the array of all fields of `record_text`."""
+    return computed_once(records, "fields", split_fields(F.col("record_text"), separator))
+
+
+def raw_columns(
+    records: DataFrame, *keep: str, names: Sequence[str] = RAW_COLUMNS, separator: str = ","
+) -> DataFrame:
+    """The columns `keep`, the fields under `names`, and whether the record `fits` them exactly."""
+    fields = [f"nullif(get(fields, {at}), '') AS {name}" for at, name in enumerate(names)]
+    fits = f"size(fields) = {len(fields)} AS fits"
+    return with_fields(records, separator).selectExpr(*keep, *fields, fits)
 
 
 def clean_loans(raw: DataFrame, member_id: Column, *keep: str) -> DataFrame:
@@ -101,7 +110,3 @@ def header_differences(records: DataFrame) -> DataFrame:
             "data_records",
         )
     )
-
-
-def _with_fields(records: DataFrame) -> DataFrame:
-    return computed_once(records, "fields", split_fields(F.col("record_text")))

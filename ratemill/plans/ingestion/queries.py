@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.jobs.ingest import append_raw, ingest_files, load_or_quarantine, merge_deliveries
+from ratemill.jobs.ingest import (
+    append_raw,
+    ingest_files,
+    load_or_quarantine,
+    merge_deliveries,
+    merged_loans,
+)
 from ratemill.operators.records import header_differences
 from ratemill.schemas import LOAN_VALUES
 from ratemill.sources.archive import archived_path, restore_files
@@ -54,7 +60,8 @@ def upsert_deliveries_stable_ids(spark: SparkSession, data_dir: str) -> DataFram
     records = DataFolder(spark, data_dir, spread=True).csv_records()
     warehouse, table = Warehouse.scratch(spark, "upsert"), "landing.loan"
     merge_deliveries(records, warehouse, table, "landing.without_id")
-    return warehouse.read(table).select("source_id", "file_path", "member_id", *LOAN_VALUES)
+    shown = ("source_id", "file_path", "member_id", *LOAN_VALUES)
+    return merged_loans(warehouse, table).select(*shown)
 
 
 def check_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:

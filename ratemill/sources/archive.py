@@ -8,40 +8,46 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.sources.files import SharedPath
+from ratemill.sources.csv_folder import CONTINUATION
+from ratemill.sources.files import SharedPath, task_file_system
 
 
-def restore_files(records: DataFrame, folder: str) -> None:
+def restore_files(records: DataFrame, folder: str, piece_records: int = 50_000) -> None:
     """Write each `file_path` below `folder`: its records in order, each ended by a line feed.
 
-    A file can have only one writer, but it is streamed and never held in memory. It gets its name
-    once it is whole, so a reader never sees half a file and a retried task does no harm.
+    After `piece_records` records, a file goes on in numbered pieces, which different tasks write
+    and `CsvFolder` reads as one file. A piece gets its name once it is whole, so a retried task
+    does no harm.
     """
     target = SharedPath(records.sparkSession, folder)
     target.make_folder()
-    root_uri = quote(target.qualified().replace("s3a://", "s3://", 1), safe=":/@")
+    location = target.qualified()
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(root_uri)
-        for file_path, pieces in itertools.groupby(_pieces(batches), key=lambda piece: piece[0]):
-            final = f"{root}/{_name_on_disk(file_path)}"
+    def write_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = task_file_system(location)
+        for piece, runs in itertools.groupby(_runs(batches), key=lambda run: run[0]):
+            number, _, file_path = piece.partition(" ")
+            suffix = CONTINUATION.format(int(number)) if number != "0" else ""
+            final = f"{root}/{_name_on_disk(file_path)}{suffix}"
             partial = f"{posixpath.dirname(final)}/.{uuid.uuid4().hex}"
             system.create_dir(posixpath.dirname(final))
             with system.open_output_stream(partial, compression=None) as stream:
-                for _, content in pieces:
+                for _, content in runs:
                     stream.write(content)
             system.move(partial, final)
             yield pa.record_batch({"file_path": [file_path]})
 
+    number = F.greatest(F.floor((F.col("record_no") - 1) / piece_records), F.lit(0))
+    line = F.concat("record_text", F.lit("\n")).cast("binary").alias("line")
     (
-        records.repartition("file_path")
-        .sortWithinPartitions("file_path", "record_no")
-        .select("file_path", F.concat("record_text", F.lit("\n")).cast("binary"))
-        .mapInArrow(write_files, "file_path string")
+        records.select(F.concat_ws(" ", number, "file_path").alias("piece"), "record_no", line)
+        .repartition("piece")
+        .sortWithinPartitions("piece", "record_no")
+        .drop("record_no")
+        .mapInArrow(write_pieces, "file_path string")
         .write.save(format="noop", mode="append")
     )
 
@@ -57,11 +63,11 @@ def _name_on_disk(file_path: str) -> str:
     return "/".join(f"+{name}" if name[:1] in ("", "_", ".") else name for name in names)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """Each run of one file's lines within a batch, as path and content."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Each run of one piece's lines within a batch, after the piece's label."""
     for batch in batches:
-        paths, lines = batch.columns
-        runs = pc.run_end_encode(paths)
+        pieces, lines = batch.columns
+        runs = pc.run_end_encode(pieces)
         ends = runs.run_ends.to_pylist()
-        for path, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield path, b"".join(lines[start:end].to_pylist())
+        for piece, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield piece, b"".join(lines[start:end].to_pylist())

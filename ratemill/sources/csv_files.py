@@ -2,35 +2,49 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratemill.errors import TargetError
+from ratemill.errors import LoadError, TargetError
+from ratemill.operators.records import raw_columns, with_fields
+from ratemill.sources.csv_folder import CSV_FILES, CsvFolder
 from ratemill.sources.files import SharedPath
 
 # Quotes inside a value are doubled; a backslash is an ordinary character.
 CSV_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# Files at any depth whose name ends in `.csv`, which leaves out markers and backups. Spark also
-# passes over names that start with `_` or `.`, such as files that are still being written.
-CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
-
 # All that Spark's CSV writer leaves in a folder, whether it finished or not.
 _EXPORT_ENTRIES = "{part-*.csv,_SUCCESS,_temporary,.*.crc}"
 
 
-def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: StructType | None = None, **options
-) -> DataFrame:
-    """Read every CSV file below `paths`.
+def read_csv(spark: SparkSession, folder: str, sep: str = ",") -> DataFrame:
+    """Every CSV file below `folder` as text columns, named by one file's header.
 
-    With a schema, fields bind by position whatever the header says; without one, the header names
-    the columns. Short records are padded with nulls and extra fields dropped. Any option of
-    Spark's reader may be given, such as `sep`, `inferSchema` or `multiLine`.
+    Fields bind by position and empty ones are null. Short records are padded with nulls and extra
+    fields dropped, however many they are.
     """
-    reader = spark.read.options(**CSV_DIALECT, **CSV_FILES, header=True, multiLine=True)
-    return reader.options(**options).csv(paths, schema)
+    files = CsvFolder(spark, folder, separator=sep)
+    header = with_fields(files.records().where("is_header"), sep).select("fields").first()
+    if header is None:
+        raise LoadError(f"{folder} holds no CSV file with a header")
+    places = [f"field_{place}" for place in range(len(header.fields))]
+    rows = raw_columns(files.data_records(), names=places, separator=sep).drop("fits")
+    return rows.toDF(*[name or place for name, place in zip(header.fields, places)])
+
+
+def infer_types(texts: DataFrame) -> dict[str, str]:
+    """Per text column, the first of bigint, double and string that takes all its values."""
+    kinds = ("bigint", "double", "string")
+
+    def widest(name: str) -> Column:
+        text = F.col(f"`{name}`")
+        is_whole = text.isNull() | text.rlike(r"\A[+-]?[0-9]{1,18}\z")
+        kind = F.when(is_whole, 0).when(text.try_cast("double").isNotNull(), 1).otherwise(2)
+        return F.zeroifnull(F.max(kind))
+
+    found = texts.agg(*map(widest, texts.columns)).first()
+    return {name: kinds[kind] for name, kind in zip(texts.columns, found)}
 
 
 def write_csv(frame: DataFrame, folder: str, *, overwrite: bool, strip: bool = False) -> None:
@@ -53,7 +67,8 @@ def write_csv(frame: DataFrame, folder: str, *, overwrite: bool, strip: bool = F
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv` wrote, keeping null and the empty string apart."""
     # Spark turns a quoted empty field into null unless some other text is declared to mean null.
-    return read_csv(spark, folder, schema, nullValue=uuid.uuid4().hex, lineSep="\n")
+    reader = spark.read.options(**CSV_DIALECT, **CSV_FILES, nullValue=uuid.uuid4().hex)
+    return reader.csv(folder, schema, header=True, multiLine=True, lineSep="\n")
 
 
 def check_export_target(spark: SparkSession, folder: str, overwrite: bool) -> None:

@@ -1,155 +1,38 @@
 """A drop folder of delivered loan files."""
 
-import re
-from dataclasses import dataclass
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ratemill.functions.csv_text import is_bad_number
-from ratemill.operators.joins import shuffle_join
-from ratemill.operators.records import data_records, filled_records, raw_columns
-from ratemill.schemas import RAW_COLUMNS, RAW_SCHEMA
-from ratemill.sources.csv_files import CSV_FILES, read_csv
-from ratemill.sources.files import SharedPath
+from ratemill.operators.records import raw_columns, with_fields
+from ratemill.schemas import RAW_COLUMNS
+from ratemill.sources.csv_folder import CsvFolder
 from ratemill.workspace import materialize
 
-# Spark packs files into tasks as if opening one cost as much as reading 4 MB. These records take
-# far longer to parse than that assumes, and the largest files would all end up in the same task.
-EVEN_FILE_PACKING = {"spark.sql.files.openCostInBytes": "256k"}
-
-_WITH_MISFITS = StructType([*RAW_SCHEMA, StructField("misfit", StringType())])
-
-
-@dataclass(frozen=True)
-class Deliveries:
-    """The `.csv` files below `folder`, or only the files listed in `only`.
 
-    Values may hold quoted line breaks, so Spark's CSV reader gives each file to a single task.
-    Files of more than `split_above` bytes are read block by block instead, on many tasks.
-    """
-
-    spark: SparkSession
-    folder: str
-    only: tuple[str, ...] = ()
-    split_above: int = 256 << 20
-
-    def files(self) -> DataFrame:
-        """`file_path`, relative to the folder, and `bytes` of each file. No file is opened."""
-        listing = self.spark.read.format("binaryFile").options(**CSV_FILES).load(self._paths)
-        return listing.select(self._file_path(), F.col("length").alias("bytes"))
+class Deliveries(CsvFolder):
+    """CSV files whose fields bind by position to the 145 raw columns."""
 
     def rows(self) -> DataFrame:
         """One row per data record: `file_path`, the 145 raw columns, and whether it had 145."""
-        return self._parsed(with_headers=False).drop("record_no")
+        return raw_columns(self.data_records(), "file_path")
+
+    def archive(self) -> DataFrame:
+        """All records in the layout of the archive of deliveries."""
+        return self.records().select("file_path", "record_no", "record_text", "landed_at")
 
     def audit(self) -> DataFrame:
         """Read all files, and count per file with a header what might keep it from loading."""
-        bad_width, bad_rate = ~F.col("fits"), is_bad_number(F.col("int_rate"))
-
-        def count_after_header(flag: Column) -> Column:
-            return F.count_if(flag) - F.min_by(flag, "record_no").cast("int")
-
+        is_data, fits = ~F.col("is_header"), F.size("fields") == len(RAW_COLUMNS)
+        bad_rate = is_bad_number(F.get("fields", RAW_COLUMNS.index("int_rate")))
         return materialize(
-            self._parsed(with_headers=True)
+            with_fields(self.records().where(F.col("record_text") != ""))
             .groupBy("file_path")
             .agg(
-                F.min_by("fits", "record_no").alias("header_fits"),
-                (F.count("*") - 1).alias("data_records"),
-                count_after_header(bad_width).alias("bad_records"),
-                count_after_header(bad_rate).alias("bad_rates"),
+                F.bool_and(is_data | fits).alias("header_fits"),
+                F.count_if(is_data).alias("data_records"),
+                F.count_if(is_data & (~fits | F.col("broken_quotes"))).alias("bad_records"),
+                F.count_if(is_data & bad_rate).alias("bad_rates"),
+                F.count_if("broken_quotes").alias("broken_quotes"),
             )
         )
-
-    def records(self, larger_than: int = 0) -> DataFrame:
-        """Read the files into an archive: one numbered row per record, with its text as delivered.
-
-        A line continues a record when an odd number of quotes precede it in its file. Each block
-        counts its own quotes, so no task sees more than one block. Quoting must be well formed.
-        """
-        lines = (
-            self.spark.read.options(**CSV_FILES)
-            .text(self._paths, lineSep="\n")
-            .where(F.col("_metadata.file_size") > larger_than)
-            .select(
-                self._file_path(),
-                F.col("_metadata.file_modification_time").alias("landed_at"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("line_no"),
-                F.col("value").alias("line"),
-            )
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
-        text = F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "")
-        return materialize(
-            _with_record_no(lines)
-            .groupBy("file_path", "record_no", "landed_at")
-            .agg(text.alias("record_text"))
-            .select("file_path", "record_no", "record_text", "landed_at")
-        )
-
-    def _parsed(self, with_headers: bool) -> DataFrame:
-        options = {"header": not with_headers, "columnNameOfCorruptRecord": "misfit"}
-        parsed = (
-            read_csv(self.spark, self._paths, _WITH_MISFITS, columnPruning=False, **options)
-            .where(F.col("_metadata.file_size") <= self.split_above)
-            .select(
-                self._file_path(),
-                F.monotonically_increasing_id().alias("record_no"),
-                *RAW_COLUMNS,
-                F.col("misfit").isNull().alias("fits"),
-            )
-        )
-        if (records := self._records_of_large_files) is None:
-            return parsed
-        records = filled_records(records) if with_headers else data_records(records)
-        return parsed.union(raw_columns(records, "file_path", "record_no"))
-
-    @cached_property
-    def _records_of_large_files(self) -> DataFrame | None:
-        large_files = self.files().where(F.col("bytes") > self.split_above).count()
-        return self.records(larger_than=self.split_above) if large_files else None
-
-    @property
-    def _paths(self) -> list[str]:
-        """What to hand to a reader, which would take unescaped brackets and stars as patterns."""
-        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in self.only or [self.folder]]
-
-    def _file_path(self) -> Column:
-        root = SharedPath(self.spark, self.folder).absolute_path().rstrip("/")
-        encoded = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
-        absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.substr(absolute, F.lit(len(root) + 2)).alias("file_path")
-
-
-def _with_record_no(lines: DataFrame) -> DataFrame:
-    """Number the record that each line belongs to, from 1 in every file."""
-    line, flips = F.col("line"), F.col("flips")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-
-    def before(amount: Column, window: WindowSpec) -> Column:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
-
-    # Within a block, count the lines of either parity. Which of the two start records depends on
-    # the parity of all earlier blocks, and that takes only one row per block to find.
-    in_block = Window.partitionBy("file_path", "block").orderBy("line_no")
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    local = lines.withColumn("flips", quotes % 2).withColumn("odd", before(flips, in_block) % 2)
-
-    def starts(odd_lines: Column, all_lines: Column) -> Column:
-        return F.when(F.col("opens_quoted"), odd_lines).otherwise(all_lines - odd_lines)
-
-    blocks = (
-        local.groupBy("file_path", "block")
-        .agg(F.sum(flips).alias("flips"), F.sum("odd").alias("odd"), F.count("*").alias("lines"))
-        .withColumn("opens_quoted", before(flips, in_file) % 2 == 1)
-        .withColumn("earlier_records", before(starts(F.col("odd"), F.col("lines")), in_file))
-        .select("file_path", "block", "opens_quoted", "earlier_records")
-    )
-    so_far = starts(F.sum("odd").over(in_block), F.count("*").over(in_block))
-    return shuffle_join(local, blocks, ["file_path", "block"]).withColumn(
-        "record_no", F.col("earlier_records") + so_far
-    )

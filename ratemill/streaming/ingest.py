@@ -6,16 +6,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ratemill.jobs.ingest import accepted_loans
 from ratemill.schemas import LOAN_SCHEMA
-from ratemill.sources.csv_files import CSV_FILES
-from ratemill.sources.deliveries import EVEN_FILE_PACKING, Deliveries
+from ratemill.sources.csv_folder import CSV_FILES
+from ratemill.sources.deliveries import Deliveries
 from ratemill.sources.files import SharedPath, read_parquet_folders
 from ratemill.streaming.job import StreamJob
-from ratemill.workspace import default_settings
 
 _LOANS = StructType([*LOAN_SCHEMA, StructField("file_path", StringType())])
 _REPORT = """
     file_path string, header_fits boolean, data_records bigint, bad_records bigint,
-    bad_rates bigint, refusal string
+    bad_rates bigint, broken_quotes bigint, refusal string
 """
 
 
@@ -45,10 +44,9 @@ class FileIngest(StreamJob):
         target = SharedPath(self.spark, f"{self.folder}/loans/{batch_id:012}")
         if not paths or (target / "_SUCCESS").exists():
             return
-        with default_settings(self.spark, EVEN_FILE_PACKING):
-            loans, report = accepted_loans(Deliveries(self.spark, watched, tuple(paths)))
-            report.write.parquet(f"{self.folder}/files/{batch_id:012}", mode="overwrite")
-            loans.write.parquet(target.location, mode="overwrite")
+        loans, report = accepted_loans(Deliveries(self.spark, watched, tuple(paths)))
+        report.write.parquet(f"{self.folder}/files/{batch_id:012}", mode="overwrite")
+        loans.write.parquet(target.location, mode="overwrite")
 
     def results(self) -> DataFrame:
         """All loans ingested so far: the 144 stored columns and `file_path`."""

@@ -2,19 +2,22 @@
 
 import csv
 import io
+import math
 from decimal import Decimal
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratemill.errors import LoadError, TargetError
 from ratemill.functions.csv_text import split_fields
-from ratemill.jobs.ingest import load_csv, stage_and_load
+from ratemill.jobs.ingest import ingest_files, load_csv, stage_and_load
 from ratemill.jobs.scoring import read_feature_export, score_export
 from ratemill.operators.features import build_features
 from ratemill.plans.ingestion.queries import restore_deliveries, with_archived_paths
-from ratemill.sources.csv_files import read_csv, read_export, write_csv
+from ratemill.sources.archive import restore_files
+from ratemill.sources.csv_blocks import RecordRule, plan_stretches
+from ratemill.sources.csv_files import infer_types, read_csv, read_export, write_csv
 from ratemill.sources.datasets import DataFolder
 from ratemill.sources.deliveries import Deliveries
 from ratemill.workspace import scratch_folder
@@ -31,11 +34,39 @@ from tests.helpers import (
 TRICKY_TEXT = st.text('a ,"\\\n\r\t#\x00é\xa0\ufeff\uffff😀', max_size=6)
 
 
-@pytest.fixture
-def tiny_blocks(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def records_by_hand(text):
+    """Cut a file into records, one character at a time."""
+    records, start, at = [], 0, 0
+    while at < len(text):
+        if text[at] == '"' and (at == 0 or text[at - 1] in ",\n"):
+            end = at + 1
+            while end < len(text) and (text[end] != '"' or text[end : end + 2] == '""'):
+                end += 1 + (text[end] == '"')
+            at = end + 1 if end < len(text) else (text + "\n").index("\n", at)
+        elif text[at] == "\n":
+            records.append(text[start:at])
+            start = at = at + 1
+        else:
+            at += 1
+    return [record.removesuffix("\r") for record in records + [text[start:]] * (start < len(text))]
+
+
+@settings(max_examples=1500)
+@given(st.text('a,,"""\n\n\ré', min_size=1, max_size=30), st.integers(1, 12))
+def test_records_do_not_depend_on_the_block_size(tmp_path_factory, text, size):
+    file, rule = tmp_path_factory.getbasetemp() / "blocks.csv", RecordRule(",")
+    length, path = file.write_bytes(text.encode()), f"file:{file}"
+    cuts = [*range(0, length, size), length]
+    surveys = [
+        {"path": path, "start": start, "end": end, **rule.survey(path, start, end)}
+        for start, end in zip(cuts, cuts[1:])
+    ]
+    found = [
+        (stretch["earlier_records"] + place, record)
+        for stretch in plan_stretches(surveys)
+        for place, (record, _) in enumerate(rule.records(path, stretch["start"], stretch["end"]))
+    ]
+    assert found == list(enumerate(records_by_hand(text)))
 
 
 @given(st.lists(st.lists(TRICKY_TEXT, min_size=2, max_size=5), min_size=60))
@@ -74,33 +105,60 @@ def test_reading_takes_only_csv_files_and_pads_or_cuts_records(spark, tmp_path):
     assert tuples(rows) == [(" 1", None), ("2", "3"), ("5;", None)]
 
 
-@pytest.mark.usefixtures("tiny_blocks")
-def test_restored_files_read_back_as_the_archive(spark, awkward_dir):
+@pytest.mark.parametrize("piece_records", [7, 1000])
+def test_restored_files_read_back_as_the_archive(spark, awkward_dir, tmp_path, piece_records):
     columns = "file_path", "record_no", "record_text"
-    records = Deliveries(spark, restore_deliveries(spark, awkward_dir)).records()
-    archive = DataFolder(spark, awkward_dir).csv_records().where("file_path LIKE '%.csv'")
-    assert_same_rows(with_archived_paths(records).select(*columns), archive.select(*columns))
+    archive = DataFolder(spark, awkward_dir).csv_records()
+    restore_files(archive, str(tmp_path), piece_records)
+    records = with_archived_paths(Deliveries(spark, str(tmp_path), block_bytes=997).records())
+    assert_same_rows(records.select(*columns), archive.where("file_path LIKE '%.csv'")[columns])
+
+    assert len(list(tmp_path.glob("source_1/a/*"))) == math.ceil(63 / piece_records)
+    largest = Deliveries(spark, str(tmp_path), only=(f"{tmp_path}/source_1/a/loans.csv",))
+    assert largest.rows().count() == 61
 
 
-@pytest.mark.usefixtures("tiny_blocks")
 def test_files_read_in_blocks_equal_files_read_whole(spark, awkward_dir):
     folder = restore_deliveries(spark, awkward_dir)
-    whole, in_blocks = Deliveries(spark, folder), Deliveries(spark, folder, split_above=4000)
+    whole, in_blocks = Deliveries(spark, folder), Deliveries(spark, folder, block_bytes=997)
     assert_same_rows(in_blocks.rows(), whole.rows())
     assert_same_rows(in_blocks.audit(), whole.audit())
 
 
-@pytest.mark.usefixtures("tiny_blocks")
-@pytest.mark.parametrize("split_above", [0, 10**9])
-def test_windows_line_ends_and_values_that_span_blocks(spark, tmp_path, split_above):
+@pytest.mark.parametrize("block_bytes", [997, 10**9])
+def test_windows_line_ends_and_values_that_span_blocks(spark, tmp_path, block_bytes):
     story = 'line, "quoted"\n\n' * 400
     records = [HEADER, csv_record(loan_desc=story), csv_record(settlement_term="12")]
     folder = write_files(tmp_path, {"a.csv": [f"{record}\r" for record in records]})
-    rows = Deliveries(spark, folder, split_above=split_above).rows()
+    rows = Deliveries(spark, folder, block_bytes=block_bytes).rows()
     expected = [(story, None, True), (None, "12", True)]
     assert_same_rows(rows.select("loan_desc", "settlement_term", "fits"), expected)
 
 
+@pytest.mark.parametrize("block_bytes", [997, 10**9])
+def test_stray_quotes_and_very_wide_records(spark, warehouse, tmp_path, block_bytes):
+    def titled(*titles):
+        odd = [csv_record(emp_title="?").replace("?", title) for title in titles]
+        return [HEADER, csv_record(), *odd, *[csv_record()] * (99 - len(odd))]
+
+    files = {
+        "inches.csv": titled('5" pipe fitter'),
+        "unclosed.csv": titled('"pipe fitter'),
+        "swallowed.csv": titled('"pipe', "clerk", '5" fitter'),
+        "wide.csv": [HEADER, csv_record() + ",x" * 21_000],
+    }
+    deliveries = Deliveries(spark, write_files(tmp_path, files), block_bytes=block_bytes)
+    report = ingest_files(deliveries, warehouse, "n.t")
+    assert tuples(report.select("file_path", "data_records", "bad_records", "refusal")) == [
+        ("inches.csv", 100, 0, None),
+        ("swallowed.csv", 98, 1, "broken_quotes"),
+        ("unclosed.csv", 100, 1, "broken_quotes"),
+        ("wide.csv", 1, 1, None),
+    ]
+    titles = dict(warehouse.read("n.t").groupBy("emp_title").count().collect())
+    assert titles == {None: 100, '5" pipe fitter': 1}
+
+
 def test_staging_strips_values_and_replaces_the_rows(spark, warehouse, tmp_path):
     warehouse.overwrite(loans_frame(spark, {"member_id": "old"}), "n.t")
     padded = {"term": " 36 months\t", "purpose": "  ", "title": "", "loan_desc": '\xa0a,\n"b"\\'}
@@ -111,7 +169,7 @@ def test_staging_strips_values_and_replaces_the_rows(spark, warehouse, tmp_path)
     assert_same_rows(warehouse.read("n.t"), loans_frame(spark, cleaned, rate))
 
 
-@pytest.mark.parametrize("record", ["b", "b,1,2", "b,13.5%", 'b,"1,000"'])
+@pytest.mark.parametrize("record", ["b", "b,1,2", "b,13.5%", 'b,"1,000"', '"b,1'])
 def test_a_bad_record_fails_the_load_and_keeps_the_old_rows(spark, warehouse, tmp_path, record):
     warehouse.overwrite(spark.sql("SELECT 'old' AS id, CAST(1 AS DECIMAL(38,9)) AS rate"), "n.t")
     with pytest.raises(LoadError):
@@ -129,3 +187,11 @@ def test_inferred_feature_types_do_not_depend_on_the_values(spark, warehouse, tm
         score_export(folder, SMALL_MODEL, warehouse, "n.t")
     scored = warehouse.read("n.t").select("uuid", "annual_inc", "pred_int_rate")
     assert tuples(scored) == [("007", None, 26.75)]
+
+
+def test_types_are_inferred_from_all_values(spark, tmp_path):
+    rows = ["a,b,term,d", *["1,2,3,"] * 50, "-4,2.5e1,n/a,"]
+    kinds = infer_types(read_csv(spark, write_files(tmp_path, {"a.csv": rows})))
+    assert kinds == {"a": "bigint", "b": "double", "term": "string", "d": "bigint"}
+    with pytest.raises(LoadError, match="term"):
+        read_feature_export(spark, str(tmp_path))

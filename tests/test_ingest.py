@@ -5,7 +5,14 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from ratemill.jobs.ingest import append_raw, ingest_files, load_or_quarantine, merge_deliveries
+from ratemill.jobs.ingest import (
+    append_raw,
+    compact_deliveries,
+    ingest_files,
+    load_or_quarantine,
+    merge_deliveries,
+    merged_loans,
+)
 from ratemill.plans.ingestion.queries import ingest_loan_files, upsert_deliveries_stable_ids
 from ratemill.plans.streams.queries import ingest_file_stream
 from ratemill.schemas import LOAN_COLUMNS, LOAN_SCHEMA, RAW_SCHEMA, RECORD_SCHEMA
@@ -60,7 +67,7 @@ def test_every_column_lands_in_its_place(spark, warehouse, tmp_path):
     values = {name: f" {number} " for number, name in enumerate(LOAN_COLUMNS)}
     deliveries = Deliveries(spark, write_files(tmp_path, {"a.csv": [HEADER, csv_record(**values)]}))
     ingest_files(deliveries, warehouse, "n.typed")
-    load_or_quarantine(deliveries.records(), warehouse, "n.screened", "n.quarantine")
+    load_or_quarantine(deliveries.archive(), warehouse, "n.screened", "n.quarantine")
     for table in ("n.typed", "n.screened"):
         assert warehouse.read(table).schema == LOAN_SCHEMA
         assert [int(value) for value in warehouse.read(table).first()[1:]] == list(range(1, 144))
@@ -87,6 +94,8 @@ def test_deliveries_can_be_merged_again_and_in_any_order(spark, warehouse):
     merge_deliveries(records_frame(spark, first, correction), warehouse, "n.once", "n.aside")
     for file in (correction, first, correction, first):
         merge_deliveries(records_frame(spark, file), warehouse, "n.often", "n.aside")
+    assert_same_rows(merged_loans(warehouse, "n.often"), merged_loans(warehouse, "n.once"))
+    compact_deliveries(warehouse, "n.once")
     assert_same_rows(warehouse.read("n.often"), warehouse.read("n.once"))
     merged = warehouse.read("n.once").select("source_id", "term", "settlement_term")
     assert tuples(merged) == [("1", None, "9"), ("2", "60 months", None)]
@@ -100,3 +109,15 @@ def test_a_failed_merge_keeps_the_old_rows(spark, warehouse):
     with pytest.raises(Exception, match="boom"):
         merge_deliveries(unreadable, warehouse, "n.t", "n.aside")
     assert warehouse.read("n.t").count() == 1
+
+
+def test_a_merge_writes_only_the_rows_that_change(spark, warehouse):
+    first = ("a.csv", 0, [csv_record(id=str(number)) for number in range(50)])
+    merge_deliveries(records_frame(spark, first), warehouse, "n.t", "n.aside")
+    before = set(warehouse.read("n.t").inputFiles())
+    correction = ("b.csv", 1, [csv_record(id="7", term="36 months")])
+    merge_deliveries(records_frame(spark, correction), warehouse, "n.t", "n.aside")
+    after = set(warehouse.read("n.t").inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 1
+    terms = dict(merged_loans(warehouse, "n.t").groupBy("term").count().collect())
+    assert terms == {"60 months": 49, "36 months": 1}

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ratemill.models.ensemble import Ensemble
 from ratemill.models.scoring import model_inputs, score, switching_predictor
-from ratemill.operators.frames import computed_once
+from ratemill.operators.frames import computed_once, union_all
 from ratemill.schemas import FEATURES
-from ratemill.sources.model_store import RegisteredModel
+from ratemill.sources.model_store import RegisteredModel, model_groups
 
 REQUEST_ERRORS = ("not_object", "missing_feature", "bad_value")
 
@@ -56,12 +56,23 @@ def answer_requests(requests: DataFrame, model: Ensemble) -> DataFrame:
     return scored.withColumns({"pred_int_rate": rate, "reply": rate.cast("string")})
 
 
-def answer_as_served(requests: DataFrame, registry: Sequence[RegisteredModel]) -> DataFrame:
-    """Score each request with the usable model that had last begun serving when it came in."""
-    schedule = sorted(
-        (entry for entry in registry if entry.model and entry.serving_from_micros is not None),
-        key=lambda entry: (entry.serving_from_micros, entry.name),
-    )
+def answer_as_served(requests: DataFrame, registry: DataFrame) -> DataFrame:
+    """Score each request with the usable model that had last begun serving when it came in.
+
+    Each group of models reads only the requests of its own period.
+    """
+    parts, rest, schedule = [], requests, []
+    for group in model_groups(registry.dropna(subset="serving_from")):
+        following = [entry for entry in group if entry.model]
+        if schedule and following:
+            handover = F.timestamp_micros(F.lit(following[0].serving_from_micros))
+            parts.append(_answer_by(rest.where(F.col("received_at") < handover), schedule))
+            rest = rest.where(F.col("received_at") >= handover)
+        schedule = following or schedule
+    return union_all([*parts, _answer_by(rest, schedule)])
+
+
+def _answer_by(requests: DataFrame, schedule: Sequence[RegisteredModel]) -> DataFrame:
     received = F.unix_micros("received_at")
     started = sum(((received >= e.serving_from_micros).cast("int") for e in schedule), F.lit(0))
     name = F.array(F.lit(None).cast("string"), *[F.lit(entry.name) for entry in schedule])[started]

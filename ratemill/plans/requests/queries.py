@@ -8,7 +8,6 @@ from ratemill.operators.requests import answer_as_served, parse_bodies, valid_re
 from ratemill.operators.traffic import contradictions, rate_moves, skew_by_caller
 from ratemill.schemas import NUMERIC_FEATURES
 from ratemill.sources.datasets import DataFolder
-from ratemill.sources.model_store import check_registry
 from ratemill.sources.warehouse import Warehouse
 
 
@@ -27,8 +26,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests_as_served(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's rate from the model that was serving when it came in."""
-    served = check_registry(DataFolder(spark, data_dir).models().dropna(subset="serving_from"))
-    answered = answer_as_served(_log(spark, data_dir), served)
+    answered = answer_as_served(_log(spark, data_dir), DataFolder(spark, data_dir).models())
     return answered.select("request_id", "model_name", "pred_int_rate", "error").distinct()
 
 

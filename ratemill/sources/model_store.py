@@ -1,5 +1,6 @@
 """Models at rest: JSON files, and a registry table of name, JSON text and serving time."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,9 @@ from ratemill.errors import ModelError
 from ratemill.models.ensemble import Ensemble
 from ratemill.sources.files import SharedPath
 
-# Every scoring task receives the models that it applies, so their size and number are checked.
-MAX_MODELS = 64
-MAX_MODEL_BYTES = 32 << 20
-_TOO_LARGE = f"the model is larger than {MAX_MODEL_BYTES} bytes"
+# Every scoring task receives the models that it applies, so a registry is worked through in groups.
+GROUP_MODELS = 16
+GROUP_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -25,22 +25,28 @@ class RegisteredModel:
     problem: str | None = None
 
 
-def check_registry(registry: DataFrame) -> list[RegisteredModel]:
-    """Parse and check every model in the registry, in order of name."""
-    rows = registry.select(
-        "model_name",
-        F.unix_micros("serving_from"),
-        F.when(F.octet_length("model_json") <= MAX_MODEL_BYTES, F.col("model_json")),
-    )
-    fetched = rows.take(MAX_MODELS + 1)
-    if len(fetched) > MAX_MODELS:
-        raise ModelError(f"one job can hold at most {MAX_MODELS} models; filter the registry first")
-    return sorted((_check(*row) for row in fetched), key=lambda entry: entry.name)
+def model_groups(registry: DataFrame) -> Iterator[list[RegisteredModel]]:
+    """All models, checked and in the order in which they began to serve, a few at a time.
+
+    A group ends once it has `GROUP_MODELS` models or `GROUP_BYTES` of text, so neither the number
+    of models nor the size of one is limited.
+    """
+    ordered = _as_stored(registry).orderBy("since", "model_name")
+    group, size = [], 0
+    for name, since, text in ordered.toLocalIterator():
+        if len(group) == GROUP_MODELS or size >= GROUP_BYTES:
+            yield group
+            group, size = [], 0
+        group.append(_check(name, since, text))
+        size += len(text or "")
+    if group:
+        yield group
 
 
 def load_model(registry: DataFrame, name: str) -> Ensemble:
     """The registry's model of that name; an error if it is absent or unusable."""
-    found = check_registry(registry.where(F.col("model_name") == name))
+    named = _as_stored(registry.where(F.col("model_name") == name))
+    found = [_check(*row) for row in named.collect()]
     if len(found) != 1:
         raise ModelError(f"expected one model named {name!r}, found {len(found)}")
     if found[0].model is None:
@@ -53,8 +59,6 @@ def read_model(spark: SparkSession, path: str) -> Ensemble:
     file = SharedPath(spark, path)
     if not file.exists():
         raise ModelError(f"there is no model at {path}")
-    if file.size() > MAX_MODEL_BYTES:
-        raise ModelError(_TOO_LARGE)
     return Ensemble.from_json(file.read_text())
 
 
@@ -64,10 +68,12 @@ def write_model(spark: SparkSession, model: Ensemble, path: str) -> str:
     return path
 
 
+def _as_stored(registry: DataFrame) -> DataFrame:
+    return registry.select("model_name", F.unix_micros("serving_from").alias("since"), "model_json")
+
+
 def _check(name: str, serving_from_micros: int | None, text: str | None) -> RegisteredModel:
-    if text is None:
-        return RegisteredModel(name, serving_from_micros, problem=_TOO_LARGE)
     try:
-        return RegisteredModel(name, serving_from_micros, model=Ensemble.from_json(text))
+        return RegisteredModel(name, serving_from_micros, model=Ensemble.from_json(text or ""))
     except ModelError as problem:
         return RegisteredModel(name, serving_from_micros, problem=str(problem))

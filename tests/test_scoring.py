@@ -7,11 +7,23 @@ from pyspark.sql import functions as F
 
 from ratemill.errors import LayoutError, ModelError
 from ratemill.models.ensemble import Ensemble
+from ratemill.models.evaluation import compare_registry
 from ratemill.models.scoring import model_inputs, score, switching_predictor
+from ratemill.operators.features import build_features
+from ratemill.operators.requests import answer_as_served
 from ratemill.schemas import FEATURES, MODEL_SCHEMA
 from ratemill.sources import model_store
 from ratemill.sources.datasets import DataFolder
-from tests.helpers import ORDINARY_FEATURES, SMALL_MODEL, SMALL_MODEL_JSON, dicts, predict, tree
+from tests.helpers import (
+    ORDINARY_FEATURES,
+    SMALL_MODEL,
+    SMALL_MODEL_JSON,
+    at,
+    dicts,
+    loans_frame,
+    predict,
+    tree,
+)
 
 
 def features_frame(spark, rows):
@@ -102,16 +114,30 @@ def test_an_unusable_registered_model_fails_on_loading(spark, sample_dir, name):
         DataFolder(spark, sample_dir).model(name)
 
 
-def test_models_survive_their_file_and_oversized_ones_are_refused(spark, tmp_path, monkeypatch):
+def test_models_of_any_size_survive_their_file(spark, tmp_path):
     path = str(tmp_path / "model.json")
     with pytest.raises(ModelError, match="no model"):
         model_store.read_model(spark, path)
     model_store.write_model(spark, SMALL_MODEL, path)
     assert model_store.read_model(spark, path) == SMALL_MODEL
-
-    monkeypatch.setattr(model_store, "MAX_MODEL_BYTES", 100)
-    registry = spark.createDataFrame([("big", SMALL_MODEL.to_json(), None)], MODEL_SCHEMA)
-    with pytest.raises(ModelError, match="larger"):
-        model_store.read_model(spark, path)
-    with pytest.raises(ModelError, match="larger"):
-        model_store.load_model(registry, "big")
+    (tmp_path / "large.json").write_text(SMALL_MODEL.to_json() + " " * (33 << 20))
+    assert model_store.read_model(spark, str(tmp_path / "large.json")) == SMALL_MODEL
+
+
+def test_a_hundred_models_and_a_large_one_all_serve_and_are_compared(spark):
+    texts = [json.dumps({"base_score": number, "trees": []}) for number in range(100)]
+    texts[25] += " " * (33 << 20)
+    texts[40:80] = ["cut off"] * 40
+    rows = [(f"m{number:02}", text, at(number)) for number, text in enumerate(texts)]
+    registry = spark.createDataFrame(rows, MODEL_SCHEMA)
+
+    log = [(number, json.dumps(ORDINARY_FEATURES), at(number)) for number in range(-1, 100)]
+    requests = spark.createDataFrame(log, ["request_id", "body", "received_at"]).coalesce(1)
+    served = answer_as_served(requests, registry).select("request_id", "pred_int_rate").collect()
+    expected = [(number, 39 if 40 <= number < 80 else number) for number in range(100)]
+    assert sorted(served) == [(-1, None), *expected]
+
+    loans = loans_frame(spark, {}).coalesce(1)
+    compared = compare_registry(build_features(loans), loans, registry, "m25")
+    errors = [None if 40 <= number < 80 else (number - 25) ** 2 for number in range(100)]
+    assert [row.mse for row in sorted(compared.collect())] == errors

@@ -1,33 +1,30 @@
 """Random experiments on the rated pairs: sampling, bootstrapping and shuffling a feature.
 
 Every random choice is a hash of the seed and of a row's values, so results do not depend on
-partitioning, row order or retried tasks. As in `ratemill.operators.pairs`, the pairs of an id that
-repeats on both sides are never listed.
+partitioning, row order or retried tasks. Equal pairs are handled as one row with their count, and
+the distinct pairs of a crowded id are spread over many tasks.
 """
 
 import math
 from collections.abc import Iterator
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.functions.numbers import ceil_div, weighted_mean
+from ratemill.functions.numbers import weighted_mean
 from ratemill.models.batches import collect_sums, sum_batches
 from ratemill.models.ensemble import Ensemble
 from ratemill.models.routing import LeafBoxes, Router, feature_matrix
 from ratemill.models.scoring import model_inputs, score, score_with_each
-from ratemill.operators.joins import lookup_join, shuffle_join, skew_safe_join
-from ratemill.operators.pairs import mse_at, rated, squared_error, with_partners
+from ratemill.operators.joins import tiled_join
+from ratemill.operators.pairs import rated, squared_error, with_partners
 from ratemill.schemas import FEATURE_KEY, FEATURES
 from ratemill.workspace import materialize
 
 _MODELS = ("live", "candidate")
-# Up to this many actuals of an id, the bootstrap draws a weight for each of its pairs.
-_MAX_LISTED_ACTUALS = 64
-_PAIRS_PER_WEIGHT_MATRIX = 256
+_ROWS_PER_WEIGHT_MATRIX = 256
 
 
 def sampled_error(
@@ -35,29 +32,20 @@ def sampled_error(
 ) -> DataFrame:
     """One row: all `pairs`, the `sampled_pairs`, and the sample's error as `mse_estimate`.
 
-    For a fraction p/q, every prediction and every actual draws one of q lots, and a pair is sampled
-    if the two add up to less than p modulo q. Each pair has the same chance and the sample varies
-    no more than independent draws would, yet the actuals of an id can be summed per lot.
+    Of n equal pairs, n * `fraction` are sampled, rounded up or down at random. So every pair has
+    exactly that chance, and the sample varies no more than independent draws would.
     """
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must lie between 0 and 1")
-    winning, lots = Fraction(fraction).limit_denominator(10**6).as_integer_ratio()
-    own_lot = F.pmod(_draw(seed), F.lit(lots)).alias("own_lot")
-    rows = features.select("uuid", own_lot, *model_inputs(features).values())
-    chosen = (F.col("own_lot") + F.col("lot")) % lots < winning
-
-    # All pairs that are not chosen fold into one null row: they are counted but never scored.
-    folded = (
-        shuffle_join(rows, _rates_per_lot(actuals, lots, seed), "uuid")
-        .groupBy(F.when(chosen, F.struct("mean", "variance", *FEATURES)).alias("sample"))
-        .agg(F.sum("pairs").alias("pairs"))
-        .select("pairs", "sample.*")
-    )
-    sampled = F.when(F.col("mean").isNotNull(), F.col("pairs"))
-    return score(folded, model).agg(
-        F.zeroifnull(F.sum("pairs")).alias("pairs"),
+    rows = features.select("uuid", _draw(seed).alias("draw"), *model_inputs(features).values())
+    pairs = _equal_pairs(rows, actuals)
+    expected, sampled = F.col("pairs") * float(fraction), F.col("sampled")
+    one_more = F.shiftrightunsigned("draw", 11) / 2**53 < expected - F.floor(expected)
+    drawn = pairs.withColumn("sampled", F.floor(expected) + one_more.cast("int"))
+    return score(drawn.where(sampled > 0), model).agg(
+        pairs.agg(F.zeroifnull(F.sum("pairs"))).scalar().alias("pairs"),
         F.zeroifnull(F.sum(sampled)).alias("sampled_pairs"),
-        weighted_mean(mse_at(F.col("pred_int_rate")), sampled).alias("mse_estimate"),
+        weighted_mean(squared_error("int_rate", "pred_int_rate"), sampled).alias("mse_estimate"),
     )
 
 
@@ -72,19 +60,25 @@ def error_intervals(
     """95% bootstrap intervals for the errors of two models and for their difference.
 
     In each resample a pair counts a Poisson(1) number of times (Chamandy et al., "Estimating
-    Uncertainty for Massive Data Streams", 2012), so all resamples take one pass. What the many
-    pairs of crowded ids add is drawn at once, from a normal with its exact mean and covariance.
+    Uncertainty for Massive Data Streams", 2012), and so n equal pairs a Poisson(n) number of times.
+    All resamples take one pass.
     """
-    scored = score_with_each(features, dict(zip(_MODELS, (live, candidate))))
-    rows = scored.select("uuid", _draw(seed).alias("draw"), *_MODELS)
-    rates = rated(actuals).withColumn("int_rate", F.col("int_rate").cast("double"))
-    crowded = materialize(_shapes_per_id(rates).where(F.col("pairs") > _MAX_LISTED_ACTUALS))
 
-    # Both are matrices of pairs and summed errors: row 0 as they are, the rest as resampled.
-    ordinary = lookup_join(rates, crowded, "uuid", "left_anti")
-    sums = _resample_pairs(rows, ordinary, resamples)
-    if not crowded.isEmpty():
-        sums += _resample_in_the_limit(lookup_join(rows, crowded, "uuid"), resamples, seed)
+    def weighted_sums(batch: pa.RecordBatch) -> np.ndarray:
+        """The pairs and their summed errors: row 0 as they are, the other rows as resampled."""
+        draws, counts = batch["draw"].to_numpy().view(np.uint64), batch["pairs"].to_numpy()
+        values = np.column_stack([np.ones(len(batch)), feature_matrix(batch.columns[2:])])
+        sums = np.zeros((resamples, values.shape[1]))
+        for count in np.unique(counts):
+            quantiles, rows = _poisson_quantiles(count), np.flatnonzero(counts == count)
+            for part in np.array_split(rows, len(rows) // _ROWS_PER_WEIGHT_MATRIX + 1):
+                sums += quantiles.take(_random_words(draws[part], resamples)).T @ values[part]
+        return np.vstack([counts @ values, sums])
+
+    scored = score_with_each(features, dict(zip(_MODELS, (live, candidate))))
+    matched = _equal_pairs(scored.select("uuid", _draw(seed).alias("draw"), *_MODELS), actuals)
+    errors = [squared_error("int_rate", name).alias(name) for name in _MODELS]
+    sums = collect_sums(matched.select("draw", "pairs", *errors), weighted_sums, (1 + resamples, 3))
 
     pairs, drawn = int(sums[0, 0]), sums[sums[:, 0] > 0]
     means = np.column_stack([drawn[:, 1:], drawn[:, 2] - drawn[:, 1]]) / drawn[:, :1]
@@ -161,76 +155,19 @@ def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *FEATURE_KEY)
 
 
-def _rates_per_lot(actuals: DataFrame, lots: int, seed: int) -> DataFrame:
-    """`pairs`, `mean` and `variance` of the rates per id and lot. Copies take lots in turn."""
-    rate, copies, turn, pairs = map(F.col, ("rate", "count", "turn", "pairs"))
-    first_lot = F.pmod(F.xxhash64(F.lit(seed), "uuid", rate), F.lit(lots))
-    mean = weighted_mean(rate, pairs)
-    return (
-        rated(actuals)
-        .groupBy("uuid", F.col("int_rate").cast("double").alias("rate"))
-        .count()
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(lots)) - 1)))
-        .withColumn("pairs", ceil_div(copies - turn, lots))
-        .groupBy("uuid", ((first_lot + turn) % lots).alias("lot"))
-        .agg(
-            F.sum(pairs).alias("pairs"),
-            mean.alias("mean"),
-            (weighted_mean(rate * rate, pairs) - mean * mean).alias("variance"),
-        )
-    )
-
-
-def _shapes_per_id(rates: DataFrame) -> DataFrame:
-    """The number of each id's rates, their mean, and their second to fourth central moments."""
-    variance = F.var_pop("int_rate")
-    return rates.groupBy("uuid").agg(
-        F.count("*").alias("pairs"),
-        F.avg("int_rate").alias("mean"),
-        variance.alias("variance"),
-        F.zeroifnull(F.skewness("int_rate") * variance**1.5).alias("third"),
-        F.zeroifnull((F.kurtosis("int_rate") + 3) * variance**2).alias("fourth"),
-    )
-
-
-def _resample_pairs(rows: DataFrame, rates: DataFrame, resamples: int) -> np.ndarray:
-    chances = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
-    poisson = chances.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
-
-    def weighted_sums(batch: pa.RecordBatch) -> np.ndarray:
-        draws = batch.column(0).to_numpy().view(np.uint64)
-        values = feature_matrix(batch.columns[1:])
-        sums = np.zeros((resamples, values.shape[1]))
-        for start in range(0, len(draws), _PAIRS_PER_WEIGHT_MATRIX):
-            part = slice(start, start + _PAIRS_PER_WEIGHT_MATRIX)
-            weights = poisson.take(_random_words(draws[part], resamples)).astype(float)
-            sums += weights.T @ values[part]
-        return np.vstack([values.sum(axis=0), sums])
-
-    lists = rates.groupBy("uuid").agg(F.sort_array(F.collect_list("int_rate")).alias("rates"))
-    pairs = skew_safe_join(rows, lists, "uuid").select("*", F.posexplode("rates"))
-    errors = pairs.select(
-        F.xxhash64("draw", "pos"), F.lit(1.0), *[squared_error("col", name) for name in _MODELS]
-    )
-    return collect_sums(errors.toDF("draw", "pairs", *_MODELS), weighted_sums, (1 + resamples, 3))
-
-
-def _resample_in_the_limit(rows: DataFrame, resamples: int, seed: int) -> np.ndarray:
-    """Under Poisson weights, sums of (1, error, error) have their summed products as covariance."""
-    variance, third, fourth = map(F.col, ("variance", "third", "fourth"))
+def _equal_pairs(rows: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Each row with each distinct `int_rate` of its id, their `pairs`, and a new `draw`."""
+    rates = rated(actuals).groupBy("uuid", "int_rate").agg(F.count("*").alias("pairs"))
+    return tiled_join(rows, rates, "uuid").withColumn("draw", F.xxhash64("draw", "int_rate"))
 
-    def mean_product(one: str | None, other: str | None) -> Column:
-        if not (one and other):
-            return mse_at(F.col(one or other)) if one or other else F.lit(1.0)
-        a, b = F.col("mean") - F.col(one), F.col("mean") - F.col(other)
-        return (a * b) ** 2 + (a * a + 4 * a * b + b * b) * variance + 2 * (a + b) * third + fourth
 
-    terms = (None, *_MODELS)
-    products = [F.sum(F.col("pairs") * mean_product(a, b)) for a in terms for b in terms]
-    covariance = np.reshape(rows.agg(*map(F.zeroifnull, products)).first()[:], (3, 3))
-    generator = np.random.default_rng(abs(seed))
-    drawn = generator.multivariate_normal(covariance[0], covariance, resamples, "ignore")
-    return np.vstack([covariance[0], drawn])
+def _poisson_quantiles(mean: int) -> np.ndarray:
+    """The Poisson number for each uniform 16-bit number."""
+    reach = 6 * math.isqrt(mean) + 12
+    times = np.arange(max(0, mean - reach), mean + reach, dtype=float)
+    # Each chance is `mean / times` as large as the one before it.
+    chances = np.exp(np.cumsum(np.log(mean / np.maximum(times, 1)))).cumsum()
+    return times[chances.searchsorted((np.arange(2**16) + 0.5) / 2**16 * chances[-1])]
 
 
 def _random_words(seeds: np.ndarray, count: int) -> np.ndarray:

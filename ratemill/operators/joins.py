@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.operators.frames import computed_once
+from ratemill.workspace import materialize
 
 MAX_BROADCAST_ROWS = 250_000
 
@@ -46,3 +47,37 @@ def lookup_join(
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), on, how)
     return skew_safe_join(rows, lookup, on, how)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 512) -> DataFrame:
+    """An inner join of narrow frames in which a key may repeat on both sides.
+
+    Adaptive execution splits by input bytes and does not see that few rows can make many pairs.
+    Here the rows of such a key are counted and cut into parts of about `tile_rows`, and each
+    combination of a left and a right part is joined by itself.
+    """
+    # The checkpoints also fix the order of the rows, so a task that runs again cuts them alike.
+    left, right = materialize(left), materialize(right)
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    parts = sides.groupBy(key).agg(
+        F.ceil(F.count_if("is_left") / tile_rows).alias("lefts"),
+        F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("rights"),
+    )
+    crowded = materialize(parts.where(F.col(key).isNotNull() & F.expr("lefts * rights > 1")))
+    if crowded.isEmpty():
+        return shuffle_join(left, right, key)
+    tile = [key, "left", "right"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        numbered = rows.withColumn(own, F.xxhash64(F.monotonically_increasing_id()))
+        return (
+            lookup_join(numbered, crowded, key, "left")
+            .fillna(1, ["lefts", "rights"])
+            .withColumn(own, F.pmod(own, f"{own}s"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .drop("lefts", "rights")
+            .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tile)
+        )
+
+    joined = shuffle_join(dealt(left, "left", "right"), dealt(right, "right", "left"), tile)
+    return joined.drop("left", "right")

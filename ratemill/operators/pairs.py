@@ -10,14 +10,14 @@ a mean and a variance per id, which gives the same sums in time linear in the ro
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.operators.joins import shuffle_join, skew_safe_join
+from ratemill.operators.joins import shuffle_join, skew_safe_join, tiled_join
 from ratemill.operators.running import running_totals
 
 
 def prediction_pairs(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
     """Every pair with its `squared_error`, for when the pairs themselves are the result."""
     rates = actuals.select(F.col("member_id").alias("uuid"), "int_rate")
-    pairs = shuffle_join(predictions.select("uuid", "pred_int_rate"), rates, "uuid")
+    pairs = tiled_join(predictions.select("uuid", "pred_int_rate"), rates, "uuid")
     return pairs.withColumn("squared_error", squared_error("int_rate", "pred_int_rate"))
 
 

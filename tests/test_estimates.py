@@ -13,7 +13,7 @@ from ratemill.plans.insight.queries import permutation_importance
 from ratemill.plans.quality.queries import approx_column_cardinality, approx_input_quantiles
 from ratemill.schemas import FEATURES
 from ratemill.sources.datasets import DataFolder
-from tests.helpers import assert_same_rows, by_sql, dicts, loans_frame
+from tests.helpers import SMALL_MODEL, assert_same_rows, by_sql, dicts, loans_frame
 
 
 def filled_values(loans, source, column):
@@ -119,3 +119,30 @@ def test_copies_of_one_row_are_sampled_independently(spark, live_model):
     copies = loans_frame(spark, {}).selectExpr("*", "explode(sequence(1, 10000))")
     estimate = sampled_error(build_features(copies), copies, live_model, 0.1, seed=0).first()
     assert (estimate.pairs, estimate.sampled_pairs) == (10000, pytest.approx(1000, abs=150))
+
+
+def crowd(spark, predictions, actuals):
+    """One id with that many distinct feature rows, and that many actuals of ten distinct rates."""
+    loan = loans_frame(spark, {}).drop("loan_amnt")
+    amounts = loan.selectExpr("*", f"explode(sequence(1, {predictions})) AS amount")
+    features = build_features(amounts.selectExpr("*", "string(amount) AS loan_amnt"))
+    return features, spark.range(actuals).selectExpr("'a' AS member_id", "20 + id % 10 AS int_rate")
+
+
+@pytest.mark.parametrize("fraction", [1e-7, 6e-7, 0.123457])
+def test_any_fraction_of_a_crowded_id_is_honoured(spark, fraction):
+    estimate = sampled_error(*crowd(spark, 2000, 5_000_000), SMALL_MODEL, fraction, seed=0).first()
+    assert estimate.pairs == 10**10
+    assert abs(estimate.sampled_pairs - 10**10 * fraction) <= 4 * (10**10 * fraction) ** 0.5
+
+
+@pytest.mark.parametrize("actuals", [64, 65, 100_000])
+def test_ids_of_any_size_are_really_resampled(spark, actuals):
+    features, rates = crowd(spark, 1, actuals)
+    rates = rates.limit(1).selectExpr("member_id", "126.75 AS int_rate").union(
+        rates.limit(actuals - 1).selectExpr("member_id", "26.75")
+    )
+    live = error_intervals(features, rates, SMALL_MODEL, SMALL_MODEL).first()
+    # One pair makes all of the error. A third of the resamples lack it, and none can do better.
+    assert (live.mean_value, live.lower_bound) == (pytest.approx(100**2 / actuals), 0)
+    assert 2.4 * live.mean_value < live.upper_bound < 4.6 * live.mean_value

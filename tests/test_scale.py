@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ratemill.errors import SetupError
 from ratemill.jobs.ingest import accepted_loans
 from ratemill.operators import accuracy, joins
+from ratemill.operators.pairs import prediction_pairs
 from ratemill.operators.requests import answer_requests
 from ratemill.plans.insight.queries import partial_dependence
 from ratemill.plans.scoring.queries import score_loans
@@ -66,10 +67,25 @@ def test_requests_are_parsed_once_and_never_shuffled(spark, sample_dir, live_mod
     assert plan.count("from_json(StructField(loan_amnt") == 1
 
 
-def test_ingestion_never_shuffles_the_rows(spark, tmp_path):
-    files = {"a.csv": [HEADER, csv_record()], "b.csv": [HEADER, csv_record(int_rate="x")]}
-    loans, _ = accepted_loans(Deliveries(spark, write_files(tmp_path, files)))
-    assert not re.search("Exchange hash|Python", executed_plan(loans))
+@pytest.mark.parametrize("block_bytes", [5000, 10**9])
+def test_ingestion_never_shuffles_the_rows(spark, tmp_path, block_bytes):
+    files = {"a.csv": [HEADER, *[csv_record()] * 200], "b.csv": [HEADER, csv_record(int_rate="x")]}
+    deliveries = Deliveries(spark, write_files(tmp_path, files), block_bytes=block_bytes)
+    loans, _ = accepted_loans(deliveries)
+    after_reading, _, before_reading = executed_plan(loans).partition("MapInArrow")
+    assert "Exchange" not in after_reading
+    assert not re.search("Exchange hash|Python", after_reading + before_reading)
+    tasks = loans.select(F.spark_partition_id()).distinct().count()
+    assert (tasks > 1) == (block_bytes == 5000)
+
+
+def test_the_pairs_of_a_crowded_id_are_shared_by_all_tasks(spark):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS uuid", "id")
+    pairs = prediction_pairs(rows.toDF("uuid", "pred_int_rate"), rows.toDF("member_id", "int_rate"))
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("squared_error"))
+    _, counts, errors = zip(*tasks.collect())
+    assert sum(counts) == 9_006_000 and max(counts) < sum(counts) / 3
+    assert sum(errors) == pytest.approx(9 * 3000**2 * (3000**2 - 1) / 6, rel=1e-12)
 
 
 def test_a_snapshot_is_found_by_partition(spark, warehouse):

@@ -9,6 +9,7 @@ _PADDING = r"[\x00-\x20]*+"
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PLAIN = rf"\A{_PADDING}{_MANTISSA}{_PADDING}\z"
 _SCIENTIFIC = rf"\A{_PADDING}{_MANTISSA}[eE][+-]?[0-9]++{_PADDING}\z"
+_BILLION, _QUADRILLION = 10**9, 10**15
 
 
 def to_number(text: Column) -> Column:
@@ -24,9 +25,22 @@ def to_number(text: Column) -> Column:
     )
 
 
-def mean_of_total(total: Column, count: Column) -> Column:
-    """A decimal sum over its count. Unlike `avg`, it is not rounded to 13 places first."""
-    return F.try_divide(total, count).cast(NUMERIC)
+def split_sums(number: Column) -> tuple[Column, Column]:
+    """Aggregates that do not overflow: the sums of the whole quadrillions and of the rest."""
+    is_small = (number < _QUADRILLION) & (number > -_QUADRILLION)
+    high = F.when(is_small, 0).otherwise(F.call_function("div", number, F.lit(_QUADRILLION)))
+    low = F.when(is_small, number).otherwise(number % _QUADRILLION)
+    return F.sum(high.cast("decimal(28,0)")), F.sum(low)
+
+
+def mean_of_sums(high: Column, low: Column, count: Column) -> Column:
+    """The mean from `split_sums`, rounded once to nine places; null without numbers."""
+    whole = F.call_function("div", high, F.nullif(count, F.lit(0)))
+    # One quadrillion is left to the rest, which then has the mean's sign and rounds as it does.
+    whole = (whole - F.signum(whole).cast("long")).cast("decimal(15,0)")
+    rest = _from_billionths((high - whole * count) * _QUADRILLION * _BILLION + _in_billionths(low))
+    mean_of_rest = F.try_divide(rest, count).cast(NUMERIC)
+    return _from_billionths(whole * _QUADRILLION * _BILLION + _in_billionths(mean_of_rest))
 
 
 def weighted_mean(value: Column, weight: Column) -> Column:
@@ -44,3 +58,13 @@ def stability_term(baseline_share: Column, current_share: Column, floor: float =
     baseline = F.greatest(baseline_share, F.lit(floor))
     current = F.greatest(current_share, F.lit(floor))
     return (current - baseline) * F.log(current / baseline)
+
+
+def _in_billionths(number: Column) -> Column:
+    """Spark drops places when it adds decimals of 38 digits, but adds whole numbers exactly."""
+    digits = F.to_char(number, F.lit("S" + "0" * 29 + "." + "0" * 9))
+    return F.replace(digits, F.lit(".")).cast("decimal(38,0)")
+
+
+def _from_billionths(number: Column) -> Column:
+    return F.concat(number.cast("string"), F.lit("e-9")).cast(NUMERIC)

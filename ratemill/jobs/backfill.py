@@ -56,7 +56,7 @@ def daily_metrics(
 
     totals = summary_totals()
     by_period = states.groupBy(*period).agg(*[of.alias(name) for name, of in totals.items()])
-    summaries = per_day(by_period).agg(*[F.try_sum(name).alias(name) for name in totals])
+    summaries = per_day(by_period).agg(*[F.sum(name).alias(name) for name in totals])
 
     # A prediction may only meet the actuals of the same state of its loan.
     apart = states.withColumn("member_id", F.concat(F.col("first_day").cast("string"), "member_id"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import month_number, month_start
-from ratemill.functions.numbers import mean_of_total, to_number
+from ratemill.functions.numbers import mean_of_sums, split_sums, to_number
 from ratemill.functions.text import is_blank, is_missing
 from ratemill.operators.frames import unpivot
 from ratemill.schemas import MODEL_INPUTS
@@ -34,7 +34,8 @@ def summary_totals(own_blanks: bool = False) -> dict[str, Column]:
         text = F.col(name)
         if name in _AVERAGED:
             number = to_number(text)
-            totals |= {f"{name}_total": F.try_sum(number), f"{name}_numbers": F.count(number)}
+            totals[f"{name}_high"], totals[f"{name}_low"] = split_sums(number)
+            totals[f"{name}_numbers"] = F.count(number)
         else:
             blank = is_blank(text if own_blanks else F.col("term"))
             totals[f"{name}_missing"] = F.count_if(text.isNull() | blank)
@@ -44,7 +45,7 @@ def summary_totals(own_blanks: bool = False) -> dict[str, Column]:
 def summary_measures() -> list[Column]:
     """The measures from the columns of `summary_totals`; null where there is nothing to divide."""
     measures = [
-        mean_of_total(F.col(f"{name}_total"), F.col(f"{name}_numbers"))
+        mean_of_sums(*[F.col(f"{name}_{part}") for part in ("high", "low", "numbers")])
         if name in _AVERAGED
         else F.try_divide(f"{name}_missing", "loan_rows")
         for name in MODEL_INPUTS

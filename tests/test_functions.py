@@ -1,6 +1,6 @@
 import datetime
 import uuid
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.credit import credit_rating, debt_income_ratio, term_months
 from ratemill.functions.dates import month_start, utc_date
 from ratemill.functions.ids import stable_uuid
-from ratemill.functions.numbers import to_number
+from ratemill.functions.numbers import mean_of_sums, split_sums, to_number
 from ratemill.functions.text import is_missing, strip_to_null
 from tests.helpers import at, exact_ratio
 
@@ -100,3 +100,21 @@ def test_stable_ids_are_distinct_uuids(spark):
     assert ids["1"] == "6b86b273-ff34-8ce1-8d6b-804eff5a3f57"
     assert {uuid.UUID(text).version for text in ids.values()} == {8}
     assert len(set(ids.values())) == 3
+
+
+BILLIONTHS = st.integers(1 - 10**38, 10**38 - 1) | st.sampled_from([10**38 - 1, 10**24, -1, 1, 0])
+
+
+@given(st.lists(st.lists(BILLIONTHS, min_size=1, max_size=4), min_size=50))
+def test_means_are_exact_however_large_the_sum(spark, groups):
+    groups += [[10**38 - 1] * 3, [4 * 10**24, -1], [-4 * 10**24, 1]]
+    rows = [(group, f"{value}e-9") for group, values in enumerate(groups) for value in values]
+    number = to_number(F.col("text"))
+    means = (
+        spark.createDataFrame(rows, ["group", "text"])
+        .groupBy("group")
+        .agg(mean_of_sums(*split_sums(number), F.count(number)))
+    )
+    with localcontext(prec=80, rounding=ROUND_HALF_UP):
+        expected = [(Decimal(sum(own)) / len(own)).to_integral() / 10**9 for own in groups]
+    assert [mean for _, mean in sorted(means.collect())] == expected

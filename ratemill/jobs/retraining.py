@@ -2,7 +2,9 @@
 
 import datetime
 import logging
+import math
 from dataclasses import asdict, dataclass
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -29,46 +31,61 @@ INITIAL_MODEL = "initial"
 
 _HOLDOUT_FOLDS = 5
 _DECISION_SCHEMA = """
-    run_date date, new_loans bigint, psi double, earlier_mse double, new_mse double, alarm string,
-    serving_model string, retrained boolean, champion_mse double, challenger_mse double,
-    promoted boolean, rescored_loans bigint
+    run_date date, new_loans bigint, psi double, psi_limit double, earlier_mse double,
+    new_mse double, mse_limit double, alarm string, serving_model string, learned_from date,
+    retrained boolean, champion_mse double, challenger_mse double, promoted boolean,
+    rescored_loans bigint
 """
 
 
 @dataclass(frozen=True)
 class Policy:
-    """When a day's loans call for retraining, and when a challenger takes over."""
+    """When a day's loans call for retraining, and when a challenger takes over.
+
+    Each limit is raised by what chance alone can do to that day's number of loans, up to
+    `standard_errors` above its mean. So any day is checked, and a small one needs a larger change.
+    """
 
-    min_new_loans: int = 30
-    # On fewer loans, bands that are empty by chance alone would push the index over its limit.
-    min_new_loans_for_drift: int = 500
     max_psi: float = 0.2
     max_error_growth: float = 0.1
+    standard_errors: float = 3.0
     days_between_retrainings: int = 3
     min_error_cut: float = 0.01
 
-    def alarm(self, health: Row) -> str | None:
-        if health.new_loans < self.min_new_loans:
-            return None
-        tolerated = (1 + self.max_error_growth) * (health.earlier_mse or 0)
-        if health.new_mse is not None and health.new_mse > tolerated:
-            return "error"
-        if health.new_loans >= self.min_new_loans_for_drift and (health.psi or 0) > self.max_psi:
-            return "drift"
-        return None
+    def judge(self, day: datetime.date, health: Row, serving_model: str) -> "Decision":
+        """A limit is None only where one side has no loans to compare."""
+        psi_limit = mse_limit = alarm = None
+        if health.psi is not None:
+            # Without drift, the index is a multiple of a chi-squared number (Yurdakul, 2018).
+            freedom, scale = health.bands - 1, 1 / health.new_loans + 1 / health.earlier_loans
+            noise = scale * (freedom + self.standard_errors * math.sqrt(2 * freedom))
+            psi_limit = self.max_psi + noise
+            alarm = "drift" if health.psi > psi_limit else None
+        if health.mse_noise is not None:
+            tolerated = (1 + self.max_error_growth) * health.earlier_mse
+            mse_limit = tolerated + self.standard_errors * health.mse_noise
+            alarm = "error" if health.new_mse > mse_limit else alarm
+        drift, errors = (health.psi, psi_limit), (health.earlier_mse, health.new_mse, mse_limit)
+        return Decision(day, health.new_loans, *drift, *errors, alarm, serving_model)
 
 
 @dataclass
 class Decision:
-    """What was seen and done on one day. `serving_model` is the one in use at its end."""
+    """What was seen and done on one day.
+
+    `serving_model` is the one in use at its end; if retrained, on the loans since `learned_from`.
+    """
 
     run_date: datetime.date
     new_loans: int
     psi: float | None
+    psi_limit: float | None
     earlier_mse: float | None
     new_mse: float | None
+    mse_limit: float | None
     alarm: str | None
     serving_model: str
+    learned_from: datetime.date | None = None
     retrained: bool = False
     champion_mse: float | None = None
     challenger_mse: float | None = None
@@ -88,19 +105,22 @@ def run_retraining(
 ) -> DataFrame:
     """Go through the days not yet decided, and return all decisions.
 
-    Each day, the loans that are new or edited are compared with the rest, by the drift of their
-    predictions and by their error. On an alarm, a challenger is trained on the loans as they stood
-    that day, and both models are measured on a fifth of the ids, which no challenger ever sees. A
-    winner is stored in `model_folder`. Loans are rescored after a promotion and on the last day.
+    Each day, the loans that are new or edited are compared with the earlier ones that the model
+    stands for, by the drift of their predictions and by their error. On an alarm, a challenger is
+    trained on the loans since the alarms began; older ones would drown the change. Both models are
+    measured on a fifth of those ids, which no challenger ever sees. A winner is stored in
+    `model_folder`. Loans are rescored after a promotion and on the last day.
     """
     spark = warehouse.spark
     history = _decisions_so_far(warehouse)
     serving = history[-1].serving_model if history else INITIAL_MODEL
+    learned_from = history[-1].learned_from if history else None
     champion = initial_model
     if serving != INITIAL_MODEL:
         champion = read_model(spark, f"{model_folder}/{serving}.json")
 
-    states = materialize(daily_states(loans, changes, first - datetime.timedelta(1), last))
+    eve = min(first, learned_from or first, _alarmed_since(history, first)) - datetime.timedelta(1)
+    states = materialize(daily_states(loans, changes, eve, last))
     keep = ("int_rate", "first_day", "last_day")
     held_out = (fold_of(_HOLDOUT_FOLDS) == 0).alias("held_out")
     examples = prepared(row_features(states, "member_id", *keep), *keep, held_out)
@@ -110,16 +130,20 @@ def run_retraining(
         if history and day <= history[-1].run_date:
             continue
         current = F.lit(day).between(F.col("first_day"), F.col("last_day"))
-        health = _health(tallies.where(current), is_new=F.col("first_day") == day)
-        decision = Decision(day, *health, policy.alarm(health), serving)
+        known = F.col("first_day").between(learned_from or eve, day)
+        health = _health(tallies.where(known), is_new=F.col("first_day") == day)
+        decision = policy.judge(day, health, serving)
         waits = [(day - past.run_date).days for past in history if past.retrained]
 
         if decision.alarm and all(wait >= policy.days_between_retrainings for wait in waits):
-            challenger = _challenge(examples.where(current), champion, policy, decision)
+            since = _alarmed_since(history, day)
+            recent = current & (F.col("first_day") >= since)
+            challenger = _challenge(examples.where(recent), champion, policy, decision)
             if decision.promoted:
                 champion, serving = challenger, f"retrained_{day:%Y%m%d}"
                 write_model(spark, champion, f"{model_folder}/{serving}.json")
-                decision.serving_model, tallies = serving, _tally(examples, champion)
+                learned_from, tallies = since, _tally(examples, champion)
+        decision.serving_model, decision.learned_from = serving, learned_from
         if decision.promoted or day == last:
             predictions = score(build_features(states.where(current)), champion)
             warehouse.write_snapshot(predictions, DEFAULT_TABLES.predictions, day)
@@ -139,6 +163,12 @@ def _decisions_so_far(warehouse: Warehouse) -> list[Decision]:
     return sorted((Decision(*row) for row in rows), key=lambda decision: decision.run_date)
 
 
+def _alarmed_since(history: list[Decision], day: datetime.date) -> datetime.date:
+    """The first day of the unbroken run of alarms before `day`, or else `day` itself."""
+    alarms = takewhile(lambda past: past.alarm, reversed(history))
+    return min((past.run_date for past in alarms), default=day)
+
+
 def _tally(examples: DataFrame, model: Ensemble) -> DataFrame:
     """Rows and errors per period and whole predicted percent, from which any day can be checked."""
     return materialize(
@@ -148,33 +178,44 @@ def _tally(examples: DataFrame, model: Ensemble) -> DataFrame:
             F.count("*").alias("rows"),
             F.count("int_rate").alias("rated"),
             F.sum(squared_error("int_rate", "pred_int_rate")).alias("squares"),
+            F.sum(squared_error("int_rate", "pred_int_rate") ** 2).alias("fourths"),
         )
     )
 
 
 def _health(tallies: DataFrame, is_new: Column) -> Row:
-    """The number of new loans, the drift of their predictions, and the error before and on them."""
+    """The drift of the new loans' predictions, and the error before and on them.
+
+    `mse_noise` is the standard error of the difference if the new loans are like the earlier ones.
+    """
     sides = {"earlier": ~is_new, "new": is_new}
     bands = tallies.groupBy("band").agg(
         *[
             F.sum(F.when(member, F.col(total)).otherwise(0)).alias(f"{side}_{total}")
             for side, member in sides.items()
-            for total in ("rows", "rated", "squares")
+            for total in ("rows", "rated", "squares", "fourths")
         ]
     )
     # The window holds one row per whole percent.
     all_bands = Window.partitionBy()
-    shares = [F.try_divide(f"{s}_rows", F.sum(f"{s}_rows").over(all_bands)) for s in sides]
+    # Half a loan is added to every band, so that one that is empty by chance weighs little.
+    counts = [F.col(f"{side}_rows") + 0.5 for side in sides]
+    shares = [count / F.sum(count).over(all_bands) for count in counts]
     comparable = (F.sum("earlier_rows") > 0) & (F.sum("new_rows") > 0)
+
+    def mean(side: str, total: str) -> Column:
+        return F.try_divide(F.sum(f"{side}_{total}"), F.sum(f"{side}_rated"))
+
+    variance = F.abs(mean("earlier", "fourths") - mean("earlier", "squares") ** 2)
+    noise = F.sqrt(sum(F.try_divide(variance, F.sum(f"{side}_rated")) for side in sides))
     return (
         bands.withColumn("psi", stability_term(*shares))
         .agg(
-            F.zeroifnull(F.sum("new_rows")).alias("new_loans"),
+            F.count("*").alias("bands"),
             F.when(comparable, F.sum("psi")).alias("psi"),
-            *[
-                F.try_divide(F.sum(f"{side}_squares"), F.sum(f"{side}_rated")).alias(f"{side}_mse")
-                for side in sides
-            ],
+            noise.alias("mse_noise"),
+            *[F.zeroifnull(F.sum(f"{side}_rows")).alias(f"{side}_loans") for side in sides],
+            *[mean(side, "squares").alias(f"{side}_mse") for side in sides],
         )
         .first()
     )

@@ -1,6 +1,7 @@
 """Training jobs: each learns from loan rows, stores what it learned and reports on it."""
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -118,10 +119,11 @@ def tell_sources_apart(loans: DataFrame, source: str, folds: int = 3) -> DataFra
     predict = switching_predictor([forest.ensemble() for forest in forests])
     probability = _probability(predict(F.col("fold"), model_inputs(examples)))
     scored = materialize(examples.select("source", "member_id", probability.alias("probability")))
+    gains = sum((forest.gains() for forest in forests), Counter())
     log.info(
         "area under the curve %s; most separating features: %s",
         area_under_curve(scored, "probability", is_source),
-        ", ".join(name for name, _ in forests[0].gains().most_common(5)),
+        ", ".join(name for name, _ in gains.most_common(5)),
     )
     return scored
 

@@ -17,7 +17,6 @@ from ratemill.operators.accuracy import error_by_prediction, pooled
 from ratemill.workspace import materialize
 
 _CALIBRATION_FOLDS = 4
-_MIN_CALIBRATION_ROWS = 20
 
 
 def fit_correction(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
@@ -75,7 +74,11 @@ class IntervalModel:
 
 
 def fit_intervals(examples: DataFrame, coverage: float = 0.9) -> IntervalModel:
-    """Split conformal prediction: learn on three quarters of the ids, and measure on the rest."""
+    """Split conformal prediction: learn on three quarters of the ids, and measure on the rest.
+
+    A group's margin leans on that of all loans, which counts as much as the rows among which one
+    miss is expected. So a small group is steadied, and a large one speaks for itself.
+    """
     held_out = (fold_of(_CALIBRATION_FOLDS) == 0).alias("held_out")
     labelled = prepared(examples.dropna(subset="int_rate"), "int_rate", held_out)
     cells = training_cells(labelled.where("NOT held_out"), "int_rate")
@@ -84,9 +87,10 @@ def fit_intervals(examples: DataFrame, coverage: float = 0.9) -> IntervalModel:
     miss = F.abs(F.col("int_rate").cast("double") - F.col("pred_int_rate"))
 
     def margin(members: Column) -> Column:
-        own = F.percentile_approx(F.when(members, miss), coverage)
-        enough = F.count_if(members) >= _MIN_CALIBRATION_ROWS
-        return F.coalesce(F.when(enough, own), F.percentile_approx(miss, coverage), F.lit(0.0))
+        own = F.zeroifnull(F.percentile_approx(F.when(members, miss), coverage))
+        overall = F.zeroifnull(F.percentile_approx(miss, coverage))
+        expected_misses = F.count_if(members) * (1 - coverage)
+        return (expected_misses * own + overall) / (expected_misses + 1)
 
     scored = score(labelled.where("held_out"), model)
     return IntervalModel(model, *scored.agg(margin(_is_graded()), margin(~_is_graded())).first())

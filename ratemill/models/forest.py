@@ -23,10 +23,6 @@ log = logging.getLogger(__name__)
 
 # MLlib has no missing values. Null is trained as a value below all others, and takes `yes`.
 _NULL = float(np.finfo(np.float32).min)
-# Labels are cut to binary fractions. Their sums are then exact in whatever order tasks finish,
-# and the same examples always give the same trees.
-_LABEL_STEPS = 4096
-_AMOUNTS = ("loan_amnt", "annual_inc")
 
 
 @dataclass(frozen=True)
@@ -72,23 +68,17 @@ class Forest:
 
 
 def training_cells(examples: DataFrame, label: str, *by: str) -> DataFrame:
-    """The examples that have `label`, merged into one weighted row per cell of feature space.
+    """The examples that have `label`, with those of exactly equal features merged into one row.
 
-    A tree needs only the count and the label sum on each side of a split, and MLlib tries only a
-    few dozen thresholds per feature. So amounts are rounded to steps of 10% and equal rows merged.
-    The number of cells levels off as loans grow, and with it the cost of every fit. Cells are kept
-    apart by the columns `by`, so that several fits can each filter out their own.
+    A tree needs only the count and the label sum on each side of a split, so this loses nothing.
+    Cells are kept apart by the columns `by`, so that several fits can each filter out their own.
     """
     inputs = model_inputs(examples)
-    for name in _AMOUNTS:
-        steps = F.rint(F.log1p(F.abs(inputs[name])) * 10)
-        inputs[name] = (F.signum(inputs[name]) * F.expm1(steps / 10)).cast("float")
     cell = [F.coalesce(value, F.lit(_NULL).cast("float")).alias(n) for n, value in inputs.items()]
-    units = F.rint(F.col(label).cast("double") * _LABEL_STEPS)
     return materialize(
         examples.dropna(subset=label)
         .groupBy(*by, *cell)
-        .agg(F.sum(units).alias("units"), F.count("*").alias("weight"))
+        .agg(F.avg(F.col(label).cast("double")).alias("label"), F.count("*").alias("weight"))
         .sortWithinPartitions(*by, *FEATURES)
     )
 
@@ -104,8 +94,7 @@ def fit_forest(cells: DataFrame, settings: ForestSettings) -> Forest:
         log.warning("there is no labelled example; the model has no trees and predicts 0")
         return Forest(())
 
-    label = F.rint(F.col("units") / F.col("weight")) / _LABEL_STEPS
-    rows = cells.select(array_to_vector(F.array(*FEATURES)), label, "weight")
+    rows = cells.select(array_to_vector(F.array(*FEATURES)), "label", "weight")
     fitted = RandomForestRegressor(
         weightCol="weight",
         numTrees=settings.trees,

@@ -13,7 +13,7 @@ from ratemill.models.calibration import apply_correction
 from ratemill.models.forest import ForestSettings, fit_forest, training_cells
 from ratemill.models.refit import refit_leaves
 from ratemill.models.scoring import score
-from ratemill.models.training import area_under_curve, fold_of
+from ratemill.models.training import RATE_FOREST, area_under_curve, fold_of
 from ratemill.operators.features import row_features
 from ratemill.plans.drift.queries import source_drift_classifier
 from ratemill.plans.training import queries
@@ -212,3 +212,14 @@ def test_a_stored_correction_covers_new_predictions(spark):
     rates = {1.0: 6.0, 5.0: 6.0, 6.0: 7.5, 30.0: 9.0, None: None}
     predictions = spark.createDataFrame([(rate,) for rate in rates], "pred_int_rate float")
     assert dict(apply_correction(predictions, correction).collect()) == rates
+
+
+def test_close_amounts_and_fine_labels_are_learned_as_they_are(spark):
+    rates = {"9600": Decimal("6.0001"), "10300": Decimal(20)}
+    loans = loans_frame(spark, *[{"loan_amnt": a, "int_rate": rate} for a, rate in rates.items()])
+    examples = row_features(loans.selectExpr("*", "explode(sequence(1, 1000))"), "int_rate")
+    forest = fit_forest(training_cells(examples, "int_rate"), RATE_FOREST)
+    miss = F.abs(F.col("int_rate") - F.col("pred_int_rate"))
+    assert score(examples, forest.ensemble()).agg(F.avg(miss)).first()[0] <= 0.4 * 7
+    lowest = min(leaf.value for _, leaf, _ in forest.ensemble().paths())
+    assert lowest * len(forest.trees) == pytest.approx(6.0001, abs=1e-9)

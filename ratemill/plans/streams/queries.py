@@ -11,6 +11,7 @@ from ratemill.sources.datasets import DataFolder
 from ratemill.streaming.bookings import BookedError
 from ratemill.streaming.callers import CallerSessions, Retries
 from ratemill.streaming.ingest import FileIngest
+from ratemill.streaming.job import StreamJob
 from ratemill.streaming.loans import CurrentPredictions, DailySummary
 from ratemill.streaming.replay import replay_deliveries, replay_logs
 from ratemill.streaming.requests import HourlyHealth, QuoteDrift, Replies
@@ -27,49 +28,49 @@ def ingest_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests as they arrive, without losing or doubling a reply over a restart."""
-    data, job = _logs(spark, data_dir), Replies(spark, scratch_folder(spark, "replies"))
+    data, job = _logs(spark, data_dir), _new(Replies, spark)
     replay_logs(partial(job.start, model=data.model()), data.requests())
     return job.results()
 
 
 def score_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current predictions from the stream of loan changes."""
-    data, job = _logs(spark, data_dir), CurrentPredictions(spark, scratch_folder(spark, "current"))
+    data, job = _logs(spark, data_dir), _new(CurrentPredictions, spark)
     replay_logs(partial(job.start, model=data.model()), data.changes())
     return job.results()
 
 
 def data_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each day's missing rates and averages current, late changes included."""
-    job = DailySummary(spark, scratch_folder(spark, "daily_summary"))
+    job = _new(DailySummary, spark)
     replay_logs(job.start, _logs(spark, data_dir).changes())
     return job.results()
 
 
 def request_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly traffic, failures, late logging and mean quoted rate of the prediction service."""
-    data, job = _logs(spark, data_dir), HourlyHealth(spark, scratch_folder(spark, "health"))
+    data, job = _logs(spark, data_dir), _new(HourlyHealth, spark)
     replay_logs(partial(job.start, model=data.model()), data.requests())
     return job.results()
 
 
 def detect_retries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark requests that only repeat what their caller just sent, so they count as no demand."""
-    job = Retries(spark, scratch_folder(spark, "retries"))
+    job = _new(Retries, spark)
     replay_logs(job.start, _logs(spark, data_dir).requests())
     return job.results()
 
 
 def caller_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each caller's bursts of activity, with their failures and range of quoted rates."""
-    data, job = _logs(spark, data_dir), CallerSessions(spark, scratch_folder(spark, "sessions"))
+    data, job = _logs(spark, data_dir), _new(CallerSessions, spark)
     replay_logs(partial(job.start, model=data.model()), data.requests())
     return job.results()
 
 
 def booked_error_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily error of quoted rates against the rates booked within a week."""
-    data, job = _logs(spark, data_dir), BookedError(spark, scratch_folder(spark, "booked"))
+    data, job = _logs(spark, data_dir), _new(BookedError, spark)
     replay_logs(partial(job.start, model=data.model()), data.requests(), data.bookings())
     return job.results()
 
@@ -77,10 +78,17 @@ def booked_error_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_drift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over sliding windows, how far quoted rates lie from those predicted for the stored loans."""
     data = _logs(spark, data_dir)
-    job = QuoteDrift(spark, scratch_folder(spark, "quote_drift"), score_loans(spark, data_dir))
+    job = _new(QuoteDrift, spark, score_loans(spark, data_dir))
     replay_logs(partial(job.start, model=data.model()), data.requests())
     return job.results()
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFolder:
     return DataFolder(spark, data_dir, spread=True)
+
+
+def _new[Job: StreamJob](kind: type[Job], spark: SparkSession, *arguments) -> Job:
+    """A job for one replay. Its state ends with the replay, so the present cores may size it."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
+    partitions = int(partitions or spark.sparkContext.defaultParallelism)
+    return kind(spark, scratch_folder(spark, "stream"), *arguments, state_partitions=partitions)

@@ -11,7 +11,7 @@ from ratemill.operators.joins import skew_safe_join
 from ratemill.operators.pairs import squared_error
 from ratemill.operators.requests import answer_requests
 from ratemill.streaming.job import TableJob
-from ratemill.streaming.neighbours import near_to
+from ratemill.streaming.neighbours import Shelves
 from ratemill.streaming.upsert_table import UpsertTable
 from ratemill.workspace import cached
 
@@ -32,13 +32,14 @@ class BookedError(TableJob):
     """
     key = ("booked_date",)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, **options):
+        super().__init__(spark, folder, **options)
         self._ledger = UpsertTable(
             spark,
             f"{folder}/ledger",
             "request_id bigint, booking_id bigint, at timestamp, rate double",
             key=("request_id", "booking_id", "at"),
+            shelves=Shelves(("request_id",), "at", self._buckets),
         )
 
     def start(
@@ -56,7 +57,7 @@ class BookedError(TableJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrivals:
-            near = near_to(arrivals, ["request_id"], "at", BOOKING_PERIOD)
+            near = self._ledger.shelves.near(arrivals, "at", BOOKING_PERIOD, BOOKING_PERIOD)
             known = self._ledger.read(batch_id, near).withColumn("is_new", F.lit(False))
             together = known.union(arrivals.withColumn("is_new", F.lit(True)))
             distinct = together.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))

@@ -9,7 +9,6 @@ from ratemill.models.ensemble import Ensemble
 from ratemill.operators.bursts import with_burst_start
 from ratemill.operators.joins import shuffle_join
 from ratemill.streaming.job import TableJob
-from ratemill.streaming.neighbours import near_to
 from ratemill.streaming.requests import outcomes
 from ratemill.workspace import cached
 
@@ -29,6 +28,7 @@ class CallerSessions(TableJob):
         min_predicted float, max_predicted float
     """
     key = ("caller_id", "first_at", "last_at")
+    looked_up_by = ("caller_id", "last_at")
 
     def start(self, requests: DataFrame, model: Ensemble, **trigger) -> StreamingQuery:
         answered = outcomes(requests.dropna(subset="caller_id"), model)
@@ -46,7 +46,7 @@ class CallerSessions(TableJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         slot = time_slot(F.col("first_at"), SESSION_GAP).alias("slot")
         with cached(batch.groupBy("caller_id", slot).agg(*_merged()).drop("slot")) as pieces:
-            near = near_to(pieces, ["caller_id"], "first_at", SESSION_GAP, stored_at="last_at")
+            near = self.table.shelves.near(pieces, "first_at", SESSION_GAP)
             stored = self.table.read(batch_id, near)
             sessions = (
                 with_burst_start(stored.union(pieces), ["caller_id"], SESSION_GAP)
@@ -69,6 +69,7 @@ class Retries(TableJob):
         first_request_id bigint, attempt bigint
     """
     key = ("caller_id", "digest", "received_at", "request_id")
+    looked_up_by = ("caller_id", "digest", "received_at")
 
     def start(self, requests: DataFrame, **trigger) -> StreamingQuery:
         known = requests.dropna(subset=["caller_id", "body"])
@@ -77,7 +78,7 @@ class Retries(TableJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrivals:
-            near = near_to(arrivals, ["caller_id", "digest"], "received_at", RETRY_GAP)
+            near = self.table.shelves.near(arrivals, "received_at", RETRY_GAP)
             known = F.max(F.struct("attempt", "first_request_id")).alias("known")
             requests = (
                 self.table.read(batch_id, near)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratemill.operators.frames import thin_out_repeats
+from ratemill.streaming.neighbours import Shelves
 from ratemill.streaming.upsert_table import UpsertTable
-from ratemill.workspace import default_settings
+from ratemill.workspace import changed_settings, default_settings
 
 # State has an entry per loan or per remembered id, so it must not live on the heap.
 STATE_SETTINGS = {
@@ -24,16 +25,22 @@ class StreamJob:
 
     Starting a job on a folder that it has used before carries on where it stopped. The keyword
     arguments of `start` are those of Spark's `trigger`, such as `availableNow=True`.
+
+    State is split into `state_partitions` at the first start, for good; by default these are the
+    session's shuffle partitions. Choose them for the size that the state will reach.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, *, state_partitions: int | None = None):
+        self.spark, self.folder, self._state_partitions = spark, folder, state_partitions
 
     def _start(self, writer: DataStreamWriter, trigger: dict) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        # A query copies the settings as it starts, and keeps its number of partitions for good.
-        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with default_settings(self.spark, STATE_SETTINGS | cores):
+        chosen = {"spark.sql.shuffle.partitions": str(self._state_partitions)}
+        # A query copies the settings as it starts.
+        with (
+            default_settings(self.spark, STATE_SETTINGS),
+            changed_settings(self.spark, chosen if self._state_partitions else {}),
+        ):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
 
@@ -43,15 +50,28 @@ class TableJob(StreamJob):
     A row counts however long ago its event happened. To recognize repeats, jobs remember every id
     by default, which is right for any order of arrival. If the log is known to be read no more than
     `log_disorder` (such as "2 days") out of `logged_at` order, older ids are forgotten instead.
+
+    Jobs that look up earlier rows keep them in `buckets` folders a day. That too is fixed for good.
     """
 
     schema: ClassVar[str]
     key: ClassVar[tuple[str, ...]]
-
-    def __init__(self, spark: SparkSession, folder: str, log_disorder: str | None = None):
-        super().__init__(spark, folder)
-        self._log_disorder = log_disorder
-        self.table = UpsertTable(spark, f"{folder}/table", self.schema, self.key)
+    # The columns by which stored rows are looked up, followed by their time.
+    looked_up_by: ClassVar[tuple[str, ...]] = ()
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        *,
+        log_disorder: str | None = None,
+        buckets: int = 4,
+        state_partitions: int | None = None,
+    ):
+        super().__init__(spark, folder, state_partitions=state_partitions)
+        self._log_disorder, self._buckets, by = log_disorder, buckets, self.looked_up_by
+        shelves = Shelves(by[:-1], by[-1], buckets) if by else None
+        self.table = UpsertTable(spark, f"{folder}/table", self.schema, self.key, shelves)
 
     def results(self) -> DataFrame:
         return self.table.read()

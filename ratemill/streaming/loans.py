@@ -43,7 +43,7 @@ class DailySummary(TableJob):
     key = ("change_date",)
 
     def start(self, changes: DataFrame, **trigger) -> StreamingQuery:
-        edits = changes.where(~F.col("is_deleted")).dropDuplicates(["change_id"])
+        edits = self._once_each(changes.where(~F.col("is_deleted")), "change_id")
         dated = edits.withColumn("change_date", utc_date(F.col("changed_at")))
         days = summarize(dated, "change_date").withColumnRenamed("loan_rows", "changes")
         return self._absorb_all(days, "update", trigger)

@@ -1,26 +1,59 @@
 """Finding the stored rows that a micro-batch can affect."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.functions.dates import DAY, time_slot
 from ratemill.operators.joins import lookup_join
 
 
-def near_to(
-    batch: DataFrame, key: list[str], at: str, reach: int, stored_at: str | None = None
-) -> Callable[[DataFrame], DataFrame]:
-    """A filter for stored rows that share a key with `batch` and are not too far before it.
+@dataclass(frozen=True)
+class Shelves:
+    """Stored rows lie in one folder, their shelf, per UTC day of `at` and hash bucket of `key`.
 
-    It keeps rows from `reach` microseconds before the batch's earliest `at`. That bound goes down
-    to the Parquet scan, so old history is only read when a row really comes that late.
+    A batch opens only the shelves near its own rows. A late row therefore costs the old days of its
+    own bucket, and does not widen what is read for the other keys.
     """
-    earliest = batch.agg(F.min(F.unix_micros(at))).first()[0]
-    since = F.timestamp_micros(F.lit(earliest).cast("bigint") - reach)
 
-    def restrict(stored: DataFrame) -> DataFrame:
-        recent = stored.where(F.col(stored_at or at) >= since)
-        return lookup_join(recent, batch.select(*key).distinct(), key, "left_semi")
-
-    return restrict
+    key: tuple[str, ...]
+    at: str
+    buckets: int
+
+    def number(self) -> Column:
+        return time_slot(F.col(self.at), DAY) * self.buckets + self._bucket()
+
+    def near(
+        self, batch: DataFrame, at: str, before: int, after: int | None = None
+    ) -> Callable[[DataFrame], DataFrame]:
+        """A filter for the stored rows that share a key with `batch` and are close in time.
+
+        It keeps at least the rows from `before` microseconds before some `at` of their key to
+        `after` it, or to the end if `after` is None.
+        """
+        moment = F.unix_micros(at)
+        spans = batch.groupBy(self._bucket(), time_slot(F.col(at), DAY)).agg(
+            F.min(moment) - before, F.max(moment) + (after or 0)
+        )
+        touched = {
+            day * self.buckets + bucket
+            for bucket, _, first, last in spans.collect()
+            for day in range(first // DAY, last // DAY + 1)
+        }
+        shelf, wanted = F.col("shelf"), F.col("shelf").isin(sorted(touched))
+        if after is None:
+            lowest = {number % self.buckets: number for number in sorted(touched, reverse=True)}
+            bounds = F.lit([lowest.get(bucket) for bucket in range(self.buckets)])
+            wanted = shelf >= bounds.cast("array<bigint>")[F.pmod(shelf, self.buckets)]
+        starts = batch.groupBy(*self.key).agg((F.min(moment) - before).alias("since"))
+
+        def restrict(stored: DataFrame) -> DataFrame:
+            shared = lookup_join(stored.where(wanted), starts, list(self.key))
+            return shared.where(F.unix_micros(self.at) >= F.col("since")).drop("since")
+
+        return restrict
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), self.buckets)

@@ -10,6 +10,9 @@ from ratemill.models.ensemble import Ensemble
 from ratemill.operators.requests import REQUEST_ERRORS, answer_requests
 from ratemill.schemas import FEATURES
 from ratemill.streaming.job import StreamJob, TableJob
+from ratemill.streaming.neighbours import Shelves
+from ratemill.streaming.upsert_table import UpsertTable
+from ratemill.workspace import cached
 
 _LATE_AFTER = 10 * MINUTE
 
@@ -69,10 +72,15 @@ class QuoteDrift(TableJob):
     schema = "window_start timestamp, requests bigint, psi double"
     key = ("window_start",)
 
-    def __init__(
-        self, spark: SparkSession, folder: str, baseline: DataFrame, log_disorder: str | None = None
-    ):
-        super().__init__(spark, folder, log_disorder)
+    def __init__(self, spark: SparkSession, folder: str, baseline: DataFrame, **options):
+        super().__init__(spark, folder, **options)
+        self._counts = UpsertTable(
+            spark,
+            f"{folder}/counts",
+            "window_start timestamp, band bigint, count bigint",
+            key=("window_start", "band"),
+            shelves=Shelves(("window_start",), "window_start", buckets=1),
+        )
         counts = dict(baseline.groupBy(F.floor("pred_int_rate")).count().collect())
         self._baseline = {band: count / sum(counts.values()) for band, count in counts.items()}
 
@@ -80,9 +88,17 @@ class QuoteDrift(TableJob):
         window = F.window("received_at", "24 hours", "6 hours")
         quotes = self._once_each(outcomes(requests, model).where("error IS NULL"), "request_id")
         counts = quotes.groupBy(window, F.floor("pred_int_rate").alias("band")).count()
-        return self._absorb_all(counts, "complete", trigger)
+        changed = counts.select(F.col("window.start").alias("window_start"), "band", "count")
+        return self._absorb_all(changed, "update", trigger)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the counts that changed, and work out the index of their windows alone."""
+        with cached(batch) as changed:
+            self._counts.upsert(changed, batch_id)
+            touched = self._counts.shelves.near(changed, "window_start", before=0, after=0)
+            super().absorb(self._indices(self._counts.read(batch_id + 1, touched)), batch_id)
+
+    def _indices(self, counts: DataFrame) -> DataFrame:
         baseline = F.map_from_arrays(
             F.lit(list(self._baseline)).cast("array<bigint>"),
             F.lit(list(self._baseline.values())).cast("array<double>"),
@@ -92,8 +108,8 @@ class QuoteDrift(TableJob):
             baseline, "counts", lambda _, share, count: stability_term(share, count / requests)
         )
         psi = F.aggregate(F.map_values(terms), F.lit(0.0), lambda total, term: total + term)
-        windows = batch.groupBy(F.col("window.start").alias("window_start")).agg(
+        windows = counts.groupBy("window_start").agg(
             F.sum("count").alias("requests"),
             F.map_from_entries(F.collect_list(F.struct("band", "count"))).alias("counts"),
         )
-        super().absorb(windows.withColumn("psi", F.when(F.size(baseline) > 0, psi)), batch_id)
+        return windows.withColumn("psi", F.when(F.size(baseline) > 0, psi))

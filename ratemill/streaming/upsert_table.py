@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratemill.operators.frames import union_all
 from ratemill.sources.files import SharedPath, read_parquet_folders
+from ratemill.streaming.neighbours import Shelves
 
 
 class UpsertTable:
@@ -15,6 +17,7 @@ class UpsertTable:
     A batch writes a folder of its own, which counts once Spark has committed it. A batch that is
     run again after a stop writes the same folder again, so nothing is lost or doubled. Every
     `full_every` batches the whole table is written, after which older folders are no longer read.
+    With `shelves`, which must follow from the key, each folder is partitioned by them.
     """
 
     def __init__(
@@ -23,24 +26,27 @@ class UpsertTable:
         folder: str,
         schema: str,
         key: Sequence[str],
+        shelves: Shelves | None = None,
         full_every: int = 50,
     ):
         self._spark, self._folder, self._full_every = spark, folder, full_every
         self._columns = StructType.fromDDL(schema).names
-        self._stored_schema = f"{schema}, is_deleted boolean, batch_id bigint"
-        self._key = list(key)
+        self._stored_schema = f"{schema}, is_deleted boolean, batch_id bigint, shelf bigint"
+        self._key, self.shelves = list(key), shelves
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one row per key. A row whose optional `is_deleted` is true removes its key."""
         deleted = F.col("is_deleted") if "is_deleted" in rows.columns else F.lit(False)
         version = F.lit(batch_id).cast("bigint")
         rows = rows.select(*self._columns, deleted.alias("is_deleted"), version.alias("batch_id"))
-        if batch_id % self._full_every:
-            rows.write.parquet(f"{self._folder}/{batch_id:012}-changes", mode="overwrite")
-            return
-        if earlier := self._parts(before=batch_id):
-            rows = self._latest(rows.union(self._scan(earlier)))
-        rows.write.parquet(f"{self._folder}/{batch_id:012}-full", mode="overwrite")
+        kind = "changes" if batch_id % self._full_every else "full"
+        if kind == "full" and (earlier := self._parts(before=batch_id)):
+            rows = self._latest(rows.union(self._scan(earlier).drop("shelf")))
+        writer = rows.write
+        if self.shelves:
+            shelved = rows.withColumn("shelf", self.shelves.number()).hint("rebalance", "shelf")
+            writer = shelved.write.partitionBy("shelf")
+        writer.parquet(f"{self._folder}/{batch_id:012}-{kind}", mode="overwrite")
 
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Store the rows `new`, and remove those of `old` whose key is not among them."""
@@ -56,7 +62,7 @@ class UpsertTable:
     ) -> DataFrame:
         """The current rows, or those that batch `before` started from.
 
-        `restrict` may filter on key columns. It is applied before versions are compared.
+        `restrict` may filter on `shelf` and the key. It is applied before versions are compared.
         """
         parts = self._parts(before)
         versions = restrict(self._scan(parts)) if restrict else self._scan(parts)
@@ -73,7 +79,9 @@ class UpsertTable:
         return parts
 
     def _scan(self, parts: list[str]) -> DataFrame:
-        return read_parquet_folders(self._spark, parts, self._stored_schema)
+        """Partitioned folders cannot share a scan."""
+        scans = [[part] for part in parts] if self.shelves and parts else [parts]
+        return union_all(read_parquet_folders(self._spark, s, self._stored_schema) for s in scans)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in self._key]

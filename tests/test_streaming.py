@@ -1,22 +1,40 @@
 """Streams must not depend on arrival order, on batch boundaries or on where they were stopped."""
 
+import json
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from ratemill.jobs.backfill import daily_metrics
+from ratemill.operators.summary import summarize
 from ratemill.plans.scoring.queries import score_loans
+from ratemill.schemas import REQUEST_SCHEMA
 from ratemill.sources.datasets import DataFolder
 from ratemill.streaming.bookings import BookedError
 from ratemill.streaming.callers import CallerSessions, Retries
 from ratemill.streaming.ingest import FileIngest
 from ratemill.streaming.job import STATE_SETTINGS
 from ratemill.streaming.loans import CurrentPredictions, DailySummary
+from ratemill.streaming.neighbours import Shelves
 from ratemill.streaming.replay import replay_logs
 from ratemill.streaming.requests import HourlyHealth, QuoteDrift, Replies
 from ratemill.streaming.upsert_table import UpsertTable
-from tests.helpers import HEADER, assert_same_rows, by_sql, csv_record, tuples, write_files
+from tests.helpers import (
+    HEADER,
+    ORDINARY_FEATURES,
+    SMALL_MODEL,
+    assert_same_rows,
+    at,
+    by_sql,
+    changes_frame,
+    csv_record,
+    loans_frame,
+    tuples,
+    write_files,
+)
 
 JOBS = {
     "score_request_stream": (Replies, "requests model"),
@@ -102,3 +120,59 @@ def test_upserts_deletes_and_full_rewrites(spark, tmp_path):
     assert tuples(table.read(before=3)) == [(1, None), (3, "c")]
     assert tuples(table.read()) == [(1, None), (2, "again"), (4, "d")]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def run_once(job, rows, folder, *arguments):
+    """Add rows to a watched folder, and let the job catch up. Returns its last progress report."""
+    rows.coalesce(1).write.parquet(str(folder), mode="append")
+    stream = rows.sparkSession.readStream.schema(rows.schema).parquet(str(folder))
+    query = job.start(stream, *arguments, availableNow=True)
+    query.awaitTermination()
+    return query.lastProgress
+
+
+def test_a_late_row_opens_only_old_files_of_its_own_bucket(spark, tmp_path):
+    shelves = Shelves(("k",), "at", buckets=8)
+    table = UpsertTable(spark, str(tmp_path), "k long, at timestamp", ["k", "at"], shelves)
+    stored = [(key, at(86400 * day)) for key in range(100) for day in range(10)]
+    table.upsert(spark.createDataFrame(stored, ["k", "at"]), 0)
+    arrivals = [(0, at(86400 * 2)), *[(key, at(86400 * 9)) for key in range(1, 100)]]
+    restrict = shelves.near(spark.createDataFrame(arrivals, ["k", "at"]), "at", before=0)
+
+    own_bucket = spark.range(1).select(F.pmod(F.xxhash64("id"), 8)).first()[0]
+    folders = sorted(tmp_path.glob("*/shelf=*"))
+    for folder in folders[:-8]:
+        if int(folder.name.removeprefix("shelf=")) % 8 != own_bucket:
+            for file in folder.glob("*.parquet"):
+                file.write_text("made unreadable, so that opening it would fail the test")
+    assert len(table.read(restrict=restrict).collect()) == 8 + 99
+
+
+def test_drift_is_recomputed_only_for_the_windows_that_a_batch_touches(spark, tmp_path):
+    job = QuoteDrift(spark, str(tmp_path / "job"), spark.sql("SELECT 26.75 AS pred_int_rate"))
+    body = json.dumps(ORDINARY_FEATURES)
+    for arrivals in ([(day, day) for day in range(10)], [(10, 3)]):
+        rows = [(number, 1, body, at(86400 * day), at(0)) for number, day in arrivals]
+        run_once(job, spark.createDataFrame(rows, REQUEST_SCHEMA), tmp_path / "log", SMALL_MODEL)
+    assert spark.read.parquet(f"{job.folder}/table/*1-changes").count() == 4
+    assert dict(job.results().groupBy("requests").count().collect()) == {1: 36, 2: 4}
+
+
+def test_the_summary_forgets_old_ids_and_has_the_chosen_state_partitions(spark, tmp_path):
+    job = DailySummary(spark, str(tmp_path / "job"), log_disorder="1 hour", state_partitions=3)
+    changes = changes_frame(spark, *[{"logged_at": at(86400 * day)} for day in range(5)])
+    states = run_once(job, changes, tmp_path / "log").stateOperators
+    assert {state.numShufflePartitions for state in states} == {3}
+    assert sum(state.numRowsRemoved for state in states) == 4
+    assert job.results().first().changes == 5
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_huge_incomes_have_their_true_mean_in_batch_stream_and_backfill(spark, tmp_path):
+    incomes = [{"member_id": text, "annual_inc": text} for text in ("6e28", "6e28 ", "20000")]
+    loans, changes = loans_frame(spark, *incomes), changes_frame(spark, *incomes)
+    job = DailySummary(spark, str(tmp_path / "job"))
+    run_once(job, changes, tmp_path / "log")
+    backfilled = daily_metrics(loans, changes, SMALL_MODEL, at(0).date(), at(0).date())
+    for summary in (summarize(loans), job.results(), backfilled):
+        assert summary.first().annual_inc_average == Decimal(f"{4 * 10**28 + 6666}.666666667")

@@ -8,6 +8,7 @@ import argparse
 import datetime
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -17,7 +18,8 @@ from ratemill.errors import RatemillError
 from ratemill.jobs import changes, foundation, ingest, scoring, training
 from ratemill.jobs.backfill import backfill
 from ratemill.jobs.chain import run_chain
-from ratemill.jobs.retraining import run_retraining
+from ratemill.jobs.erasure import erase_loans
+from ratemill.jobs.retraining import Policy, run_retraining
 from ratemill.jobs.runs import DatedRun
 from ratemill.jobs.sql_runner import run_sql
 from ratemill.jobs.tables import DEFAULT_TABLES, RunTables
@@ -35,6 +37,19 @@ Handler = Callable[[Warehouse, argparse.Namespace], DataFrame | None]
 
 _DATE = {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _FLAG = {"action": "store_true", "default": False}
+_POLICY = {
+    name.replace("_", "-"): {"type": type(value), "default": value, "help": "default: %(default)s"}
+    for name, value in asdict(Policy()).items()
+}
+# The options that rename a table of a dated run, and the field of `RunTables` for each.
+_RUN_TABLES = {
+    "inputs": "inputs",
+    "features": "features",
+    "predictions": "predictions",
+    "actuals": "actuals",
+    "summary": "summary_history",
+    "history": "performance_history",
+}
 
 # All options of all commands. One without a default is required wherever it is used.
 _OPTIONS = {
@@ -45,6 +60,7 @@ _OPTIONS = {
     "deliveries": {"nargs": "+", "metavar": "TABLE=FOLDER", "help": "each source's files"},
     "mode": {"type": WriteMode, "choices": list(WriteMode), "help": "what to do to existing rows"},
     "strict": _FLAG | {"help": "also refuse files with records of the wrong width"},
+    "compact": _FLAG | {"help": "afterwards, rewrite the table without its replaced rows"},
     "sql": {"help": "a Spark SQL query"},
     "export": {"default": None, "help": "folder for a CSV export"},
     "replace-export": _FLAG | {"help": "replace an export that exists"},
@@ -57,9 +73,11 @@ _OPTIONS = {
     "today": _DATE | {"default": None, "help": "date to stamp on history rows"},
     "first": _DATE | {"help": "first run date"},
     "last": _DATE | {"help": "last run date"},
-    "predictions": {"default": DEFAULT_TABLES.predictions, "help": "dated table of predictions"},
-    "actuals": {"default": DEFAULT_TABLES.actuals, "help": "dated table of actual rates"},
-    "history": {"default": DEFAULT_TABLES.performance_history, "help": "table of past errors"},
+    "portfolio": {"default": None, "help": "names the run's tables (default: the loan table)"},
+    **{name: {"default": None, "help": f"another table for the {name}"} for name in _RUN_TABLES},
+    **_POLICY,
+    "tables": {"nargs": "+", "help": "tables to go through"},
+    "ids": {"help": "rows with the member_id of each loan to erase"},
     "output": {"help": "shared folder for the job's files and progress"},
     "once": _FLAG | {"help": "stop when the files that are there have been read"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
@@ -121,16 +139,18 @@ def _ingest(warehouse, args):
 @_command("ingest-records", "folder", "table", "aside")
 def _ingest_records(warehouse, args):
     """Load the good records of delivered files, and quarantine the others."""
-    records = Deliveries(warehouse.spark, args.folder).records()
+    records = Deliveries(warehouse.spark, args.folder).archive()
     outcomes = ingest.load_or_quarantine(records, warehouse, args.table, args.aside)
     return outcomes.groupBy("outcome").count()
 
 
-@_command("merge-deliveries", "folder", "table", "aside")
+@_command("merge-deliveries", "folder", "table", "aside", "compact")
 def _merge_deliveries(warehouse, args):
     """Upsert delivered records by loan number, under ids that never change."""
-    records = Deliveries(warehouse.spark, args.folder).records()
+    records = Deliveries(warehouse.spark, args.folder).archive()
     ingest.merge_deliveries(records, warehouse, args.table, args.aside)
+    if args.compact:
+        ingest.compact_deliveries(warehouse, args.table)
 
 
 @_command("append-raw", "folder", "table")
@@ -158,30 +178,40 @@ def _sql(warehouse, args):
     run_sql(warehouse, args.sql, args.table, args.mode, **export)
 
 
-@_command("score", "loans", "model", "run-date", "today", "predictions", "export")
+@_command("score", "loans", "model", "run-date", "today", "export", "portfolio", *_RUN_TABLES)
 def _score(warehouse, args):
     """Snapshot, profile, featurize and score the loans for one run date."""
-    run = DatedRun(warehouse, args.run_date, args.today, RunTables(predictions=args.predictions))
-    run.scoring(_rows(warehouse, args.loans), args.model, args.export)
+    _dated_run(warehouse, args).scoring(_rows(warehouse, args.loans), args.model, args.export)
 
 
-@_command("monitor", "loans", "run-date", "today", "predictions", "actuals", "history")
+@_command("monitor", "loans", "run-date", "today", "portfolio", *_RUN_TABLES)
 def _monitor(warehouse, args):
     """Append the error of one run date's predictions to the history."""
-    tables = RunTables(
-        predictions=args.predictions, actuals=args.actuals, performance_history=args.history
-    )
-    DatedRun(warehouse, args.run_date, args.today, tables).monitoring(_rows(warehouse, args.loans))
-    return warehouse.read(args.history).orderBy("running_date", ascending=False)
+    run = _dated_run(warehouse, args)
+    run.monitoring(_rows(warehouse, args.loans))
+    return warehouse.read(run.tables.performance_history).orderBy("running_date", ascending=False)
 
 
-@_command("chain", "deliveries", "model", "run-date", "output")
+@_command("chain", "deliveries", "model", "run-date", "today", "output")
 def _chain(warehouse, args):
     """Ingest, consolidate, score and monitor, skipping the steps that have finished before."""
     folders = dict(delivery.split("=", 1) for delivery in args.deliveries)
-    run_chain(warehouse, folders, args.model, args.run_date, args.output)
-    history = warehouse.read(DEFAULT_TABLES.performance_history)
-    return history.where(history.running_date == args.run_date)
+    run_chain(warehouse, folders, args.model, args.run_date, args.output, today=args.today)
+    return DatedRun(warehouse, args.run_date).errors()
+
+
+@_command("erase", "tables", "ids")
+def _erase(warehouse, args):
+    """Remove loans from every date of dated tables."""
+    return erase_loans(warehouse, args.tables, _rows(warehouse, args.ids))
+
+
+@_command("leftovers", "tables")
+def _leftovers(warehouse, args):
+    """List the folders that these tables no longer use and that can be removed."""
+    for table in args.tables:
+        for folder in warehouse.leftovers(table):
+            print(folder)
 
 
 @_command("score-export", "folder", "model", "table")
@@ -220,12 +250,14 @@ def _train(warehouse, args):
     training.train_and_test(loans, test_loans, args.model)
 
 
-@_command("retrain", "loans", "changes", "model", "first", "last", "output")
+@_command("retrain", "loans", "changes", "model", "first", "last", "output", *_POLICY)
 def _retrain(warehouse, args):
     """Check drift and error day by day, and promote a retrained model that does better."""
     inputs = _rows(warehouse, args.loans), _rows(warehouse, args.changes)
     model = read_model(warehouse.spark, args.model)
-    decisions = run_retraining(*inputs, model, args.first, args.last, warehouse, args.output)
+    policy = Policy(**{name: getattr(args, name) for name in asdict(Policy())})
+    days = args.first, args.last
+    decisions = run_retraining(*inputs, model, *days, warehouse, args.output, policy)
     return decisions.orderBy("run_date", ascending=False)
 
 
@@ -253,5 +285,12 @@ def _query(warehouse, args):
     return result.write.parquet(args.save_to) if args.save_to else result
 
 
+def _dated_run(warehouse: Warehouse, args: argparse.Namespace) -> DatedRun:
+    source = args.portfolio or (DEFAULT_TABLES.foundation if "/" in args.loans else args.loans)
+    renamed = {field: name for key, field in _RUN_TABLES.items() if (name := getattr(args, key))}
+    tables = replace(RunTables.of_portfolio(source), **renamed)
+    return DatedRun(warehouse, args.run_date, args.today, tables)
+
+
 def _trigger(args: argparse.Namespace) -> dict:
     return {"availableNow": True} if args.once else {}

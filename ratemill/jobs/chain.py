@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ratemill.jobs.foundation import consolidate
 from ratemill.jobs.ingest import ingest_files
@@ -15,6 +15,7 @@ from ratemill.sources.deliveries import Deliveries
 from ratemill.sources.files import SharedPath
 from ratemill.sources.model_store import read_model
 from ratemill.sources.warehouse import Warehouse, WriteMode
+from ratemill.workspace import unique_name
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +27,7 @@ def run_chain(
     run_date: datetime.date,
     work_folder: str,
     *,
+    today: datetime.date | None = None,
     tables: RunTables = DEFAULT_TABLES,
     stop_after: str | None = None,
 ) -> list[str]:
@@ -34,45 +36,69 @@ def run_chain(
     `folders` maps each source's table to its delivery folder. A finished step leaves a marker in
     `work_folder` and is skipped by the next call, which matters most for ingestion: doing it again
     would draw new ids, and the stored predictions would match nothing. A step that fails ends the
-    call, since each depends on those before it.
+    call, since each depends on those before it. History rows are stamped with `today`.
+
+    The sources and the foundation are shared by all dates. Once a run has its snapshots it no
+    longer reads them; if another date replaces them before that, the run loads them again.
     """
-    spark, run = warehouse.spark, DatedRun(warehouse, run_date, run_date, tables)
-    model = read_model(spark, model_path)
+    spark, run = warehouse.spark, DatedRun(warehouse, run_date, today, tables)
+    model, work = read_model(spark, model_path), SharedPath(spark, work_folder)
 
     def ingest(table: str) -> None:
         report = ingest_files(Deliveries(spark, folders[table]), warehouse, table)
         warehouse.overwrite(report, f"{table}_files")
 
-    def append_once(history: str, append: Callable[[], None]) -> None:
+    def snapshot() -> None:
+        run.snapshot_inputs(warehouse.read(tables.foundation))
+        run.snapshot_actuals(warehouse.read(tables.foundation))
+
+    def lacks_row(history: str, own_rows: Callable[[], DataFrame]) -> bool:
         """A stop between an append and its marker must not double the row."""
-        of_this_run = F.col("running_date") == run_date
-        if not warehouse.exists(history) or warehouse.read(history).where(of_this_run).isEmpty():
-            append()
-
-    steps = {f"ingest_{table}": partial(ingest, table) for table in folders} | {
-        "consolidate": partial(
-            consolidate, warehouse, list(folders), tables.foundation, WriteMode.OVERWRITE
-        ),
-        "snapshot_inputs": lambda: run.snapshot_inputs(warehouse.read(tables.foundation)),
-        "summarize": partial(
-            append_once, tables.summary_history, lambda: run.append_summary(run.read(tables.inputs))
-        ),
+        return not warehouse.exists(history) or own_rows().isEmpty()
+
+    def summarize() -> None:
+        if lacks_row(tables.summary_history, run.summaries):
+            run.append_summary(run.read(tables.inputs))
+
+    def measure() -> None:
+        if lacks_row(tables.performance_history, run.errors):
+            run.append_error()
+
+    loading = {f"ingest_{table}": partial(ingest, table) for table in folders}
+    loading["consolidate"] = partial(
+        consolidate, warehouse, list(folders), tables.foundation, WriteMode.OVERWRITE
+    )
+    steps = loading | {
+        "snapshot": snapshot,
+        "summarize": summarize,
         "featurize": partial(run.store_features, f"{work_folder}/feature_export"),
         "score": partial(run.store_predictions, model),
-        "snapshot_actuals": lambda: run.snapshot_actuals(warehouse.read(tables.foundation)),
-        "measure": partial(append_once, tables.performance_history, run.append_error),
+        "measure": measure,
     }
     if stop_after and stop_after not in steps:
         raise ValueError(f"stop_after must be one of {', '.join(steps)}")
 
+    markers = {name: work / f"finished/{run_date}/{name}" for name in steps}
+    if markers["snapshot"].exists():
+        markers |= dict.fromkeys(loading, markers["snapshot"])
+    else:
+        claim = _claim(work / "loaded_for", run_date)
+        markers |= {name: work / f"finished/{run_date}/{claim}/{name}" for name in loading}
+
     done = []
     for name, step in steps.items():
-        marker = SharedPath(spark, f"{work_folder}/finished/{run_date}/{name}")
-        if not marker.exists():
+        if not markers[name].exists():
             log.info("running %s for %s", name, run_date)
             step()
-            marker.write_text("")
+            markers[name].write_text("")
             done.append(name)
         if name == stop_after:
             break
     return done
+
+
+def _claim(note: SharedPath, run_date: datetime.date) -> str:
+    """The name of this date's hold on the shared tables; new if another date had them last."""
+    if not (note.exists() and note.read_text().startswith(f"{run_date}_")):
+        note.write_text(unique_name(str(run_date)))
+    return note.read_text()

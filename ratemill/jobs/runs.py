@@ -49,7 +49,8 @@ class DatedRun:
         self._write(loans.select("member_id", *MODEL_INPUTS), self.tables.inputs)
 
     def append_summary(self, inputs: DataFrame) -> None:
-        summary = summarize(inputs).select(self._stamp(), *MEASURES)
+        run_date = F.lit(self.run_date).alias("run_date")
+        summary = summarize(inputs).select(self._stamp(), *MEASURES, run_date)
         self.warehouse.append(summary, self.tables.summary_history)
 
     def store_features(self, export_to: str | None = None) -> None:
@@ -69,8 +70,8 @@ class DatedRun:
         # Reports that read this history rely on the spelling of its columns.
         row = mean_squared_error(self.read(predictions), self.read(actuals)).select(
             self._stamp(),
-            F.lit(f"{predictions}_{self.run_date:%Y%m%d}").alias("predict"),
-            F.lit(f"{actuals}_{self.run_date:%Y%m%d}").alias("actural"),
+            F.lit(self._label(predictions)).alias("predict"),
+            F.lit(self._label(actuals)).alias("actural"),
             F.lit("MSE").alias("indicater"),
             F.col("mse").alias("value"),
         )
@@ -80,6 +81,19 @@ class DatedRun:
         """This run's rows of a dated table."""
         return self.warehouse.read_snapshot(table, self.run_date)
 
+    def summaries(self) -> DataFrame:
+        """This run date's rows of the summary history, on whichever days they were appended."""
+        history = self.warehouse.read(self.tables.summary_history)
+        return history.where(F.col("run_date") == self.run_date)
+
+    def errors(self) -> DataFrame:
+        """This run date's rows of the error history, on whichever days they were appended."""
+        history = self.warehouse.read(self.tables.performance_history)
+        return history.where(F.col("predict") == self._label(self.tables.predictions))
+
+    def _label(self, table: str) -> str:
+        return f"{table}_{self.run_date:%Y%m%d}"
+
     def _write(self, frame: DataFrame, table: str) -> None:
         self.warehouse.write_snapshot(frame, table, self.run_date)
 

@@ -17,5 +17,19 @@ class RunTables:
     summary_history: str = "model_monitoring.loan_data_summary"
     performance_history: str = "model_monitoring.model_performance_loan"
 
+    @classmethod
+    def of_portfolio(cls, source_table: str) -> "RunTables":
+        """Tables named after a loan table, so that several can be run for the same date."""
+        name = source_table.rpartition(".")[2]
+        return cls(
+            foundation=source_table,
+            inputs=f"model_monitoring.{name}_data",
+            features=f"feature_lib_etl.fl_etl_{name}",
+            predictions=f"feature_lib_ml.fl_ml_{name}",
+            actuals=f"model_monitoring.{name}_actual_int_rate",
+            summary_history=f"model_monitoring.{name}_data_summary",
+            performance_history=f"model_monitoring.model_performance_{name}",
+        )
+
 
 DEFAULT_TABLES = RunTables()

@@ -1,25 +1,31 @@
 """Queries that compare predicted with actual rates."""
 
 import datetime
+import operator
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemill.functions.dates import utc_date
 from ratemill.jobs.chain import run_chain
 from ratemill.jobs.runs import DatedRun
-from ratemill.jobs.tables import DEFAULT_TABLES
+from ratemill.jobs.tables import DEFAULT_TABLES, RunTables
 from ratemill.models import evaluation, resampling
 from ratemill.operators import accuracy, pairs
 from ratemill.operators.features import build_features
+from ratemill.operators.frames import union_all
+from ratemill.operators.joins import lookup_join
 from ratemill.operators.summary import MEASURES
-from ratemill.plans.ingestion.queries import restore_deliveries
 from ratemill.plans.scoring.queries import RUN_DATE, score_loans
-from ratemill.sources.datasets import DataFolder
+from ratemill.sources.archive import restore_files
+from ratemill.sources.datasets import LOAN_SOURCES, DataFolder
 from ratemill.sources.files import SharedPath
-from ratemill.sources.model_store import check_registry
 from ratemill.sources.warehouse import Warehouse
 from ratemill.workspace import scratch_folder
 
+_SENDERS = ("source_1", "source_2")
+
 
 def prediction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction beside each actual rate of the same loan."""
@@ -39,28 +45,79 @@ def model_performance_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_to_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain from delivered files to the error, stopped after scoring and resumed."""
-    warehouse, tables = Warehouse.scratch(spark, "chain"), DEFAULT_TABLES
-    deliveries = restore_deliveries(spark, data_dir)
-    sources = ("source_1", "source_2")
-    folders = {f"{source}.loan": f"{deliveries}/{source}" for source in sources}
-    for folder in folders.values():
-        SharedPath(spark, folder).make_folder()
-    model_file, work = DataFolder(spark, data_dir).model_file(), scratch_folder(spark, "chain")
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark, "chain")
+    folders, work = _restore_sources(data.csv_records()), scratch_folder(spark, "chain")
+    chain = partial(run_chain, warehouse, folders, data.model_file(), RUN_DATE, work)
     for stop_after in ("score", None):
-        run_chain(warehouse, folders, model_file, RUN_DATE, work, stop_after=stop_after)
-
-    def rows_of(table: str) -> Column:
-        return warehouse.read(table).agg(F.count("*")).scalar()
-
-    return warehouse.read(tables.summary_history).select(
-        F.col("running_date").alias("run_date"),
-        *[rows_of(f"{source}.loan").alias(f"{source}_rows") for source in sources],
-        rows_of(tables.predictions).alias("predictions"),
+        chain(today=RUN_DATE, stop_after=stop_after)
+    run = DatedRun(warehouse, RUN_DATE)
+    return run.summaries().select(
+        "run_date",
+        *[_rows_of(warehouse.read(f"{name}.loan")).alias(f"{name}_rows") for name in _SENDERS],
+        _rows_of(run.read(run.tables.predictions)).alias("predictions"),
         *MEASURES,
-        warehouse.read(tables.performance_history).select("value").scalar().alias("mse"),
+        run.errors().select("value").scalar().alias("mse"),
     )
 
 
+def catch_up_missed_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a missed date while a later one is unfinished; returns each run's profile and error."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark, "catch_up")
+    missed, current, next_day = (datetime.date(2024, 3, day) for day in (4, 7, 8))
+    records, model_file, work = data.csv_records(), data.model_file(), scratch_folder(spark, "runs")
+    later = records.where(utc_date(F.col("landed_at")) > missed).select("file_path").distinct()
+    landed = {current: records, missed: lookup_join(records, later, "file_path", "left_anti")}
+    folders = {run_date: _restore_sources(own) for run_date, own in landed.items()}
+
+    def chain(run_date: datetime.date, **options) -> None:
+        run_chain(warehouse, folders[run_date], model_file, run_date, work, **options)
+
+    def report(run: DatedRun) -> DataFrame:
+        profile = run.summaries().select(F.struct("running_date", *MEASURES)).scalar()
+        return run.errors().withColumn("profile", profile).select(
+            F.lit(run.run_date).alias("run_date"),
+            "predict",
+            F.col("profile.running_date").alias("profiled_on"),
+            F.col("running_date").alias("measured_on"),
+            _rows_of(run.read(run.tables.predictions)).alias("predictions"),
+            *[f"profile.{name}" for name in MEASURES],
+            F.col("value").alias("mse"),
+        )
+
+    chain(current, today=current, stop_after="score")
+    chain(missed, today=current)
+    for run_date in folders:
+        chain(run_date, today=next_day)
+    return union_all(report(DatedRun(warehouse, run_date)) for run_date in folders)
+
+
+def score_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and monitor each source as a portfolio of its own, for the same date."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark, "portfolios")
+    model_file, exports = data.model_file(), scratch_folder(spark, "features")
+    tables = {name: RunTables.of_portfolio(name) for name in LOAN_SOURCES}
+    runs = {name: DatedRun(warehouse, RUN_DATE, tables=own) for name, own in tables.items()}
+    for name, run in runs.items():
+        run.scoring(data.source(name), model_file, f"{exports}/{name}")
+    for name, run in runs.items():
+        run.monitoring(data.source(name))
+
+    def report(name: str) -> DataFrame:
+        run, own = runs[name], tables[name]
+        dated = own.inputs, own.features, own.predictions, own.actuals
+        counted = "input_rows", "feature_rows", "prediction_rows", "actual_rows"
+        return run.summaries().select(
+            F.lit(name).alias("source_table"),
+            F.lit(own.summary_history.partition(".")[2]).alias("summary_table"),
+            F.lit(own.performance_history.partition(".")[2]).alias("performance_table"),
+            *[_rows_of(run.read(table)).alias(label) for table, label in zip(dated, counted)],
+            *MEASURES,
+            run.errors().select("value").scalar().alias("mse"),
+        )
+
+    return union_all(map(report, runs))
+
+
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error by grade, state and purpose, with all subtotals."""
     columns = ("grade", "addr_state", "purpose")
@@ -85,8 +142,8 @@ def largest_errors_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored model is usable, and how it does against the live one."""
     data = DataFolder(spark, data_dir)
-    loans, registry = data.loans(), check_registry(data.models())
-    compared = evaluation.compare_registry(build_features(loans), loans, registry, "live")
+    loans = data.loans()
+    compared = evaluation.compare_registry(build_features(loans), loans, data.models(), "live")
     return compared.drop("problem")
 
 
@@ -117,3 +174,17 @@ def bootstrap_error_intervals(spark: SparkSession, data_dir: str, seed: int = 0)
 def predictions_and_actuals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The live model's predictions, and the loans whose rates they are measured against."""
     return score_loans(spark, data_dir), DataFolder(spark, data_dir).loans()
+
+
+def _restore_sources(records: DataFrame) -> dict[str, str]:
+    """Restore the files of both sources, and no others; returns the folder for each loan table."""
+    spark, folder = records.sparkSession, scratch_folder(records.sparkSession, "deliveries")
+    of_a_source = [F.col("file_path").startswith(f"{name}/") for name in _SENDERS]
+    restore_files(records.where(reduce(operator.or_, of_a_source)), folder)
+    for name in _SENDERS:
+        SharedPath(spark, f"{folder}/{name}").make_folder()
+    return {f"{name}.loan": f"{folder}/{name}" for name in _SENDERS}
+
+
+def _rows_of(frame: DataFrame) -> Column:
+    return frame.agg(F.count("*")).scalar()

@@ -4,12 +4,15 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemill.jobs.backfill import backfill
+from ratemill.jobs.backfill import backfill, days_between
 from ratemill.jobs.changes import merge_changes, rescore_changes, store_predictions
+from ratemill.jobs.erasure import erase_loans
+from ratemill.jobs.runs import DatedRun
 from ratemill.jobs.tables import DEFAULT_TABLES
 from ratemill.operators.accuracy import coverage
 from ratemill.operators.changes import (
     apply_changes,
+    daily_states,
     diff_snapshots,
     unchanged_loans,
     version_history,
@@ -19,6 +22,7 @@ from ratemill.operators.joins import lookup_join
 from ratemill.plans.scoring.queries import score_loans
 from ratemill.sources.datasets import DataFolder
 from ratemill.sources.warehouse import Warehouse
+from ratemill.workspace import materialize
 
 FEED_WEEK = datetime.date(2024, 3, 1), datetime.date(2024, 3, 7)
 
@@ -44,7 +48,7 @@ def rescore_changed_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_input_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans that the feed added, removed or changed, and the columns that changed."""
     data = DataFolder(spark, data_dir)
-    winners = winning_changes(data.changes())
+    winners = materialize(winning_changes(data.changes()))
     # The two snapshots are identical for every id that the feed does not mention.
     before = lookup_join(data.loans(), winners.select("member_id"), "member_id", "left_semi")
     return diff_snapshots(before, winners.where("NOT is_deleted"))
@@ -68,5 +72,19 @@ def backfill_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans that drop out of the error, or multiply in it, when they change after scoring."""
     data = DataFolder(spark, data_dir)
-    later = apply_changes(unchanged_loans(data.loans()), winning_changes(data.changes()))
+    winners = materialize(winning_changes(data.changes()))
+    later = apply_changes(unchanged_loans(data.loans()), winners)
     return coverage(score_loans(spark, data_dir), later)
+
+
+def erase_deleted_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a week of snapshots and erase the deleted loans from them; returns what that removed."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark, "erasure")
+    states = materialize(daily_states(data.loans(), data.changes(), *FEED_WEEK))
+    for day in days_between(*FEED_WEEK):
+        loans = states.where((states.first_day <= day) & (states.last_day >= day))
+        DatedRun(warehouse, day).snapshot_inputs(loans)
+        DatedRun(warehouse, day).snapshot_actuals(loans)
+    labels = {DEFAULT_TABLES.inputs: "inputs", DEFAULT_TABLES.actuals: "actuals"}
+    deleted = winning_changes(data.changes()).where("is_deleted")
+    return erase_loans(warehouse, list(labels), deleted).replace(labels, subset="table_name")

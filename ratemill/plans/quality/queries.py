@@ -23,7 +23,7 @@ def data_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark, "summary")
     for day, loans in ((RUN_DATE, data.source("loan_1")), (NEXT_DATE, data.loans())):
         DatedRun(warehouse, run_date=day, today=day).append_summary(loans)
-    return warehouse.read(DEFAULT_TABLES.summary_history)
+    return warehouse.read(DEFAULT_TABLES.summary_history).drop("run_date")
 
 
 def data_summary_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

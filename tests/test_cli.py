@@ -41,7 +41,7 @@ def test_from_files_to_the_error_step_by_step(run, warehouse, drop, model_file,
 
 def test_the_other_ways_to_take_in_files(run, warehouse, drop, model_file, tmp_path, capsys):
     run(f"append-raw --folder {drop} --table a.raw")
-    run(f"merge-deliveries --folder {drop} --table a.merged --aside a.without_id")
+    run(f"merge-deliveries --folder {drop} --table a.merged --aside a.without_id --compact")
     assert warehouse.read("a.raw").count() == warehouse.read("a.merged").count() == 1
     run(f"watch-deliveries --folder {drop} --output {tmp_path}/watch --once")
     dated = f"--model {model_file} --run-date 2024-03-01"
@@ -49,6 +49,19 @@ def test_the_other_ways_to_take_in_files(run, warehouse, drop, model_file, tmp_p
     assert "|MSE      |4.0  |" in capsys.readouterr().out
 
 
+def test_two_loan_tables_keep_their_runs_apart(run, warehouse, drop, model_file, capsys):
+    for name in ("north", "south"):
+        run(f"ingest --folder {drop} --table a.{name}")
+        run(f"score --loans a.{name} --model {model_file} --run-date 2024-03-01 --summary b.{name}")
+    dated = ["model_monitoring.north_data"]
+    dated += ["feature_lib_ml.fl_ml_north", "feature_lib_ml.fl_ml_south"]
+    run(f"erase --tables {' '.join(dated)} --ids a.north")
+    assert [warehouse.read(table).count() for table in (*dated, "b.north")] == [0, 0, 1, 1]
+    capsys.readouterr()
+    run(f"leftovers --tables {' '.join(dated)}")
+    assert capsys.readouterr().out == ""
+
+
 def test_a_refusal_ends_with_status_one(run, warehouse, tmp_path):
     run(f"sql --sql 'SELECT 1 AS x' --table a.t --mode append --export {tmp_path}/t")
     run("sql --sql 'SELECT 2 AS x' --table a.t --mode if_empty", status=1)

@@ -2,13 +2,17 @@
 
 import datetime
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from ratemill.errors import ModelError
 from ratemill.jobs.backfill import backfill, daily_metrics
 from ratemill.jobs.chain import run_chain
 from ratemill.jobs.changes import merge_changes, rescore_changes, store_predictions
+from ratemill.jobs.erasure import erase_loans
 from ratemill.jobs.foundation import consolidate_unique, screen_loans
 from ratemill.jobs.retraining import run_retraining
 from ratemill.jobs.runs import DatedRun
@@ -19,6 +23,8 @@ from ratemill.operators.changes import (
     versions_at,
     winning_changes,
 )
+from ratemill.operators.summary import MEASURES
+from ratemill.plans.accuracy.queries import catch_up_missed_run, score_portfolios
 from ratemill.schemas import LOAN_VALUES
 from ratemill.sources.csv_files import read_csv
 from ratemill.sources.datasets import DataFolder
@@ -28,8 +34,10 @@ from tests.helpers import (
     SMALL_MODEL,
     assert_same_rows,
     at,
+    by_sql,
     changes_frame,
     csv_record,
+    folder_with,
     loans_frame,
     tuples,
     write_files,
@@ -86,13 +94,78 @@ def test_the_chain_resumes_after_failures(warehouse, model_file, tmp_path, monke
     assert not warehouse.exists(TABLES.predictions)
     ids = tuples(warehouse.read(TABLES.foundation).select("member_id"))
 
-    assert run() == ["summarize", "featurize", "score", "snapshot_actuals", "measure"]
+    assert run() == ["summarize", "featurize", "score", "measure"]
     assert run() == []
     assert tuples(warehouse.read(TABLES.predictions).select("uuid")) == ids
     assert warehouse.read(TABLES.summary_history).count() == 1
     assert tuples(warehouse.read(TABLES.performance_history).select("value")) == [(1.0,)]
 
 
+@pytest.mark.parametrize("stop_after", ["ingest_a.loan", "consolidate", "score"])
+def test_interleaved_chains_measure_their_own_loans(warehouse, model_file, tmp_path, stop_after):
+    def run(day, **options):
+        files = {"loans.csv": [HEADER, csv_record(int_rate=f"{27.75 + day}")]}
+        folders = {"a.loan": write_files(tmp_path / str(day), files)}
+        run_chain(warehouse, folders, model_file, DAY[day], f"{tmp_path}/work", **options)
+
+    run(0, today=DAY[1], stop_after=stop_after)
+    run(1, today=DAY[1])
+    run(0, today=DAY[1])
+    for day, error in enumerate([1.0, 4.0]):
+        assert tuples(DatedRun(warehouse, DAY[day]).errors().select("value")) == [(error,)]
+        assert DatedRun(warehouse, DAY[day]).summaries().count() == 1
+
+
+def test_history_rows_carry_the_utc_date_by_default(spark, warehouse):
+    before = datetime.datetime.now(datetime.UTC).date()
+    DatedRun(warehouse, DAY[0]).append_summary(loans_frame(spark, {}))
+    row = warehouse.read(TABLES.summary_history).first()
+    assert before <= row.running_date <= datetime.datetime.now(datetime.UTC).date()
+    assert row.run_date == DAY[0]
+
+
+def test_a_caught_up_run_equals_that_run_done_alone(spark, sample_dir, tmp_path):
+    records = pq.read_table(f"{sample_dir}/loan_csv_records.parquet")
+    early = records.filter(pc.field("landed_at") < at(4 * 86400))
+    alone = {DAY[3]: folder_with(sample_dir, tmp_path, loan_csv_records=early), DAY[6]: sample_dir}
+    report, numbers = catch_up_missed_run(spark, sample_dir), ["predictions", *MEASURES, "mse"]
+    for day, folder in alone.items():
+        expected = by_sql("files_to_model_error", folder, ", ".join(numbers))
+        assert_same_rows(report.where(report.run_date == day).select(numbers), expected)
+    dates = tuples(report.select("run_date", "profiled_on", "measured_on"))
+    assert dates == [(DAY[3], DAY[6], DAY[6]), (DAY[6], DAY[6], datetime.date(2024, 3, 8))]
+
+
+def test_portfolios_are_scored_as_if_each_were_alone(spark, awkward_dir, tmp_path):
+    no_loans = pq.read_schema(f"{awkward_dir}/loan_1.parquet").empty_table()
+    expected = []
+    for name, other in (("loan_1", "loan_2"), ("loan_2", "loan_1")):
+        alone = folder_with(awkward_dir, tmp_path / name, **{other: no_loans})
+        loans, features = len(by_sql("foundation_rows", alone)), len(by_sql("loan_features", alone))
+        (measures,) = tuples(by_sql("data_summary_history", alone).sort_by("running_date")[1:])
+        (error,) = tuples(by_sql("model_performance_run", alone, "any_value(value)"))
+        histories = f"{name}_data_summary", f"model_performance_{name}"
+        expected.append((name, *histories, loans, features, features, loans, *measures[1:], *error))
+    assert_same_rows(score_portfolios(spark, awkward_dir), expected)
+
+
+def test_erased_loans_remain_in_no_file_and_other_dates_are_untouched(spark, warehouse):
+    for day, members in enumerate([["gone", "gone", "GONE", None, None], ["stays"], []]):
+        loans = loans_frame(spark, *[{"member_id": member} for member in members])
+        DatedRun(warehouse, DAY[day]).snapshot_actuals(loans)
+    folder = Path(warehouse.location.removeprefix("file:"))
+    untouched = set(folder.rglob("*_20240302_*/*.parquet"))
+    ids = spark.createDataFrame([("gone",), ("unknown",), (None,)], ["member_id"])
+    reports = [erase_loans(warehouse, [TABLES.actuals], ids).drop("table_name") for _ in range(2)]
+
+    others = [(DAY[1], 1, 0, 0, 1, 1), (DAY[2], 0, 0, 0, 0, 0)]
+    assert tuples(reports[0]) == [(DAY[0], 5, 2, 1, 3, 1), *others]
+    assert tuples(reports[1]) == [(DAY[0], 3, 0, 0, 3, 1), *others]
+    files = set(folder.rglob("*.parquet"))
+    on_disk = {member for file in files for member in pq.read_table(file)[0].to_pylist()}
+    assert on_disk == {"GONE", "stays", None} and set() < untouched < files
+
+
 def test_merging_reports_its_actions_and_can_be_repeated(spark, warehouse):
     loans = loans_frame(spark, *[{"member_id": member} for member in ("a", "a", "b", "c", None)])
     warehouse.overwrite(unchanged_loans(loans), "n.t")
@@ -168,7 +241,7 @@ def test_a_rate_rise_leads_to_one_promotion(spark, warehouse, tmp_path):
     ]
     assert read_model(spark, str(tmp_path / "retrained_20240303.json")).trees
     rates = warehouse.read_snapshot(TABLES.predictions, DAY[3]).select("pred_int_rate").distinct()
-    assert [30 < rate < 31 for (rate,) in rates.collect()] == [True]
+    assert tuples(rates) == [(31.0,)]
 
 
 def test_drift_leads_to_retraining_but_no_worse_model_is_promoted(spark, warehouse, tmp_path):
@@ -179,3 +252,26 @@ def test_drift_leads_to_retraining_but_no_worse_model_is_promoted(spark, warehou
     decisions = run_retraining(*inputs, warehouse, str(tmp_path))
     outcome = decisions.select("alarm", "retrained", "promoted", "serving_model")
     assert tuples(outcome) == [("drift", True, False, "initial")]
+
+
+def test_even_a_single_new_loan_is_checked(spark, warehouse, tmp_path):
+    rates = [{"member_id": str(n), "int_rate": Decimal(25 + n % 4)} for n in range(40)]
+    changes = changes_frame(
+        spark, {"int_rate": Decimal(25)}, {"int_rate": Decimal(40), "changed_at": at(86400)}
+    )
+    inputs = loans_frame(spark, *rates), changes, SMALL_MODEL, DAY[0], DAY[2]
+    decisions = run_retraining(*inputs, warehouse, str(tmp_path))
+    outcome = decisions.selectExpr("run_date", "new_loans", "mse_limit IS NOT NULL", "alarm")
+    expected = [(1, True, None), (1, True, "error"), (0, False, None)]
+    assert [row[1:] for row in tuples(outcome)] == expected
+
+
+def test_a_market_shift_is_noticed_but_the_calm_days_before_it_are_not(
+    spark, warehouse, sample_dir, live_model, tmp_path
+):
+    data = DataFolder(spark, sample_dir)
+    changes = data.changes().union(spark.read.parquet(data.path("later_loan_changes")))
+    inputs = data.loans(), changes, live_model, DAY[0], datetime.date(2024, 3, 14)
+    decisions = sorted(run_retraining(*inputs, warehouse, str(tmp_path)).collect())
+    assert not any(day.alarm for day in decisions[:8])
+    assert any(day.promoted for day in decisions[8:])

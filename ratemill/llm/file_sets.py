@@ -8,13 +8,11 @@ leaves behind is never read, and nothing has to be renamed or removed.
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemill.sources.files import SharedPath
+from ratemill.sources.files import SharedPath, task_file_system
 
 
 @dataclass(frozen=True)
@@ -33,12 +31,12 @@ class FileSet:
         return f"{number:016x}-{uuid.uuid4().hex[:12]}"
 
     def create(self, name: str) -> pa.NativeFile:
-        system, root = self._resolve()
+        system, root = task_file_system(self.location)
         system.create_dir(root)
         return system.open_output_stream(f"{root}/{name}", compression=None, buffer_size=1 << 20)
 
     def open(self, name: str) -> pa.NativeFile:
-        system, root = self._resolve()
+        system, root = task_file_system(self.location)
         return system.open_input_file(f"{root}/{name}")
 
     def commit(self, entries: DataFrame) -> DataFrame:
@@ -49,9 +47,6 @@ class FileSet:
     def manifest(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.location}/manifest")
 
-    def _resolve(self) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(quote(self.location.replace("s3a://", "s3://", 1), safe=":/@"))
-
 
 def read_listed(
     entries: DataFrame, read: Callable[[dict], Iterator[pa.RecordBatch]], schema: str

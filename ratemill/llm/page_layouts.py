@@ -31,7 +31,7 @@ class _Site:
         columns = [self._article() + self._some(["menu", "sidebar", "comments", "form"], 0.35)]
         if self._happens(0.5):
             columns = [self._part("content", columns[0])]
-        columns.insert(self._chance.randrange(2), self._some(["sidebar"], 0.6))
+        columns.insert(self._chance.randrange(2), self._some(["sidebar", "menu"], 0.5))
         middle = "".join(columns)
         if self._style != "tags" and self._happens(0.2):
             middle = f"<table><tr><td>{'<td>'.join(columns)}</table>"
@@ -74,7 +74,7 @@ class _Site:
         prose = self._phrase(3, 14 if self._style == "bare" else 60) + self._chance.choice(".. ")
         options = [prose, f"<p>{prose}</p>", f"<p>{prose} {links[0]}</p>"]
         if role == "menu":
-            options = [listed, " | ".join(links)]
+            options = [listed, listed, " | ".join(links), "<br>".join(links)]
         elif role == "header":
             options = [f"<h1>{links[0]}</h1>", f"<p>{self._phrase(1, 5)}</p>{listed}", links[0]]
         elif role == "sidebar":

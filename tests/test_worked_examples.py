@@ -41,8 +41,8 @@ def query(spark, empty_dir, tmp_path_factory):
     moved = [RAW_HEADER[1], " ID", "amount", *RAW_HEADER[3:-1]]
     files = {"odd.csv": ["", ",".join(moved), "1", "1"], "wide.csv": [f"{HEADER},"], "x.txt": ["x"]}
     constant = json.dumps({"base_score": 7, "trees": []})
-    models = [("live", SMALL_MODEL.to_json(), at(20)), ("a", "{", at(30)), ("never", constant, None)]
-    models += [("early", constant, at(10)), ("beaten", constant, at(20))]
+    models = [("live", SMALL_MODEL.to_json(), at(20)), ("cut", "{", at(30))]
+    models += [("early", constant, at(10)), ("beaten", constant, at(20)), ("never", constant, None)]
     body = json.dumps(ORDINARY_FEATURES)
     log = [(1, body, 9), (2, "{}", 9), (3, body, 10), (4, body, 20), (4, body, 20), (5, body, 31)]
     datasets = {
@@ -74,8 +74,8 @@ def test_stability_index(query):
 
 def test_largest_gap(query):
     gaps = query("feature_drift_ks").where("feature IN ('loan_amnt', 'term', 'purpose_car')")
-    expected = [("loan_amnt", 4, 1, 1.0, 50000), ("purpose_car", 4, 2, 0.5, 0), ("term", 4, 2, 0, 60)]
-    assert sorted(gaps.collect()) == expected
+    expected = [("loan_amnt", 4, 1, 1.0, 50000), ("purpose_car", 4, 2, 0.5, 0)]
+    assert sorted(gaps.collect()) == [*expected, ("term", 4, 2, 0, 60)]
 
 
 def test_category_drift(query):

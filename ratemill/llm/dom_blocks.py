@@ -133,7 +133,11 @@ class _Reader:
         parent, role = self.element, _role(tag, attributes)
         if role == "header" and "article" in parent.roles:
             role = "headline"
-        roles = parent.roles | {role} if role else parent.roles
+        # Some sites wrap everything in a form, or in an element named after the layout.
+        inherited = frozenset() if tag == "main" else parent.roles
+        if role == "article":
+            inherited -= {"form"}
+        roles = inherited | {role} if role else inherited
         self.element = Element(tag, parent, parent.tags | {tag}, roles, role or parent.nearest_role)
         self.open_tags[tag] += 1
 

@@ -62,7 +62,8 @@ def test_odd_rows_in_one_scan_and_in_several(spark, index_bytes):
     expected = []
     for doc_id, text in zip(ids, texts):
         hit, names = brute_force(text, items, 10)
-        expected.append((doc_id, len(plain_words(text)), len(hit), sorted(map(str, names - {None}))))
+        listed = sorted(map(str, names - {None}))
+        expected.append((doc_id, len(plain_words(text)), len(hit), listed))
     assert_same_rows(found.drop("spans"), expected)
 
 

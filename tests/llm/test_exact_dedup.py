@@ -36,7 +36,8 @@ def test_texts_made_of_the_same_crowded_blocks(spark, monkeypatch, all_hashes_co
 
 def test_odd_rows_ties_and_long_texts(spark):
     long = prose(0, 20_000)
-    texts = [*ODD_TEXTS, long, long.replace(" ", "\n"), long + ".", "o ne", "o ne", "o\xa0ne", "on e"]
+    texts = [*ODD_TEXTS, long, long.replace(" ", "\n"), long + "."]
+    texts += ["o ne", "o ne", "o\xa0ne", "on e"]
     ids = [*range(7), 8, 7, 7, 20, 20, None, None]
     docs = with_clashing_columns(documents(spark, texts, ids))
     assert_same_rows(find_exact_copies(docs).drop("row_key"), brute_force(ids, texts))

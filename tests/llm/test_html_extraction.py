@@ -33,6 +33,8 @@ HAND_MADE = [
     <div class="legal">All rights reserved.</div>""",
     f"""<table><tr><td><a href=/>Home</a><br><a href=/n>News</a>
     <td><h1>Flood</h1><p>{ONE}<p>{TWO}</table><div>&copy; 1999 Courier</div>""",
+    f"""<form><div class="sidebar-left"><nav>News</nav><main><h1>Flood</h1><p>{ONE}</p>
+    <aside>{TWO}</aside><p>{TWO}</p></main></div></form>""",
 ]
 
 
@@ -97,17 +99,18 @@ def test_held_out_pages_give_exactly_their_article(spark, field, sample_pages):
 def test_held_out_articles_in_unseen_layouts(spark, field, sample_pages):
     articles = [article_of(page) for page in sample_pages[100:]]
     restyled = [restyle(article, 10_000 + seed) for seed, article in enumerate(articles)]
-    exact = [text == "\n".join(own) for text, own in zip(extracted(spark, field, restyled), articles)]
+    texts = extracted(spark, field, restyled)
+    exact = [text == "\n".join(article) for text, article in zip(texts, articles)]
     assert sum(exact) >= 0.9 * len(exact)
 
 
 def test_hand_made_pages(spark, field):
-    assert extracted(spark, field, HAND_MADE) == [f"Flood\n{ONE}\n{TWO}"] * 3
+    assert extracted(spark, field, HAND_MADE) == [f"Flood\n{ONE}\n{TWO}"] * len(HAND_MADE)
 
 
 def test_odd_rows(spark, field):
     long = "<nav>menu</nav><article>" + f"<p>{ONE}" * 20_000
-    rows = [(None, None, None), (1, "u", ""), (1, "u", ""), (2, "u", "<nav>x</nav>"), (3, "u", long)]
+    rows = [(None, None, None), *[(1, "u", "")] * 2, (2, "u", "<nav>x</nav>"), (3, "u", long)]
     texts = ["", "", "", "", "\n".join([ONE] * 20_000)]
     found = extract_main_text(with_clashing_columns(pages(spark, rows)), field)
     assert_same_rows(found, [(*row[:2], text) for row, text in zip(rows, texts)])

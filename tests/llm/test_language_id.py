@@ -36,7 +36,7 @@ def model(examples):
 
 
 @settings(max_examples=150)
-@given(st.text("abé", max_size=60), st.lists(st.text("abéz", max_size=12), max_size=4), st.integers(1, 50))
+@given(st.text("abé"), st.lists(st.text("abéz", max_size=12), max_size=4), st.integers(1, 50))
 def test_phrases_are_the_longest_substrings_of_the_sample(sample, texts, repeats):
     def parse(text):
         phrases, start = 0, 0
@@ -73,7 +73,7 @@ def test_the_sample_is_bounded_and_independent_of_partitions_and_repeats(example
         for rows in (examples, examples.union(examples).repartition(5))
     )
     assert max(one.sample_bytes) <= 5 * 260
-    assert [cells.tolist() for cells in one.automata] == [cells.tolist() for cells in other.automata]
+    assert list(map(bytes, one.automata)) == list(map(bytes, other.automata))
 
 
 def test_a_tie_goes_to_the_first_language(spark):
@@ -82,7 +82,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 
 def test_the_filter_rejects_letterless_foreign_and_unwanted_texts(spark, model):
-    docs = with_clashing_columns(documents(spark, [speak("aa", 1), speak("bb", 9), "漢字" * 9, "7", None]))
+    texts = [speak("aa", 1), speak("bb", 9), "漢字" * 9, "7", None]
+    docs = with_clashing_columns(documents(spark, texts))
 
     def kept(*arguments):
         rows = keep_identified(docs, *arguments)

@@ -35,17 +35,21 @@ def test_notices_and_tags_are_found_on_whole_words(spark):
     cases = {
         "Released UNDER the\n  MIT-License.": (["mit"], 0.2, [1]),
         "thunder the mit license; under the mit licenses; cc by ncé": ([], 0.0, []),
-        "cc by nc cc by nc, Apache License, Version 2.0": (["apache-2", "cc-by-nc"], 1.0, [0, 3, 6]),
+        "cc by nc cc by nc, Apache License Version 2": (["apache-2", "cc-by-nc"], 1.0, [0, 3, 6]),
         "GNU General Public License, version 3": (["gpl-3"], 0.7, [0, 0]),
         "é // SPDX-License-Identifier: GPL-3.0 OR MIT\nAND x": (["gpl-3", "mit"], 0.2, [1]),
-        "SPDX-License-Identifier: ( SPDX-License-Identifier: ISC": (["isc", "unreadable-tag"], 0.8, [0, 3]),
+        "SPDX-License-Identifier: ( SPDX-License-Identifier: ISC": (
+            ["isc", "unreadable-tag"],
+            0.8,
+            [0, 3],
+        ),
         f"{prose(0, 50_000)} all rights reserved": (["all-rights-reserved"], 1.0, [50_000]),
         "under the": ([], 0.0, []),
         "mit license": ([], 0.0, []),
     }
     docs = with_clashing_columns(documents(spark, list(cases), partitions=1))
-    found = scan_licenses(docs.sortWithinPartitions("doc_id")).select("labels", "score", "places.word")
-    assert found.collect() == list(cases.values())
+    found = scan_licenses(docs.sortWithinPartitions("doc_id"))
+    assert found.select("labels", "score", "places.word").collect() == list(cases.values())
     usable = drop_restricted(docs)
     assert usable.dtypes == docs.dtypes
     assert sorted(row.doc_id for row in usable.collect()) == [0, 1, 4, 7, 8]

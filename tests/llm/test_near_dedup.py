@@ -99,7 +99,7 @@ def test_signature_distances_follow_the_binomial_law():
 
 
 def test_tiles_are_small_cover_all_open_pairs_and_are_linear_in_a_settled_crowd(spark):
-    members = spark.range(3000).selectExpr("0 `group`", "id node", "least(id, 30) label", "1 weight")
+    members = spark.range(3000).selectExpr("0 group", "id node", "least(id, 30) label", "1 weight")
     tiles = defaultdict(set)
     for row in covering_tiles(members, capacity=20).collect():
         tiles[row.node].add(row.tile)

@@ -51,12 +51,13 @@ def test_sequences_hold_every_token_of_every_document(spark):
     file = tokenizer_path("word_bpe_49k.json")
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(1, 3000), "again", "again", "no id"]
     ids = [*range(10), 10, 10, None]
-    pieces = tokenize_pieces(with_clashing_columns(documents(spark, texts, ids)), file, 64, end_id=1)
-    packed = pack_pieces(pieces, 64, pool_size=100)
+    docs = with_clashing_columns(documents(spark, texts, ids))
+    packed = pack_pieces(tokenize_pieces(docs, file, 64, end_id=1), 64, pool_size=100)
     rows, tokenizer, expected = packed.collect(), Tokenizer.from_file(file), []
     for doc_id, text in zip(ids, texts):
         tokens = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
-        expected += [(doc_id, at // 64, at, tokens[at : at + 64]) for at in range(0, len(tokens), 64)]
+        starts = range(0, len(tokens), 64)
+        expected += [(doc_id, start // 64, start, tokens[start : start + 64]) for start in starts]
     found = [(row.doc_id, row.piece, row.start, id_list(row.ids)) for row in rows]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 

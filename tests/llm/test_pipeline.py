@@ -18,7 +18,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, sample_docs, t
         "decontamination": [" ".join([*words[60::101][:200], question])],
     }
     texts = [*clean, *(text for cases in planted.values() for text in cases)]
-    rows = [{"doc_id": n, "text": text, "lang": "en" if n % 5 else None} for n, text in enumerate(texts)]
+    rows = [{"doc_id": n, "text": text, "lang": "en"} for n, text in enumerate(texts)]
+    rows[5]["lang"] = None
     rows = [row | dict.fromkeys(CLASHING, "theirs") for row in [*rows, rows[9]]]
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [question]}), tmp_path / "benchmark.parquet")

@@ -27,8 +27,8 @@ def moves(spark, before, after):
 
 
 def test_shards_get_rows_in_proportion_to_their_weights(spark):
-    places = {7: ("n", "a", 1), 3: ("n", "a", 3), 5: ("n", "b", 2), 0: ("s", "a", 4), 1: ("s", "a", 0)}
-    layout = [Shard(number, *place) for number, place in places.items()]
+    north = [Shard(7, "north", "a", 1), Shard(3, "north", "a", 3), Shard(5, "north", "b", 2)]
+    layout = [*north, Shard(0, "south", "a", 4), Shard(1, "south", "a", 0)]
     counts = dict(choose_shards(spark.range(ROWS), layout, "id").groupBy("shard").count().collect())
     assert counts == pytest.approx({7: 6000, 3: 18_000, 5: 12_000, 0: 24_000}, rel=0.04)
     assert moves(spark, layout, layout[::-1]) == {}

@@ -43,7 +43,7 @@ def test_every_page_comes_back_with_its_payload(spark, tmp_path):
 
 
 def test_small_payloads_are_never_revisits(spark, tmp_path):
-    rows = [(1, URL, "tiny"), (1, URL, "tiny"), (2, URL, "tiny"), (3, URL, "large"), (4, URL, "large")]
+    rows = [*[(1, URL, "tiny")] * 2, (2, URL, "tiny"), (3, URL, "large"), (4, URL, "large")]
     records = archived(spark, tmp_path, rows, min_payload_bytes=5).select("page_id", "refers_to")
     assert_same_rows(records, [(1, None), (1, None), (2, None), (3, None), (4, 3)])
 
@@ -63,8 +63,8 @@ def test_the_files_hold_a_repeated_payload_once_under_standard_headers(spark, tm
     assert references == [(response["warc-record-id"], f"{URL}0", REVISIT_PROFILE)] * 299
 
 
-@pytest.mark.parametrize(("old", "new"), [(b"body", b"b0dy"), (b"dy\r\n\r\n", b""), (b"WARC/", b"")])
-def test_a_damaged_record_is_noticed(old, new):
-    damaged = gzip.decompress(encode_record({"WARC-Type": "resource"}, b"body", 1)).replace(old, new)
+@pytest.mark.parametrize("change", [(b"body", b"b0dy"), (b"dy\r\n\r\n", b""), (b"WARC/", b"")])
+def test_a_damaged_record_is_noticed(change):
+    damaged = gzip.decompress(encode_record({"WARC-Type": "resource"}, b"body", 1)).replace(*change)
     with pytest.raises(LayoutError):
         list(decode_records(io.BytesIO(gzip.compress(damaged))))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ratemill.llm.ragged import MIXER, lists, run_bounds
 from ratemill.llm.shingles import PairTest
-from ratemill.llm.tiles import covering_tiles, extended, link_tiles, with_labels
+from ratemill.llm.tiles import covering_tiles, extended, link_tiles, pooled_by_core, with_labels
 from ratemill.operators.components import connected_components
 from ratemill.operators.joins import skew_safe_join
 from ratemill.workspace import materialize
@@ -113,7 +113,8 @@ def hamming_components(signatures: DataFrame, index: MultiIndex, tile_size: int)
     components = materialize(connected_components(close.select("node", "leader")))
 
     unsettled = entries.where(F.col("size") > 2).select("group", "node", F.lit(1).alias("weight"))
-    tiles = covering_tiles(materialize(with_labels(unsettled, components)), tile_size)
+    labelled = with_labels(unsettled, components)
+    tiles = covering_tiles(materialize(pooled_by_core(labelled, tile_size // 32)), tile_size)
     return extended(components, link_tiles(tiles, signatures, make_test, portion_bytes=1 << 20))
 
 

@@ -6,6 +6,7 @@
    groups. So no link is false, and one is overlooked only if signatures fail to connect its ends.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.llm.hamming_join import MultiIndex, hamming_components
-from ratemill.llm.shingles import SKETCH, similarity_test, sketch
+from ratemill.llm.shingles import SKETCH, PairTest, similarity_test, sketch
 from ratemill.llm.survivors import document_key, keep_once
 from ratemill.llm.tasks import map_texts, utf8
 from ratemill.llm.tiles import anchored_slices, covering_tiles, extended, link_tiles, with_labels
@@ -51,13 +52,12 @@ def find_near_copies(
 
     signatures = distinct.select("node", F.col("signature").alias("payload"))
     clusters = hamming_components(signatures, index, tile_size).withColumnRenamed("root", "group")
-    members = skew_safe_join(distinct.select("node", "row_key", "weight"), clusters, "node")
-    threshold = Fraction(str(similarity))
-    confirmed = _confirm(docs, materialize(members), shingle_words, threshold, tile_size)
+    members = materialize(lookup_join(distinct.drop("digest", "signature"), clusters, "node"))
 
     stand_ins = distinct.select("digest", F.col("node").alias("root"))
     twins = skew_safe_join(linkable.select("digest", "node"), stand_ins, "digest").drop("digest")
-    components = connected_components(confirmed.union(twins))
+    make_test = partial(similarity_test, width=shingle_words, threshold=Fraction(str(similarity)))
+    components = _confirm(docs, members, twins, make_test, tile_size)
     return with_labels(sketches.select("row_key", "node", "n_shingles"), components).select(
         F.col("node").alias("doc_id"),
         "n_shingles",
@@ -81,18 +81,22 @@ def _sketches(docs: DataFrame, width: int, symbols: int, tile_size: int) -> Data
 
 
 def _confirm(
-    docs: DataFrame, members: DataFrame, width: int, threshold: Fraction, tile_size: int
+    docs: DataFrame,
+    members: DataFrame,
+    known: DataFrame,
+    make_test: Callable[[list[bytes]], PairTest],
+    tile_size: int,
 ) -> DataFrame:
-    """The components of all true links within the clusters."""
+    """The components of the `known` links and of all true links within the clusters."""
     keyed = docs.select(document_key().alias("row_key"), utf8("text").alias("payload"))
     texts = materialize(
         lookup_join(keyed, members.select("row_key"), "row_key", "left_semi")
         .select(F.col("row_key.doc_id").alias("node"), "payload")
         .distinct()
     )
-    make_test = partial(similarity_test, width=width, threshold=threshold)
     link = partial(link_tiles, payloads=texts, make_test=make_test, portion_bytes=128 << 10)
-    components = materialize(connected_components(link(anchored_slices(members, tile_size))))
+    first_links = link(anchored_slices(members, tile_size))
+    components = materialize(connected_components(first_links.union(known)))
 
     totals = members.groupBy("group").agg(F.sum("weight").alias("total"))
     sliced = skew_safe_join(members, totals.where(F.col("total") > tile_size), "group", "left_semi")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ratemill.llm.ragged import portions, run_bounds
 from ratemill.llm.shingles import PairTest
 from ratemill.operators.components import connected_components
-from ratemill.operators.joins import skew_safe_join
+from ratemill.operators.joins import lookup_join, skew_safe_join
 from ratemill.workspace import materialize
 
 # Random members of a large group that join each of its slices, beside the group's root.
@@ -25,14 +25,30 @@ _ANCHORS = 3
 
 def with_labels(members: DataFrame, components: DataFrame) -> DataFrame:
     """Add `label`: the root of the member's `node`, or the node itself if it has no link."""
-    joined = skew_safe_join(members, components, "node", "left")
+    joined = lookup_join(members, components, "node", "left")
     return joined.withColumn("label", F.coalesce("root", "node")).drop("root")
 
 
 def extended(components: DataFrame, links: DataFrame) -> DataFrame:
-    """The components after adding more links."""
+    """The components after adding links between their labels. Only those links are iterated on."""
     links = materialize(links)
-    return components if links.isEmpty() else connected_components(components.union(links))
+    if links.isEmpty():
+        return components
+    merged = materialize(connected_components(links))
+    moved = with_labels(components.toDF("member", "node"), merged).select("member", "label")
+    return materialize(merged.union(moved).distinct())
+
+
+def pooled_by_core(members: DataFrame, least: int) -> DataFrame:
+    """Make one group of all those in which the same label weighs most, and more than `least`.
+
+    A crowd of copies fills many groups. This way it meets the strangers of all of them at once.
+    """
+    heavy = members.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
+    core = F.xxhash64(F.max(F.struct("weight", "label"))["label"]).alias("pool")
+    pools = materialize(heavy.where(F.col("weight") > least).groupBy("group").agg(core))
+    pooled = lookup_join(members, pools, "group", "left")
+    return pooled.withColumn("group", F.coalesce("pool", "group")).drop("pool").distinct()
 
 
 def anchored_slices(members: DataFrame, capacity: int) -> DataFrame:
@@ -81,7 +97,7 @@ def covering_tiles(members: DataFrame, capacity: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(in_core, loose).otherwise(loose + cores) - 1)
     tile = F.xxhash64("group", F.least(own, "partner"), F.greatest(own, "partner"))
     return (
-        skew_safe_join(members, plans, "group")
+        lookup_join(members, materialize(plans), "group")
         .withColumn("partner", F.explode(partners))
         .where((F.col("partner") != own) | (cores == 0))
         .select(tile.alias("tile"), "node", "label")

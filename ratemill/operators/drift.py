@@ -20,7 +20,8 @@ def stability_index(baseline: DataFrame, current: DataFrame, features: Sequence[
     bin -1. There are no rows if either side is empty.
     """
     counts = materialize(_value_counts(baseline, current, features))
-    ranked = running_totals(counts.dropna(subset="value"), ["feature"], "value", ["baseline"])
+    filled = counts.dropna(subset="value")
+    ranked = running_totals(filled, ["feature"], "value", ["baseline"], few_keys=True)
     below = F.col("baseline_upto") - F.col("baseline")
     tenths = F.call_function("div", below * 10, F.greatest("baseline_total", F.lit(1)))
     nulls = counts.where(F.col("value").isNull()).select("feature", F.lit(-1), *_SIDES)
@@ -47,7 +48,7 @@ def stability_index(baseline: DataFrame, current: DataFrame, features: Sequence[
 def largest_gaps(baseline: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of each feature, and the first value to reach it."""
     counts = _value_counts(baseline, current, features).dropna(subset="value")
-    ranked = running_totals(counts, ["feature"], "value", _SIDES)
+    ranked = running_totals(counts, ["feature"], "value", _SIDES, few_keys=True)
 
     # Gaps are compared as whole numbers over the common denominator, so ties are true ties.
     upto, total = (

@@ -4,13 +4,15 @@ Spark sizes a few columns of a wide Parquet table by their share of its columns.
 loan that is many times too low, and millions of rows would be broadcast as if they were few.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ratemill.operators.frames import computed_once
 from ratemill.workspace import materialize
 
 MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def shuffle_join(
@@ -42,9 +44,14 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows` to a narrow frame that is often short, and cheap to count.
 
-    If the count shows that it is short, it is broadcast and `rows` need no shuffle.
+    If its rows and bytes turn out to be few, it is broadcast and `rows` need no shuffle.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    sizes = [
+        F.lit(8) if isinstance(field.dataType, NumericType) else _length_as_text(field.name)
+        for field in lookup.schema
+    ]
+    count, size = lookup.agg(F.count("*"), F.zeroifnull(F.sum(sum(sizes)))).first()
+    if count <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)
     return skew_safe_join(rows, lookup, on, how)
 
@@ -81,3 +88,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 512
 
     joined = shuffle_join(dealt(left, "left", "right"), dealt(right, "right", "left"), tile)
     return joined.drop("left", "right")
+
+
+def _length_as_text(column: str) -> Column:
+    return F.zeroifnull(F.octet_length(F.col(column).cast("string")))

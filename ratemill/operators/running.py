@@ -6,18 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.operators.joins import shuffle_join
+
 # A band spans about 0.4% of its values' magnitude. All decimals fit in some 35,000 bands.
 _BANDS_PER_E_FOLD = 256
 
 
 def running_totals(
-    counts: DataFrame, keys: Sequence[str], value: str, amounts: Sequence[str]
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    amounts: Sequence[str],
+    few_keys: bool = False,
 ) -> DataFrame:
     """Add `<amount>_upto`, its sum over values at most the row's own, and `<amount>_total`.
 
     `counts` should have been reduced to distinct values, and neither keys nor value may be null.
     The values of a key are cut into narrow bands. Each band is summed up by itself, and only one
-    row per band goes through the window that spans the whole key.
+    row per band goes through the window that spans the whole key. Those rows are broadcast if there
+    is no key, or if the keys come from a short fixed list (`few_keys`).
     """
     banded = counts.withColumn("band", _band(F.col(value)))
     # This window holds one row per band, so it stays small even without any keys.
@@ -34,16 +40,15 @@ def running_totals(
         )
     )
     own_band = Window.partitionBy(*keys, "band").orderBy(value)
-    return (
-        shuffle_join(banded, offsets, [*keys, "band"])
-        .withColumns(
-            {
-                f"{name}_upto": F.coalesce(f"{name}_upto", F.lit(0)) + F.sum(name).over(own_band)
-                for name in amounts
-            }
-        )
-        .drop("band")
-    )
+    upto = {
+        f"{name}_upto": F.coalesce(f"{name}_upto", F.lit(0)) + F.sum(name).over(own_band)
+        for name in amounts
+    }
+    if few_keys or not keys:
+        joined = banded.join(F.broadcast(offsets), [*keys, "band"])
+    else:
+        joined = shuffle_join(banded, offsets, [*keys, "band"])
+    return joined.withColumns(upto).drop("band")
 
 
 def value_at_rank(value: str, amount: str, rank: Column) -> Column:

@@ -29,7 +29,7 @@ def usual_ranges(features: DataFrame, names: Sequence[str]) -> DataFrame:
     )
     total = F.col("rows_total")
     return (
-        running_totals(counts, ["feature"], "value", ["rows"])
+        running_totals(counts, ["feature"], "value", ["rows"], few_keys=True)
         .groupBy("feature")
         .agg(
             value_at_rank("value", "rows", ceil_div(total, 100)).cast("double").alias("low"),

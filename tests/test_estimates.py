@@ -139,10 +139,10 @@ def test_any_fraction_of_a_crowded_id_is_honoured(spark, fraction):
 @pytest.mark.parametrize("actuals", [64, 65, 100_000])
 def test_ids_of_any_size_are_really_resampled(spark, actuals):
     features, rates = crowd(spark, 1, actuals)
-    rates = rates.limit(1).selectExpr("member_id", "126.75 AS int_rate").union(
-        rates.limit(actuals - 1).selectExpr("member_id", "26.75")
+    rates = rates.limit(1).selectExpr("member_id", "126 AS int_rate").union(
+        rates.limit(actuals - 1).selectExpr("member_id", "26")
     )
     live = error_intervals(features, rates, SMALL_MODEL, SMALL_MODEL).first()
-    # One pair makes all of the error. A third of the resamples lack it, and none can do better.
+    # The model predicts 26, so one pair makes all of the error. A third of the resamples lack it.
     assert (live.mean_value, live.lower_bound) == (pytest.approx(100**2 / actuals), 0)
     assert 2.4 * live.mean_value < live.upper_bound < 4.6 * live.mean_value

@@ -115,6 +115,12 @@ def test_broadcasts_depend_on_a_count_and_not_on_estimates(spark, monkeypatch, r
     assert joined.count() == 99 - rows
 
 
+def test_few_but_long_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    long_rows = spark.range(2).selectExpr("id", "struct(repeat('x', 500)) AS note")
+    assert "Broadcast" not in executed_plan(joins.lookup_join(spark.range(99), long_rows, "id"))
+
+
 def test_errors_over_ten_billion_pairs_of_one_id_never_list_them(spark):
     size = 100_000
     rates = spark.range(size).selectExpr("'hot' AS uuid", "id / 4096 AS rate", "'x' AS grade")

@@ -77,6 +77,10 @@ class SharedPath:
             raise FileExistsError(self.location)
         self.make_folder()
         yield self
+        self.remove()
+
+    def remove(self) -> None:
+        """Delete this folder with all in it. Only for what the caller made in this run."""
         self._system.delete(self._path, True)
 
     def rename(self, target: "SharedPath") -> None:

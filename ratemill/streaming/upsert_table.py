@@ -17,6 +17,8 @@ class UpsertTable:
     A batch writes a folder of its own, which counts once Spark has committed it. A batch that is
     run again after a stop writes the same folder again, so nothing is lost or doubled. Every
     `full_every` batches the whole table is written, after which older folders are no longer read.
+    Those that this run made are removed one full write later.
+
     With `shelves`, which must follow from the key, each folder is partitioned by them.
     """
 
@@ -33,6 +35,8 @@ class UpsertTable:
         self._columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, is_deleted boolean, batch_id bigint, shelf bigint"
         self._key, self.shelves = list(key), shelves
+        self._in_use: list[SharedPath] = []
+        self._replaced: list[SharedPath] = []
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one row per key. A row whose optional `is_deleted` is true removes its key."""
@@ -46,7 +50,16 @@ class UpsertTable:
         if self.shelves:
             shelved = rows.withColumn("shelf", self.shelves.number()).hint("rebalance", "shelf")
             writer = shelved.write.partitionBy("shelf")
-        writer.parquet(f"{self._folder}/{batch_id:012}-{kind}", mode="overwrite")
+        folder = SharedPath(self._spark, f"{self._folder}/{batch_id:012}-{kind}")
+        is_new = not folder.exists()
+        writer.parquet(folder.location, mode="overwrite")
+        if kind == "full" and is_new:
+            # This batch may be run again, so what it read has to stay until the next full one.
+            for outdated in self._replaced:
+                outdated.remove()
+            self._replaced, self._in_use = self._in_use, []
+        if is_new:
+            self._in_use.append(folder)
 
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Store the rows `new`, and remove those of `old` whose key is not among them."""

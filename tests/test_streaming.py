@@ -176,3 +176,12 @@ def test_huge_incomes_have_their_true_mean_in_batch_stream_and_backfill(spark, t
     backfilled = daily_metrics(loans, changes, SMALL_MODEL, at(0).date(), at(0).date())
     for summary in (summarize(loans), job.results(), backfilled):
         assert summary.first().annual_inc_average == Decimal(f"{4 * 10**28 + 6666}.666666667")
+
+
+def test_a_run_removes_its_own_outdated_folders_and_no_others(spark, tmp_path):
+    for batches in (range(1), range(1, 7)):
+        table = UpsertTable(spark, str(tmp_path), "id long", ["id"], full_every=2)
+        for batch_id in batches:
+            table.upsert(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert sorted(int(folder.name[:12]) for folder in tmp_path.iterdir()) == [0, 4, 5, 6]
+    assert (table.read(before=6).count(), table.read().count()) == (6, 7)

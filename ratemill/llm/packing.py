@@ -1,6 +1,7 @@
 """Packing tokenized documents into as few training sequences as possible."""
 
 import math
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -9,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.llm.bin_search import best_fit, improve
-from ratemill.llm.ragged import blobs, bounds_of, lists, owners, ranges, run_bounds
+from ratemill.llm.ragged import blobs, bounds_of, owners, ranges, run_bounds
 from ratemill.llm.survivors import document_id
-from ratemill.llm.tasks import map_texts, utf8
-from ratemill.llm.tokenizing import ID_TYPE, shared_encoder
+from ratemill.llm.tasks import text_portions, utf8
+from ratemill.llm.tokenizing import shared_encoder
 from ratemill.operators.frames import union_all
 from ratemill.workspace import materialize, unique_name
 
@@ -26,20 +27,26 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
-    def cut(texts: list[bytes]) -> pa.Array:
-        ids, bounds = encoder().encode(texts, end_id)
+    def cut(rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids, bounds = encoder().encode(rows["text"].to_pylist(), end_id)
         counts = -(-np.diff(bounds) // capacity)
-        starts = np.repeat(bounds[:-1], counts) + capacity * ranges(np.zeros_like(counts), counts)
-        return lists(bounds_of(counts), blobs(np.append(starts, len(ids)), ids))
-
-    pieces = map_texts(utf8("text"), cut, "array<binary>", portion_bytes=6 << 20)
-    return docs.select(document_id(), F.posexplode_outer(pieces).alias("piece", "ids")).select(
-        "doc_id",
-        "piece",
-        (F.col("piece").cast("long") * capacity).alias("start"),
-        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("length"),
-        "ids",
-    )
+        row, piece = owners(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
+        cuts = np.append(bounds[row] + capacity * piece, len(ids))
+        return pa.record_batch(
+            {
+                "doc_id": rows["doc_id"].take(row),
+                "piece": piece.astype(np.int32),
+                "start": capacity * piece,
+                "length": np.diff(cuts),
+                "ids": blobs(cuts, ids),
+            }
+        )
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (cut(batch[part]) for batch in batches for part in text_portions(batch["text"]))
+
+    pieces = "doc_id long, piece int, start long, length long, ids binary"
+    return docs.select(document_id(), utf8("text").alias("text")).mapInArrow(cut_all, pieces)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 8192) -> DataFrame:

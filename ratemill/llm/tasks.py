@@ -1,6 +1,6 @@
 """Running array code inside Spark tasks with bounded memory."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ratemill.llm.ragged import portions
 
+PORTION_BYTES = 2 << 20
+
 Tool = TypeVar("Tool")
 
 
@@ -18,20 +20,27 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
+    """Slices of whole texts, so that scratch arrays follow `limit` and not the size of a batch.
+
+    What a slice needed is handed back to the system afterwards: a worker lives on between jobs.
+    """
+    for part in portions(pc.binary_length(texts).to_numpy(), limit):
+        yield part
+        pa.default_memory_pool().release_unused()
+
+
 def map_texts(
     texts: Column,
     compute: Callable[[list[bytes]], pa.Array],
     returns: str,
-    portion_bytes: int = 2 << 20,
+    portion_bytes: int = PORTION_BYTES,
 ) -> Column:
-    """One value of type `returns` per text, from a function that takes many whole texts at once.
-
-    Only the text crosses to Python, and scratch arrays follow `portion_bytes`, not the batch.
-    """
+    """One value of type `returns` per text, from a function that takes many whole texts at once."""
 
     def apply(batch: pa.Array) -> pa.Array:
-        parts = list(portions(pc.binary_length(batch).to_numpy(), portion_bytes)) or [slice(0)]
-        return pa.concat_arrays([compute(batch[part].to_pylist()) for part in parts])
+        parts = [compute(batch[part].to_pylist()) for part in text_portions(batch, portion_bytes)]
+        return pa.concat_arrays(parts or [compute([])])
 
     return F.arrow_udf(apply, returns)(texts)
 

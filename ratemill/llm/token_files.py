@@ -26,14 +26,13 @@ from ratemill.llm.elias_fano import EliasFano
 from ratemill.llm.file_sets import FileSet, read_listed
 from ratemill.llm.ragged import blobs, bounds_of, portions
 from ratemill.llm.survivors import document_id
-from ratemill.llm.tasks import utf8
+from ratemill.llm.tasks import PORTION_BYTES, text_portions, utf8
 from ratemill.llm.tokenizing import ID_TYPE, shared_encoder
 from ratemill.operators.running import running_totals
 
 _MAGIC = b"RMTOKEF1"
 # Magic, bytes per id, leading documents whose id is null, and the first id that is not.
 _HEADER = "<8sBIq"
-_ENCODE_BYTES = 6 << 20
 _READ_TOKENS = 1 << 20
 _READ_DOCUMENTS = 1 << 16
 
@@ -60,8 +59,7 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Encoded]]:
         written = 0
         for batch in batches:
-            sizes = pc.binary_length(batch["text"]).to_numpy()
-            for some in portions(sizes, min(_ENCODE_BYTES, part_tokens)):
+            for some in text_portions(batch["text"], min(PORTION_BYTES, part_tokens)):
                 ids, bounds = encoder().encode(batch["text"][some].to_pylist(), end_id)
                 yield written // part_tokens, (batch["doc_id"][some], ids, bounds)
                 written += len(ids)

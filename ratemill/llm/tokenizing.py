@@ -60,7 +60,7 @@ def _cut_table() -> np.ndarray:
 class ChunkEncoder:
     """A tokenizer with a memory of the ids of at most `max_chunks` chunks."""
 
-    def __init__(self, definition: str, max_chunks: int = 1_500_000, max_chunk_bytes: int = 48):
+    def __init__(self, definition: str, max_chunks: int = 1_000_000, max_chunk_bytes: int = 48):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

@@ -48,14 +48,15 @@ def find_near_copies(
     sketches = materialize(_sketches(docs, shingle_words, index.symbols, tile_size))
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("node").isNotNull())
     first = F.min(F.struct("node", "row_key", "weight", "signature")).alias("first")
-    distinct = materialize(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
+    sets = linkable.groupBy("digest").agg(first, F.count("*").alias("copies"))
+    distinct = materialize(sets.select("digest", "copies", "first.*"))
 
     signatures = distinct.select("node", F.col("signature").alias("payload"))
     clusters = hamming_components(signatures, index, tile_size).withColumnRenamed("root", "group")
-    members = materialize(lookup_join(distinct.drop("digest", "signature"), clusters, "node"))
+    members = materialize(lookup_join(distinct["node", "row_key", "weight"], clusters, "node"))
 
-    stand_ins = distinct.select("digest", F.col("node").alias("root"))
-    twins = skew_safe_join(linkable.select("digest", "node"), stand_ins, "digest").drop("digest")
+    stand_ins = distinct.where(F.col("copies") > 1).select("digest", F.col("node").alias("root"))
+    twins = lookup_join(linkable.select("digest", "node"), stand_ins, "digest").drop("digest")
     make_test = partial(similarity_test, width=shingle_words, threshold=Fraction(str(similarity)))
     components = _confirm(docs, members, twins, make_test, tile_size)
     return with_labels(sketches.select("row_key", "node", "n_shingles"), components).select(

@@ -36,11 +36,11 @@ def find_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
     any length.
     """
     blocks = _blocks(docs, block_bytes)
-    survey = materialize(blocks.drop("value"))
-    total, widest = survey.agg(F.count("*"), F.coalesce(F.max("width"), F.lit(1))).first()
-    identities = _identities(_name_blocks(blocks, survey, total), widest)
+    census = materialize(blocks.drop("value"))
+    total, widest = census.agg(F.count("*"), F.coalesce(F.max("width"), F.lit(1))).first()
+    identities = _identities(_name_blocks(blocks, census, total), widest)
 
-    rows = survey.where(F.col("position") == 0).select(
+    rows = census.where(F.col("position") == 0).select(
         "row_key", "n_chars", "text_sha256", F.monotonically_increasing_id().alias("serial")
     )
     rows = materialize(skew_safe_join(rows, identities, "row_key"))
@@ -88,11 +88,11 @@ def _blocks(docs: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _name_blocks(blocks: DataFrame, survey: DataFrame, total: int) -> DataFrame:
+def _name_blocks(blocks: DataFrame, census: DataFrame, total: int) -> DataFrame:
     """Name every block. A crowded block is sorted in several lanes, whose names are then merged."""
     lane_size = max(_MIN_LANE, -(-total // _SHARES))
     crowded = (
-        survey.groupBy("fingerprint")
+        census.groupBy("fingerprint")
         .agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
         .where(F.col("lanes") > 1)
     )

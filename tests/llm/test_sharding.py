@@ -60,6 +60,7 @@ def test_odd_rows_get_gapless_slots_and_are_written_in_their_order(spark, tmp_pa
     assert placed.select("doc_id", "shard").distinct().count() == 201
 
     write_shards(placed, str(tmp_path / "shards"))
+    assert spark.read.parquet(str(tmp_path / "shards")).count() == len(ids)
     for folder in (tmp_path / "shards").glob("shard=*"):
         files = sorted(folder.glob("*.parquet"))
         slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]

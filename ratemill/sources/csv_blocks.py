@@ -5,7 +5,7 @@ character. Within the value, two quotes stand for one and a single quote closes
 never closed ends its record at the end of its line, so that the lines after it are not lost.
 
 A block holds the lines that begin in it. Whether its first line continues a quoted value depends on
-all earlier blocks, so each block is surveyed for both cases, and only the surveys are put in order.
+all earlier blocks, so each block is outlined for both cases, and only the outlines are put in order.
 """
 
 import codecs
@@ -17,8 +17,8 @@ import pyarrow as pa
 
 from ratemill.sources.files import task_file_system
 
-_READING = "struct<start: long, records: long, records_if_open: long, ends_open: boolean>"
-SURVEY = f"is_blank boolean, closes_quote boolean, readings array<{_READING}>"
+_READING = "struct<start: long, records: long, records_if_open: long>"
+OUTLINE = f"is_blank boolean, closes_quote boolean, readings array<{_READING}>"
 STRETCH = "start long, end long, earlier_records long, has_header boolean"
 
 _CLOSING = re.compile(rb'(?:[^"]++|"")*+"')
@@ -41,8 +41,13 @@ class RecordRule:
             yield start, end, is_open
             start = end + 1
 
-    def survey(self, path: str, start: int, end: int) -> dict:
-        """What a block holds if it begins outside a quoted value, and if it begins inside one."""
+    def outline(self, path: str, start: int, end: int) -> dict:
+        """What a block holds if it begins outside a quoted value, and if it begins inside one.
+
+        Each reading has the `start` of the first record that begins in the block, and the number of
+        such `records`. If a quote stays open, and a later block closes it, only `records_if_open`
+        of them are records.
+        """
         origin, data = _whole_lines(path, start, end)
         readings = []
         for continues in (0, 1):
@@ -54,7 +59,6 @@ class RecordRule:
                     "start": origin + own[0][0] - continues if own else None,
                     "records": len(own),
                     "records_if_open": None if opened is None else opened + 1 - continues,
-                    "ends_open": opened is not None,
                 }
             )
         closes = _CLOSING.match(data) is not None
@@ -73,16 +77,16 @@ class RecordRule:
             yield text.decode(errors="replace"), is_broken
 
 
-def plan_stretches(surveys: list[dict]) -> Iterator[dict]:
-    """Turn the surveyed blocks of one file into stretches that begin and end between records."""
+def plan_stretches(outlines: list[dict]) -> Iterator[dict]:
+    """Turn the outlined blocks of one file into stretches that begin and end between records."""
     records, has_header = 0, True
-    in_order = sorted(surveys, key=lambda block: (block["path"], block["start"]))
+    in_order = sorted(outlines, key=lambda block: (block["path"], block["start"]))
     for _, blocks in groupby(in_order, key=lambda block: block["path"]):
         blocks, stretches, inside = list(blocks), [], False
         last_closing = max((block["start"] for block in blocks if block["closes_quote"]), default=0)
         for block in blocks:
             reading = block["readings"][inside]
-            inside = reading["ends_open"] and block["start"] < last_closing
+            inside = reading["records_if_open"] is not None and block["start"] < last_closing
             if count := reading["records_if_open" if inside else "records"]:
                 start = reading["start"] if stretches else 0
                 stretches.append(

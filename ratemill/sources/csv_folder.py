@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratemill.operators.joins import lookup_join
-from ratemill.sources.csv_blocks import STRETCH, SURVEY, RecordRule, plan_stretches
+from ratemill.sources.csv_blocks import OUTLINE, STRETCH, RecordRule, plan_stretches
 from ratemill.sources.files import SharedPath
 from ratemill.workspace import materialize
 
@@ -85,7 +85,7 @@ class CsvFolder:
 
     @cached_property
     def _stretches(self) -> DataFrame:
-        """Byte ranges of whole records, dealt out to tasks. A file of one block needs no survey."""
+        """Byte ranges of whole records, dealt out to tasks. A file of one block needs no outline."""
         has_more = (F.col("end") > self.block_bytes) | ~F.col("path").endswith(".csv")
         size, long_ones = self._listing.agg(F.sum("end"), F.count_if(has_more)).first()
         zero = F.lit(0).cast("long")
@@ -100,13 +100,15 @@ class CsvFolder:
 
     def _planned(self, files: DataFrame) -> DataFrame:
         rule = RecordRule(self.separator)
-        surveyed = StructType.fromDDL(f"{_ORIGIN}, start long, end long, {SURVEY}")
+        outlined = StructType.fromDDL(f"{_ORIGIN}, start long, end long, {OUTLINE}")
         planned = StructType.fromDDL(f"{_ORIGIN}, {STRETCH}")
 
-        def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = [b | rule.survey(b["path"], b["start"], b["end"]) for b in batch.to_pylist()]
-                yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(surveyed))
+                rows = batch.to_pylist()
+                for row in rows:
+                    row |= rule.outline(row["path"], row["start"], row["end"])
+                yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(outlined))
 
         def plan(blocks: pa.Table) -> pa.Table:
             stretches = list(plan_stretches(blocks.to_pylist()))
@@ -119,8 +121,8 @@ class CsvFolder:
             .withColumn("end", F.least(F.col("start") + self.block_bytes, "end"))
         )
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        surveys = blocks.repartition(tasks).mapInArrow(survey, surveyed)
-        return materialize(surveys.groupBy("file_path").applyInArrow(plan, planned))
+        outlines = blocks.repartition(tasks).mapInArrow(outline, outlined)
+        return materialize(outlines.groupBy("file_path").applyInArrow(plan, planned))
 
     def _file_path(self) -> Column:
         root = SharedPath(self.spark, self.folder).absolute_path().rstrip("/")

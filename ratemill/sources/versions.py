@@ -45,6 +45,10 @@ class TableVersions:
         name = unique_name(f"v{number:06}_{f'{run_date:%Y%m%d}' if run_date else 'all'}")
         self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace} {located(self._folder)}")
         frame.write.saveAsTable(f"{self._namespace}.{name}", format="parquet")
+        self.drop_replaced()
+
+    def drop_replaced(self) -> None:
+        """Switch to the current versions, then drop those others that this catalog knows."""
         self.publish()
         for version in set(self._complete()) - set(self.current()):
             self._spark.sql(f"DROP TABLE IF EXISTS {self._namespace}.{version.name}")

@@ -124,8 +124,11 @@ class Warehouse:
         return sorted(filter(None, (found.run_date for found in self._versions(table).current())))
 
     def leftovers(self, table: str) -> list[str]:
-        """Folders that the table no longer uses but that this catalog could not free."""
-        return self._versions(table).leftovers()
+        """Finish any replacement that stopped; returns the unused folders that still remain."""
+        versions = self._versions(table)
+        if self.exists(table):
+            versions.drop_replaced()
+        return versions.leftovers()
 
     def _own_attempt(self) -> AbstractContextManager:
         """Give an insert a staging folder of its own.

@@ -57,13 +57,13 @@ def test_records_do_not_depend_on_the_block_size(tmp_path_factory, text, size):
     file, rule = tmp_path_factory.getbasetemp() / "blocks.csv", RecordRule(",")
     length, path = file.write_bytes(text.encode()), f"file:{file}"
     cuts = [*range(0, length, size), length]
-    surveys = [
-        {"path": path, "start": start, "end": end, **rule.survey(path, start, end)}
+    outlines = [
+        {"path": path, "start": start, "end": end, **rule.outline(path, start, end)}
         for start, end in zip(cuts, cuts[1:])
     ]
     found = [
         (stretch["earlier_records"] + place, record)
-        for stretch in plan_stretches(surveys)
+        for stretch in plan_stretches(outlines)
         for place, (record, _) in enumerate(rule.records(path, stretch["start"], stretch["end"]))
     ]
     assert found == list(enumerate(records_by_hand(text)))

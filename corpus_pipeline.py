@@ -11,11 +11,13 @@ from ratemill.llm.exact_dedup import drop_exact_copies
 from ratemill.llm.language_id import keep_identified, learn_languages
 from ratemill.llm.near_dedup import drop_near_copies
 from ratemill.llm.queries import packing_plan, read_dataset
+from ratemill.llm.tasks import limit_batches
 from ratemill.workspace import scratch_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in a labelled language."""
+    limit_batches(spark)
     return keep_identified(docs, learn_languages(docs))
 
 

@@ -12,7 +12,7 @@ from ratemill.llm.near_dedup import find_near_copies
 from ratemill.llm.packing import pack_pieces, tokenize_pieces
 from ratemill.llm.sharding import assign_slots, choose_shards, even_layout, with_one_more
 from ratemill.llm.survivors import document_id
-from ratemill.llm.tasks import utf8
+from ratemill.llm.tasks import limit_batches, utf8
 from ratemill.llm.token_files import read_token_files, write_token_files
 from ratemill.llm.tokenizing import tokenizer_path
 from ratemill.llm.warc import read_archives, resolve_revisits, write_archives
@@ -27,7 +27,11 @@ _ROW_GROUP_BYTES = 64 << 20
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`NAME.parquet`. One small file would be scanned by one task, so it is dealt to all cores."""
+    """Ready the session for long texts, and read `NAME.parquet`.
+
+    One small file would be scanned by one task, so it is dealt out to all cores.
+    """
+    limit_batches(spark)
     path = SharedPath(spark, f"{data_dir}/{name}.parquet")
     rows = spark.read.parquet(path.location)
     if path.is_file() and path.size() < _ROW_GROUP_BYTES:

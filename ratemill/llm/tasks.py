@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ratemill.llm.ragged import portions
 
 PORTION_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Tool = TypeVar("Tool")
 
@@ -20,6 +21,15 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, let it send texts to Python a few portions at a time.
+
+    By default Spark sends up to 64 MB, and holds several copies of that outside its heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * PORTION_BYTES)
+
+
 def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Slices of whole texts, so that scratch arrays follow `limit` and not the size of a batch.
 
@@ -28,6 +38,7 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
     for part in portions(pc.binary_length(texts).to_numpy(), limit):
         yield part
         pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(

@@ -67,7 +67,8 @@ class ChunkEncoder:
         self._cuts = _cut_table() * _is_cuttable(json.loads(definition))
         self._max_chunks, self._max_chunk_bytes = max_chunks, max_chunk_bytes
         self._chunks = pa.array([], pa.binary())
-        self._ids, self._bounds = np.empty(0, ID_TYPE), bounds_of([])
+        self._ids = np.empty(0, np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
+        self._bounds = np.zeros(1, np.int32)
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the bounds between the texts."""
@@ -123,8 +124,10 @@ class ChunkEncoder:
         kept = len(self._chunks) if len(self._chunks) < self._max_chunks else self._max_chunks // 2
         used = self._bounds[kept]
         self._chunks = pa.concat_arrays([self._chunks[:kept], chunks.filter(short)])
-        self._ids = np.concatenate([self._ids[:used], ids[np.repeat(short, lengths)]])
-        self._bounds = np.concatenate([self._bounds[:kept], used + bounds_of(lengths[short])])
+        added = ids[np.repeat(short, lengths)].astype(self._ids.dtype)
+        self._ids = np.concatenate([self._ids[:used], added])
+        bounds = [self._bounds[:kept], used + bounds_of(lengths[short])]
+        self._bounds = np.concatenate(bounds, dtype=np.int32)
 
 
 def _is_cuttable(definition: dict) -> bool:

@@ -35,7 +35,7 @@ def split_sums(number: Column) -> tuple[Column, Column]:
 
 def mean_of_sums(high: Column, low: Column, count: Column) -> Column:
     """The mean from `split_sums`, rounded once to nine places; null without numbers."""
-    whole = F.call_function("div", high, F.nullif(count, F.lit(0)))
+    whole = F.call_function("div", high, F.greatest(count, F.lit(1)))
     # One quadrillion is left to the rest, which then has the mean's sign and rounds as it does.
     whole = (whole - F.signum(whole).cast("long")).cast("decimal(15,0)")
     rest = _from_billionths((high - whole * count) * _QUADRILLION * _BILLION + _in_billionths(low))

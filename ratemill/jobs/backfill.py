@@ -54,8 +54,8 @@ def daily_metrics(
     def per_day(sums: DataFrame) -> GroupedData:
         return sums.withColumn("run_date", F.explode(F.sequence(*period))).groupBy("run_date")
 
-    totals = summary_totals()
-    by_period = states.groupBy(*period).agg(*[of.alias(name) for name, of in totals.items()])
+    by_period = summary_totals(states, *period)
+    totals = by_period.columns[len(period) :]
     summaries = per_day(by_period).agg(*[F.sum(name).alias(name) for name in totals])
 
     # A prediction may only meet the actuals of the same state of its loan.

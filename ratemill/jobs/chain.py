@@ -49,8 +49,9 @@ def run_chain(
         warehouse.overwrite(report, f"{table}_files")
 
     def snapshot() -> None:
-        run.snapshot_inputs(warehouse.read(tables.foundation))
-        run.snapshot_actuals(warehouse.read(tables.foundation))
+        loans = warehouse.read(tables.foundation)
+        run.snapshot_inputs(loans)
+        run.snapshot_actuals(loans)
 
     def lacks_row(history: str, own_rows: Callable[[], DataFrame]) -> bool:
         """A stop between an append and its marker must not double the row."""

@@ -40,7 +40,7 @@ def accepted_loans(deliveries: Deliveries, strict: bool = False) -> tuple[DataFr
         .when(F.col("bad_rates") > 0, "bad_int_rate")
     )
     report = deliveries.audit().withColumn("refusal", refusal)
-    accepted = _without_files(deliveries.rows(), report.dropna(subset="refusal"))
+    accepted = _without_files(deliveries.data_records(), report.dropna(subset="refusal"))
     return clean_loans(accepted, F.uuid(), "file_path"), report
 
 
@@ -112,7 +112,7 @@ def load_or_quarantine(
     """Replace `table` by the good records and `quarantine` by the rest; return every outcome."""
     classified = materialize(classify_records(records))
     loaded = F.col("outcome") == LOADED
-    warehouse.overwrite(clean_loans(raw_columns(classified.where(loaded)), F.uuid()), table)
+    warehouse.overwrite(clean_loans(classified.where(loaded), F.uuid()), table)
     set_aside = classified.where(~loaded).withColumnRenamed("outcome", "reason")
     warehouse.overwrite(
         set_aside.select("file_path", "record_no", "record_text", "reason"), quarantine
@@ -144,8 +144,7 @@ def merge_deliveries(records: DataFrame, warehouse: Warehouse, table: str, unkey
         .select("day", "source_id", "winner.*")
     )
     origin = ("source_id", *_PRECEDENCE, "day")
-    raw = raw_columns(daily_winners, *origin)
-    loans = clean_loans(raw, stable_uuid(F.col("source_id")), *origin)
+    loans = clean_loans(daily_winners, stable_uuid(F.col("source_id")), *origin)
     warehouse.create(table, loans.drop("day").schema)
     with temporary_folder(spark, "deliveries_by_day") as staging:
         loans.write.partitionBy("day").parquet(staging.location, mode="append")

@@ -56,23 +56,27 @@ def raw_columns(
     records: DataFrame, *keep: str, names: Sequence[str] = RAW_COLUMNS, separator: str = ","
 ) -> DataFrame:
     """The columns `keep`, the fields under `names`, and whether the record `fits` them exactly."""
-    fields = [f"nullif(get(fields, {at}), '') AS {name}" for at, name in enumerate(names)]
-    fits = f"size(fields) = {len(fields)} AS fits"
-    return with_fields(records, separator).selectExpr(*keep, *fields, fits)
+    values = F.transform("fields", lambda field: F.when(field != "", field))
+    rows = with_fields(records, separator).select(*keep, values.alias("values"))
+    fields = [f"get(values, {at}) AS {name}" for at, name in enumerate(names)]
+    return rows.selectExpr(*keep, *fields, f"size(values) = {len(fields)} AS fits")
 
 
-def clean_loans(raw: DataFrame, member_id: Column, *keep: str) -> DataFrame:
-    """Raw rows in the stored layout, followed by the columns `keep`.
+def clean_loans(records: DataFrame, member_id: Column, *keep: str) -> DataFrame:
+    """Records as rows of the stored layout, padded or cut, and followed by the columns `keep`.
 
     The source's own ids give way to `member_id`, values lose their padding, what is then empty
     becomes null, and the rate becomes a number. The features depend on the stripping: a term is
     read from its first two characters.
     """
-    values = F.transform(F.expr(f"array({', '.join(LOAN_COLUMNS)})"), strip_to_null)
-    stripped = raw.select(values.alias("values"), *keep).selectExpr(
-        *[f"values[{at}] AS {name}" for at, name in enumerate(LOAN_COLUMNS)], *keep
-    )
-    return stripped.withColumns({"member_id": member_id, "int_rate": to_number(F.col("int_rate"))})
+    rows = with_fields(records).select(F.transform("fields", strip_to_null).alias("values"), *keep)
+    rate = to_number(F.get("values", RAW_COLUMNS.index("int_rate")))
+    computed = {"member_id": member_id, "int_rate": rate}
+    columns = [
+        name if name in computed else f"get(values, {RAW_COLUMNS.index(name)}) AS {name}"
+        for name in LOAN_COLUMNS
+    ]
+    return rows.withColumns(computed).selectExpr(*columns, *keep)
 
 
 def header_differences(records: DataFrame) -> DataFrame:

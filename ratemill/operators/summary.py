@@ -18,12 +18,12 @@ MEASURES = tuple(
 
 def summarize(loans: DataFrame, *by: str, own_blanks: bool = False) -> DataFrame:
     """`loan_rows` and the six measures, overall or per group, in one pass. Works on streams too."""
-    totals = [total.alias(name) for name, total in summary_totals(own_blanks).items()]
-    return loans.groupBy(*by).agg(*totals).select(*by, "loan_rows", *summary_measures())
+    totals = summary_totals(loans, *by, own_blanks=own_blanks)
+    return totals.select(*by, "loan_rows", *summary_measures())
 
 
-def summary_totals(own_blanks: bool = False) -> dict[str, Column]:
-    """Aggregates that can be added up across groups before `summary_measures` divides them.
+def summary_totals(loans: DataFrame, *by: str, own_blanks: bool = False) -> DataFrame:
+    """Counts and sums that can be added up across groups before `summary_measures` divides them.
 
     The established history counts a value as missing when it is null or when the loan's *term* is
     blank. That stays the default, so that new rows compare with old ones. With `own_blanks`, each
@@ -31,15 +31,15 @@ def summary_totals(own_blanks: bool = False) -> dict[str, Column]:
     """
     totals = {"loan_rows": F.count("*")}
     for name in MODEL_INPUTS:
-        text = F.col(name)
+        value = F.col(name)
         if name in _AVERAGED:
-            number = to_number(text)
-            totals[f"{name}_high"], totals[f"{name}_low"] = split_sums(number)
-            totals[f"{name}_numbers"] = F.count(number)
+            totals[f"{name}_high"], totals[f"{name}_low"] = split_sums(value)
+            totals[f"{name}_numbers"] = F.count(value)
         else:
-            blank = is_blank(text if own_blanks else F.col("term"))
-            totals[f"{name}_missing"] = F.count_if(text.isNull() | blank)
-    return totals
+            blank = is_blank(value if own_blanks else F.col("term"))
+            totals[f"{name}_missing"] = F.count_if(value.isNull() | blank)
+    parsed = loans.withColumns({name: to_number(F.col(name)) for name in _AVERAGED})
+    return parsed.groupBy(*by).agg(*[total.alias(name) for name, total in totals.items()])
 
 
 def summary_measures() -> list[Column]:

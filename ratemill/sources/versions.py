@@ -49,8 +49,9 @@ class TableVersions:
 
     def drop_replaced(self) -> None:
         """Switch to the current versions, then drop those others that this catalog knows."""
-        self.publish()
-        for version in set(self._complete()) - set(self.current()):
+        current = self.current()
+        self.publish(current)
+        for version in set(self._complete()) - set(current):
             self._spark.sql(f"DROP TABLE IF EXISTS {self._namespace}.{version.name}")
 
     def current(self) -> list[Version]:
@@ -66,10 +67,8 @@ class TableVersions:
         others = (self._folder / name for name in self._folder.entries() if name not in used)
         return [folder.qualified() for folder in others if folder.size()]
 
-    def publish(self) -> None:
-        """Point the catalog at the current versions, if it is behind."""
-        if not (current := self.current()):
-            return
+    def publish(self, current: list[Version]) -> None:
+        """Point the catalog at the `current` versions, if it is behind."""
         is_listed, published = self._spark.catalog.tableExists(self._table), 0
         if is_listed:
             properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._table}").collect())

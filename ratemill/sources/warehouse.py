@@ -48,9 +48,9 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         versions = self._versions(table)
-        if versions.current():
+        if current := versions.current():
             self._create_namespace_of(table)
-            versions.publish()
+            versions.publish(current)
         return self.spark.catalog.tableExists(self.qualified(table)) or self._adopt(table)
 
     def read(self, table: str) -> DataFrame:

@@ -57,11 +57,11 @@ def write_archives(
     Among equal payloads of at least `min_payload_bytes`, the smallest `page_id` is the response (a
     null id last, then by url) and all others revisit it, wholly repeated rows included. Null html
     is an empty payload. A null url is written as `about:blank`, and a null id is left out. Record
-    ids and dates are fresh in every run. A folder that has a manifest is refused.
+    ids and dates are fresh in every run. A folder that has a manifest is refused. Neither urls nor
+    payloads need be valid UTF-8.
     """
-    rows = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), utf8("html").alias("payload")
-    )
+    url = F.col("url").cast("string").cast("binary").alias("url")
+    rows = pages.select(F.col("page_id").cast("long"), url, utf8("html").alias("payload"))
     # SHA-1 has known collisions, so equal payloads must agree in a second hash as well.
     content = F.struct(
         F.unhex(F.sha1("payload")).alias("sha1"),
@@ -192,8 +192,8 @@ class _Writer:
         return encode_record(fields, block, self.level)
 
 
-def _target(url: str | None) -> str:
-    """The url with white space, control and non-ASCII characters escaped."""
+def _target(url: bytes | None) -> str:
+    """The url with white space, control and non-ASCII bytes escaped."""
     return quote(url or "about:blank", safe=string.punctuation)
 
 

@@ -36,7 +36,7 @@ def decode_records(compressed: BinaryIO) -> Iterator[tuple[dict[str, str], bytes
                 raise LayoutError(f"a WARC record cannot begin with {version[:20]!r}")
             fields = {}
             while line := stream.readline().strip():
-                name, _, value = line.decode().partition(":")
+                name, _, value = line.decode(errors="replace").partition(":")
                 fields[name.lower()] = value.strip()
             block = stream.read(int(fields.get("content-length", 0)))
             stated = fields.get("warc-block-digest", "")

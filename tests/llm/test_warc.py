@@ -68,3 +68,12 @@ def test_a_damaged_record_is_noticed(change):
     damaged = gzip.decompress(encode_record({"WARC-Type": "resource"}, b"body", 1)).replace(*change)
     with pytest.raises(LayoutError):
         list(decode_records(io.BytesIO(gzip.compress(damaged))))
+
+
+def test_urls_and_payloads_in_another_encoding_keep_their_bytes(spark, tmp_path):
+    latin = "café".encode("latin-1")
+    raw = spark.createDataFrame([(1, latin), (2, latin)], "page_id long, raw binary")
+    write_archives(raw.selectExpr("page_id", "string(raw) url", "string(raw) html"), str(tmp_path))
+    records = resolve_revisits(read_archives(spark, str(tmp_path)))
+    expected = [("caf%E9", latin, None), ("caf%E9", latin, 1)]
+    assert_same_rows(records.select("url", "payload", "refers_to"), expected)

@@ -62,6 +62,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 8192) -> Data
     serial, free = unique_name("serial"), unique_name("free")
     added = ["sequence_id", "offset", free]
     unplaced = dict.fromkeys(added, F.lit(None).cast("long"))
+    # Grouped Arrow functions cannot take columns with a dot or a backtick in their name.
+    aliases = {name: unique_name("carried") for name in pieces.columns if not name.isidentifier()}
+    pieces = pieces.withColumnsRenamed(aliases)
     # Numbered after the checkpoint, so that a task that runs again deals its rows the same way.
     rows = materialize(pieces).withColumns({**unplaced, serial: F.monotonically_increasing_id()})
 
@@ -85,7 +88,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 8192) -> Data
             break
         finished.append(packed.where(F.col(free) == 0))
         packed, pools = search_pools(underfull, "sequence_id", fewer), fewer
-    return union_all([*finished, packed]).drop(serial, free)
+    placed = union_all([*finished, packed]).drop(serial, free)
+    return placed.withColumnsRenamed({alias: name for name, alias in aliases.items()})
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

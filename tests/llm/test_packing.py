@@ -82,3 +82,10 @@ def test_identical_rows_that_can_never_fill_a_sequence(spark):
 def test_a_length_that_cannot_be_placed_is_an_error(spark, length):
     with pytest.raises(PythonException, match="length from 1 to 10"):
         pack_pieces(spark.sql(f"SELECT bigint({length}) AS length"), 10).collect()
+
+
+def test_other_columns_are_carried_along_whatever_their_names(spark):
+    pieces = spark.createDataFrame([(4, "a", {1: 2}), (6, "b", None)], ["length", "a.b", "c`d"])
+    packed = pack_pieces(pieces, 10)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert sorted(row[:3] for row in packed.collect()) == [(4, "a", {1: 2}), (6, "b", None)]

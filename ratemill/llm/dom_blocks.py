@@ -2,33 +2,34 @@
 
 import html
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass, field
 
 # Elements that end a block of text. All others, such as `b` and `span`, are part of the text.
 BLOCK_TAGS = frozenset(
-    "address article aside blockquote body button caption center dd details dialog div dl dt "
-    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr label legend li "
-    "main menu nav ol p pre section select summary svg table tbody td template tfoot th thead tr "
-    "ul".split()
+    "address article aside audio blockquote body button canvas caption center dd details dialog "
+    "div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr label "
+    "legend li main menu nav object ol p pre section select summary svg table tbody td template "
+    "tfoot th thead tr ul video".split()
 )
 # The part of a page that an element stands for, by its tag or by a word in its class, id or role.
 # Where an element has several, the first of them applies.
 ROLE_TAGS = {
-    "hidden": "svg template",
+    "hidden": "audio canvas object svg template video",
     "notice": "dialog",
     "form": "button fieldset form label select",
     "menu": "menu nav",
     "sidebar": "aside",
-    "footer": "footer",
+    "footer": "address footer",
     "header": "header",
     "article": "article",
     "content": "main",
 }
 ROLE_WORDS = {
-    "comments": "comment commentlist comments discussion replies reply respond responses",
+    "comments": "comment comments discussion reactions replies reply respond responses",
     "advert": "ad ads advert advertisement adverts promo sponsor sponsored",
-    "notice": "alert consent cookie cookies disclaimer gdpr modal notice overlay popup",
+    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
     "form": "login newsletter search signup subscribe",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination share social",
     "sidebar": "aside complementary popular rail recommended related side sidebar teaser widget",
@@ -55,19 +56,41 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Class names that describe a layout or topic, such as `has-sidebar`, and not their own element.
-_DESCRIPTIVE = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
+_DESCRIPTIVE = re.compile(r"\b(?:category|has|no|tag|with)[-_A-Z]\S+")
+_WORD_OF_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Words that keep their meaning when they are run together with others, as in `sitefooter`.
+_GLUED = re.compile("advert|article|comment(?!a[rt])|content|cookie|footer|header|menu|nav$|sidebar")
+# Inline elements whose text is left out of its block if they have one of these roles.
+_MUTABLE_TAGS = frozenset(["ins", "span"])
+_MUTED_ROLES = frozenset(["advert", "hidden"])
 _ENDLESS_NUMBER = re.compile(r"&#0*+([0-9]{0,8})[0-9]*")
 
 
+@dataclass(eq=False, slots=True)
+class Furniture:
+    """A part of the page that is marked as something other than content, and the one around it."""
+
+    role: str
+    outer: "Furniture | None"
+
+
 @dataclass(eq=False, slots=True)
 class Element:
-    """An open block-level element. `tags` and `roles` include those of all its ancestors."""
+    """A block-level element, which holds the blocks from `first_block` to before `end_block`.
+
+    `tags` include those of all its ancestors. `furniture` is the nearest around it, and `marks` are
+    the content roles since then. `article` numbers the nearest `article` element, from 1.
+    """
 
     tag: str
     parent: "Element | None" = None
     tags: frozenset[str] = frozenset()
-    roles: frozenset[str] = frozenset()
     nearest_role: str = "none"
+    furniture: Furniture | None = None
+    marks: frozenset[str] = frozenset()
+    article: int = 0
+    first_block: int = 0
+    end_block: int = sys.maxsize
 
 
 @dataclass(slots=True)
@@ -76,6 +99,19 @@ class Block:
     link_share: float
     element: Element
 
+    @property
+    def prose(self) -> float:
+        """How many characters lie outside links."""
+        return len(self.text) * (1 - self.link_share)
+
+    @property
+    def is_subheading(self) -> bool:
+        return self.element.tag in ("h2", "h3", "h4", "h5", "h6")
+
+    @property
+    def is_sentence(self) -> bool:
+        return self.text[-1] in ".!?。"
+
 
 def leaf_blocks(page: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed."""
@@ -101,8 +137,12 @@ class _Reader:
     pieces: list[str] = field(default_factory=list)
     in_link: bool = False
     linked: int = 0
+    articles: int = 0
+    muted_depth: int = 0
 
     def add_text(self, text: str) -> None:
+        if self.muted_depth:
+            return
         if "&" in text:
             text = html.unescape(_ENDLESS_NUMBER.sub(_shortened, text))
         self.pieces.append(text)
@@ -114,11 +154,17 @@ class _Reader:
             self.in_link = not is_end and "href" in attributes.lower()
         elif tag == "br":
             self.pieces.append(" ")
-        elif tag in BLOCK_TAGS:
+        elif tag in _MUTABLE_TAGS:
+            if is_end:
+                self.muted_depth = max(self.muted_depth - 1, 0)
+            elif self.muted_depth or not _MUTED_ROLES.isdisjoint(_roles(tag, attributes)):
+                self.muted_depth += not attributes.endswith("/")
+        elif tag in BLOCK_TAGS or ("-" in tag and _roles(tag, "")):
             self.end_block()
+            self.muted_depth = 0
             if is_end:
                 self._close(tag)
-            elif tag != "hr" and not (tag == "svg" and attributes.endswith("/")):
+            elif not _is_empty(tag, attributes):
                 self._open(tag, attributes)
 
     def end_block(self) -> None:
@@ -130,15 +176,16 @@ class _Reader:
     def _open(self, tag: str, attributes: str) -> None:
         while self.element.tag == "p" or self.element.tag in _ENDED_BY.get(tag, ()):
             self._close(self.element.tag)
-        parent, role = self.element, _role(tag, attributes)
-        if role == "header" and "article" in parent.roles:
-            role = "headline"
-        # Some sites wrap everything in a form, or in an element named after the layout.
-        inherited = frozenset() if tag == "main" else parent.roles
-        if role == "article":
-            inherited -= {"form"}
-        roles = inherited | {role} if role else inherited
-        self.element = Element(tag, parent, parent.tags | {tag}, roles, role or parent.nearest_role)
+        parent = self.element
+        self.articles += tag == "article"
+        self.element = Element(
+            tag,
+            parent,
+            parent.tags | {tag},
+            *_placed(tag, _roles(tag, attributes), parent),
+            article=self.articles if tag == "article" else parent.article,
+            first_block=len(self.blocks),
+        )
         self.open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -146,6 +193,7 @@ class _Reader:
         self.in_link, before = False, self.open_tags[tag]
         while before and self.open_tags[tag] == before:
             self.open_tags[self.element.tag] -= 1
+            self.element.end_block = len(self.blocks)
             self.element = self.element.parent
 
 
@@ -154,16 +202,43 @@ def _shortened(reference: re.Match) -> str:
     return reference[0] if len(reference[0]) < 12 else f"&#0{reference[1]}"
 
 
-def _role(tag: str, attributes: str) -> str | None:
-    by_tag = _ROLE_OF_TAG.get(tag)
-    if not attributes or tag == "body":
+def _is_empty(tag: str, attributes: str) -> bool:
+    """Whether the element ends with its start tag. Only media and custom ones can close so."""
+    may_close = "-" in tag or _ROLE_OF_TAG.get(tag) == "hidden"
+    return tag == "hr" or (may_close and attributes.endswith("/"))
+
+
+def _placed(
+    tag: str, roles: list[str], parent: Element
+) -> tuple[str, Furniture | None, frozenset[str]]:
+    """The nearest role, the furniture and the marks of a new child of `parent`."""
+    around, own_marks = parent.furniture, CONTENT_ROLES.intersection(roles)
+    if tag == "main" and own_marks:
+        return "content", None, own_marks if around else parent.marks | own_marks
+    if not roles or parent.nearest_role == "hidden":
+        return parent.nearest_role, around, parent.marks
+    role, marks = roles[0], parent.marks | own_marks
+    if role == "header" and ("article" in marks or "main" in parent.tags):
+        role = "headline"
+    if role not in CONTENT_ROLES:
+        return role, Furniture(role, around), own_marks
+    if role == "article" and around and around.role == "form":
+        around = around.outer
+    return role, around, marks
+
+
+def _roles(tag: str, attributes: str) -> list[str]:
+    """All that the element's tag and names stand for; the first decides."""
+    by_tag = [_ROLE_OF_TAG[tag]] if tag in _ROLE_OF_TAG else []
+    custom_name = tag if "-" in tag else ""
+    if not (attributes or custom_name) or tag == "body":
         return by_tag
-    values = dict(_ATTRIBUTE.findall(attributes.lower()))
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return "hidden"
-    if by_tag and by_tag not in CONTENT_ROLES:
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
+        return ["hidden"]
+    if not CONTENT_ROLES.issuperset(by_tag):
         return by_tag
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = set(re.findall("[a-z]+", _DESCRIPTIVE.sub("", names)))
-    by_word = next((role for role, own in _WORDS_OF_ROLE.items() if own & words), None)
-    return by_tag if by_tag and by_word in (None, *CONTENT_ROLES) else by_word
+    names = " ".join([custom_name, *(values.get(name, "") for name in ("class", "id", "role"))])
+    words = {word.lower() for word in _WORD_OF_NAME.findall(_DESCRIPTIVE.sub("", names))}
+    words = words.union(*map(_GLUED.findall, words))
+    return [role for role, own in _WORDS_OF_ROLE.items() if role in by_tag or own & words]

@@ -4,7 +4,6 @@ Labelled pages have `html` and `main_text`, one block per line. They can be made
 `label_by_markup` from those pages of a crawl that mark their article themselves.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.llm.crf import Chain, Crf, fit_crf
-from ratemill.llm.dom_blocks import CONTENT_ROLES, Block, Element, leaf_blocks
+from ratemill.llm.dom_blocks import Block, leaf_blocks
 from ratemill.llm.page_layouts import restyle
+from ratemill.llm.page_outline import outline_of
 from ratemill.llm.tasks import map_texts, utf8
 from ratemill.operators.frames import computed_once
 from ratemill.workspace import materialize
@@ -23,10 +23,8 @@ MAX_SAMPLE_PAGE_BYTES = 256 << 10
 
 # Neighbouring blocks lie in the same container, in different ones, or on either side of furniture.
 _SAME, _DIFFERENT, _FURNITURE = range(3)
-# Elements that only give text a shape. A block's container is the nearest element that is none.
-_SHAPES = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 _TRAINING_CHAIN = 48
-_MIN_RESTYLED = 512
+_MIN_RESTYLED = 768
 # The lengths, in words, of the blocks of an article that stands in when no page is labelled.
 _STAND_IN = (6, 55, 30, 4, 80, 12, 41, 1, 23)
 
@@ -38,8 +36,7 @@ def label_by_markup(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataF
     """
 
     def marked_text(texts: list[bytes]) -> pa.Array:
-        marked = (filter(_is_marked, leaf_blocks(text.decode(errors="replace"))) for text in texts)
-        return pa.array(["\n".join(block.text for block in page) for page in marked], pa.string())
+        return pa.array([_story_of(text.decode(errors="replace")) for text in texts], pa.string())
 
     html = F.col("html").cast("string")
     sample = _sample(pages.select(html).where(html.rlike(r"(?i)<article[\s>]")), sample_pages)
@@ -85,55 +82,45 @@ def extract_main_text(pages: DataFrame, field: Crf) -> DataFrame:
 
 
 def describe(blocks: list[Block]) -> Chain:
-    """Each block's features: its ancestors, its text, and its container's share of the page."""
-    containers = _containers(blocks)
-    furniture = [not block.element.roles <= CONTENT_ROLES for block in blocks]
-    prose, marked = Counter(), set()
-    for block, container, is_furniture in zip(blocks, containers, furniture):
-        if not is_furniture:
-            prose[container] += len(block.text) * (1 - block.link_share)
-            marked |= block.element.roles
-    most = max(prose.values(), default=0) or 1
-    mark = "article" if "article" in marked else "content" if marked else None
+    """Each block's features: its ancestors, its text, and its place in the outline of the page."""
+    outline = outline_of(blocks)
+    zones, containers, headed = outline.zones, outline.containers, outline.headed
+    headed_share = int(2 * max(outline.shares[headed.start : headed.stop], default=0))
 
     features, joints = [], []
-    for at, block in enumerate(blocks):
+    for at, (block, zone) in enumerate(zip(blocks, zones)):
         element, text = block.element, block.text
-        if furniture[at]:
-            zone = "furniture"
-        else:
-            zone = "unmarked" if not mark else mark if mark in element.roles else "outside"
+        place = "under" if at in headed else "before" if at < headed.start else "after"
+        kind = "heading" if element.tag == "h1" or block.is_subheading else "text"
         features.append(
             [
                 f"zone {zone}",
-                f"nearest {element.nearest_role}",
                 *[f"in {tag}" for tag in sorted(element.tags)],
+                f"{zone} nearest {element.nearest_role}",
                 f"{zone} tag {element.tag}",
                 f"{zone} length {min(len(text).bit_length(), 10)}",
-                f"{zone} links {round(4 * block.link_share) if block.link_share else 'none'}",
-                f"{zone} sentence {text[-1] in '.!?。'}",
+                f"{zone} {kind} links {round(4 * block.link_share) if block.link_share else 'none'}",
+                f"{zone} sentence {block.is_sentence}",
                 f"{zone} copyright {text[0] == '©'}",
-                f"{zone} share {int(4 * prose[containers[at]] / most)}",
+                f"{zone} share {int(4 * outline.shares[at])} headline {bool(headed)}",
+                f"{zone} {place} headline" if headed else f"{zone} no headline",
+                f"{zone} {place} headline of share {headed_share if headed else 'none'}",
             ]
         )
+        if block.is_subheading and at + 1 < len(blocks):
+            below = "links" if blocks[at + 1].link_share > 0.5 else zones[at + 1]
+            features[-1].append(f"heading over {below} opens {containers[at].first_block == at}")
         same = _SAME if containers[at] is containers[at - 1] else _DIFFERENT
-        joints.append(_FURNITURE if furniture[at] != furniture[at - 1] else same)
+        at_furniture = (zone == "furniture") != (zones[at - 1] == "furniture")
+        joints.append(_FURNITURE if at_furniture else same)
     return Chain(features, joints)
 
 
-def _containers(blocks: list[Block]) -> list[Element]:
-    known: dict[Element, Element] = {}
-    for block in blocks:
-        element, passed = block.element, []
-        while element not in known and element.tag in _SHAPES:
-            passed.append(element)
-            element = element.parent
-        known |= dict.fromkeys(passed, known.setdefault(element, element))
-    return [known[block.element] for block in blocks]
-
-
-def _is_marked(block: Block) -> bool:
-    return "article" in block.element.tags and block.element.roles <= CONTENT_ROLES
+def _story_of(page: str) -> str:
+    blocks = leaf_blocks(page)
+    placed = zip(blocks, outline_of(blocks).zones)
+    story = (block for block, zone in placed if zone == "article" and block.element.article)
+    return "\n".join(block.text for block in story)
 
 
 def _lines(main_text: str) -> list[str]:

@@ -1,8 +1,9 @@
 """Setting a known article into random site layouts, to widen the extractor's training data.
 
 A crawl sample may show few layouts, and those that label themselves all use semantic markup. These
-pages teach the extractor comments inside articles, sites built from `div` or tables alone, and
-sites whose class names say nothing. All text around the article is made up from its words.
+pages teach the extractor comments inside articles, teasers, misleading wrappers, sites built from
+`div` or tables alone, and sites whose class names say little or nothing. All text around the
+article is made up from its words.
 """
 
 import html
@@ -24,11 +25,14 @@ class _Site:
         self._blocks = [html.escape(block) for block in blocks]
         self._words = " ".join(self._blocks).split()
         self._chance = chance
-        self._style = chance.choice(["tags", "tags", "names", "names", "bare"])
+        self._style = chance.choice(["tags", "names", "bare"])
+        self._heading = chance.choice(["h1", "h1", "h1", "h1", "h2", "p"])
 
     def page(self) -> str:
         before = self._some(["notice", "header", "menu", "advert", "form", "hidden"], 0.55)
         columns = [self._article() + self._some(["menu", "sidebar", "comments", "form"], 0.35)]
+        if self._happens(0.15):
+            columns[0] += self._teasers()
         if self._happens(0.5):
             columns = [self._part("content", columns[0])]
         columns.insert(self._chance.randrange(2), self._some(["sidebar", "menu"], 0.5))
@@ -36,23 +40,44 @@ class _Site:
         if self._style != "tags" and self._happens(0.2):
             middle = f"<table><tr><td>{'<td>'.join(columns)}</table>"
         body = before + middle + self._some(["advert", "footer", "notice"], 0.6)
-        return f"<body>{self._part('content', body) if self._happens(0.15) else body}</body>"
+        if self._happens(0.25):
+            wrappers = ["content", "form", "sidebar"] if self._heading == "h1" else ["content"]
+            body = self._part(self._chance.choice(wrappers), body)
+        return f"<body>{body}</body>"
 
     def _article(self) -> str:
         title, *rest = self._blocks
-        heading = self._chance.choice(["h1", "h1", "h1", "h2", "p"])
-        parts = [f"<{heading}>{title}</{heading}>"]
-        role = "article" if self._happens(0.7) else "content"
-        if role == "article" and self._happens(0.25):
+        if self._style != "bare" and self._happens(0.15):
+            title = f'<a href="/here">{title}</a>'
+        parts = [f"<{self._heading}>{title}</{self._heading}>"]
+        role = "article" if self._happens(0.6) else "content"
+        if (role == "article" or self._style == "tags") and self._happens(0.25):
             parts = [self._part("header", parts[0])]
+        above = parts.pop() if parts[0].startswith("<h1") and self._happens(0.1) else ""
         usual = self._chance.choice(["p", "p", "p", "div"])
         body = []
         for text in rest:
             body.append(self._paragraph(text, usual))
             if self._style != "bare" and self._happens(0.12):
                 body.append(self._furniture(self._chance.choice(_INSIDE_ARTICLES)))
+            elif self._happens(0.04):
+                body.append(f'<div><a href="/buy">{self._phrase(2, 14)}</a></div>')
         parts += [self._part("content", "".join(body))] if self._happens(0.25) else body
-        return self._part(role, "".join(parts))
+        if self._happens(0.15):
+            parts.append(self._teasers())
+        article = self._part(role, "".join(parts))
+        return f"<div>{above}{article}</div>" if above else article
+
+    def _teasers(self) -> str:
+        """Pointers to further articles, which no tag or name gives away as such."""
+        count = range(self._chance.randint(1, 3))
+        links = [f'<a href="/to">{self._phrase(2, 8)}</a>' for _ in count]
+        tops = [f"<h3>{link}</h3>" if self._happens(0.6) else "" for link in links]
+        cards = [f"<article>{top}<p>{self._phrase(4, 16)}.</article>" for top in tops]
+        level = self._chance.randint(2, 4)
+        heading = f"<h{level}>{self._phrase(1, 3)}</h{level}>" if self._happens(0.7) else ""
+        options = ["".join(cards), f"<ul><li>{'<li>'.join(links)}</ul>"]
+        return f"<div>{heading}{self._chance.choice(options)}</div>"
 
     def _paragraph(self, text: str, usual: str) -> str:
         words = text.split()
@@ -65,18 +90,21 @@ class _Site:
         return f"{opening}{' '.join(words)}</{tags.split()[0]}>"
 
     def _some(self, roles: list[str], share: float) -> str:
-        return "".join(self._furniture(role) for role in roles if self._happens(share))
+        """Furniture around the article. Even a site that marks its parts leaves a few unmarked."""
+        chosen = [role for role in roles if self._happens(share)]
+        return "".join(self._furniture(role, unmarked=self._happens(0.15)) for role in chosen)
 
-    def _furniture(self, role: str) -> str:
+    def _furniture(self, role: str, unmarked: bool = False) -> str:
         count = range(self._chance.randint(1, 5))
         links = [f'<a href="/to">{self._phrase(1, 4)}</a>' for _ in count]
         listed, label = f"<ul><li>{'<li>'.join(links)}</ul>", self._phrase(1, 3)
-        prose = self._phrase(3, 14 if self._style == "bare" else 60) + self._chance.choice(".. ")
+        prose = self._phrase(3, self._chance.choice([14, 14, 60])) + self._chance.choice(".. ")
         options = [prose, f"<p>{prose}</p>", f"<p>{prose} {links[0]}</p>"]
         if role == "menu":
             options = [listed, listed, " | ".join(links), "<br>".join(links)]
         elif role == "header":
             options = [f"<h1>{links[0]}</h1>", f"<p>{self._phrase(1, 5)}</p>{listed}", links[0]]
+            options += [f"<h1>{label}</h1><p>{self._phrase(2, 14)}{end}</p>" for end in ("", ".")]
         elif role == "sidebar":
             options = [f"<h3>{label}</h3>{listed}", f"<h3>{label}</h3><p>{prose}</p>{listed}"]
         elif role == "footer":
@@ -87,13 +115,13 @@ class _Site:
             tag = self._chance.choice(["div", "li", "article" if self._style == "tags" else "div"])
             said = [f"<{tag}>{link}<p>{self._phrase(4, 70)}.</p></{tag}>" for link in links]
             options = [f"<h3>{label}</h3>{''.join(said)}", "".join(said), options[1]]
-        return self._part(role, self._chance.choice(options))
+        return self._part(role, self._chance.choice(options), unmarked)
 
-    def _part(self, role: str, inner: str) -> str:
+    def _part(self, role: str, inner: str, unmarked: bool = False) -> str:
         """Mark a part of the page as this site does: by tag, by name, or not at all."""
         if role == "hidden":
             return f"<div hidden>{inner}</div>"
-        if self._style == "bare":
+        if unmarked or self._style == "bare":
             return f"<div{self._chance.choice(_MEANINGLESS_NAMES)}>{inner}</div>"
         if self._style == "tags" and role in ROLE_TAGS:
             tag = "form" if role == "form" else ROLE_TAGS[role].split()[-1]

@@ -12,6 +12,7 @@ from ratemill.llm.crf import Chain, Crf, marginals
 from ratemill.llm.dom_blocks import leaf_blocks
 from ratemill.llm.html_extraction import extract_main_text, label_by_markup, train_extractor
 from ratemill.llm.page_layouts import restyle
+from ratemill.llm.page_outline import outline_of
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import pages, with_clashing_columns
 
@@ -37,6 +38,22 @@ HAND_MADE = [
     <aside>{TWO}</aside><p>{TWO}</p></main></div></form>""",
 ]
 
+# Markup that misleads, or says nothing. `{0}` is the whole article and `{1}` a stranger's sentence.
+MISLEADING = {
+    "camel case": '<article>{0}<div class="adSlot">{1}</div><div id="commentThread">{1}</div>',
+    "words run together": '<div id="maincontent">{0}</div><div id="usercomments">{1}</div>',
+    "named wrapper": '<div class="sidebar-wrap"><article>{0}</article><aside>{1}</aside></div>',
+    "form wrapper": '<form><div id="content">{0}</div><div class="footer">{1}</div></form>',
+    "state as a name": '<article class="post comments-open">{0}</article><footer>{1}</footer>',
+    "unclosed menu": "<nav><a href=/>Home</a><article>{0}</article><footer>{1}</footer>",
+    "inline advert": '<article>{0}<span class="advert">{1}</span></article>',
+    "custom elements": "<site-header>{1}</site-header><div>{0}<comment-list>{1}</comment-list>",
+    "media fallback": '<article>{0}<video src="a.mp4">{1}</video></article>',
+    "teasers": "<main>{0}</main><article><h3><a href=/x>More</a></h3><p>{1}</article>",
+    "nested articles": "<article>{0}<section><h2>Readers</h2><article><p>{1}</article></section>",
+    "no names": "<div>{0}</div><div><h3>Readers</h3><p>{1}<p>{1}<p>{1}<p>{1}</div>",
+}
+
 
 @pytest.fixture(scope="module")
 def sample_pages(sample_dir):
@@ -68,10 +85,11 @@ def article_of(page):
         ("&amp;lt; &#233;&#x20AC; &nbsp; &copy 1 < 2 &unknown;", ["&lt; é€ © 1 < 2 &unknown;"]),
         ('<p title="a > b">x</div></p></p>y<hr>z<div class="', ["x", "y", "z"]),
         ("a<!-- never closed <p>b", ["a"]),
+        ("a <span hidden>x<span>y</span>z</span> b<span class=ad>never closed<p>c", ["a b", "c"]),
         ("&#" + "9" * 9000 + ";", ["�"]),
         ("<div><ul><li>" * 30_000 + "deep" + "<" * 30_000, ["deep" + "<" * 30_000]),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_leaf_blocks(page, blocks):
     assert [block.text for block in leaf_blocks(page)] == blocks
@@ -108,6 +126,28 @@ def test_hand_made_pages(spark, field):
     assert extracted(spark, field, HAND_MADE) == [f"Flood\n{ONE}\n{TWO}"] * len(HAND_MADE)
 
 
+def test_misleading_markup(spark, field):
+    article, stranger = f"<h1>Flood</h1><p>{ONE}</p><p>{TWO}</p>", "I saw it all from my window."
+    sources = [page.format(article, stranger) for page in MISLEADING.values()]
+    texts = extracted(spark, field, sources)
+    assert dict(zip(MISLEADING, texts)) == dict.fromkeys(MISLEADING, f"Flood\n{ONE}\n{TWO}")
+
+
+def test_furniture_is_no_wrapper_just_because_the_article_is_missing(spark, field):
+    page = f"<header><h1>The Courier</h1><p>{ONE}</header><article></article><aside>{TWO}</aside>"
+    assert extracted(spark, field, [page]) == [""]
+
+
+def test_any_tag_soup_has_an_outline():
+    tags = "a article aside div form h1 h2 header main p span template x-nav".split()
+    parts = [f"<{end}{tag}>" for tag in tags for end in ("", "/")] + ["word", "Sentence."] * 6
+    chance = np.random.default_rng(0)
+    soups = ["".join(chance.choice(parts, size % 40)) for size in range(4000)]
+    for page in [*soups, "<aside><article><h1>Deep." * 10_000]:
+        blocks = leaf_blocks(page)
+        assert len(outline_of(blocks).zones) == len(blocks)
+
+
 def test_odd_rows(spark, field):
     long = "<nav>menu</nav><article>" + f"<p>{ONE}" * 20_000
     rows = [(None, None, None), *[(1, "u", "")] * 2, (2, "u", "<nav>x</nav>"), (3, "u", long)]

@@ -59,7 +59,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _DESCRIPTIVE = re.compile(r"\b(?:category|has|no|tag|with)[-_A-Z]\S+")
 _WORD_OF_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Words that keep their meaning when they are run together with others, as in `sitefooter`.
-_GLUED = re.compile("advert|article|comment(?!a[rt])|content|cookie|footer|header|menu|nav$|sidebar")
+_GLUED = re.compile(
+    "advert|article|comment(?!a[rt])|content|cookie|footer|header|menu|nav$|sidebar"
+)
 # Inline elements whose text is left out of its block if they have one of these roles.
 _MUTABLE_TAGS = frozenset(["ins", "span"])
 _MUTED_ROLES = frozenset(["advert", "hidden"])

@@ -92,6 +92,7 @@ def describe(blocks: list[Block]) -> Chain:
         element, text = block.element, block.text
         place = "under" if at in headed else "before" if at < headed.start else "after"
         kind = "heading" if element.tag == "h1" or block.is_subheading else "text"
+        links = round(4 * block.link_share) if block.link_share else "none"
         features.append(
             [
                 f"zone {zone}",
@@ -99,7 +100,7 @@ def describe(blocks: list[Block]) -> Chain:
                 f"{zone} nearest {element.nearest_role}",
                 f"{zone} tag {element.tag}",
                 f"{zone} length {min(len(text).bit_length(), 10)}",
-                f"{zone} {kind} links {round(4 * block.link_share) if block.link_share else 'none'}",
+                f"{zone} {kind} links {links}",
                 f"{zone} sentence {block.is_sentence}",
                 f"{zone} copyright {text[0] == '©'}",
                 f"{zone} share {int(4 * outline.shares[at])} headline {bool(headed)}",

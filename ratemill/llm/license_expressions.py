@@ -1,7 +1,7 @@
 """SPDX licence expressions: reading them by shunting-yard, and judging how much they restrict."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 # How much a licence restricts reuse, from 0 to 1, by its identifier. The first match applies.
@@ -40,30 +40,35 @@ def single(identifier: str) -> Terms:
     return Terms(label, frozenset([label]), next(levels, UNKNOWN_RESTRICTION))
 
 
-def combine(left: Terms, operator: str, right: Terms) -> Terms:
-    """`and` binds a user to the stricter side, and `or` leaves them the milder one."""
+def combine(operator: str, sides: Sequence[Terms]) -> Terms:
+    """`and` binds a user to the strictest side, and `or` leaves them the mildest one."""
+    if len(sides) == 1:
+        return sides[0]
     binding = _PRECEDENCE[operator]
-    sides = [side.text if side.binding >= binding else f"({side.text})" for side in (left, right)]
-    text = f" {operator.upper()} ".join(sides)
+    texts = [side.text if side.binding >= binding else f"({side.text})" for side in sides]
+    text = f" {operator.upper()} ".join(texts)
     if operator != "with":
-        level = (max if operator == "and" else min)(left.restriction, right.restriction)
-        return Terms(text, left.licenses | right.licenses, level, binding)
-    if min(left.binding, right.binding) < _SINGLE:
+        level = (max if operator == "and" else min)(side.restriction for side in sides)
+        return Terms(text, frozenset().union(*(side.licenses for side in sides)), level, binding)
+    if [side.binding for side in sides] != [_SINGLE, _SINGLE]:
         raise ValueError("WITH joins one licence and one exception")
-    relief = EXCEPTION_RELIEF * (left.restriction in _COPYLEFT)
-    return Terms(text, left.licenses, round(left.restriction - relief, 6), binding)
+    relief = EXCEPTION_RELIEF * (sides[0].restriction in _COPYLEFT)
+    return Terms(text, sides[0].licenses, round(sides[0].restriction - relief, 6), binding)
 
 
 def evaluate(line: str) -> Terms:
     """The terms of the expression at the start of `line`; ValueError if there is none."""
-    stack: list[Terms] = []
+    # The operands of a run of one operator are combined at once, so long lists take linear time.
+    runs: list[tuple[str, list[Terms]]] = []
     for token in _postfix(line.lower()):
-        if token in _PRECEDENCE:
-            right = stack.pop()
-            stack.append(combine(stack.pop(), token, right))
-        else:
-            stack.append(single(token))
-    return stack.pop()
+        if token not in _PRECEDENCE:
+            runs.append(("and", [single(token)]))
+            continue
+        right = combine(*runs.pop())
+        if runs[-1][0] != token:
+            runs.append((token, [combine(*runs.pop())]))
+        runs[-1][1].append(right)
+    return combine(*runs.pop())
 
 
 def _postfix(line: str) -> Iterator[str]:

@@ -5,7 +5,6 @@ Phrases are matched on words: runs of letters, digits and non-ASCII characters,
 
 import re
 from collections.abc import Iterator, Mapping
-from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -137,6 +136,5 @@ def _read_tags(text: bytes, words: Words, number: int, tags: list[int]) -> Itera
 def _summary(found: set[Terms]) -> dict:
     if not found:
         return {"labels": [], "expression": None, "score": 0.0}
-    ordered = sorted(found, key=lambda terms: terms.text)
-    whole = reduce(lambda left, right: combine(left, "and", right), ordered)
+    whole = combine("and", sorted(found, key=lambda terms: terms.text))
     return {"labels": sorted(whole.licenses), "expression": whole.text, "score": whole.restriction}

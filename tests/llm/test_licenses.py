@@ -59,3 +59,9 @@ def test_odd_rows_have_no_findings(spark):
     texts, ids = ODD_TEXTS * 2, [None, *range(6)] * 2
     expected = [(n, len(plain_words(text)), [], [], None, 0.0) for n, text in zip(ids, texts)]
     assert_same_rows(scan_licenses(documents(spark, texts, ids)), expected)
+
+
+def test_an_expression_of_very_many_licenses():
+    names = [*(f"own-{number}" for number in range(50_000)), "mit"]
+    terms = evaluate(" OR ".join(names))
+    assert (terms.text, terms.licenses, terms.restriction) == (" OR ".join(names), set(names), 0.2)
